@@ -1,0 +1,41 @@
+"""A keyed result table that a stream changes without rewriting what is already stored."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardflow.operators.ordered import latest_per_group
+from cardflow.sources.tables import BatchTable
+
+
+class ChangeLog:
+    """Each batch stores only the rows it changed or withdrew; reading takes each key's latest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._batches = BatchTable(spark, path, f"{schema}, withdrawn boolean")
+        self._keys = list(keys)
+
+    def upsert(self, batch_no: int, rows: DataFrame) -> None:
+        self._batches.write(batch_no, rows.withColumn("withdrawn", F.lit(False)))
+
+    def replace(self, batch_no: int, old: DataFrame, new: DataFrame) -> None:
+        """Store the new rows, and withdraw the old ones whose keys are not among them."""
+        versions = old.withColumn("kept", F.lit(False)).unionByName(new.withColumn("kept", F.lit(True)))
+        changes = latest_per_group(versions, self._keys, ["kept"])
+        self._batches.write(batch_no, changes.withColumn("withdrawn", ~F.col("kept")))
+
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table now, or as it stood before a batch.
+
+        ``where`` is applied to the stored changes, so that files can be skipped. If it holds for
+        one version of a row, it must hold for the later ones.
+        """
+        numbers = [number for number in self._batches.numbers() if before is None or number < before]
+        changes = self._batches.read(numbers)
+        columns = [name for name in changes.columns if name not in ("withdrawn", "batch_no")]
+        if where is not None:
+            changes = changes.where(where)
+        if len(numbers) > 1:
+            changes = latest_per_group(changes, self._keys, ["batch_no"])
+        return changes.where("NOT withdrawn").select(*columns)
