@@ -1,7 +1,7 @@
 """A fraud model that needs nothing but the payment itself, so a stream can use it without state.
 
 It is a logistic regression on hashed categories. Hashing needs no vocabulary, keeps the model's
-size fixed however many merchants there are, and gives unseen values a place.
+size bounded however many merchants there are, and gives unseen values a place.
 """
 
 import logging
@@ -24,19 +24,27 @@ logger = logging.getLogger(__name__)
 
 FIRST_TEST_DAY = date(2024, 7, 1)
 
+# The model has about four weights per merchant, within these powers of two.
+_MIN_HASH_BITS = 14
+_MAX_HASH_BITS = 22
 
-def train(payments: DataFrame, path: str, hash_bits: int = 18) -> PipelineModel:
+
+def train(payments: DataFrame, path: str) -> PipelineModel:
     """Learn from the labelled ones among payments with their readings, and save the model."""
     labelled = payments.where(IS_LABELLED)
-    rows, fraud_share = labelled.selectExpr("count(*)", f"coalesce(avg({FRAUD_LABEL}), 0)").first()
+    rows, fraud_share, merchants = labelled.selectExpr(
+        "count(*)", f"coalesce(avg({FRAUD_LABEL}), 0)", "approx_count_distinct(merchant_name)"
+    ).first()
     if fraud_share in (0, 1):
-        stages = [SQLTransformer(statement=f"SELECT *, double({fraud_share}) AS score FROM __THIS__")]
+        constant = f"SELECT *, double({fraud_share}) AS score FROM __THIS__"
+        stages = [SQLTransformer(statement=constant)]
     else:
         examples = _features(labelled)
         inputs = [name for name in examples.columns if name != "label"]
-        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << hash_bits)
+        bits = min(max((4 * merchants).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
+        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << bits)
         # A standard normal prior on each weight keeps rare merchants close to the average.
-        regression = LogisticRegression(regParam=1 / rows, standardization=False, maxIter=100)
+        regression = LogisticRegression(regParam=1 / rows, standardization=False, maxIter=40)
         stages = [hasher, regression.fit(hasher.transform(examples))]
     model = PipelineModel(stages)
     model.save(path)

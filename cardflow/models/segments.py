@@ -35,7 +35,7 @@ def segment_users(transactions: DataFrame, path: str, segments: int = 5, starts:
     The best of several starts is kept. The scaling and the centres are saved as a model at ``path``.
     """
     habits = materialize(buying_habits(transactions))
-    if habits.isEmpty():
+    if len(habits.select(*_HABITS).distinct().take(2)) < 2:
         return habits.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=list(_HABITS), outputCol="habits")
     vectors = assembler.transform(habits)

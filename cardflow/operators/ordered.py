@@ -70,7 +70,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``rank_no``.
 
-    For a count up to 1000 Spark applies the limit before the shuffle too, so a large group sends
+    For a count below 1000 Spark applies the limit before the shuffle too, so a large group sends
     only ``count`` rows from each task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

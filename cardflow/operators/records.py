@@ -25,9 +25,16 @@ def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
     layouts = with_header_names(files.headers).withColumns(_layout(fields)).drop("header", "names")
     lines = files.lines.where("line_no > 0 AND line_text <> ''")
     located = lookup(lines, broadcast_if_small(layouts), ["file_id"])
+    split = evaluate_once(located, "_cells", csv_cells(F.col("line_text")))
+    cells = ", ".join(
+        f"nullif(get(_cells, get(_positions, {index})), '') AS {field.name}"
+        for index, field in enumerate(fields)
+    )
+    aligned = F.expr(f"if(_cells IS NOT NULL AND size(_cells) = _width, struct({cells}), NULL)")
+    extras = "transform_values(_others, (name, position) -> nullif(get(_cells, position), ''))"
     return (
-        evaluate_once(located, "_cells", csv_cells(F.col("line_text")))
-        .withColumns(_aligned(fields))
+        evaluate_once(split, "cells", aligned)
+        .selectExpr("*", "cells IS NULL AS malformed", f"if(cells IS NULL, NULL, {extras}) AS extras")
         .drop("_cells", *_layout(fields))
     )
 
@@ -63,18 +70,3 @@ def _layout(fields: tuple[Field, ...]) -> dict[str, Column]:
         "_positions": F.transform(declared, position),
         "_others": F.map_from_arrays(others, F.transform(others, position)),
     }
-
-
-@cache
-def _aligned(fields: tuple[Field, ...]) -> dict[str, Column]:
-    well_formed = "(_cells IS NOT NULL AND size(_cells) <=> _width)"
-    cells = ", ".join(
-        f"nullif(get(_cells, _positions[{index}]), '') AS {field.name}"
-        for index, field in enumerate(fields)
-    )
-    extras = "transform_values(_others, (name, position) -> nullif(get(_cells, position), ''))"
-    return {
-        "malformed": F.expr(f"NOT {well_formed}"),
-        "cells": F.expr(f"if({well_formed}, struct({cells}), NULL)"),
-        "extras": F.expr(f"if({well_formed}, {extras}, NULL)"),
-    }

@@ -13,7 +13,7 @@ from cardflow.operators.rates import latest_rate, with_fixed_rate
 from cardflow.operators.validation import check_records, rejected, without_fitting_text
 from cardflow.plans.summaries import summarize
 from cardflow.sources.storage import materialize, scratch_folder
-from cardflow.sources.tables import read_history, read_table
+from cardflow.sources.tables import read_for_parsing, read_table
 from cardflow.sources.topic import FolderTopic
 from cardflow.sources.warehouse import Quarantine, Warehouse
 from cardflow.streaming.curation import Curation
@@ -44,6 +44,6 @@ def run_all_stages(export: DataFrame, rate: Decimal | None, root: str) -> DataFr
 
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily non-fraud spending of the history export, at the rate of the latest response."""
-    export = read_history(spark, data_dir)
+    export = read_for_parsing(spark, data_dir, "card_transactions")
     rate = latest_rate(read_table(spark, data_dir, "fx_responses"))
     return money_as_double(run_all_stages(export, rate, scratch_folder(spark, "stages")))

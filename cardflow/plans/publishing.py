@@ -78,9 +78,7 @@ def publish(exports: TextFiles, marks: Marks, topic: Topic) -> None:
 
 
 def captured_exports(spark: SparkSession, data_dir: str) -> TextFiles:
-    """The exports that a data folder holds as ``export_lines``."""
-    lines = read_table(spark, data_dir, "export_lines")
-    return textfiles.from_lines(lines.withColumnRenamed("export_id", "file_id"))
+    return textfiles.from_table(spark, data_dir, "export_lines")
 
 
 def csv_transaction_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,25 +113,25 @@ def publish_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _folder_with_marks(spark, data_dir)
     exports = captured_exports(spark, data_dir)
     marks, topic = Marks(spark, root), FolderTopic(spark, f"{root}/topic")
-    marks_before = marks.current()
+    marks_before = materialize(marks.current())
+
+    def deliveries(*measures: str) -> DataFrame:
+        origins = topic.read().select(header_number("export_id"), header_number("line_no"))
+        return origins.groupBy("export_id").agg(*map(F.expr, measures))
 
     with suppress(ConnectionError):
         publish(exports, marks, _FailingTopic(spark, topic.path))
     publish(exports, marks, topic)
-    before_third_run = topic.read()
+    before_third_run = materialize(deliveries("count(*) AS earlier"))
     publish(exports, marks, topic)
 
-    def deliveries(messages: DataFrame, *measures: str) -> DataFrame:
-        origins = messages.select(header_number("export_id"), header_number("line_no"))
-        return origins.groupBy("export_id").agg(*map(F.expr, measures))
-
     progress = exports.lines.selectExpr("file_id AS export_id").distinct()
     for figures in (
         marks_before.withColumnRenamed("rows_sent", "mark_before"),
         marks.current().withColumnRenamed("rows_sent", "mark_after"),
         marks.malformed().groupBy("export_id").agg(F.count("*").alias("malformed")),
-        deliveries(topic.read(), "count(*) AS deliveries", "count(DISTINCT line_no) AS published"),
-        deliveries(before_third_run, "count(*) AS earlier"),
+        deliveries("count(*) AS deliveries", "count(DISTINCT line_no) AS published"),
+        before_third_run,
     ):
         progress = progress.join(figures, "export_id", "full")
     return progress.fillna(0).selectExpr(

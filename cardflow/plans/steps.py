@@ -19,15 +19,15 @@ from cardflow.operators.validation import accepted, check_records
 from cardflow.plans.publishing import captured_exports, split_at_marks
 from cardflow.schemas import LANDED_FIELDS, MESSAGE_ID, WAREHOUSE_COLUMNS, WIRE_NAMES
 from cardflow.sources.landing import (
+    FOLDER_PREFIX,
     IS_DISCOVERED,
     IS_FILE,
-    FOLDER_PREFIX,
     CapturedLanding,
     checked_records,
     classify_entries,
 )
 from cardflow.sources.storage import materialize, scratch_folder
-from cardflow.sources.tables import read_history, read_table, read_warehouse
+from cardflow.sources.tables import read_for_parsing, read_history, read_table, read_warehouse
 from cardflow.sources.topic import FolderTopic, header_number, headers_from
 from cardflow.sources.warehouse import ORIGIN
 
@@ -53,7 +53,7 @@ def json_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history export to a new topic, and tell where each row was delivered."""
     topic = FolderTopic(spark, f"{scratch_folder(spark, 'topic')}/messages")
-    rows = nan_sentinel_scrub(spark, data_dir)
+    rows = scrub_missing(read_for_parsing(spark, data_dir, "card_transactions"))
     topic.publish(rows.select(encoded_payment().alias("msg_value"), headers_from("source_seq")))
     return topic.read().select(
         header_number("source_seq"), "topic", *MESSAGE_ID, message_text().alias("message")
@@ -68,7 +68,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_parse_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retained message as typed fields, with corrupt ones marked rather than dropped."""
-    messages = parse_messages(read_table(spark, data_dir, "pos_messages"))
+    messages = parse_messages(read_for_parsing(spark, data_dir, "pos_messages"))
     return messages.select(*MESSAGE_ID, "corrupt", *WIRE_NAMES)
 
 
@@ -180,4 +180,4 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     landing = CapturedLanding(spark, data_dir)
-    return checked_records(landing.contents(), classify_entries(landing.listing()).where(which))
+    return checked_records(landing, classify_entries(landing.listing()).where(which))

@@ -13,7 +13,7 @@ from cardflow.operators.validation import broken_rules
 from cardflow.plans.publishing import captured_exports, export_records, split_at_marks
 from cardflow.schemas import WIRE_NAMES
 from cardflow.sources.storage import materialize
-from cardflow.sources.tables import read_table
+from cardflow.sources.tables import read_for_parsing, read_table
 from cardflow.sources.textfiles import TextFiles
 
 # Each band of lag, and the number of seconds that it stays below.
@@ -125,7 +125,7 @@ def lag_bands(envelopes: DataFrame) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every retained message, by ingest day."""
-    return money_as_double(account_for_messages(read_table(spark, data_dir, "pos_messages")))
+    return money_as_double(account_for_messages(read_for_parsing(spark, data_dir, "pos_messages")))
 
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return unbalanced_records(
         captured_exports(spark, data_dir),
         read_table(spark, data_dir, "publish_marks"),
-        read_table(spark, data_dir, "pos_messages"),
+        read_for_parsing(spark, data_dir, "pos_messages"),
     )
 
 
@@ -144,4 +144,4 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the retained messages reached the topic."""
-    return lag_bands(read_table(spark, data_dir, "pos_messages"))
+    return lag_bands(read_for_parsing(spark, data_dir, "pos_messages"))

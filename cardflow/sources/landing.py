@@ -1,6 +1,5 @@
 """The landing zone: folders named ``transactions_ddMMyyyy`` in which CSV files wait to be loaded."""
 
-from collections.abc import Sequence
 from datetime import date
 from typing import Protocol
 
@@ -29,8 +28,8 @@ class LandingZone(Protocol):
     def listing(self) -> DataFrame:
         """The entries now present, with the columns of ``landed_files``. Reads no contents."""
 
-    def contents(self, days: Sequence[date]) -> TextFiles:
-        """The lines of at least the files in these days' folders."""
+    def contents(self, files: DataFrame) -> TextFiles:
+        """The lines of at least these files, given by ``file_id`` and ``ingest_date``."""
 
     def release(self, files: DataFrame) -> None:
         """Give up files that are safely archived. Only a zone that made its files removes them."""
@@ -64,8 +63,9 @@ def folder_days(files: DataFrame) -> list[date]:
     return sorted(row.ingest_date for row in files.select("ingest_date").distinct().collect())
 
 
-def checked_records(contents: TextFiles, files: DataFrame) -> DataFrame:
+def checked_records(zone: LandingZone, files: DataFrame) -> DataFrame:
     """The records of the given files, with their ``ingest_date``, checked for the warehouse."""
+    contents = zone.contents(files)
     headers = lookup(
         files.select("file_id", "ingest_date"),
         contents.headers.select("file_id", "header"),
@@ -85,8 +85,8 @@ class CapturedLanding:
     def listing(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "landed_files")
 
-    def contents(self, days: Sequence[date] = ()) -> TextFiles:
-        return textfiles.from_lines(read_table(self.spark, self.data_dir, "landed_lines"))
+    def contents(self, files: DataFrame | None = None) -> TextFiles:
+        return textfiles.from_table(self.spark, self.data_dir, "landed_lines")
 
     def release(self, files: DataFrame) -> None:
         """Captured tables are never changed."""
@@ -103,12 +103,15 @@ class LandingFolders:
         self._pattern = f"{root}/{FOLDER_PREFIX}{'[0-9]' * 8}"
 
     def listing(self) -> DataFrame:
-        return self._files_present().drop("path")
+        return self._files_present()
 
-    def contents(self, days: Sequence[date]) -> TextFiles:
-        folders = [f"{self.root}/{FOLDER_PREFIX}{day:%d%m}{day.year:04d}" for day in days]
-        text = self.spark.read.options(**self.text_options).text(folders)
-        return self.number_lines(textfiles.with_position(text))
+    def contents(self, files: DataFrame) -> TextFiles:
+        names = (f"{FOLDER_PREFIX}{day:%d%m}{day.year:04d}" for day in folder_days(files))
+        text = self.spark.read.options(**self.text_options).text([f"{self.root}/{n}" for n in names])
+        contents = self.number_lines(textfiles.with_position(text))
+        if gone := files.join(contents.headers, "file_id", "left_anti").first():
+            raise FileNotFoundError(f"{gone.path_suffix} of {gone.ingest_date} has vanished")
+        return contents
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of every new file, however old its folder; see :meth:`number_lines`."""
@@ -120,7 +123,7 @@ class LandingFolders:
 
     def number_lines(self, text: DataFrame) -> TextFiles:
         """Whole files of a scan or micro-batch, with ``ingest_date`` beside each header."""
-        day = named_day(FOLDER_PREFIX, _path_part(-2))
+        day = named_day(FOLDER_PREFIX, _folder_name())
         return textfiles.number_lines(text, self._file_id(), self._lines_skipped(), ingest_date=day)
 
     def release(self, files: DataFrame) -> None:
@@ -129,20 +132,17 @@ class LandingFolders:
     def _files_present(self) -> DataFrame:
         folders = storage.glob(self.spark, self._pattern)
         if not folders:
-            return no_rows(self.spark, f"{TABLES['landed_files']}, path string")
-        return (
-            self.spark.read.format("binaryFile")
-            .load(folders)
-            .select(
-                self._file_id().alias("file_id"),
-                _path_part(-2).alias("folder"),
-                _path_part(-1).alias("path_suffix"),
-                F.lit("FILE").alias("entry_type"),
-                F.unix_millis("modificationTime").alias("modified_ms"),
-                F.col("length").alias("size_bytes"),
-                "path",
-            )
+            return no_rows(self.spark, TABLES["landed_files"])
+        # Only the path in the metadata is escaped in the same way as that of a text scan.
+        files = self.spark.read.load(folders, format="binaryFile").selectExpr(
+            "_metadata.file_path AS path",
+            "substring_index(path, '/', -1) AS path_suffix",
+            "'FILE' AS entry_type",
+            "unix_millis(modificationTime) AS modified_ms",
+            "length AS size_bytes",
         )
+        identity = self._file_id().alias("file_id"), _folder_name().alias("folder")
+        return files.select(*identity, "*").drop("path")
 
     def _file_id(self) -> Column:
         return F.xxhash64(F.substring_index("path", "/", -2))
@@ -151,5 +151,5 @@ class LandingFolders:
         return F.lit(0)
 
 
-def _path_part(position: int) -> Column:
-    return F.split_part("path", F.lit("/"), F.lit(position))
+def _folder_name() -> Column:
+    return F.expr("split_part(path, '/', -2)")

@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from cardflow.schemas import TABLES
 from cardflow.sources import storage
 
+# Spark gives a task at least this much of a file, but parsing is worth a task from far less.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_PARSING_TASK_BYTES = 128 << 10
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -18,6 +22,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose rows cost far more to work through than to read."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a table that is too small to give each core a split of its own."""
+    spark = rows.sparkSession
+    size, cores = storage.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _PARSING_TASK_BYTES)
+    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks)
+
+
 def read_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_transactions")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.sources.storage import materialize
+from cardflow.sources.tables import read_table, spread_if_small, table_path
 
 
 class TextFiles(NamedTuple):
@@ -20,10 +21,16 @@ class TextFiles(NamedTuple):
 
 
 def from_lines(lines: DataFrame) -> TextFiles:
-    """Files whose lines were captured in a table."""
+    """Files whose lines were captured as rows."""
     return TextFiles(lines, lines.where("line_no = 0").selectExpr("file_id", "line_text AS header"))
 
 
+def from_table(spark: SparkSession, data_dir: str, name: str) -> TextFiles:
+    """The files that a data folder holds as ``export_lines`` or ``landed_lines``."""
+    lines = read_table(spark, data_dir, name).toDF("file_id", "line_no", "line_text")
+    return from_lines(lines)._replace(lines=spread_if_small(lines, table_path(data_dir, name)))
+
+
 def from_folder(spark: SparkSession, path: str) -> TextFiles:
     """The files at a path, each identified by a hash of its name."""
     file_id = F.xxhash64(F.substring_index("path", "/", -1))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cardflow.schemas import ENVELOPE
 from cardflow.sources import storage
-from cardflow.sources.tables import read_stored, table_path
+from cardflow.sources.tables import read_stored, spread_if_small, table_path
 
 TOPIC_NAME = "pos-transaction"
 
@@ -92,7 +92,8 @@ class FolderTopic:
 
 def retained_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's ``pos_messages`` as a stream."""
-    return FolderTopic(spark, table_path(data_dir, "pos_messages")).stream()
+    path = table_path(data_dir, "pos_messages")
+    return spread_if_small(FolderTopic(spark, path).stream(), path)
 
 
 class KafkaTopic:

@@ -21,10 +21,9 @@ from cardflow.sources.landing import (
     LandingFolders,
     checked_records,
     classify_entries,
-    folder_days,
 )
 from cardflow.sources.storage import materialize, scratch_folder
-from cardflow.sources.tables import BatchTable, read_table, table_path
+from cardflow.sources.tables import BatchTable, read_for_parsing, table_path
 from cardflow.sources.topic import FolderTopic, retained_messages
 from cardflow.streaming.job import StreamJob, cached
 
@@ -144,7 +143,7 @@ def csv_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LandingFolders(spark, curation.path)
     files = classify_entries(landing.listing())
     return (
-        checked_records(landing.contents(folder_days(files)), files)
+        checked_records(landing, files)
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("records"),
@@ -196,20 +195,21 @@ def _new_curation(spark: SparkSession, data_dir: str) -> Curation:
 
 def _landed_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the curation three times on a growing topic; the landed rows after each ``run``."""
-    messages = read_table(spark, data_dir, "pos_messages")
+    messages = read_for_parsing(spark, data_dir, "pos_messages")
     middles = messages.groupBy("msg_partition").agg(
         F.expr("min(msg_offset) + (max(msg_offset) - min(msg_offset)) div 2 AS middle")
     )
     placed = lookup(messages, materialize(middles), ["msg_partition"])
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
     curation = _new_curation(spark, data_dir)
-    # A DataFrame keeps the list of files it was made with, and later runs only add files.
-    views = []
+    snapshots = []
     for run, arrivals in enumerate(["msg_offset <= middle", "msg_offset > middle", None], start=1):
         if arrivals:
             topic.mirror(placed.where(arrivals))
-        views.append(curation.run_once(topic.stream()).result().withColumn("run", F.lit(run)))
-    return reduce(DataFrame.union, views)
+        landed = curation.run_once(topic.stream()).result()
+        kept = landed.selectExpr(*MESSAGE_ID, "ingest_date", "amount_vnd", f"{run} AS run")
+        snapshots.append(materialize(kept))
+    return reduce(DataFrame.union, snapshots)
 
 
 @cache

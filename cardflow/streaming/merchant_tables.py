@@ -70,14 +70,14 @@ class MerchantTotals(StreamJob):
 
 
 class HeavyMerchants(StreamJob):
-    """The merchants with at least 1% of an ingest day's messages, from 999 counters per day.
+    """The merchants with at least 1% of an ingest day's messages, from 500 counters per day.
 
-    A counter is short by at most 0.1% of the day, so those at 0.9% or more are reported. A batch
+    A counter is short by less than 0.2% of the day, so those at 0.8% or more are reported. A batch
     stores a new summary of each day it touches; the row without a merchant holds the day's total.
     """
 
-    _COUNTERS = 999
-    _REPORTED_PER_MILLE = 9
+    counters = 500
+    reported_per_mille = 8
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -96,7 +96,7 @@ class HeavyMerchants(StreamJob):
             earlier = self._latest(range(batch_no)).join(days, "ingest_date", "left_semi")
             counts = arrived.unionByName(earlier)
             counters = merge_counters(
-                counts.dropna(), ["ingest_date"], "merchant_name", self._COUNTERS
+                counts.dropna(), ["ingest_date"], "merchant_name", self.counters
             )
             totals = counts.where("merchant_name IS NULL").groupBy("ingest_date", "merchant_name")
             self._summaries.write(batch_no, counters.union(totals.sum("count")))
@@ -108,7 +108,7 @@ class HeavyMerchants(StreamJob):
             summaries.dropna()
             .withColumnRenamed("count", "messages_estimate")
             .join(F.broadcast(totals), "ingest_date")
-            .where(f"messages_estimate * 1000 >= day_messages * {self._REPORTED_PER_MILLE}")
+            .where(f"messages_estimate * 1000 >= day_messages * {self.reported_per_mille}")
         )
 
     def _latest(self, batches: range | None) -> DataFrame:
