@@ -4,6 +4,9 @@ Payments carry a local date and time without a zone. Messages and files carry in
 belong to the day they fall on in the business's zone.
 """
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -103,6 +106,12 @@ def month_number(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def is_among(column: str, days: Iterable[datetime.date]) -> Column:
+    """Whether a date column holds one of at least one given days, as a filter that scans can use."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
+    return F.expr(f"{column} IN ({literals})")
+
+
 def periods_of(date: str) -> Column:
     """Generate ``period`` and ``period_start`` rows for the day, month and year of a date."""
     return F.expr(

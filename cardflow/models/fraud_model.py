@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 
 FIRST_TEST_DAY = date(2024, 7, 1)
 
-# The model has about four weights per merchant, within these powers of two.
+# The model has one to two weights per merchant, within these powers of two.
 _MIN_HASH_BITS = 14
 _MAX_HASH_BITS = 22
 
@@ -41,7 +41,7 @@ def train(payments: DataFrame, path: str) -> PipelineModel:
     else:
         examples = _features(labelled)
         inputs = [name for name in examples.columns if name != "label"]
-        bits = min(max((4 * merchants).bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
+        bits = min(max(merchants.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
         hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << bits)
         # A standard normal prior on each weight keeps rare merchants close to the average.
         regression = LogisticRegression(regParam=1 / rows, standardization=False, maxIter=40)

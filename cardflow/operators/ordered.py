@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.joins import lookup
+from cardflow.session import shuffle_partitions
 from cardflow.sources.storage import materialize
 
 HOT_GROUP_ROWS = "spark.cardflow.hotGroupRows"
@@ -104,12 +105,10 @@ def _scan(
 def _scan_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Measures, maxima: Measures
 ) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(rows.sparkSession) * _RANGES_PER_PARTITION
     # Range bounds come from a sample, so they are fixed by storing the rows.
     ranged = materialize(
-        rows.repartitionByRange(partitions * _RANGES_PER_PARTITION, *keys, *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
+        rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*keys, "_range"]
     totals = ranged.groupBy(*piece).agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.joins import lookup
+from cardflow.session import shuffle_partitions
 from cardflow.sources.storage import materialize
 
 _MASK_BITS = 63
@@ -59,11 +60,10 @@ def _meetings(proposing: DataFrame, block_size: int) -> DataFrame:
     columns = blocks.selectExpr(
         "member", "sets AS rights", "block AS column", "explode(sequence(0, block)) AS row"
     )
-    partitions = int(proposing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = ["member", "row", "column"]
     # A tile is small to store but slow to work through, so Spark must not merge these partitions.
     return (
-        rows.repartition(partitions, *tile)
+        rows.repartition(shuffle_partitions(proposing.sparkSession), *tile)
         .join(columns.hint("merge"), tile)
         .selectExpr("bit", "row", "column", "rights", "explode(lefts) AS x")
         .selectExpr("bit", "row", "column", "x", "explode(rights) AS y")

@@ -90,7 +90,7 @@ def bursts(history: DataFrame, minutes: int = 10, min_uses: int = 3) -> DataFram
 
 def state_jumps(history: DataFrame, minutes: int = 60) -> DataFrame:
     """Payments made in another state than their card's last, at most ``minutes`` after it."""
-    presented = (
+    presented = materialize(
         _timed(history)
         .where("merchant_state IS NOT NULL")
         .select(*_CARD_MINUTE, "source_seq", folded("merchant_state").alias("state"))

@@ -14,6 +14,7 @@ from cardflow.operators.ordered import top_per_group, with_preceding
 from cardflow.operators.overlap import overlaps
 from cardflow.operators.payments import IS_PURCHASE
 from cardflow.schemas import CARD
+from cardflow.session import shuffle_partitions
 from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_warehouse
 
@@ -124,7 +125,7 @@ def basket_rules(
     # FP-growth rounds its threshold up, so half a basket less is safe from floating-point error.
     miner = FPGrowth(
         minSupport=(needed - 0.5) / max(all_baskets, needed),
-        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        numPartitions=shuffle_partitions(baskets.sparkSession),
     )
     itemsets = materialize(
         miner.fit(baskets).freqItemsets.where(f"freq >= {needed}").selectExpr("sort_array(items) AS items", "freq")

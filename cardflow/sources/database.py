@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.text import not_nan
 from cardflow.operators.validation import broken_rules
 from cardflow.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_ID, WarehouseColumn
 from cardflow.sources import storage
@@ -30,7 +31,7 @@ class ReportingDatabase:
         url: str,
         properties: Mapping[str, str] | None = None,
         table: str = "TRANSACTIONS",
-        connections: int = 8,
+        connections: int = 4,
     ):
         self.spark = spark
         self.url = url
@@ -63,6 +64,8 @@ class ReportingDatabase:
         """
         self.create_table()
         valid = transactions.select(*(c.name for c in _COLUMNS)).where(broken_rules() == "")
+        # Relational databases have no NaN.
+        valid = valid.withColumn("zip", not_nan(F.col("zip")))
         for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
             missing = storage.materialize(valid.join(self.read(), "transaction_id", "left_anti"))
             try:

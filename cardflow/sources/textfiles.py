@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.joins import broadcast_if_small, lookup
+from cardflow.session import shuffle_partitions
 from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_table, spread_if_small, table_path
 
@@ -47,36 +48,36 @@ def with_position(text: DataFrame) -> DataFrame:
 def number_lines(
     text: DataFrame, file_id: Column, lines_skipped: Column | None = None, **facts: Column
 ) -> TextFiles:
-    """Number the lines of a scan from :func:`with_position` without shuffling them.
+    """Number the lines of a scan from :func:`with_position`, without shuffling them.
 
-    A first pass counts the lines of each split, and a second adds the lines of the earlier splits,
-    so a large file is still read by many tasks. The other arguments are expressions over ``path``.
-    ``lines_skipped`` serves files that continue another under a repeated header.
+    Each file is opened once, and a large one is read by many tasks: a line's number is its place
+    in its split plus the lines of the splits before. The other arguments are expressions over
+    ``path``; ``lines_skipped`` serves files that continue another under a repeated header.
     """
-    placed = text.withColumn("place", F.monotonically_increasing_id())
-    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = shuffle_partitions(text.sparkSession)
+    placed = materialize(text.withColumn("place", F.monotonically_increasing_id()).coalesce(tasks))
+    so_far = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
     splits = materialize(
         placed.groupBy("path", "split")
         .agg(
-            F.min("place").alias("first_place"),
+            F.max("place").alias("last_place"),
             F.count("*").alias("size"),
-            F.min_by("line_text", "place").alias("header"),
+            F.expr("nullif(min_by(line_text, place), '') AS header"),
         )
         .withColumns(
             {
                 "file_id": file_id,
                 "skipped": F.lit(0) if lines_skipped is None else lines_skipped,
-                "before": F.coalesce(F.sum("size").over(earlier), F.lit(0)),
+                "shift": so_far - 1 - F.col("last_place"),
                 **facts,
             }
         )
     )
+    shifts = broadcast_if_small(splits.select("path", "split", "file_id", "skipped", "shift"))
     lines = (
-        lookup(placed, broadcast_if_small(splits.drop("header", *facts)), ["path", "split"], "inner")
-        .withColumn("line_no", F.expr("place - first_place + before"))
-        # Lines appended since the first pass wait for the next run.
-        .where("place - first_place < size AND (line_no > 0 OR skipped = 0)")
-        .selectExpr("file_id", "line_no + skipped AS line_no", "line_text")
+        lookup(placed, shifts, ["path", "split"], "inner")
+        .where("place + shift > 0 OR skipped = 0")
+        .selectExpr("file_id", "place + shift + skipped AS line_no", "line_text")
     )
-    headers = splits.where("split = 0").selectExpr("file_id", "nullif(header, '') AS header", *facts)
+    headers = splits.where("split = 0").select("file_id", "header", *facts)
     return TextFiles(lines, headers.distinct())

@@ -1,11 +1,12 @@
 """The warehouse table, and the quarantine for the records it turns away."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.dates import month_start
+from cardflow.functions.dates import is_among, month_start
 from cardflow.operators.ordered import number_rows
 from cardflow.operators.validation import accepted
 from cardflow.schemas import WAREHOUSE_ROW
@@ -58,6 +59,11 @@ class Warehouse(BatchTable):
         in_months = F.col("month_start").between(first_day.replace(day=1), last_day)
         return self.read().where(in_months & F.col("txn_date").between(first_day, last_day))
 
+    def on_dates(self, days: Sequence[date]) -> DataFrame:
+        """The transactions of some days, however far apart they lie."""
+        in_months = is_among("month_start", (day.replace(day=1) for day in days))
+        return self.read().where(in_months & is_among("txn_date", days))
+
     def find(self, first_day: date, last_day: date, user_id: int, is_fraud: str = "No") -> DataFrame:
         """One user's transactions with a fraud flag in a range of dates."""
         wanted = (F.col("user_id") == user_id) & (F.col("is_fraud") == is_fraud)

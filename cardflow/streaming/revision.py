@@ -10,20 +10,21 @@ from abc import abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardflow.sources.tables import BatchTable
+from cardflow.sources.storage import glob
+from cardflow.sources.tables import replace_partitions
 from cardflow.streaming.changelog import ChangeLog
-from cardflow.streaming.job import StreamJob
+from cardflow.streaming.job import StreamJob, cached
 
 MINUTE = 60_000_000
 DAY = 1440 * MINUTE
+_NEVER = 2**63 - 1
 
 SENT = "unix_micros(msg_ts) AS sent"
 
 
 class Arrivals(NamedTuple):
-    """A stored micro-batch, with the least and greatest ``sent`` among its rows."""
+    """A micro-batch, with the least and greatest ``sent`` among its rows."""
 
     batch_no: int
     rows: DataFrame
@@ -40,8 +41,7 @@ class RevisingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        history = f"{self.remembered}, sent bigint, sent_day bigint"
-        self._history = BatchTable(spark, f"{path}/history", history, ["sent_day"])
+        self._history_path = f"{path}/history"
         self.findings = ChangeLog(spark, f"{path}/findings", self.schema, self.keys)
 
     @abstractmethod
@@ -49,19 +49,27 @@ class RevisingJob(StreamJob):
         """Bring ``findings`` up to date with a batch that is already part of the history."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        day = F.expr(f"(sent - pmod(sent, {DAY})) div {DAY}")
-        self._history.write(batch_no, batch.withColumn("sent_day", day))
-        rows = self._history.read([batch_no])
-        earliest, latest = rows.selectExpr("min(sent)", "max(sent)").first()
-        if earliest is not None:
-            self.revise(Arrivals(batch_no, rows, earliest, latest))
-
-    def history(self, since: int, until: int | None = None) -> DataFrame:
-        """The messages sent in a span, both ends included. Other days' files are not opened."""
-        rows = self._history.read().where(f"sent_day >= {since // DAY} AND sent >= {since}")
-        if until is not None:
-            rows = rows.where(f"sent_day <= {until // DAY} AND sent <= {until}")
-        return rows.drop("sent_day", "batch_no")
+        with cached(batch):
+            earliest, latest = batch.selectExpr("min(sent)", "max(sent)").first()
+            if earliest is None:
+                return
+            filed = batch.selectExpr(
+                "*", f"(sent - pmod(sent, {DAY})) div {DAY} AS day", f"{batch_no} AS batch_no"
+            )
+            packed = filed.hint("rebalance", "day")
+            replace_partitions(packed, self._history_path, ["day", "batch_no"])
+            self.revise(Arrivals(batch_no, batch, earliest, latest))
+
+    def history(self, since: int, until: int = _NEVER) -> DataFrame:
+        """The messages sent in a span, both ends included. Other days are not even listed."""
+        days = [
+            folder
+            for folder in glob(self.spark, f"{self._history_path}/day=*")
+            if since // DAY <= int(folder.rpartition("=")[2]) <= until // DAY
+        ]
+        reader = self.spark.read.schema(f"{self.remembered}, sent bigint")
+        rows = reader.parquet(*days, recursiveFileLookup=True)
+        return rows.where(f"sent BETWEEN {since} AND {until}")
 
     def result(self) -> DataFrame:
         return self.findings.read()

@@ -32,7 +32,7 @@ def test_an_export_reaches_the_summary_and_the_database(spark, empty_dir, tmp_pa
     run("repair", "--store", store, "--rates", rates)
     run("refresh", "--store", store, "--day", day)
 
-    summary = spark.read.parquet(str(store / "summary")).where("period = 'day'")
+    summary = spark.read.parquet(str(store / "summary" / "periods")).where("period = 'day'")
     figures = rows_of(summary, "period_start", "users", "total_vnd", "refreshed_on")
     assert figures == [(date(2025, 1, 5), 2, 460_000, day)]
     with embedded_database(spark) as url:

@@ -61,7 +61,7 @@ def test_a_repair_touches_nothing_else_and_only_once(spark, warehouse, odd_dir):
 def test_a_refresh_equals_a_rebuild_and_leaves_other_years_alone(spark, warehouse, odd_dir, tmp_path):
     summary = SpendSummary(warehouse, str(tmp_path / "summary"))
     summary.rebuild()
-    untouched = list((tmp_path / "summary" / "year=2025").iterdir())
+    untouched = list((tmp_path / "summary" / "periods" / "year=2025").iterdir())
     night = date(2025, 6, 1)
     old_rows = read_warehouse(spark, odd_dir).where("txn_date = '2023-02-04'")
     warehouse.write(1, old_rows.withColumns({"ingest_date": F.lit(night), "user_id": F.col("user_id") * 2}))
