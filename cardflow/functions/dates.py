@@ -107,7 +107,7 @@ def month_number(date: Column | str) -> Column:
 
 
 def is_among(column: str, days: Iterable[datetime.date]) -> Column:
-    """Whether a date column holds one of at least one given days, as a filter that scans can use."""
+    """Whether a date column holds one of the days, of which there must be at least one."""
     literals = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
     return F.expr(f"{column} IN ({literals})")
 

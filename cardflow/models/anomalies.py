@@ -35,18 +35,20 @@ def anomaly_scores(history: DataFrame) -> DataFrame:
     ).first()
     variance = max(float(mean_square - mean * mean), 0.01)
 
-    frequencies = materialize(payments.unpivot([], list(traits), "trait", "value").groupBy("trait", "value").count())
-    habits = payments.groupBy("user_id").agg(
-        F.expr(
-            f"(double(sum(size)) + {float(mean) * _PRIOR_PURCHASES}) / (count(size) + {_PRIOR_PURCHASES}) AS usual"
-        )
+    frequencies = materialize(
+        payments.unpivot([], list(traits), "trait", "value").groupBy("trait", "value").count()
     )
-    excess = F.expr("greatest(size - usual, 0)")
-    scored = lookup(payments, habits, ["user_id"]).withColumn("score", excess * excess / (2 * variance))
+    blended = F.sum("size").cast("double") + float(mean) * _PRIOR_PURCHASES
+    usual = blended / (F.count("size") + _PRIOR_PURCHASES)
+    scored = lookup(payments, payments.groupBy("user_id").agg(usual.alias("usual")), ["user_id"])
+    score = F.expr("pow(greatest(size - usual, 0), 2)") / (2 * variance)
     for name in traits:
-        rarity = frequencies.where(F.col("trait") == name).selectExpr(f"value AS {name}", "count")
-        scored = lookup(scored, rarity, [name]).withColumn("score", F.expr(f"score + ln({rows} / count)")).drop("count")
-    return scored.select("source_seq", "label", "score")
+        rarities = frequencies.where(F.col("trait") == name).selectExpr(
+            f"value AS {name}", f"ln({rows} / count) AS {name}_rarity"
+        )
+        scored = lookup(scored, rarities, [name])
+        score += F.col(f"{name}_rarity")
+    return scored.select("source_seq", "label", score.alias("score"))
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ _PATTERN_HALF_LIFE = 182
 
 
 def backtest_volumes(transactions: DataFrame, horizon: int = 28) -> DataFrame:
-    """Forecast the last ``horizon`` days from the earlier ones, beside the truth and a flat baseline.
+    """Forecast the last ``horizon`` days from earlier ones, beside the truth and a baseline.
 
     A forecast is the overall daily volume times the category's share times the weekday's factor.
     """
@@ -28,7 +28,9 @@ def backtest_volumes(transactions: DataFrame, horizon: int = 28) -> DataFrame:
         .withColumn("pattern", F.expr(f"count * {_weight(_PATTERN_HALF_LIFE)}"))
     )
     # Days without any transaction belong in the mean too, hence the sum over all ages.
-    all_days = f"aggregate(sequence(1, max(age)), 0D, (days, age) -> days + {_weight(_VOLUME_HALF_LIFE)})"
+    all_days = (
+        f"aggregate(sequence(1, max(age)), 0D, (days, age) -> days + {_weight(_VOLUME_HALF_LIFE)})"
+    )
     volume, pattern = past.selectExpr(
         f"sum(count * {_weight(_VOLUME_HALF_LIFE)}) / {all_days}", "sum(pattern)"
     ).first()

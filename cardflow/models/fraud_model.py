@@ -52,7 +52,7 @@ def train(payments: DataFrame, path: str) -> PipelineModel:
 
 
 def score(model: PipelineModel, payments: DataFrame, keys: list[str]) -> DataFrame:
-    """Each payment's ``keys``, its ``label`` if it has one, and the chance of fraud as ``score``."""
+    """Each payment's ``keys``, its ``label`` if any, and the chance of fraud as ``score``."""
     scored = model.transform(_features(payments, *keys))
     if "score" not in scored.columns:
         scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
@@ -61,7 +61,9 @@ def score(model: PipelineModel, payments: DataFrame, keys: list[str]) -> DataFra
 
 def area_under_roc(scored: DataFrame) -> float:
     """How well the scores of labelled rows rank fraud first: 1 is perfect and 0.5 is chance."""
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored.dropna(subset="label"))
+    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(
+        scored.dropna(subset="label")
+    )
 
 
 def backtest(history: DataFrame, first_test_day: date, path: str) -> DataFrame:

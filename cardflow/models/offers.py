@@ -33,18 +33,31 @@ def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
     users = materialize(_home_towns(purchases).join(depths, "user_id"))
 
     prior = F.count("*") * _PRIOR_USERS / F.lit(max(users.count(), 1))
-    popularity = visits.groupBy("merchant_name").agg(prior.alias("votes"), (-prior).alias("descending"))
+    popularity = visits.groupBy("merchant_name").agg(
+        prior.alias("votes"), (-prior).alias("descending")
+    )
     national = number_rows(popularity, ["descending", "merchant_name"], "rank")
     local = materialize(
-        lookup(lookup(visits, users, ["user_id"]).groupBy("town", "merchant_name").count(), national, ["merchant_name"])
-        .selectExpr("town", "merchant_name", "count + votes AS votes", "-(count + votes) AS descending")
+        lookup(
+            lookup(visits, users, ["user_id"]).groupBy("town", "merchant_name").count(),
+            national,
+            ["merchant_name"],
+        )
+        .selectExpr(
+            "town", "merchant_name", "count + votes AS votes", "-(count + votes) AS descending"
+        )
+    )
+    local = with_preceding(
+        local, ["town"], ["descending", "merchant_name"], sums={"ahead": F.lit(1)}
     )
-    local = with_preceding(local, ["town"], ["descending", "merchant_name"], sums={"ahead": F.lit(1)})
 
     wanted = (
         users.withColumn("first", F.explode(F.expr(f"sequence(1L, depth, {_RANKS_PER_ROW}L)")))
         .repartition("user_id", "first")
-        .withColumn("rank", F.explode(F.expr(f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, depth))")))
+        .withColumn(
+            "rank",
+            F.explode(F.expr(f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, depth))")),
+        )
     )
     offer = ["user_id", "town", "merchant_name"]
     candidates = (
@@ -62,7 +75,7 @@ def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
 
 
 def merchant_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten offers per user from the purchases before July 2024, which leaves the rest to test them."""
+    """Ten offers per user from the purchases before July 2024; the later ones can test them."""
     return recommend(read_warehouse(spark, data_dir).where(F.col("txn_date") < FIRST_TEST_DAY))
 
 

@@ -29,10 +29,12 @@ def buying_habits(transactions: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(transactions: DataFrame, path: str, segments: int = 5, starts: int = 3) -> DataFrame:
+def segment_users(
+    transactions: DataFrame, path: str, segments: int = 5, starts: int = 3
+) -> DataFrame:
     """Add a ``segment`` to each user's habits, by k-means on the standardised habits.
 
-    The best of several starts is kept. The scaling and the centres are saved as a model at ``path``.
+    The best of several starts is kept. The scaling and the centres are saved at ``path``.
     """
     habits = materialize(buying_habits(transactions))
     if len(habits.select(*_HABITS).distinct().take(2)) < 2:
@@ -41,7 +43,9 @@ def segment_users(transactions: DataFrame, path: str, segments: int = 5, starts:
     vectors = assembler.transform(habits)
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(vectors)
     points = scaler.transform(vectors)
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(starts))
+    fits = (
+        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(starts)
+    )
     model = PipelineModel([assembler, scaler, min(fits, key=lambda fit: fit.summary.trainingCost)])
     model.save(path)
     return model.transform(habits).select(*habits.columns, F.col("prediction").alias("segment"))
@@ -49,4 +53,6 @@ def segment_users(transactions: DataFrame, path: str, segments: int = 5, starts:
 
 def cardholder_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's buyers in five segments."""
-    return segment_users(read_warehouse(spark, data_dir), f"{scratch_folder(spark, 'segments')}/model")
+    return segment_users(
+        read_warehouse(spark, data_dir), f"{scratch_folder(spark, 'segments')}/model"
+    )

@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(neighbours.groupBy("node").agg(leader.alias("component")))
         merges.append(merge)
         contracted = _relabel(_relabel(edges, "a", merge), "b", merge).where("a <> b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = materialize(
+            contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        )
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def neighbour_mean(edges: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
-    """For each ``target`` node, the mean ``value`` of its ``source`` nodes by the edges' ``weight``."""
+    """For each ``target``, the mean ``value`` of its ``source`` nodes by the edges' ``weight``."""
     mean = F.expr("sum(weight * value) / sum(weight) AS value")
     return lookup(edges, values, [source], "inner").groupBy(target).agg(mean)
 

@@ -48,14 +48,18 @@ def overlaps(memberships: DataFrame, min_shared: int, block_size: int = 256) ->
 
 
 def _meetings(proposing: DataFrame, block_size: int) -> DataFrame:
-    """The sets that meet at a member. Its sets are cut into blocks, and each task gets whole tiles."""
+    """The sets that meet at a member. A task gets a tile: two bounded blocks of its sets."""
     blocks = (
         proposing.withColumn("blocks", F.expr(f"degree div {block_size} + 1"))
         .groupBy("member", "blocks", "bit", F.expr("pmod(xxhash64(set_id), blocks) AS block"))
         .agg(F.expr("collect_list(struct(set_id, size, mask)) AS sets"))
     )
     rows = blocks.selectExpr(
-        "member", "bit", "sets AS lefts", "block AS row", "explode(sequence(block, blocks - 1)) AS column"
+        "member",
+        "bit",
+        "sets AS lefts",
+        "block AS row",
+        "explode(sequence(block, blocks - 1)) AS column",
     )
     columns = blocks.selectExpr(
         "member", "sets AS rights", "block AS column", "explode(sequence(0, block)) AS row"

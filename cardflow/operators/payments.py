@@ -18,8 +18,9 @@ FRAUD_LABEL = "CASE is_fraud WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END"
 
 HAS_CARD = "user_id IS NOT NULL AND card IS NOT NULL"
 IS_PURCHASE = "amount_usd > 0"
-CHANNEL = "lower(use_chip) AS channel"
 IS_ONLINE = "lower(use_chip) = 'online transaction'"
+HAS_FAILED = "((errors <> 'No') IS TRUE)"
+CHANNEL = "lower(use_chip) AS channel"
 
 # What curation puts in place of a missing value.
 DEFAULTS = {"zip": 0.0, "merchant_state": "", "errors": "No"}

@@ -21,7 +21,8 @@ def exact_quantiles(
     sizes = histogram.groupBy(*keys).agg(F.sum("count").alias("size"))
     ranked = with_preceding(histogram, keys, [value], sums={"below": F.col("count")})
     quantiles = [
-        f"min({value}) FILTER (WHERE (below + count) * {q.denominator} >= size * {q.numerator}) AS {name}"
-        for name, q in shares.items()
+        f"min({value}) FILTER ("
+        f"WHERE (below + count) * {share.denominator} >= size * {share.numerator}) AS {name}"
+        for name, share in shares.items()
     ]
     return lookup(ranked, sizes, keys, "inner").groupBy(*keys, "size").agg(*map(F.expr, quantiles))

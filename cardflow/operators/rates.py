@@ -22,7 +22,7 @@ _MAX_RATE = 1e9
 
 
 def extract_rates(responses: DataFrame, currency: str = "VND", zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each response's local ``rate_date`` and its ``rate``, null unless it is a plausible number."""
+    """Each response's local ``rate_date`` and its ``rate``, null unless that is plausible."""
     body = sole_json_object(F.col("payload"), f"conversion_rates: struct<`{currency}`: variant>")
     quote = F.col("_body.conversion_rates")[currency]
     size = quote.try_cast("double")
@@ -68,7 +68,9 @@ def with_last_known_rate(rows: DataFrame, rates: DataFrame, day: str) -> DataFra
     next_rate_date = F.lead("rate_date").over(Window.orderBy("rate_date"))
     last_served = F.coalesce(F.date_sub(next_rate_date, 1), F.col("rate_date"))
     calendar = rates.withColumn("_until", last_served).select(
-        "rate_date", "rate", F.explode(F.expr("sequence(0, datediff(_until, rate_date))")).alias("_age")
+        "rate_date",
+        "rate",
+        F.explode(F.expr("sequence(0, datediff(_until, rate_date))")).alias("_age"),
     )
     newest = rates.agg(F.max("rate_date")).scalar()
     served = F.col("_served") == F.date_add("rate_date", "_age")

@@ -13,6 +13,14 @@ from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.schemas import Field
 from cardflow.sources.textfiles import TextFiles
 
+# A line's cells in the declared order, and its other cells by name; null if it is malformed.
+_ALIGNED = """
+    CASE WHEN _cells IS NOT NULL AND size(_cells) = _width THEN struct(
+        transform(_positions, position -> nullif(get(_cells, position), '')) AS cells,
+        transform_values(_others, (name, position) -> nullif(get(_cells, position), '')) AS extras
+    ) END
+"""
+
 
 def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
     """One row per non-empty line after the header, with the facts known about its file.
@@ -26,17 +34,14 @@ def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
     lines = files.lines.where("line_no > 0 AND line_text <> ''")
     located = lookup(lines, broadcast_if_small(layouts), ["file_id"])
     split = evaluate_once(located, "_cells", csv_cells(F.col("line_text")))
-    cells = ", ".join(
-        f"nullif(get(_cells, get(_positions, {index})), '') AS {field.name}"
-        for index, field in enumerate(fields)
-    )
-    aligned = F.expr(f"if(_cells IS NOT NULL AND size(_cells) = _width, struct({cells}), NULL)")
-    extras = "transform_values(_others, (name, position) -> nullif(get(_cells, position), ''))"
-    return (
-        evaluate_once(split, "cells", aligned)
-        .selectExpr("*", "cells IS NULL AS malformed", f"if(cells IS NULL, NULL, {extras}) AS extras")
-        .drop("_cells", *_layout(fields))
-    )
+    aligned = evaluate_once(split, "_record", F.expr(_ALIGNED))
+    cells = ", ".join(f"get(_record.cells, {n}) AS {field.name}" for n, field in enumerate(fields))
+    return aligned.selectExpr(
+        "*",
+        "_record IS NULL AS malformed",
+        f"struct({cells}) AS cells",
+        "_record.extras AS extras",
+    ).drop("_cells", "_record", *_layout(fields))
 
 
 @cache
@@ -46,7 +51,7 @@ def typed_cells(fields: tuple[Field, ...]) -> dict[str, Column]:
 
 
 def with_header_names(headers: DataFrame) -> DataFrame:
-    """Add ``names``, the cells of each header: none if it is damaged, null if there is no header."""
+    """Add ``names``, the cells of each header: none if it is damaged, null if it is absent."""
     header = F.col("header")
     names = F.when(header.isNotNull(), F.coalesce(csv_cells(header), F.array()))
     return evaluate_once(headers, "names", names)

@@ -14,7 +14,7 @@ _BUCKET_BITS = 16
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], row_id: str, one_in: int, seed: int
 ) -> DataFrame:
-    """Draw one in ``one_in`` rows of each stratum, rounded up, adding ``stratum_rows`` and ``weight``.
+    """Draw 1 / ``one_in`` of each stratum, rounded up, adding ``stratum_rows`` and ``weight``.
 
     The rows with the least seeded hash of their id are drawn, so input order does not matter. A
     histogram of the hashes shows which of its buckets can hold them; only those rows are sorted,
@@ -29,7 +29,9 @@ def stratified_sample(
     quotas = materialize(
         bucketed.groupBy(*bucket)
         .count()
-        .select(*bucket, F.sum("count").over(stratum).alias("stratum_rows"), before.alias("_before"))
+        .select(
+            *bucket, F.sum("count").over(stratum).alias("stratum_rows"), before.alias("_before")
+        )
         .withColumn("_wanted", F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}"))
         .where("_before < _wanted")
     )

@@ -16,7 +16,9 @@ def with_session_no(events: DataFrame, keys: Sequence[str], time: str, gap: int)
     at most one row per slot.
     """
     slotted = events.withColumn("_slot", F.expr(f"{time} - pmod({time}, {gap})"))
-    slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    slots = slotted.groupBy(*keys, "_slot").agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
     in_order = Window.partitionBy(*keys).orderBy("_slot")
     starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
     numbered = slots.withColumn("starts", starts).select(

@@ -10,6 +10,7 @@ from cardflow.functions.money import usd
 from cardflow.operators.payments import fill_defaults
 from cardflow.operators.records import typed_cells
 from cardflow.schemas import LANDED_FIELDS, WAREHOUSE_COLUMNS, WAREHOUSE_NAMES
+from cardflow.sources.storage import materialize
 
 MALFORMED = "malformed"
 FITS = "reasons = ''"
@@ -32,7 +33,9 @@ def broken_rules(ignore: tuple[str, ...] = ()) -> Column:
 def check_records(records: DataFrame) -> DataFrame:
     """Add the warehouse columns, read from ``cells``, and the ``reasons`` a record doesn't fit."""
     rows = fill_defaults(records.withColumns(_warehouse_form()))
-    return rows.withColumn("reasons", F.when(F.col("malformed"), MALFORMED).otherwise(broken_rules()))
+    return rows.withColumn(
+        "reasons", F.when(F.col("malformed"), MALFORMED).otherwise(broken_rules())
+    )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -45,9 +48,10 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(f"NOT {FITS}").drop("malformed", "cells", "extras", *WAREHOUSE_NAMES)
 
 
-def without_fitting_text(checked: DataFrame) -> DataFrame:
-    """Keep ``line_text`` only for the quarantine, so that stored records are much smaller."""
-    return checked.withColumn("line_text", F.expr(f"if({FITS}, NULL, line_text)"))
+def stored_once(checked: DataFrame, keep_cells: bool = False) -> DataFrame:
+    """Store checked records for several steps to share. Only the quarantine needs ``line_text``."""
+    slim = checked.withColumn("line_text", F.expr(f"if({FITS}, NULL, line_text)"))
+    return materialize(slim if keep_cells else slim.drop("cells", "extras"))
 
 
 @cache

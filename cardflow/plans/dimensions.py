@@ -14,10 +14,18 @@ from cardflow.operators.payments import IS_ONLINE
 from cardflow.schemas import CARD, TABLES
 from cardflow.sources.csvfiles import read_csv, write_csv
 from cardflow.sources.storage import scratch_folder
-from cardflow.sources.tables import BatchTable, KeyedTable, read_table, read_warehouse, replace_table
-
-
-def store_snapshot(spark: SparkSession, dimension: Dimension, csv_path: str, path: str) -> DataFrame:
+from cardflow.sources.tables import (
+    BatchTable,
+    KeyedTable,
+    read_table,
+    read_warehouse,
+    replace_table,
+)
+
+
+def store_snapshot(
+    spark: SparkSession, dimension: Dimension, csv_path: str, path: str
+) -> DataFrame:
     """Replace the table at ``path`` with the current rows of the CSV deliveries, and return it.
 
     Rows without a key go to ``<path>_unkeyed``.
@@ -100,7 +108,9 @@ def holder_history(deliveries: DataFrame) -> DataFrame:
 def describe_merchants(transactions: DataFrame) -> DataFrame:
     """One row per merchant with its most frequent category and place, ties going to the least."""
     by_place = transactions.groupBy(
-        "merchant_name", folded("merchant_state").alias("state"), folded("merchant_city").alias("city")
+        "merchant_name",
+        folded("merchant_state").alias("state"),
+        folded("merchant_city").alias("city"),
     ).agg(
         F.count("*").alias("rows"),
         F.expr(f"count_if({IS_ONLINE}) AS online"),
@@ -141,12 +151,14 @@ def enrich(transactions: DataFrame, holders: DataFrame, cards: DataFrame) -> Dat
     with_holder = HOLDERS.known_on(
         transactions, holders, day, ["holder_row_id", "home_state", "credit_score", "birth_year"]
     )
-    aged = with_holder.withColumn("age", F.try_subtract(F.year(day), "birth_year")).drop("birth_year")
+    aged = with_holder.withColumn(
+        "age", F.try_subtract(F.year(day), "birth_year")
+    ).drop("birth_year")
     return CARDS.known_on(aged, cards, day, ["card_row_id", "brand", "card_type", "limit_usd"])
 
 
 def dimension_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the users and cards tables from CSV deliveries, and return each card with its holder."""
+    """Store users and cards from their CSV deliveries, and return each card with its holder."""
     root = scratch_folder(spark, "dimensions")
 
     def snapshot(dimension: Dimension, name: str) -> DataFrame:

@@ -10,9 +10,9 @@ from cardflow.functions.money import money_as_double
 from cardflow.operators.messages import encoded_payment
 from cardflow.operators.payments import scrub_missing
 from cardflow.operators.rates import latest_rate, with_fixed_rate
-from cardflow.operators.validation import check_records, rejected, without_fitting_text
+from cardflow.operators.validation import check_records, rejected, stored_once
 from cardflow.plans.summaries import summarize
-from cardflow.sources.storage import materialize, scratch_folder
+from cardflow.sources.storage import scratch_folder
 from cardflow.sources.tables import read_for_parsing, read_table
 from cardflow.sources.topic import FolderTopic
 from cardflow.sources.warehouse import Quarantine, Warehouse
@@ -31,7 +31,7 @@ def run_all_stages(export: DataFrame, rate: Decimal | None, root: str) -> DataFr
     curation = Curation(spark, f"{root}/landing", partial(with_fixed_rate, rate=rate))
     curation.run_once(topic.stream())
 
-    checked = materialize(without_fitting_text(check_records(curation.records())).drop("cells"))
+    checked = stored_once(check_records(curation.records()))
     Quarantine(spark, f"{root}/quarantine").write(1, rejected(checked))
     warehouse = Warehouse(spark, f"{root}/warehouse")
     warehouse.load(1, checked)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.dates import LOCAL_ZONE
 from cardflow.operators.records import read_records, wire_names, with_header_names
-from cardflow.operators.validation import accepted, check_records, rejected, without_fitting_text
+from cardflow.operators.validation import accepted, check_records, rejected, stored_once
 from cardflow.schemas import LANDED_FIELDS
 from cardflow.sources.landing import IS_DISCOVERED, CapturedLanding, classify_entries
-from cardflow.sources.storage import materialize, scratch_folder
+from cardflow.sources.storage import scratch_folder
 from cardflow.sources.tables import replace_table
 from cardflow.sources.textfiles import TextFiles
 
@@ -23,7 +23,7 @@ def discover(listing: DataFrame, day: date | None = None, time_zone: str = LOCAL
 
 
 def inspect_files(listing: DataFrame, contents: TextFiles) -> DataFrame:
-    """Each file's numbers of records and malformed ones, and how its header strays from the norm."""
+    """Each file's records and malformed lines, and how its header strays from the norm."""
     counts = (
         read_records(contents, LANDED_FIELDS)
         .groupBy("file_id")
@@ -55,7 +55,7 @@ def inspect_files(listing: DataFrame, contents: TextFiles) -> DataFrame:
 
 def split_records(contents: TextFiles, accepted_path: str, quarantine_path: str) -> DataFrame:
     """Store the records that fit the warehouse apart from the others, and return the others."""
-    checked = materialize(without_fitting_text(check_records(read_records(contents, LANDED_FIELDS))))
+    checked = stored_once(check_records(read_records(contents, LANDED_FIELDS)))
     replace_table(accepted(checked), accepted_path)
     return replace_table(rejected(checked), quarantine_path)
 

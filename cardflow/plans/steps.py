@@ -13,9 +13,15 @@ from cardflow.functions.text import zero_padded
 from cardflow.operators import rates
 from cardflow.operators.messages import encoded_payment, message_text, parse_messages
 from cardflow.operators.ordered import number_rows
-from cardflow.operators.payments import DEFAULTS, IS_GENUINE, fill_defaults, interpret, scrub_missing
+from cardflow.operators.payments import (
+    DEFAULTS,
+    IS_GENUINE,
+    fill_defaults,
+    interpret,
+    scrub_missing,
+)
 from cardflow.operators.records import read_records
-from cardflow.operators.validation import accepted, check_records
+from cardflow.operators.validation import accepted
 from cardflow.plans.publishing import captured_exports, split_at_marks
 from cardflow.schemas import LANDED_FIELDS, MESSAGE_ID, WAREHOUSE_COLUMNS, WIRE_NAMES
 from cardflow.sources.landing import (
@@ -169,9 +175,11 @@ def warehouse_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_transaction_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each fitting record of the discovered files will get when it is loaded."""
-    last_id = read_warehouse(spark, data_dir).selectExpr("coalesce(max(transaction_id), 0)").first()[0]
-    origins = materialize(accepted(_landed(spark, data_dir, IS_DISCOVERED)).select(*ORIGIN))
-    return number_rows(origins, ORIGIN, "transaction_id", last_id + 1)
+    last_id = (
+        read_warehouse(spark, data_dir).selectExpr("coalesce(max(transaction_id), 0)").first()[0]
+    )
+    origins = materialize(_landed(spark, data_dir, IS_DISCOVERED).select(*ORIGIN, "reasons"))
+    return number_rows(accepted(origins), ORIGIN, "transaction_id", last_id + 1)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

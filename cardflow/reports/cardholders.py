@@ -30,8 +30,12 @@ def group_spending(transactions: DataFrame, holders: DataFrame, cards: DataFrame
             F.sum("amount_vnd").alias("vnd"),
         )
     )
-    described = lookup(lookup(yearly, CARDS.current(cards), CARD), HOLDERS.current(holders), ["user_id"])
-    age_decade = F.expr("try_cast(floor((bigint(year) - birth_year) / 10) * 10 AS int) AS age_decade")
+    described = lookup(
+        lookup(yearly, CARDS.current(cards), CARD), HOLDERS.current(holders), ["user_id"]
+    )
+    age_decade = F.expr(
+        "try_cast(floor((bigint(year) - birth_year) / 10) * 10 AS int) AS age_decade"
+    )
     return (
         described.groupBy(age_decade, "gender", "card_type")
         .agg(
@@ -90,7 +94,9 @@ def rfm_scores(transactions: DataFrame) -> DataFrame:
         "monetary_score": F.col("total_usd"),
     }
     values = buyers.select(*(merit.cast(MONEY_TOTAL).alias(name) for name, merit in merits.items()))
-    histogram = materialize(values.unpivot([], list(merits), "score", "value").groupBy("score", "value").count())
+    histogram = materialize(
+        values.unpivot([], list(merits), "score", "value").groupBy("score", "value").count()
+    )
     fifths = {f"cut_{k}": Fraction(k, 5) for k in range(1, 5)}
     cuts = exact_quantiles(histogram, ["score"], "value", fifths).collect()
 
@@ -118,7 +124,11 @@ def retention_by_cohort(transactions: DataFrame) -> DataFrame:
     grid = (
         activity.where("month = cohort_month")
         .withColumn("age", month_number(last_month) - month_number("cohort_month"))
-        .selectExpr("cohort_month", "explode(sequence(0, age)) AS months_since", "active_users AS cohort_users")
+        .selectExpr(
+            "cohort_month",
+            "explode(sequence(0, age)) AS months_since",
+            "active_users AS cohort_users",
+        )
         .withColumn("month", F.add_months("cohort_month", "months_since"))
     )
     filled = grid.join(activity, ["cohort_month", "month"], "left").drop("month").fillna(0)
@@ -131,7 +141,11 @@ def subscriptions(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     months = (
         transactions.where(IS_PURCHASE)
         .groupBy(*charge, month_number("txn_date").alias("month"))
-        .agg(F.count("*").alias("charges"), F.min("txn_date").alias("first"), F.max("txn_date").alias("last"))
+        .agg(
+            F.count("*").alias("charges"),
+            F.min("txn_date").alias("first"),
+            F.max("txn_date").alias("last"),
+        )
     )
     # Within a streak the month and its place rise together, so their difference names the streak.
     streak = F.col("month") - F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
@@ -146,13 +160,15 @@ def subscriptions(transactions: DataFrame, min_months: int = 3) -> DataFrame:
         )
         .where(f"months >= {min_months}")
         .withColumn("total_usd", F.expr("charges * amount_usd"))
-        .withColumn("ongoing", month_number("last_date") >= month_number(_last_day(transactions)) - 1)
+        .withColumn(
+            "ongoing", month_number("last_date") >= month_number(_last_day(transactions)) - 1
+        )
         .drop("streak")
     )
 
 
 def idle_cards(transactions: DataFrame, cards: DataFrame, days: int = 90) -> DataFrame:
-    """Unexpired cards unused in the warehouse's last ``days`` days, and whether their holder is too."""
+    """Unexpired cards unused in the last ``days`` days, and whether their holder uses another."""
     uses = materialize(transactions.groupBy(*CARD).agg(F.max("txn_date").alias("last_used")))
     today = uses.agg(F.max("last_used")).scalar()
     aged = uses.withColumn("idle_days", F.datediff(today, "last_used"))

@@ -26,7 +26,9 @@ def account_for_messages(envelopes: DataFrame) -> DataFrame:
     The messages received are counted apart from the parsing, and the job fails if they differ from
     the sum of the outcomes.
     """
-    payments = fill_defaults(read_payments(envelopes)).withColumn("txn_time", with_seconds(F.col("txn_time")))
+    payments = fill_defaults(read_payments(envelopes)).withColumn(
+        "txn_time", with_seconds(F.col("txn_time"))
+    )
     outcome = (
         F.when(F.col("corrupt"), "corrupt")
         .when(F.expr(f"({IS_GENUINE}) IS NOT TRUE"), "filtered")
@@ -57,9 +59,11 @@ def account_for_messages(envelopes: DataFrame) -> DataFrame:
 
 
 def unbalanced_records(exports: TextFiles, marks: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Payments that the marks call sent but the topic holds less often, or more often, than that."""
+    """Payments that the marks call sent but the topic holds too seldom or too often."""
     handled, _ = split_at_marks(exports, marks)
-    sent = export_records(handled).where("NOT malformed").select(*WIRE_NAMES, "export_id", "line_no")
+    sent = (
+        export_records(handled).where("NOT malformed").select(*WIRE_NAMES, "export_id", "line_no")
+    )
     arrived = parse_messages(envelopes).where("NOT corrupt").select(*WIRE_NAMES)
     return (
         sent.unionByName(arrived, allowMissingColumns=True)
@@ -71,7 +75,10 @@ def unbalanced_records(exports: TextFiles, marks: DataFrame, envelopes: DataFram
         )
         .where("sent_records > 0 AND sent_records <> messages")
         .selectExpr(
-            "first.*", "sent_records", "messages", "if(messages < sent_records, 'lost', 'extra') AS finding"
+            "first.*",
+            "sent_records",
+            "messages",
+            "if(messages < sent_records, 'lost', 'extra') AS finding",
         )
     )
 

@@ -23,7 +23,10 @@ def daily_user_sketches(transactions: DataFrame) -> DataFrame:
     return (
         transactions.where("mcc IS NOT NULL")
         .groupBy("txn_date", "mcc")
-        .agg(F.count("*").alias("txn_count"), F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
+        )
     )
 
 
@@ -33,19 +36,30 @@ def active_users(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", periods_of("txn_date"))
         .groupBy("period", "period_start", "mcc")
-        .agg(F.sum("txn_count").alias("txn_count"), F.theta_sketch_estimate(merged).alias("users_estimate"))
+        .agg(
+            F.sum("txn_count").alias("txn_count"),
+            F.theta_sketch_estimate(merged).alias("users_estimate"),
+        )
     )
 
 
 def amount_thresholds(history: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of each merchant's genuine purchases."""
-    quantiles = F.percentile_approx(F.expr("double(amount_usd)"), [0.5, 0.9, 0.99], int(1 / _RANK_ERROR))
+    quantiles = F.percentile_approx(
+        F.expr("double(amount_usd)"), [0.5, 0.9, 0.99], int(1 / _RANK_ERROR)
+    )
     return (
         interpret(history)
         .where(f"{IS_GENUINE} AND merchant_name IS NOT NULL AND {IS_PURCHASE}")
         .groupBy("merchant_name")
         .agg(F.count("*").alias("purchases"), quantiles.alias("usd"))
-        .selectExpr("merchant_name", "purchases", "usd[0] AS p50_usd", "usd[1] AS p90_usd", "usd[2] AS p99_usd")
+        .selectExpr(
+            "merchant_name",
+            "purchases",
+            "usd[0] AS p50_usd",
+            "usd[1] AS p90_usd",
+            "usd[2] AS p99_usd",
+        )
     )
 
 

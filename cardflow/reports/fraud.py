@@ -25,12 +25,16 @@ from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_history
 
 _CARD_MINUTE = [*CARD, "txn_minute"]
+_WEEK_MINUTES = 7 * 24 * 60
 
 
 def segment_fraud_rates(history: DataFrame) -> DataFrame:
     """The fraud rate by channel, place, category, merchant and hour, against the overall rate."""
     labelled = interpret(history).where(IS_LABELLED)
-    segments = {name: F.col(name) for name in ("use_chip", "merchant_state", "merchant_city", "merchant_name")}
+    segments = {
+        name: F.col(name)
+        for name in ("use_chip", "merchant_state", "merchant_city", "merchant_name")
+    }
     segments["mcc"] = F.col("mcc").cast("string")
     segments["hour"] = F.substring(valid_time(F.col("txn_time")), 1, 2)
     overall = labelled.selectExpr(f"avg(int({IS_FRAUD}))").scalar()
@@ -55,20 +59,23 @@ def segment_fraud_rates(history: DataFrame) -> DataFrame:
 def bursts(history: DataFrame, minutes: int = 10, min_uses: int = 3) -> DataFrame:
     """The payments at which their card had been used ``min_uses`` times within ``minutes``.
 
-    The sliding window runs over a card's totals per minute. Merchants are counted afterwards, for
-    the few minutes that raise an alert.
+    The sliding window runs over a card's totals per minute, one week at a time; a week's last
+    minutes are lent to the next. Merchants are counted only for the minutes that raise an alert.
     """
-    payments = materialize(_timed(history).select(*_CARD_MINUTE, "source_seq", "merchant_name", "amount_usd"))
-    recent = Window.partitionBy(*CARD).orderBy("txn_minute").rangeBetween(-minutes, 0)
+    payments = materialize(
+        _timed(history).select(*_CARD_MINUTE, "source_seq", "merchant_name", "amount_usd")
+    )
+    own_week = f"txn_minute div {_WEEK_MINUTES}"
+    weeks = f"explode(sequence({own_week}, (txn_minute + {minutes}) div {_WEEK_MINUTES}))"
+    recent = Window.partitionBy(*CARD, "week").orderBy("txn_minute").rangeBetween(-minutes, 0)
     alerts = materialize(
         payments.groupBy(*_CARD_MINUTE)
         .agg(F.count("*").alias("uses"), total("amount_usd").alias("usd"))
-        .select(
-            *_CARD_MINUTE,
-            F.sum("uses").over(recent).alias("window_count"),
-            F.sum("usd").over(recent).alias("window_usd"),
-        )
-        .where(f"window_count >= {min_uses}")
+        .withColumn("week", F.expr(weeks))
+        .withColumn("window_count", F.sum("uses").over(recent))
+        .withColumn("window_usd", F.sum("usd").over(recent))
+        .where(f"week = {own_week} AND window_count >= {min_uses}")
+        .select(*_CARD_MINUTE, "window_count", "window_usd")
     )
     covered = alerts.withColumnRenamed("txn_minute", "alert_minute").selectExpr(
         "*", f"explode(sequence(alert_minute - {minutes}, alert_minute)) AS txn_minute"
@@ -112,7 +119,9 @@ def state_jumps(history: DataFrame, minutes: int = 60) -> DataFrame:
     )
 
 
-def outsized_purchases(history: DataFrame, min_purchases: int = 20, deviations: int = 20) -> DataFrame:
+def outsized_purchases(
+    history: DataFrame, min_purchases: int = 20, deviations: int = 20
+) -> DataFrame:
     """Purchases more than ``deviations`` median absolute deviations above their user's median."""
     user, half = ["user_id"], Fraction(1, 2)
     purchases = interpret(history).where(f"user_id IS NOT NULL AND {IS_PURCHASE}")
@@ -151,12 +160,19 @@ def fraud_cases(history: DataFrame, gap_hours: int = 72) -> DataFrame:
         )
     )
     good_minutes = (
-        lookup(payments.where(IS_GENUINE), episodes.where("episode_no = 1").select(*CARD), CARD, "left_semi")
+        lookup(
+            payments.where(IS_GENUINE),
+            episodes.where("episode_no = 1").select(*CARD),
+            CARD,
+            "left_semi",
+        )
         .selectExpr(*_CARD_MINUTE, "true AS good")
         .distinct()
     )
     # An episode sorts before a genuine payment of the same minute, which thus does not count.
-    timeline = episodes.withColumn("good", F.lit(False)).unionByName(good_minutes, allowMissingColumns=True)
+    timeline = episodes.withColumn("good", F.lit(False)).unionByName(
+        good_minutes, allowMissingColumns=True
+    )
     last_good = {"last_good": F.expr("if(good, txn_minute, NULL)")}
     return (
         with_preceding(materialize(timeline), CARD, ["txn_minute", "good"], maxima=last_good)

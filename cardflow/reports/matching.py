@@ -7,7 +7,7 @@ from cardflow.functions.dates import epoch_second, valid_clock
 from cardflow.functions.money import money_as_double
 from cardflow.operators.joins import lookup
 from cardflow.operators.ordered import with_preceding
-from cardflow.operators.payments import IS_PURCHASE
+from cardflow.operators.payments import HAS_FAILED, IS_PURCHASE
 from cardflow.schemas import CARD
 from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_warehouse
@@ -38,7 +38,9 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
         order,
         sums={"open": F.expr("if(is_refund, -1, 1)")},
     ).withColumn("depth", F.expr("if(is_refund, open, open + 1)"))
-    paired = with_preceding(stacked, [*_CHARGE, "depth"], order, maxima={"purchase": F.struct(*order)})
+    paired = with_preceding(
+        stacked, [*_CHARGE, "depth"], order, maxima={"purchase": F.struct(*order)}
+    )
     return paired.where("is_refund").selectExpr(
         "transaction_id AS refund_id",
         *CARD,
@@ -56,7 +58,7 @@ def match_retries(transactions: DataFrame, within_seconds: int = 600) -> DataFra
         transactions.where(IS_PURCHASE)
         .select(*_CHARGE, "transaction_id", "errors", second.alias("second"))
         .where("second IS NOT NULL")
-        .selectExpr("*", "(errors <> 'No') IS TRUE AS failed")
+        .selectExpr("*", f"{HAS_FAILED} AS failed")
     )
     troubled = attempts.where("failed").select(*_CHARGE).distinct()
     # Going back in time, clean before failed, the last clean row seen is the next one to happen.
@@ -67,7 +69,11 @@ def match_retries(transactions: DataFrame, within_seconds: int = 600) -> DataFra
         backwards,
         _CHARGE,
         ["countdown", "failed", "reversed_id"],
-        maxima={"next": F.expr("if(failed, NULL, struct(countdown, reversed_id, second, transaction_id))")},
+        maxima={
+            "next": F.expr(
+                "if(failed, NULL, struct(countdown, reversed_id, second, transaction_id))"
+            )
+        },
     )
     return (
         followed.where("failed")

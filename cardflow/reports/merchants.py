@@ -31,12 +31,16 @@ def monthly_leaders(transactions: DataFrame, count: int = 10) -> DataFrame:
         )
     )
     board = ["month_start", "measure"]
-    standings = monthly.selectExpr(
-        "*", "stack(2, 'value', total_usd, 'count', cast(txn_count AS decimal(24, 2))) AS (measure, score)"
+    standings = monthly.selectExpr("*", "total_usd AS value", "txn_count AS count").unpivot(
+        monthly.columns, ["value", "count"], "measure", "score"
     )
     # The leaders are a fixed number of rows for each calendar month.
-    leaders = materialize(top_per_group(standings, board, [F.desc("score"), "merchant_name"], count))
-    sought = leaders.selectExpr("add_months(month_start, -1) AS month_start", "measure", "merchant_name")
+    leaders = materialize(
+        top_per_group(standings, board, [F.desc("score"), "merchant_name"], count)
+    )
+    sought = leaders.selectExpr(
+        "add_months(month_start, -1) AS month_start", "measure", "merchant_name"
+    )
     marks = standings.join(F.broadcast(sought), sought.columns, "left_semi").selectExpr(
         *board, "merchant_name AS leader", "score AS leader_score"
     )
@@ -56,7 +60,7 @@ def monthly_leaders(transactions: DataFrame, count: int = 10) -> DataFrame:
 
 
 def concentration_curve(transactions: DataFrame) -> DataFrame:
-    """All merchants ranked by purchases, in tiers that hold the first 80%, the next 15%, the rest."""
+    """All merchants ranked by purchases, in tiers that end at 80% and 95% of the spending."""
     totals = materialize(
         transactions.where(IS_PURCHASE)
         .groupBy("merchant_name")
@@ -128,14 +132,18 @@ def basket_rules(
         numPartitions=shuffle_partitions(baskets.sparkSession),
     )
     itemsets = materialize(
-        miner.fit(baskets).freqItemsets.where(f"freq >= {needed}").selectExpr("sort_array(items) AS items", "freq")
+        miner.fit(baskets)
+        .freqItemsets.where(f"freq >= {needed}")
+        .selectExpr("sort_array(items) AS items", "freq")
     )
     rules = (
         itemsets.where("size(items) > 1")
         .selectExpr("items", "freq AS baskets", "explode(items) AS consequent")
         .withColumn("items", F.expr("array_remove(items, consequent)"))
     )
-    singles = itemsets.where("size(items) = 1").selectExpr("items[0] AS consequent", "freq AS alone")
+    singles = itemsets.where("size(items) = 1").selectExpr(
+        "items[0] AS consequent", "freq AS alone"
+    )
     return (
         lookup(lookup(rules, itemsets, ["items"]), singles, ["consequent"])
         .where(f"baskets * {min_confidence.denominator} >= freq * {min_confidence.numerator}")

@@ -13,13 +13,17 @@ from cardflow.sources.tables import read_history
 
 
 def fraud_rings(history: DataFrame) -> DataFrame:
-    """Each defrauded card with its ring: the cards linked to it by merchants where fraud happened."""
+    """Each defrauded card with its ring: the cards linked to it by fraud at shared merchants."""
     links = materialize(
         interpret(history)
         .where(IS_FRAUD)
         .dropna(subset=[*CARD, "merchant_name"])
         .groupBy(*CARD, "merchant_name")
-        .agg(F.min("source_seq").alias("seq"), F.count("*").alias("rows"), total("amount_usd").alias("usd"))
+        .agg(
+            F.min("source_seq").alias("seq"),
+            F.count("*").alias("rows"),
+            total("amount_usd").alias("usd"),
+        )
     )
     # A card or merchant goes by its first row. Where two share that row they are linked anyway.
     cards = links.groupBy(*CARD).agg(
@@ -27,10 +31,14 @@ def fraud_rings(history: DataFrame) -> DataFrame:
     )
     merchants = links.groupBy("merchant_name").agg(F.min("seq").alias("node"))
     with_cards = lookup(links, cards.selectExpr(*CARD, "node AS a"), CARD)
-    edges = lookup(with_cards, merchants.selectExpr("merchant_name", "node AS b"), ["merchant_name"])
+    edges = lookup(
+        with_cards, merchants.selectExpr("merchant_name", "node AS b"), ["merchant_name"]
+    )
     components = connected_components(materialize(edges.select("a", "b")))
 
-    members = materialize(cards.unionByName(merchants, allowMissingColumns=True).join(components, "node"))
+    members = materialize(
+        cards.unionByName(merchants, allowMissingColumns=True).join(components, "node")
+    )
     rings = members.groupBy("component").agg(
         F.min("node").alias("ring_id"),
         F.count("card").alias("ring_cards"),
@@ -43,7 +51,7 @@ def fraud_rings(history: DataFrame) -> DataFrame:
 
 
 def spread_risk(history: DataFrame, steps: int = 10, own_weight: float = 0.3) -> DataFrame:
-    """Each merchant's fraud rate, blended step by step with the risk its customers pick up elsewhere."""
+    """Each merchant's fraud rate, blended step by step with the risk that its customers bring."""
     edges = materialize(
         interpret(history)
         .where(IS_LABELLED)
@@ -71,5 +79,5 @@ def fraud_ring_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's merchants rated by their own fraud and by that of their customers' merchants."""
+    """The history's merchants rated by their own fraud and by where their customers shop."""
     return spread_risk(read_history(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Audits of what is stored: double loads, unreadable values and unknown cards. None changes data."""
+"""Audits of what is stored: double loads, unreadable values and unknown cards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,9 @@ def replayed_files(contents: TextFiles, transactions: DataFrame) -> DataFrame:
     checked = check_records(read_records(contents, LANDED_FIELDS))
     fitting = materialize(checked.select("file_id", "reasons", *payment)).where(FITS)
     landed_days = F.broadcast(fitting.select("txn_date").distinct())
-    stored = transactions.join(landed_days, "txn_date", "left_semi").selectExpr(*payment, "true AS stored")
+    stored = transactions.join(
+        landed_days, "txn_date", "left_semi"
+    ).selectExpr(*payment, "true AS stored")
     return (
         lookup(fitting, stored.distinct(), payment)
         .groupBy("file_id")
@@ -51,10 +53,15 @@ def repeated_stretches(transactions: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     marked = lookup(transactions, materialize(originals), WAREHOUSE_NAMES).selectExpr(
-        "transaction_id", "original_id", "amount_usd", "(transaction_id > original_id) IS TRUE AS repeat"
+        "transaction_id",
+        "original_id",
+        "amount_usd",
+        "(transaction_id > original_id) IS TRUE AS repeat",
     )
     # The repeats of one run have the same number of other rows before them.
-    numbered = with_preceding(marked, [], ["transaction_id"], sums={"run": F.expr("int(NOT repeat)")})
+    numbered = with_preceding(
+        marked, [], ["transaction_id"], sums={"run": F.expr("int(NOT repeat)")}
+    )
     return (
         numbered.where("repeat")
         .groupBy("run")
@@ -135,7 +142,10 @@ def undelivered_cards(transactions: DataFrame, holders: DataFrame, cards: DataFr
 def sample_for_audit(transactions: DataFrame, seed: int, one_in: int = 100) -> DataFrame:
     """A repeatable sample of every month and channel, whose weights add up to the row count."""
     rows = transactions.select(
-        "transaction_id", month_start("txn_date").alias("month_start"), F.expr(CHANNEL), "amount_usd"
+        "transaction_id",
+        month_start("txn_date").alias("month_start"),
+        F.expr(CHANNEL),
+        "amount_usd",
     )
     return stratified_sample(rows, ["month_start", "channel"], "transaction_id", one_in, seed)
 

@@ -26,7 +26,7 @@ def cube_totals(transactions: DataFrame) -> DataFrame:
     """Spending for every combination of year, channel and category, with all subtotals.
 
     ``totalled`` adds 4, 2 and 1 for the dimensions summed over, which tells a subtotal from a
-    missing category. Rows are first reduced to one per user, since the cube copies each eight times.
+    missing category. The cube copies each row eight times, so rows are first summed per user.
     """
     dimensions = ["txn_year", "channel", "mcc"]
     per_user = transactions.groupBy(
@@ -53,7 +53,9 @@ def totals_by_place(transactions: DataFrame) -> DataFrame:
         .withColumns({"state": folded("merchant_state"), "city": folded("merchant_city")})
         .rollup("state", "city")
         .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS grain"),
+            F.expr(
+                "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'all' END AS grain"
+            ),
             F.count("*").alias("purchases"),
             F.count_distinct("merchant_name").alias("merchants"),
             _usd(),
@@ -102,7 +104,9 @@ def weekly_grid(transactions: DataFrame) -> DataFrame:
 def channel_series(transactions: DataFrame) -> DataFrame:
     """Each channel's spending on every calendar day, with weekly and month-to-date figures."""
     daily = materialize(
-        transactions.groupBy(F.expr(CHANNEL), "txn_date").agg(F.count("*").alias("txn_count"), _usd())
+        transactions.groupBy(F.expr(CHANNEL), "txn_date").agg(
+            F.count("*").alias("txn_count"), _usd()
+        )
     )
     days = daily.selectExpr("sequence(unix_date(min(txn_date)), unix_date(max(txn_date)))").scalar()
     calendar = (

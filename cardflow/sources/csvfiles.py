@@ -55,7 +55,9 @@ class DailyFolders:
         """Add rows to the folders of their ``ingest_date``, in files named after the delivery."""
         staging = self._staging(delivery)
         if not storage.is_complete(self.spark, staging):
-            routed = rows.withColumn("_day", day_name(self.prefix, "ingest_date")).drop("ingest_date")
+            routed = rows.withColumn(
+                "_day", day_name(self.prefix, "ingest_date")
+            ).drop("ingest_date")
             file_rows = UNSPLITTABLE_FILE_ROWS if self.line_breaks else 0
             writer = storage.marked_writer(routed).options(**DIALECT, maxRecordsPerFile=file_rows)
             writer.option("partitionOverwriteMode", "static").partitionBy("_day").csv(staging)
@@ -63,15 +65,15 @@ class DailyFolders:
             folder, name = path.rpartition("_day=")[2].split("/")
             storage.move(self.spark, path, f"{self.root}/{folder}/{delivery}-{name}")
 
-    def read(self, schema: str, delivery: str = "*") -> DataFrame:
-        """The rows now in place, of all deliveries or of one, with their ``ingest_date``."""
-        folders = storage.glob(self.spark, f"{self.root}/{self.prefix}*")
-        if not folders:
+    def read(self, schema: str, delivery: str | None = None) -> DataFrame:
+        """The rows now in place, of one delivery or of all, with their ``ingest_date``."""
+        folders = f"{self.root}/{self.prefix}*"
+        paths = storage.glob(self.spark, f"{folders}/{delivery}-part-*" if delivery else folders)
+        if not paths:
             return no_rows(self.spark, f"ingest_date date, {schema}")
-        rows = read_csv(self.spark, folders, schema, self.line_breaks)
-        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        wanted = F.col("_metadata.file_name").like(f"{delivery.replace('*', '%')}-part-%")
-        return rows.where(wanted).select(named_day(self.prefix, folder).alias("ingest_date"), "*")
+        day = named_day(self.prefix, F.expr("split_part(_metadata.file_path, '/', -2)"))
+        rows = read_csv(self.spark, paths, schema, self.line_breaks)
+        return rows.select(day.alias("ingest_date"), "*")
 
     def _staging(self, delivery: str) -> str:
         return f"{self.root}/_staging/{delivery}"

@@ -78,7 +78,9 @@ class ReportingDatabase:
     def read(self) -> DataFrame:
         """The table under the warehouse's column names, read in parallel by ranges of ids."""
         key = f'"{WAREHOUSE_ID.reporting_name}"'
-        low, high = (self._number(f"SELECT {end}({key}) FROM {self.table}") for end in ("MIN", "MAX"))
+        low, high = (
+            self._number(f"SELECT {end}({key}) FROM {self.table}") for end in ("MIN", "MAX")
+        )
         rows = self.spark.read.jdbc(
             self.url,
             self.table,
@@ -98,7 +100,9 @@ class ReportingDatabase:
                 named = part.withColumnsRenamed({c.name: c.reporting_name for c in _COLUMNS})
                 by_id = named.repartitionByRange(self.connections, WAREHOUSE_ID.reporting_name)
                 writer = by_id.sortWithinPartitions(WAREHOUSE_ID.reporting_name).write
-                writer.option("batchsize", 10000).jdbc(self.url, self.table, "append", self.properties)
+                writer.option("batchsize", 10000).jdbc(
+                    self.url, self.table, "append", self.properties
+                )
 
     def _number(self, query: str) -> int:
         """The one number that a query returns, 0 for null."""

@@ -1,4 +1,4 @@
-"""The landing zone: folders named ``transactions_ddMMyyyy`` in which CSV files wait to be loaded."""
+"""The landing zone: folders named ``transactions_ddMMyyyy`` where CSV files await loading."""
 
 from datetime import date
 from typing import Protocol
@@ -25,8 +25,8 @@ IS_FILE = "arrival <> 'other'"
 class LandingZone(Protocol):
     spark: SparkSession
 
-    def listing(self) -> DataFrame:
-        """The entries now present, with the columns of ``landed_files``. Reads no contents."""
+    def listing(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The entries now in at least these days' folders, as in ``landed_files``."""
 
     def contents(self, files: DataFrame) -> TextFiles:
         """The lines of at least these files, given by ``file_id`` and ``ingest_date``."""
@@ -82,7 +82,7 @@ class CapturedLanding:
         self.spark = spark
         self.data_dir = data_dir
 
-    def listing(self) -> DataFrame:
+    def listing(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         return read_table(self.spark, self.data_dir, "landed_files")
 
     def contents(self, files: DataFrame | None = None) -> TextFiles:
@@ -102,12 +102,31 @@ class LandingFolders:
         self.root = root
         self._pattern = f"{root}/{FOLDER_PREFIX}{'[0-9]' * 8}"
 
-    def listing(self) -> DataFrame:
-        return self._files_present()
+    def listing(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
+        folders = [
+            folder
+            for folder in storage.glob(self.spark, self._pattern)
+            if first <= f"{folder[-4:]}-{folder[-6:-4]}-{folder[-8:-6]}" <= last
+        ]
+        if not folders:
+            return no_rows(self.spark, TABLES["landed_files"])
+        # Only the path in the metadata is escaped in the same way as that of a text scan.
+        files = self.spark.read.load(folders, format="binaryFile").selectExpr(
+            "_metadata.file_path AS path",
+            "substring_index(path, '/', -1) AS path_suffix",
+            "'FILE' AS entry_type",
+            "unix_millis(modificationTime) AS modified_ms",
+            "length AS size_bytes",
+        )
+        identity = self._file_id().alias("file_id"), _folder_name().alias("folder")
+        return files.select(*identity, "*").drop("path")
 
     def contents(self, files: DataFrame) -> TextFiles:
         names = (f"{FOLDER_PREFIX}{day:%d%m}{day.year:04d}" for day in folder_days(files))
-        text = self.spark.read.options(**self.text_options).text([f"{self.root}/{n}" for n in names])
+        text = self.spark.read.options(**self.text_options).text(
+            [f"{self.root}/{n}" for n in names]
+        )
         contents = self.number_lines(textfiles.with_position(text))
         if gone := files.join(contents.headers, "file_id", "left_anti").first():
             raise FileNotFoundError(f"{gone.path_suffix} of {gone.ingest_date} has vanished")
@@ -129,21 +148,6 @@ class LandingFolders:
     def release(self, files: DataFrame) -> None:
         """These files belong to their writers and stay. The close never reads them again."""
 
-    def _files_present(self) -> DataFrame:
-        folders = storage.glob(self.spark, self._pattern)
-        if not folders:
-            return no_rows(self.spark, TABLES["landed_files"])
-        # Only the path in the metadata is escaped in the same way as that of a text scan.
-        files = self.spark.read.load(folders, format="binaryFile").selectExpr(
-            "_metadata.file_path AS path",
-            "substring_index(path, '/', -1) AS path_suffix",
-            "'FILE' AS entry_type",
-            "unix_millis(modificationTime) AS modified_ms",
-            "length AS size_bytes",
-        )
-        identity = self._file_id().alias("file_id"), _folder_name().alias("folder")
-        return files.select(*identity, "*").drop("path")
-
     def _file_id(self) -> Column:
         return F.xxhash64(F.substring_index("path", "/", -2))
 

@@ -95,7 +95,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer whose finished output :func:`is_complete` recognises, whatever the cluster's setup."""
+    """A writer whose finished output :func:`is_complete` recognises on any cluster."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
     return rows.write.mode("overwrite").option(marker, "true")
 

@@ -142,13 +142,12 @@ class BatchTable:
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the complete batches among ``numbers``, or of all, with ``batch_no``."""
-        complete = set(self.numbers())
-        wanted = complete if numbers is None else complete.intersection(numbers)
+        wanted = self.numbers() if numbers is None else sorted(filter(self.has, set(numbers)))
         schema = f"{self.schema}, batch_no bigint"
         if not wanted:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, sorted(wanted)))
+        return reader.parquet(*map(self._folder, wanted))
 
     def _folder(self, batch_no: int | str) -> str:
         return f"{self.path}/batch_no={batch_no}"

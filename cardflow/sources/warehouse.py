@@ -42,8 +42,12 @@ class Warehouse(BatchTable):
         super().write(batch_no, dated.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT))
 
     def last_id(self) -> int:
-        """The greatest id in use, 0 if there is none."""
-        return self.read().selectExpr("coalesce(max(transaction_id), 0)").first()[0]
+        """The greatest id in use, 0 if there is none. Ids rise, so older loads are not read."""
+        for batch_no in reversed(self.numbers()):
+            greatest = self.read([batch_no]).selectExpr("max(transaction_id)").first()[0]
+            if greatest is not None:
+                return greatest
+        return 0
 
     def with_next_ids(self, rows: DataFrame) -> DataFrame:
         """Give rows the next ids, without gaps, in the order of their origin."""
@@ -64,7 +68,9 @@ class Warehouse(BatchTable):
         in_months = is_among("month_start", (day.replace(day=1) for day in days))
         return self.read().where(in_months & is_among("txn_date", days))
 
-    def find(self, first_day: date, last_day: date, user_id: int, is_fraud: str = "No") -> DataFrame:
+    def find(
+        self, first_day: date, last_day: date, user_id: int, is_fraud: str = "No"
+    ) -> DataFrame:
         """One user's transactions with a fraud flag in a range of dates."""
         wanted = (F.col("user_id") == user_id) & (F.col("is_fraud") == is_fraud)
         return self.between(first_day, last_day).where(wanted)

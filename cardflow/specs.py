@@ -13,7 +13,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def specification(job: Callable) -> str | None:
-    """The statement for a function of ``(spark, data_dir)``; None if SQL cannot state its result."""
+    """The statement for a function of ``(spark, data_dir)``; None if it has none."""
     path = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     return _with_readings(path.read_text(encoding="utf-8")) if path.is_file() else None
 

@@ -38,7 +38,8 @@ class CardChecks(StreamJob):
         super().__init__(spark, path)
         schema = (
             "msg_partition bigint, msg_offset bigint, user_id bigint, card int, "
-            f"amount_usd {USD}, limit_usd {USD}, " + ", ".join(f"{name} boolean" for name in _CHECKS)
+            f"amount_usd {USD}, limit_usd {USD}, "
+            + ", ".join(f"{name} boolean" for name in _CHECKS)
         )
         self._findings = BatchTable(spark, f"{path}/findings", schema)
         self._cards = cards
@@ -75,12 +76,20 @@ class CardSessions(RevisingJob):
     def revise(self, arrivals: Arrivals) -> None:
         """Reopen each card's trips from the first that its new messages can reach."""
         news = arrivals.rows.groupBy(*CARD).agg(F.min("sent").alias("since"))
-        recent = self.findings.read(arrivals.batch_no, F.col("last") >= arrivals.earliest - self.gap)
+        recent = self.findings.read(
+            arrivals.batch_no, F.col("last") >= arrivals.earliest - self.gap
+        )
         reopened = lookup(recent, news, CARD, "left_semi", F.expr(f"last >= since - {self.gap}"))
-        starts = news.union(reopened.select(*CARD, "first")).groupBy(*CARD).agg(F.min("since").alias("since"))
+        starts = (
+            news.union(reopened.select(*CARD, "first"))
+            .groupBy(*CARD)
+            .agg(F.min("since").alias("since"))
+        )
         earliest = starts.selectExpr("min(since)").first()[0]
 
-        messages = lookup(self.history(earliest), starts, CARD, "left_semi", F.expr("sent >= since"))
+        messages = lookup(
+            self.history(earliest), starts, CARD, "left_semi", F.expr("sent >= since")
+        )
         trips = (
             with_session_no(messages, CARD, "sent", self.gap)
             .groupBy(*CARD, "session_no")
@@ -126,7 +135,9 @@ class LimitAlerts(RevisingJob):
         self._cards = cards
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return read_payments(source).selectExpr(*self.keys, *MESSAGE_ID, "amount_usd", SENT).dropna()
+        return (
+            read_payments(source).selectExpr(*self.keys, *MESSAGE_ID, "amount_usd", SENT).dropna()
+        )
 
     def revise(self, arrivals: Arrivals) -> None:
         """Run through the day again for each card that has new messages and could be over."""
@@ -150,7 +161,12 @@ class LimitAlerts(RevisingJob):
                 running.where("running_usd > limit_usd")
                 .groupBy(*self.keys, "limit_usd")
                 .agg(F.min(F.struct(*order, "txn_count", "running_usd")).alias("crossing"))
-                .selectExpr(*self.keys, "limit_usd", "crossing.*", "timestamp_micros(crossing.sent) AS msg_ts")
+                .selectExpr(
+                    *self.keys,
+                    "limit_usd",
+                    "crossing.*",
+                    "timestamp_micros(crossing.sent) AS msg_ts",
+                )
                 .drop("sent")
             )
             standing = self.findings.read(arrivals.batch_no).join(touched, self.keys, "left_semi")

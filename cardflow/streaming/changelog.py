@@ -21,7 +21,9 @@ class ChangeLog:
 
     def replace(self, batch_no: int, old: DataFrame, new: DataFrame) -> None:
         """Store the new rows, and withdraw the old ones whose keys are not among them."""
-        versions = old.withColumn("kept", F.lit(False)).unionByName(new.withColumn("kept", F.lit(True)))
+        versions = old.withColumn("kept", F.lit(False)).unionByName(
+            new.withColumn("kept", F.lit(True))
+        )
         changes = latest_per_group(versions, self._keys, ["kept"])
         self._batches.write(batch_no, changes.withColumn("withdrawn", ~F.col("kept")))
 
@@ -31,7 +33,9 @@ class ChangeLog:
         ``where`` is applied to the stored changes, so that files can be skipped. If it holds for
         one version of a row, it must hold for the later ones.
         """
-        numbers = [number for number in self._batches.numbers() if before is None or number < before]
+        numbers = [
+            number for number in self._batches.numbers() if before is None or number < before
+        ]
         changes = self._batches.read(numbers)
         columns = [name for name in changes.columns if name not in ("withdrawn", "batch_no")]
         if where is not None:

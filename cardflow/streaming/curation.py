@@ -46,7 +46,9 @@ def ingest_day_pricing(responses_path: str, time_zone: str = LOCAL_ZONE) -> Pric
     """Price at the rate of the ingest day. Each batch reads the responses anew, to see new days."""
 
     def price(payments: DataFrame) -> DataFrame:
-        responses = payments.sparkSession.read.schema(TABLES["fx_responses"]).parquet(responses_path)
+        responses = payments.sparkSession.read.schema(TABLES["fx_responses"]).parquet(
+            responses_path
+        )
         return with_day_rate(payments, day_rates(responses, time_zone), "ingest_date")
 
     return price
@@ -76,10 +78,14 @@ class Curation(StreamJob):
     def result(self) -> DataFrame:
         """The landed records, typed, with the formatted fields as text."""
         types = {
-            _FORMATTED.get(field.name, field.name): "string" if field.name in _FORMATTED else field.type
+            _FORMATTED.get(field.name, field.name): "string"
+            if field.name in _FORMATTED
+            else field.type
             for field in LANDED_FIELDS
         }
-        return self._read(types).select(*MESSAGE_ID, "ingest_date", *types, "rate", "rate_is_fallback")
+        return self._read(types).select(
+            *MESSAGE_ID, "ingest_date", *types, "rate", "rate_is_fallback"
+        )
 
     def records(self) -> DataFrame:
         """The landed records as the warehouse load takes them, with the message as their origin."""
@@ -118,7 +124,9 @@ class DeadLetters(StreamJob):
             .otherwise("unknown_flag")
         )
         dropped = read_payments(source).where(f"({IS_GENUINE}) IS NOT TRUE")
-        return dropped.select(*source.columns, "ingest_date", reason.alias("reason"), "user_id", "amount_usd")
+        return dropped.select(
+            *source.columns, "ingest_date", reason.alias("reason"), "user_id", "amount_usd"
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
@@ -138,7 +146,7 @@ def curate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate the retained messages, and count each day's records as the nightly close reads them."""
+    """Curate the retained messages, and count each day's records as the close reads them."""
     curation = _new_curation(spark, data_dir).run_once(retained_messages(spark, data_dir))
     landing = LandingFolders(spark, curation.path)
     files = classify_entries(landing.listing())
@@ -174,7 +182,7 @@ def curate_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same restarts by message: the run that landed each, and how often it is there in the end."""
+    """The same restarts by message: the run that landed each, and its copies in the end."""
     return (
         _landed_after_each_run(spark, data_dir)
         .groupBy(*MESSAGE_ID)

@@ -61,13 +61,13 @@ class StreamJob(ABC):
 
 
 def forgetting_after(stream: DataFrame, lateness: str | None) -> DataFrame:
-    """Let Spark drop state, and messages, that are more than ``lateness`` behind; None keeps all."""
+    """Let Spark drop state and messages more than ``lateness`` behind; None keeps all."""
     return stream.withWatermark("msg_ts", lateness) if lateness else stream
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. Lost blocks are computed again from the source."""
+    """Keep rows that one batch uses several times. Spark computes lost blocks again."""
     try:
         yield rows.persist()
     finally:

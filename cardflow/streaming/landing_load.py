@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_as_double
 from cardflow.operators.records import read_records
-from cardflow.operators.validation import check_records, rejected, without_fitting_text
+from cardflow.operators.validation import check_records, rejected, stored_once
 from cardflow.schemas import LANDED_FIELDS
 from cardflow.sources.landing import CapturedLanding, LandingFolders
-from cardflow.sources.storage import materialize, scratch_folder
+from cardflow.sources.storage import scratch_folder
 from cardflow.sources.warehouse import Quarantine, Warehouse
 from cardflow.sources.working_copy import WorkingCopy
 from cardflow.streaming.job import StreamJob
@@ -32,8 +32,7 @@ class LandingLoad(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         records = read_records(self._landing.number_lines(batch), LANDED_FIELDS)
-        dated = check_records(records.where("ingest_date IS NOT NULL"))
-        checked = materialize(without_fitting_text(dated).drop("cells", "extras"))
+        checked = stored_once(check_records(records.where("ingest_date IS NOT NULL")))
         self.quarantine.write(batch_no, rejected(checked).hint("rebalance"))
         self.warehouse.load(batch_no, checked)
 

@@ -36,7 +36,9 @@ class MerchantTotals(StreamJob):
 
     def transform(self, source: DataFrame) -> DataFrame:
         payments = read_payments(source).where(IS_GENUINE)
-        return payments.select(*self._KEYS, "amount", "amount_usd", "ingest_date", "msg_ts").dropna()
+        return payments.select(
+            *self._KEYS, "amount", "amount_usd", "ingest_date", "msg_ts"
+        ).dropna()
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         takings = (
@@ -70,14 +72,14 @@ class MerchantTotals(StreamJob):
 
 
 class HeavyMerchants(StreamJob):
-    """The merchants with at least 1% of an ingest day's messages, from 500 counters per day.
+    """The merchants with at least 1% of an ingest day's messages, from 999 counters per day.
 
-    A counter is short by less than 0.2% of the day, so those at 0.8% or more are reported. A batch
+    A counter is short by at most 0.1% of the day, so those at 0.9% or more are reported. A batch
     stores a new summary of each day it touches; the row without a merchant holds the day's total.
     """
 
-    counters = 500
-    reported_per_mille = 8
+    counters = 999
+    reported_per_mille = 9
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -103,7 +105,9 @@ class HeavyMerchants(StreamJob):
 
     def result(self) -> DataFrame:
         summaries = self._latest(None)
-        totals = summaries.where("merchant_name IS NULL").selectExpr("ingest_date", "count AS day_messages")
+        totals = summaries.where("merchant_name IS NULL").selectExpr(
+            "ingest_date", "count AS day_messages"
+        )
         return (
             summaries.dropna()
             .withColumnRenamed("count", "messages_estimate")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_as_double, ratio
 from cardflow.operators.messages import message_text, parse_messages, read_payments
-from cardflow.operators.payments import IS_FRAUD, IS_GENUINE
+from cardflow.operators.payments import HAS_FAILED, IS_FRAUD, IS_GENUINE
 from cardflow.schemas import MONEY_TOTAL
 from cardflow.sources.storage import scratch_folder
 from cardflow.sources.topic import retained_messages
@@ -105,7 +105,7 @@ class ErrorSpikes(Monitor):
         counts = (
             payments.where("merchant_name IS NOT NULL")
             .groupBy("merchant_name", F.window("msg_ts", "60 minutes", "15 minutes"))
-            .agg(F.count("*").alias("messages"), F.expr("count_if(errors <> 'No') AS failures"))
+            .agg(F.count("*").alias("messages"), F.expr(f"count_if({HAS_FAILED}) AS failures"))
         )
         return _with_bounds(counts.where(F.col("failures") >= self.min_failures))
 

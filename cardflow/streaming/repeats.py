@@ -37,7 +37,9 @@ class ResendDetection(RevisingJob):
         nearby = self.history(arrivals.earliest - self.within, arrivals.latest + self.within)
         order = ["sent", *MESSAGE_ID]
         chained = with_preceding(nearby, ["digest"], order, maxima={"previous": F.struct(*order)})
-        resends = chained.where(f"sent >= {arrivals.earliest} AND sent - previous.sent <= {self.within}")
+        resends = chained.where(
+            f"sent >= {arrivals.earliest} AND sent - previous.sent <= {self.within}"
+        )
         self.findings.upsert(
             arrivals.batch_no,
             resends.selectExpr(
@@ -87,7 +89,10 @@ class RefundPairs(StreamJob):
 
         purchases = side("purchase", ">", day, f"pmod(hash(msg_offset), {self._salts})")
         refunds = side(
-            "refund", "<", f"explode(array({day} - 1, {day}))", f"explode(sequence(0, {self._salts - 1}))"
+            "refund",
+            "<",
+            f"explode(array({day} - 1, {day}))",
+            f"explode(sequence(0, {self._salts - 1}))",
         )
         return purchases.join(refunds, [*match, "amount_usd", "day", "salt"]).where(
             "refund_ts >= purchase_ts AND refund_ts <= purchase_ts + make_interval(0, 0, 0, 0, 24)"

@@ -23,7 +23,9 @@ class FraudScoring(StreamJob):
         self._model = PipelineModel.load(model_path)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return fraud_model.score(self._model, read_payments(source).where("NOT corrupt"), MESSAGE_ID)
+        return fraud_model.score(
+            self._model, read_payments(source).where("NOT corrupt"), MESSAGE_ID
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self._scores.write(batch_no, batch)

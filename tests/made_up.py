@@ -26,7 +26,13 @@ MIDNIGHT = datetime(2025, 1, 4, 17, tzinfo=UTC)
 
 _USERS = [0, 0, 0, 0, 1, 2, 3, 4, 5, 6, 7, 8]
 _MERCHANTS = ["-9000000000000000008"] * 4 + ["12", "Zoë's, \"best\"", "zoë", "Zoë", "𝒜", "ﬁ"]
-_PLACES = [("QV", "Hà Nội"), (" qv", "HÀ NỘI "), ("XB", "Old, Town"), ("", "ONLINE"), ("X" * 50, "😀" * 255)]
+_PLACES = [
+    ("QV", "Hà Nội"),
+    (" qv", "HÀ NỘI "),
+    ("XB", "Old, Town"),
+    ("", "ONLINE"),
+    ("X" * 50, "😀" * 255),
+]
 _ERRORS = ["No"] * 5 + ["Bad PIN", "bad pin , Bad PIN,,Low Balance", "no", None]
 
 _ODD_VALUES = {
@@ -36,7 +42,9 @@ _ODD_VALUES = {
     "Month": [None, 0, 2, 13],
     "Day": [None, 30, 32, 123],
     "Time": [None, "6:05", "24:00", "06:05:30", "NaN", "23:59"],
-    "Amount": [None, "12.00", "-$5.00", "$1,234.50", "$1.005", "$abc", "$", " $7", "$9999999999999"],
+    "Amount": [
+        None, "12.00", "-$5.00", "$1,234.50", "$1.005", "$abc", "$", " $7", "$9999999999999"
+    ],
     "Use Chip": [None, "CHIP TRANSACTION", "c" * 51],
     "Merchant Name": [None, "", '"NaN"', "m" * 256, " 12", "back\\slash", "#1"],
     "Merchant City": [None, "c" * 3000, '"'],
@@ -70,13 +78,20 @@ def csv_line(cells: Iterable) -> str:
 
 
 def csv_lines(header: list[str], records: Iterable[dict]) -> list[str]:
-    return [csv_line(header), *(csv_line(record.get(name) for name in header) for record in records)]
+    return [
+        csv_line(header),
+        *(csv_line(record.get(name) for name in header) for record in records),
+    ]
 
 
-def envelope(offset: int, value: dict | bytes | None, minutes: float = 0, partition: int = 0) -> tuple:
+def envelope(
+    offset: int, value: dict | bytes | None, minutes: float = 0, partition: int = 0
+) -> tuple:
     """A message sent some minutes after :data:`MIDNIGHT`."""
     data = json.dumps(value).encode() if isinstance(value, dict) else value
-    return (offset, partition, "pos-transaction", None, data, MIDNIGHT + timedelta(minutes=minutes), 0)
+    return (
+        offset, partition, "pos-transaction", None, data, MIDNIGHT + timedelta(minutes=minutes), 0
+    )
 
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
@@ -147,7 +162,8 @@ def _files(dice: random.Random, file_ids: Iterable[int], standard: list[str]) ->
     for place, file_id in enumerate(file_ids):
         records = [_odd_payment(dice, 2025) for _ in range(dice.choice([0, 12, 25]))]
         if standard is LANDED_HEADER:
-            records = [landed(record) | {"Terminal": "T1"} for record in records]
+            oddities = [{"Terminal": "T1"}] * 8 + [{"Date": "2025-01-05"}, {"Amount_VND": None}]
+            records = [landed(record) | dice.choice(oddities) for record in records]
         header, *lines = csv_lines(dice.choice(headers), records + records[:2])
         if place != 5:
             rows.append((file_id, 0, header))
@@ -182,14 +198,18 @@ def _messages(dice: random.Random) -> list[tuple]:
     for _ in range(600):
         record = _odd_payment(dice, 2025)
         if dice.random() < 0.1:
-            record |= dice.choice([{"Card": 3.0}, {"Merchant Name": -(9 * 10**18)}, {"MCC": "x"}, {"More": {}}])
+            record |= dice.choice(
+                [{"Card": 3.0}, {"Merchant Name": -(9 * 10**18)}, {"MCC": "x"}, {"More": {}}]
+            )
         sound = json.dumps(record, ensure_ascii=dice.random() < 0.5).encode()
         broken = [None, b"", b"[]", b"{}", b"\xff\xfe", sound[:-1], sound + b"}", b"[%b]" % sound]
         value = dice.choice([sound] * 8 + [dice.choice(broken), dice.choice(values[:3] or [sound])])
         values.append(value)
         partition = dice.choice([0, 0, 1, 2])
         ends[partition] += dice.choice([1] * 12 + [2, 40])
-        minutes = dice.choice([0, 1440, 4320]) + 10 * dice.randrange(-6, 7) + dice.choice([0, 0, 0.001])
+        minutes = dice.choice([0, 1440, 4320]) + 10 * dice.randrange(-6, 7) + dice.choice(
+            [0, 0, 0.001]
+        )
         rows.append(envelope(ends[partition], value, minutes, partition))
     return rows
 
@@ -200,7 +220,10 @@ def _responses(dice: random.Random) -> list[tuple]:
     payloads += [None, "<html>", payloads[0][:-1], '{"conversion_rates": {"vnd": 1}}']
     days = [-362, -300, -1, 0, 0, 1]
     rows = [
-        (MIDNIGHT + timedelta(days=dice.choice(days), hours=dice.choice([0, 5])), dice.choice(payloads))
+        (
+            MIDNIGHT + timedelta(days=dice.choice(days), hours=dice.choice([0, 5])),
+            dice.choice(payloads),
+        )
         for _ in range(50)
     ]
     return _numbered(dice, rows)
@@ -209,8 +232,12 @@ def _responses(dice: random.Random) -> list[tuple]:
 def _warehouse(dice: random.Random) -> list[tuple]:
     rows = []
     while len(rows) < 900:
-        day = date(dice.choice([2023, 2024, 2024, 2025]), dice.choice([1, 1, 2, 3, 4]), dice.choice([4, 5]))
-        usd = Decimal(dice.choice(["5.00", "5.00", "5.00", "-5.00", "-5.00", "0.00", "6.01", "700.99"]))
+        day = date(
+            dice.choice([2023, 2024, 2024, 2025]), dice.choice([1, 1, 2, 3, 4]), dice.choice([4, 5])
+        )
+        usd = Decimal(
+            dice.choice(["5.00", "5.00", "5.00", "-5.00", "-5.00", "0.00", "6.01", "700.99"])
+        )
         state, city = dice.choice(_PLACES)
         user_id = dice.choice(_USERS)
         if user_id > 6 and day.year == 2025:
@@ -218,7 +245,10 @@ def _warehouse(dice: random.Random) -> list[tuple]:
         rows.append(
             (user_id, dice.choice([0, 0, 1]), day.year, day.month, day.day, day)
             + (dice.choice(["23:55:00", "00:05:00", "00:05:01", "25:00:00"]), usd)
-            + (usd * dice.choice([0, 23000, 25000]), dice.choice(["Chip", "CHIP", "online transaction"]))
+            + (
+                usd * dice.choice([0, 23000, 25000]),
+                dice.choice(["Chip", "CHIP", "online transaction"]),
+            )
             + (dice.choice(_MERCHANTS), city, state, dice.choice([None, 0.0]))
             + (dice.choice([None, 5, 40, 300, 2000]), dice.choice(_ERRORS), "No")
         )
@@ -240,7 +270,14 @@ def _holder(dice: random.Random) -> tuple:
 
 def _card(dice: random.Random) -> tuple:
     key = (dice.choice([*_USERS, None, 51]), dice.choice([0, 0, 1, 2, None]))
-    kind = (dice.choice(["Brand", "", "two\nlines"]), dice.choice(["Credit", None]), dice.choice(["YES", "no"]))
+    kind = (
+        dice.choice(["Brand", "", "two\nlines"]),
+        dice.choice(["Credit", None]),
+        dice.choice(["YES", "no"]),
+    )
     limit = dice.choice(["$5", "$10.00", "$700", "$0", "$-1", "none", None])
-    months = (dice.choice(["01/2020", "1/2020"]), dice.choice(["01/2025", "04/2025", "13/2025", None]))
+    months = (
+        dice.choice(["01/2020", "1/2020"]),
+        dice.choice(["01/2025", "04/2025", "13/2025", None]),
+    )
     return (*key, _exported_on(dice), *kind, limit, *months)

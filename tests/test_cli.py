@@ -16,15 +16,33 @@ def test_an_export_reaches_the_summary_and_the_database(spark, empty_dir, tmp_pa
     def run(*arguments):
         main([str(argument) for argument in arguments])
 
-    exports, topic, landing, store = (tmp_path / name for name in ("exports", "topic", "landing", "store"))
+    exports, topic, landing, store = (
+        tmp_path / name for name in ("exports", "topic", "landing", "store")
+    )
     exports.mkdir()
     records = [payment(), payment(user_id=2), payment(is_fraud="Yes"), payment(amount="$abc")]
     (exports / "week.csv").write_text("\n".join(csv_lines(WIRE_HEADER, records)))
     rates = table_path(empty_dir, "fx_responses")
 
-    run("import-history", "--store", store, "--transactions", table_path(empty_dir, "warehouse_transactions"))
+    run(
+        "import-history",
+        "--store",
+        store,
+        "--transactions",
+        table_path(empty_dir, "warehouse_transactions"),
+    )
     run("publish", "--exports", exports, "--marks", tmp_path / "marks", "--topic-folder", topic)
-    run("stream", "curation", "--topic-folder", topic, "--rates", rates, "--output", landing, "--once")
+    run(
+        "stream",
+        "curation",
+        "--topic-folder",
+        topic,
+        "--rates",
+        rates,
+        "--output",
+        landing,
+        "--once",
+    )
     (folder,) = landing.glob("transactions_*")
     day = datetime.strptime(folder.name, "transactions_%d%m%Y").date()
     for step in ("close", "catch-up"):

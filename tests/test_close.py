@@ -45,7 +45,12 @@ def landing(spark, tmp_path):
     root = tmp_path / "landing zone"
     land(root, FIFTH, "a.csv", [*records(1, 1, None), "cut,short"])
     land(root, FIFTH, "late.csv", records(9), days_late=1)
-    land(root, SIXTH, "b é.csv", records(2, header=["Till", "TILL", *LANDED_HEADER[::-1]], Till="t", TILL="T"))
+    land(
+        root,
+        SIXTH,
+        "b é.csv",
+        records(2, header=["Till", "TILL", *LANDED_HEADER[::-1]], Till="t", TILL="T"),
+    )
     return LandingFolders(spark, str(root))
 
 
@@ -54,8 +59,13 @@ def assert_both_days_closed_once(nightly: NightlyClose) -> None:
         (FIFTH, 1, 1, 4, 1, 1, 2, 3),
         (SIXTH, 1, 0, 1, 0, 0, 1, 1),
     ]
-    assert rows_of(nightly.warehouse.read(), "transaction_id", "user_id") == [(1, 1), (2, 1), (3, 2)]
-    assert rows_of(nightly.quarantine.read(), "line_no", "reasons") == [(3, "user_id_null"), (4, "malformed")]
+    assert rows_of(
+        nightly.warehouse.read(), "transaction_id", "user_id"
+    ) == [(1, 1), (2, 1), (3, 2)]
+    assert rows_of(nightly.quarantine.read(), "line_no", "reasons") == [
+        (3, "user_id_null"),
+        (4, "malformed"),
+    ]
     assert rows_of(nightly.archive.read(), "user_id") == [(None,), ("1",), ("1",), ("2",)]
 
 
@@ -87,7 +97,9 @@ def test_closing_day_by_day_twice_loads_once_and_leaves_the_writers_files(landin
         (WorkingCopy, "release", 0),
     ],
 )
-def test_a_close_that_stopped_is_finished_by_the_next(landing, tmp_path, monkeypatch, owner, step, successes):
+def test_a_close_that_stopped_is_finished_by_the_next(
+    landing, tmp_path, monkeypatch, owner, step, successes
+):
     copy, root = WorkingCopy(landing), str(tmp_path / "store")
     original, allowed = getattr(owner, step), iter(range(successes))
 
@@ -110,7 +122,9 @@ def test_a_close_that_stopped_is_finished_by_the_next(landing, tmp_path, monkeyp
 
 def test_nothing_is_removed_when_the_archive_comes_out_short(landing, tmp_path, monkeypatch):
     add = Archive.add
-    monkeypatch.setattr(Archive, "add", lambda self, run, rows: add(self, run, rows.where("line_no > 1")))
+    monkeypatch.setattr(
+        Archive, "add", lambda self, run, rows: add(self, run, rows.where("line_no > 1"))
+    )
     copy = WorkingCopy(landing)
     with pytest.raises(Exception, match="do not balance"):
         NightlyClose(copy, str(tmp_path / "store")).compact()
@@ -137,7 +151,9 @@ def test_an_archive_is_one_file_that_keeps_columns_it_does_not_know(landing, tmp
 
 def test_a_day_without_discovered_files_only_gets_a_status(spark, tmp_path):
     land(tmp_path / "landing", FIFTH, "late.csv", records(9), days_late=1)
-    nightly = NightlyClose(LandingFolders(spark, str(tmp_path / "landing")), str(tmp_path / "store"))
+    nightly = NightlyClose(
+        LandingFolders(spark, str(tmp_path / "landing")), str(tmp_path / "store")
+    )
     nightly.catch_up()
     nightly.close()
     assert rows_of(nightly.status(), "status", "late_files", "first_id") == [("no_files", 1, None)]
@@ -156,7 +172,9 @@ def test_a_working_copy_in_pieces_reads_as_the_original(spark, odd_dir):
 
 def test_the_continuous_load_takes_each_file_once(landing, tmp_path):
     def run():
-        return LandingLoad(landing, str(tmp_path / "store")).run_once(landing.stream(files_per_batch=2))
+        return LandingLoad(landing, str(tmp_path / "store")).run_once(
+            landing.stream(files_per_batch=2)
+        )
 
     run()
     land(Path(landing.root), FIFTH, "old.csv", records(7), days_late=-400)

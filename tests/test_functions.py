@@ -34,7 +34,9 @@ def test_usd_drops_signs_and_commas_and_rounds_half_away_from_zero(check):
         "0" * 60 + "1.004" + "9" * 60: "1.00",
         "$999999999999.994": "999999999999.99",
     }
-    unreadable = ["$abc", "$", "", None, "1e3", ".5", "5.", "1 0", "5\n", "\t5", "٣", "$999999999999.995"]
+    unreadable = [
+        "$abc", "$", "", None, "1e3", ".5", "5.", "1 0", "5\n", "\t5", "٣", "$999999999999.995"
+    ]
     check(money.usd, {k: Decimal(v) for k, v in readable.items()} | dict.fromkeys(unreadable))
 
 
@@ -60,7 +62,9 @@ def test_missing_texts(check):
 
 
 def test_integers_are_read_strictly(check):
-    cases = {"03": 3, "-3": -3, "+3": 3} | dict.fromkeys(["3.0", "x", " 3", "3\n", "2147483648", ""])
+    cases = {"03": 3, "-3": -3, "+3": 3} | dict.fromkeys(
+        ["3.0", "x", " 3", "3\n", "2147483648", ""]
+    )
     check(lambda cell: text.read_as(cell, "int"), cases)
 
 
@@ -75,10 +79,18 @@ def test_zero_padding_leaves_other_numbers_whole(check):
 
 
 def test_impossible_dates_are_null(check):
-    impossible = [(2023, 2, 29), (2024, 13, 1), (24, 1, 1), (10000, 1, 1), (2024, None, 1), (2**31 - 1, 1, 1)]
+    impossible = [
+        (2023, 2, 29),
+        (2024, 13, 1),
+        (24, 1, 1),
+        (10000, 1, 1),
+        (2024, None, 1),
+        (2**31 - 1, 1, 1),
+    ]
     check(
         lambda parts: dates.calendar_date(parts.y, parts.m, parts.d),
-        {(2024, 2, 29): date(2024, 2, 29), (1000, 1, 1): date(1000, 1, 1)} | dict.fromkeys(impossible),
+        {(2024, 2, 29): date(2024, 2, 29), (1000, 1, 1): date(1000, 1, 1)}
+        | dict.fromkeys(impossible),
         "struct<y: int, m: int, d: int>",
     )
 

@@ -28,19 +28,30 @@ def test_the_fraud_model_ranks_later_fraud_first_and_is_calibrated(spark, medium
 def test_the_saved_model_ranks_live_fraud_first(spark, medium_dir):
     scores = stream_fraud_scoring(spark, medium_dir)
     assert fraud_model.area_under_roc(scores) >= 0.9
-    readable = connect(medium_dir).sql(f"SELECT msg_partition, msg_offset FROM ({reading('messages')}) WHERE NOT corrupt")
-    assert rows_of(scores.where("score BETWEEN 0 AND 1"), "msg_partition", "msg_offset") == sorted(readable.fetchall())
+    readable = connect(medium_dir).sql(
+        f"SELECT msg_partition, msg_offset FROM ({reading('messages')}) WHERE NOT corrupt"
+    )
+    assert rows_of(
+        scores.where("score BETWEEN 0 AND 1"), "msg_partition", "msg_offset"
+    ) == sorted(readable.fetchall())
 
 
 def test_later_flags_do_not_reach_the_fraud_scores(spark, odd_dir, tmp_path):
     history = read_history(spark, odd_dir)
     relabelled = history.withColumn("is_fraud", F.expr(f"if(txn_month >= 7, {FLIPPED}, is_fraud)"))
     first, second = (
-        dict(rows_of(fraud_model.backtest(rows, fraud_model.FIRST_TEST_DAY, str(tmp_path / name)), "source_seq", "score"))
+        dict(
+            rows_of(
+                fraud_model.backtest(rows, fraud_model.FIRST_TEST_DAY, str(tmp_path / name)),
+                "source_seq",
+                "score",
+            )
+        )
         for name, rows in (("first", history), ("second", relabelled))
     )
     later = connect(odd_dir).sql(
-        f"SELECT source_seq FROM ({reading('history')}) WHERE txn_date >= '2024-07-01' AND is_fraud IN ('Yes', 'No')"
+        f"SELECT source_seq FROM ({reading('history')}) "
+        "WHERE txn_date >= '2024-07-01' AND is_fraud IN ('Yes', 'No')"
     )
     assert list(zip(first)) == sorted(later.fetchall())
     assert first == pytest.approx(second, abs=1e-6)
@@ -49,13 +60,17 @@ def test_later_flags_do_not_reach_the_fraud_scores(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("flag, share", [("No", 0), ("Yes", 1), (None, 0)])
 def test_without_both_classes_the_score_is_the_fraud_share(spark, odd_dir, tmp_path, flag, share):
     history = read_history(spark, odd_dir)
-    uniform = history.withColumn("is_fraud", F.when(history.txn_month >= 7, history.is_fraud).otherwise(flag))
+    uniform = history.withColumn(
+        "is_fraud", F.when(history.txn_month >= 7, history.is_fraud).otherwise(flag)
+    )
     scores = fraud_model.backtest(uniform, fraud_model.FIRST_TEST_DAY, str(tmp_path))
     assert rows_of(scores.select("score").distinct()) == [(share,)]
 
 
 def test_anomaly_scores_find_fraud_without_its_labels(spark, medium_dir):
-    assert fraud_model.area_under_roc(anomalies.transaction_anomaly_scores(spark, medium_dir)) >= 0.8
+    assert fraud_model.area_under_roc(
+        anomalies.transaction_anomaly_scores(spark, medium_dir)
+    ) >= 0.8
 
 
 def test_anomaly_scores_depend_only_on_the_other_fields(strained, odd_dir):
@@ -84,11 +99,14 @@ def test_segments_are_compact_and_their_centres_saved(spark, medium_dir, tmp_pat
 
 def test_habits_are_exact_and_a_single_user_gets_a_segment(spark, odd_dir, tmp_path):
     expected = connect(odd_dir).sql("""
-        SELECT user_id, ln(count(*)), ln(avg(amount_usd)), avg((use_chip ILIKE 'online transaction')::INT),
-            avg(txn_time[:2]::INT), 0
-        FROM warehouse_transactions WHERE user_id = 0 AND amount_usd > 0 AND txn_time < '24' GROUP BY user_id
+        SELECT user_id, ln(count(*)), ln(avg(amount_usd)),
+            avg((use_chip ILIKE 'online transaction')::INT), avg(txn_time[:2]::INT), 0
+        FROM warehouse_transactions WHERE user_id = 0 AND amount_usd > 0 AND txn_time < '24'
+        GROUP BY user_id
     """)
-    alone = segments.segment_users(read_warehouse(spark, odd_dir).where("user_id = 0"), str(tmp_path / "model"))
+    alone = segments.segment_users(
+        read_warehouse(spark, odd_dir).where("user_id = 0"), str(tmp_path / "model")
+    )
     assert rows_of(alone) == [pytest.approx(expected.fetchall()[0])]
 
 
@@ -97,7 +115,9 @@ def test_the_forecast_beats_the_flat_baseline(spark, large_dir):
     errors = ["sum(abs(forecast - actual))", "sum(abs(baseline - actual))"]
     model, flat = rows.selectExpr(*errors).first()
     assert model <= flat
-    days = rows.groupBy("txn_date").agg(*(F.sum(name).alias(name) for name in ("forecast", "baseline", "actual")))
+    days = rows.groupBy("txn_date").agg(
+        *(F.sum(name).alias(name) for name in ("forecast", "baseline", "actual"))
+    )
     model, flat = days.selectExpr(*errors).first()
     assert model <= 0.7 * flat
 
@@ -107,7 +127,12 @@ def test_the_forecast_does_not_see_the_days_it_predicts(spark, odd_dir):
     counts = Counter(rows_of(transactions.where("mcc IS NOT NULL"), "mcc", "txn_date"))
     start = transactions.selectExpr("max(txn_date)").first()[0] - timedelta(27)
     expected = [
-        (mcc, day, counts[mcc, day], sum(counts[mcc, start - timedelta(back)] for back in range(1, 57)) / 56)
+        (
+            mcc,
+            day,
+            counts[mcc, day],
+            sum(counts[mcc, start - timedelta(back)] for back in range(1, 57)) / 56,
+        )
         for mcc in sorted({mcc for mcc, day in counts if day < start})
         for day in (start + timedelta(step) for step in range(28))
     ]
@@ -122,7 +147,9 @@ def test_the_forecast_does_not_see_the_days_it_predicts(spark, odd_dir):
 def purchases_before_and_after(spark, data_dir):
     earlier, later = defaultdict(set), defaultdict(set)
     for row in read_warehouse(spark, data_dir).where("amount_usd > 0").collect():
-        (earlier if row.txn_date < offers.FIRST_TEST_DAY else later)[row.user_id].add(row.merchant_name)
+        (
+            earlier if row.txn_date < offers.FIRST_TEST_DAY else later
+        )[row.user_id].add(row.merchant_name)
     return earlier, later
 
 
@@ -137,7 +164,9 @@ def test_offers_hit_as_often_as_the_most_popular_merchants_and_vary_more(spark,
     earlier, later = purchases_before_and_after(spark, medium_dir)
     buyers = Counter(merchant for known in earlier.values() for merchant in known)
     popular = sorted(buyers, key=lambda merchant: (-buyers[merchant], merchant))
-    baseline = {user: [m for m in popular if m not in known][:10] for user, known in earlier.items()}
+    baseline = {
+        user: [m for m in popular if m not in known][:10] for user, known in earlier.items()
+    }
     offered = offers_by_user(offers.merchant_recommendations(spark, medium_dir))
     model = {user: [merchant for _, merchant, _ in offered[user]] for user in earlier}
 

@@ -36,7 +36,11 @@ def test_preceding_equals_a_plain_window(skewed, keys):
     before = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     rare = F.expr("if(value > 560, value, NULL)")
     actual = with_preceding(
-        skewed, keys, ["id"], sums={"sum": F.col("value")}, maxima={"rare": rare, "previous": F.col("id")}
+        skewed,
+        keys,
+        ["id"],
+        sums={"sum": F.col("value")},
+        maxima={"rare": rare, "previous": F.col("id")},
     )
     expected = skewed.select(
         "*",
@@ -107,10 +111,14 @@ def test_overlaps_equal_the_intersections_of_all_pairs(strained, min_shared):
 
 def test_merged_counters_stay_few_and_close(spark):
     dice, size = random.Random(7), 19
-    batches = [[int(dice.paretovariate(0.5)) + shift for _ in range(1500)] for shift in (0, 40, 0, 90)]
+    batches = [
+        [int(dice.paretovariate(0.5)) + shift for _ in range(1500)] for shift in (0, 40, 0, 90)
+    ]
     summary = []
     for batch in batches:
-        counts = spark.createDataFrame(summary + [(0, item, 1) for item in batch], "day int, item long, count long")
+        counts = spark.createDataFrame(
+            summary + [(0, item, 1) for item in batch], "day int, item long, count long"
+        )
         summary = rows_of(merge_counters(counts, ["day"], "item", size))
         assert len(summary) <= size
     estimates = {item: count for _, item, count in summary}
@@ -122,7 +130,9 @@ def test_a_sample_is_the_least_hashes_of_each_stratum(spark):
     rows = spark.range(300_001).selectExpr("id", "if(id < 7, id % 2, NULL) AS stratum")
     stratum = Window.partitionBy("stratum")
     place = F.row_number().over(stratum.orderBy(F.xxhash64(F.lit(4), "id")))
-    expected = rows.withColumn("drawn", place <= F.ceil(F.count("*").over(stratum) / 100)).where("drawn")
+    expected = rows.withColumn(
+        "drawn", place <= F.ceil(F.count("*").over(stratum) / 100)
+    ).where("drawn")
     sample = stratified_sample(rows.repartition(3), ["stratum"], "id", one_in=100, seed=4)
     assert rows_of(sample, "id") == rows_of(expected, "id")
     assert sample.agg(F.sum("weight")).first()[0] == pytest.approx(300_001)

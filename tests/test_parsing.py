@@ -22,7 +22,10 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import LANDED_HEADER, MIDNIGHT, csv_lines, envelope, landed, payment
 
 AWKWARD_TEXTS = st.lists(
-    st.text(st.sampled_from(list("\",\\ \t\r\n#'{}[]aé😀")) | st.characters(codec="utf-8", min_codepoint=1)),
+    st.text(
+        st.sampled_from(list("\",\\ \t\r\n#'{}[]aé😀"))
+        | st.characters(codec="utf-8", min_codepoint=1)
+    ),
     min_size=30,
     max_size=60,
 )
@@ -52,18 +55,29 @@ def split_by_hand(line: str) -> list[str] | None:
 
 
 def parsed(spark, values, *columns):
-    messages = spark.createDataFrame([envelope(i, value) for i, value in enumerate(values)], ENVELOPE)
+    messages = spark.createDataFrame(
+        [envelope(i, value) for i, value in enumerate(values)], ENVELOPE
+    )
     return [row[1:] for row in rows_of(parse_messages(messages), "msg_offset", *columns)]
 
 
 def records_of(spark, *files):
-    lines = [(i, n, line) for i, file in enumerate(files) for n, line in enumerate(file) if line is not None]
-    return read_records(textfiles.from_lines(spark.createDataFrame(lines, TABLES["landed_lines"])), LANDED_FIELDS)
+    lines = [
+        (i, n, line)
+        for i, file in enumerate(files)
+        for n, line in enumerate(file)
+        if line is not None
+    ]
+    return read_records(
+        textfiles.from_lines(spark.createDataFrame(lines, TABLES["landed_lines"])), LANDED_FIELDS
+    )
 
 
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(chars) for size in range(8) for chars in product('",a\\', repeat=size)]
-    split = spark.createDataFrame(zip(lines), "line string").select("line", csv_cells(F.col("line")))
+    split = spark.createDataFrame(zip(lines), "line string").select(
+        "line", csv_cells(F.col("line"))
+    )
     assert dict(split.collect()) == {line: split_by_hand(line) for line in lines}
 
 
@@ -73,8 +87,11 @@ def test_very_long_lines_split_whole(spark):
 
 
 def test_records_go_by_the_first_header_of_each_name(spark):
-    records = records_of(spark, ["Card,Till,User,User,Till", "1,t,2,3,u", "", "1,2"], [None, "no header"])
-    assert rows_of(records, "file_id", "line_no", "malformed", "cells.user_id", "cells.mcc", "extras") == [
+    records = records_of(
+        spark, ["Card,Till,User,User,Till", "1,t,2,3,u", "", "1,2"], [None, "no header"]
+    )
+    columns = ["file_id", "line_no", "malformed", "cells.user_id", "cells.mcc", "extras"]
+    assert rows_of(records, *columns) == [
         (0, 1, False, "2", None, {"Till": "t"}),
         (0, 3, True, None, None, None),
         (1, 1, True, None, None, None),
@@ -95,7 +112,13 @@ def test_a_record_is_given_every_rule_it_breaks(spark):
 
 def test_anything_but_one_json_object_is_corrupt(spark):
     values = [None, b"", b" ", b"null", b"3", b"[]", b'[{"User":1}]', b'{"User":1', b"{'User':1}"]
-    values += [b'{"User":1} x', b'{"User":1}{}', b'{"User":1},{}', b'{"User":1,}', b'{"User":1,"a":"\xe1\xbb"}']
+    values += [
+        b'{"User":1} x',
+        b'{"User":1}{}',
+        b'{"User":1},{}',
+        b'{"User":1,}',
+        b'{"User":1,"a":"\xe1\xbb"}',
+    ]
     assert parsed(spark, values, "corrupt", "user_id") == [(True, None)] * len(values)
 
 
@@ -119,7 +142,9 @@ def test_a_mistyped_field_is_missing_on_its_own(spark):
 @given(AWKWARD_TEXTS)
 def test_a_message_gives_its_fields_back(spark, names):
     records = [payment(merchant_name=None if name in MISSING_TEXTS else name) for name in names]
-    rows = spark.createDataFrame([(0, *record.values()) for record in records], TABLES["card_transactions"])
+    rows = spark.createDataFrame(
+        [(0, *record.values()) for record in records], TABLES["card_transactions"]
+    )
     messages = rows.select(encoded_payment().alias("msg_value"))
     assert [json.loads(row.msg_value) for row in messages.collect()] == records
     assert_same_rows(parse_messages(messages).select(*WIRE_NAMES), rows.select(*WIRE_NAMES))
@@ -130,7 +155,9 @@ def test_a_message_gives_its_fields_back(spark, names):
 def test_written_csv_gives_its_values_back(spark, tmp_path_factory, texts):
     path = str(tmp_path_factory.mktemp("csv") / "rows")
     texts = [*texts, None, "", '""', "a\r\nb", "\r"]
-    rows = spark.createDataFrame([*zip(texts, texts[::-1], strict=True), (None, None)], "a string, b string")
+    rows = spark.createDataFrame(
+        [*zip(texts, texts[::-1], strict=True), (None, None)], "a string, b string"
+    )
     write_csv(rows.coalesce(1), path)
     assert_same_rows(read_csv(spark, path, "a string, b string"), rows)
 
@@ -147,7 +174,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_rates_by_day_last_known_and_latest(spark):
     def response(response_id, days, quote):
-        return (response_id, MIDNIGHT + timedelta(days), f'{{"conversion_rates": {{"VND": {quote}}}}}')
+        return (
+            response_id,
+            MIDNIGHT + timedelta(days),
+            f'{{"conversion_rates": {{"VND": {quote}}}}}',
+        )
 
     responses = spark.createDataFrame(
         [response(1, 0, 24000), response(2, 0, "25000.00005"), response(3, 0.5, '"26000"')]
@@ -158,8 +189,20 @@ def test_rates_by_day_last_known_and_latest(spark):
     first, second = Decimal("25000.0001"), 26000
 
     exact = rates.with_day_rate(days, rates.day_rates(responses), "day")
-    assert [rate for _, rate in rows_of(exact, "day", "rate")] == [23000, first, 23000, second, 23000]
+    assert [rate for _, rate in rows_of(exact, "day", "rate")] == [
+        23000,
+        first,
+        23000,
+        second,
+        23000,
+    ]
     known = rates.with_last_known_rate(days, rates.day_rates(responses), "day")
-    assert [rate for _, rate in rows_of(known, "day", "rate")] == [None, first, first, second, second]
+    assert [rate for _, rate in rows_of(known, "day", "rate")] == [
+        None,
+        first,
+        first,
+        second,
+        second,
+    ]
     assert rates.latest_rate(responses) is None
     assert rates.latest_rate(responses.where("response_id < 5")) == second

@@ -30,7 +30,9 @@ class UnreachableTopic:
 @pytest.mark.parametrize("fixtures", FOLDERS)
 def test_each_pending_record_becomes_one_message_with_its_fields(request, fixtures):
     session, data_dir = map(request.getfixturevalue, fixtures)
-    records = connect(data_dir).sql(f"SELECT file_id, line_no, {', '.join(WIRE_NAMES)} {PENDING} AND NOT malformed")
+    records = connect(data_dir).sql(
+        f"SELECT file_id, line_no, {', '.join(WIRE_NAMES)} {PENDING} AND NOT malformed"
+    )
     expected = {row[:2]: dict(zip(WIRE_HEADER, row[2:], strict=True)) for row in records.fetchall()}
     messages = publish_exports(session, data_dir).collect()
     assert len(messages) == len(expected)
@@ -63,7 +65,9 @@ def test_a_growing_export_is_resumed_and_a_failed_delivery_moves_no_mark(spark,
     export = tmp_path / "exports" / "week.csv"
     export.parent.mkdir()
     lines = csv_lines(WIRE_HEADER, [payment()] * 4)
-    marks, topic = Marks(spark, str(tmp_path / "marks")), FolderTopic(spark, str(tmp_path / "topic"))
+    marks, topic = Marks(spark, str(tmp_path / "marks")), FolderTopic(
+        spark, str(tmp_path / "topic")
+    )
 
     def publish_to(target, content):
         export.write_text("\n".join(content) + "\n")
@@ -82,21 +86,27 @@ def test_a_growing_export_is_resumed_and_a_failed_delivery_moves_no_mark(spark,
 
 
 def test_the_history_is_encoded_whole_and_delivered_at_consecutive_offsets(spark, odd_dir):
-    history = connect(odd_dir).sql(f"SELECT source_seq, {', '.join(WIRE_NAMES)} FROM ({reading('history')})")
+    history = connect(odd_dir).sql(
+        f"SELECT source_seq, {', '.join(WIRE_NAMES)} FROM ({reading('history')})"
+    )
     encoded = rows_of(json_message_encode(spark, odd_dir))
-    assert [(seq, *json.loads(message).values()) for seq, message in encoded] == sorted(history.fetchall())
+    assert [
+        (seq, *json.loads(message).values()) for seq, message in encoded
+    ] == sorted(history.fetchall())
 
     delivered = topic_publish(spark, odd_dir)
     assert rows_of(delivered, "source_seq", "message") == encoded
     places = rows_of(delivered, "msg_partition", "msg_offset")
     sizes = Counter(partition for partition, _ in places)
-    assert places == [(partition, offset) for partition, size in sizes.items() for offset in range(size)]
+    assert places == [
+        (partition, offset) for partition, size in sizes.items() for offset in range(size)
+    ]
 
 
 def test_kafka_records_come_in_the_same_envelope_as_a_folders(spark, tmp_path):
     schema = (
-        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-        "timestampType int, headers array<struct<key: string, value: binary>>"
+        "key binary, value binary, topic string, partition int, offset bigint, "
+        "timestamp timestamp, timestampType int, headers array<struct<key: string, value: binary>>"
     )
     folder = FolderTopic(spark, str(tmp_path / "topic"))
     assert from_kafka(spark.createDataFrame([], schema)).dtypes == folder.read().dtypes

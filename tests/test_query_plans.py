@@ -33,7 +33,9 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark):
     rows = session.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     sizes = rows.groupBy("key").count()
     assert "skew=true" not in executed_plan(rows.join(sizes, "key", "left"))
-    assert "skew=true" in executed_plan(lookup(rows, sizes, ["key"]).groupBy("key").sum("id", "count"))
+    assert "skew=true" in executed_plan(
+        lookup(rows, sizes, ["key"]).groupBy("key").sum("id", "count")
+    )
 
 
 def test_a_hot_group_is_scanned_by_several_tasks(spark):
@@ -48,18 +50,22 @@ def test_a_hot_group_is_scanned_by_several_tasks(spark):
 def test_only_a_table_within_the_limit_is_broadcast(spark, strained):
     for session, expected in ((spark, True), (strained, False)):
         table = broadcast_if_small(session.range(10))
-        assert ("BroadcastHashJoin" in executed_plan(session.range(99).join(table, "id"))) is expected
+        assert (
+            "BroadcastHashJoin" in executed_plan(session.range(99).join(table, "id"))
+        ) is expected
 
 
 def test_the_heavy_merchants_counters_are_cut_before_they_meet_in_one_task(spark):
-    counts = spark.range(100).selectExpr("id", "id % 2 AS day", "1 AS count")
+    counts = spark.range(5000).selectExpr("id", "id % 2 AS day", "1 AS count")
     merged = merge_counters(counts, ["day"], "id", HeavyMerchants.counters)
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(merged))
 
 
 def test_filters_on_message_fields_cause_no_further_parsing(spark, small_dir):
     payments = read_payments(read_table(spark, small_dir, "pos_messages"))
-    filtered = executed_plan(payments.where("is_fraud = 'No' AND amount_usd > 0 AND card IS NOT NULL"))
+    filtered = executed_plan(
+        payments.where("is_fraud = 'No' AND amount_usd > 0 AND card IS NOT NULL")
+    )
     assert filtered.count("from_json") == executed_plan(payments).count("from_json")
     assert "Exchange" not in filtered and "Python" not in filtered
 

@@ -1,4 +1,4 @@
-"""Reports that SQL cannot state: checked by brute force, or against their error bounds."""
+"""Reports checked by brute force, at their boundaries, or against their error bounds."""
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow.reports import estimates
+from cardflow.reports.fraud import bursts
 from cardflow.reports.matching import refund_matching
 from cardflow.reports.quality import audit_sample
+from cardflow.schemas import TABLES
 from cardflow.sources.tables import read_warehouse
 from cardflow.specs import reading
 from tests.comparison import connect, rows_of
+from tests.made_up import payment
 
 
 @pytest.fixture(params=[("spark", "medium_dir"), ("strained", "odd_dir")], ids=["usual", "odd"])
@@ -24,17 +27,42 @@ def source(request):
 def test_refunds_take_purchases_as_a_stack_would(source):
     rows = read_warehouse(*source).collect()
     stacks, expected = defaultdict(list), []
-    for row in sorted(rows, key=lambda r: (r.txn_date, r.txn_time, r.amount_usd < 0, r.transaction_id)):
+    for row in sorted(
+        rows, key=lambda r: (r.txn_date, r.txn_time, r.amount_usd < 0, r.transaction_id)
+    ):
         stack = stacks[row.user_id, row.card, row.merchant_name, abs(row.amount_usd)]
         if row.amount_usd > 0:
             stack.append(row)
         elif row.amount_usd < 0:
             taken = stack.pop() if stack else None
-            match = (taken.transaction_id, (row.txn_date - taken.txn_date).days) if taken else (None, None)
-            expected.append((row.transaction_id, row.user_id, row.card, row.merchant_name, float(row.amount_usd), *match))
+            match = (
+                taken.transaction_id,
+                (row.txn_date - taken.txn_date).days,
+            ) if taken else (None, None)
+            expected.append(
+                (
+                    row.transaction_id,
+                    row.user_id,
+                    row.card,
+                    row.merchant_name,
+                    float(row.amount_usd),
+                    *match,
+                )
+            )
     assert rows_of(refund_matching(*source)) == sorted(expected)
 
 
+def test_a_burst_is_found_across_every_midnight_of_the_week(spark):
+    times = [(day, time) for day in range(1, 9) for time in ("00:05", "23:55", "23:59")]
+    history = spark.createDataFrame(
+        [(n, *payment(txn_day=day, txn_time=time).values()) for n, (day, time) in enumerate(times)],
+        TABLES["card_transactions"],
+    )
+    assert rows_of(bursts(history), "source_seq", "window_count") == [
+        (3 * n, 3) for n in range(1, 8)
+    ]
+
+
 def test_few_active_users_are_counted_exactly(source):
     expected = connect(source[1]).sql("""
         SELECT period, date_trunc(period, txn_date)::DATE, mcc, count(*), count(DISTINCT user_id)
@@ -46,7 +74,9 @@ def test_few_active_users_are_counted_exactly(source):
 
 def test_many_active_users_are_estimated_closely_whatever_the_repeats(spark):
     rows = spark.range(200_000).selectExpr(
-        "id % 150000 AS user_id", "1 AS mcc", "date_add('2024-01-30', int(id div 50000)) AS txn_date"
+        "id % 150000 AS user_id",
+        "1 AS mcc",
+        "date_add('2024-01-30', int(id div 50000)) AS txn_date",
     )
 
     def users(transactions):
@@ -75,10 +105,14 @@ def test_amount_quantiles_occur_and_have_the_right_rank(source):
 
 def test_the_audit_sample_covers_every_stratum_evenly(source):
     ids = defaultdict(list)
-    for row_id, day, channel in rows_of(read_warehouse(*source), "transaction_id", "txn_date", "use_chip"):
+    for row_id, day, channel in rows_of(
+        read_warehouse(*source), "transaction_id", "txn_date", "use_chip"
+    ):
         ids[day.replace(day=1), channel.lower()].append(row_id)
     sample = rows_of(audit_sample(*source))
-    assert Counter(row[1:3] for row in sample) == {key: ceil(len(rows) / 100) for key, rows in ids.items()}
+    assert Counter(row[1:3] for row in sample) == {
+        key: ceil(len(rows) / 100) for key, rows in ids.items()
+    }
     assert sum(row[-1] for row in sample) == pytest.approx(sum(map(len, ids.values())))
     positions = [(ids[row[1:3]].index(row[0]) + 0.5) / row[4] for row in sample]
     assert abs(mean(positions) - 0.5) <= 1.2 / sqrt(len(sample))

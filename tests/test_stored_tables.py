@@ -28,7 +28,9 @@ def warehouse(spark, odd_dir, tmp_path):
 def test_an_unfinished_batch_is_invisible_until_it_is_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.write(0, spark.range(2))
-    unmarked = spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = spark.range(50).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(str(tmp_path / "batch_no=1"))
     assert (table.next_number(), table.read().count()) == (1, 2)
     table.write(1, spark.range(1))
@@ -50,7 +52,9 @@ def test_a_repair_touches_nothing_else_and_only_once(spark, warehouse, odd_dir):
 
     stored = warehouse.read().select(*original.columns)
     assert_same_rows(stored.drop("amount_vnd"), original.drop("amount_vnd"))
-    assert_same_rows(*(rows.join(repaired, "transaction_id", "left_anti") for rows in (stored, original)))
+    assert_same_rows(
+        *(rows.join(repaired, "transaction_id", "left_anti") for rows in (stored, original))
+    )
     files_after = set(Path(warehouse.path).rglob("*.parquet"))
     assert files_before & files_after and files_before - files_after
 
@@ -58,13 +62,17 @@ def test_a_repair_touches_nothing_else_and_only_once(spark, warehouse, odd_dir):
     assert set(Path(warehouse.path).rglob("*.parquet")) == files_after
 
 
-def test_a_refresh_equals_a_rebuild_and_leaves_other_years_alone(spark, warehouse, odd_dir, tmp_path):
+def test_a_refresh_equals_a_rebuild_and_leaves_other_years_alone(
+    spark, warehouse, odd_dir, tmp_path
+):
     summary = SpendSummary(warehouse, str(tmp_path / "summary"))
     summary.rebuild()
     untouched = list((tmp_path / "summary" / "periods" / "year=2025").iterdir())
     night = date(2025, 6, 1)
     old_rows = read_warehouse(spark, odd_dir).where("txn_date = '2023-02-04'")
-    warehouse.write(1, old_rows.withColumns({"ingest_date": F.lit(night), "user_id": F.col("user_id") * 2}))
+    warehouse.write(
+        1, old_rows.withColumns({"ingest_date": F.lit(night), "user_id": F.col("user_id") * 2})
+    )
     summary.refresh(night)
     summary.refresh(night)
     summary.refresh(date(2025, 6, 2))
@@ -92,7 +100,9 @@ def test_card_batches_may_be_cut_anywhere_and_replayed(spark, odd_dir, tmp_path)
     for batch_no in (0, 1, 1, 0):
         in_parts.apply(batch_no, batches[batch_no])
     assert_same_rows(in_parts.read(), at_once.read())
-    assert in_parts.unkeyed.read().count() == deliveries.where("user_id IS NULL OR card IS NULL").count()
+    assert in_parts.unkeyed.read().count() == deliveries.where(
+        "user_id IS NULL OR card IS NULL"
+    ).count()
 
 
 def test_a_backfill_replaces_the_earlier_one(spark, odd_dir, tmp_path):
@@ -104,7 +114,9 @@ def test_a_backfill_replaces_the_earlier_one(spark, odd_dir, tmp_path):
 
 def test_the_database_holds_every_valid_row_unchanged_and_once(spark, odd_dir):
     transactions = read_warehouse(spark, odd_dir)
-    overlong = transactions.withColumns({"transaction_id": -F.col("transaction_id"), "use_chip": F.lit("x" * 51)})
+    overlong = transactions.withColumns(
+        {"transaction_id": -F.col("transaction_id"), "use_chip": F.lit("x" * 51)}
+    )
     with embedded_database(spark) as url:
         database = ReportingDatabase(spark, url)
         database.load(transactions.where("user_id = 0"))

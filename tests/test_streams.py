@@ -89,7 +89,13 @@ def results(request, strained, odd_dir, tmp_path_factory):
     cards = partial(CARDS.current, read_table(strained, odd_dir, CARDS.table))
     model = str(tmp_path_factory.mktemp("fraud") / "model")
     fraud_model.train(interpret(read_history(strained, odd_dir)), model)
-    inputs = {Curation: [price], MerchantTotals: [price], CardChecks: [cards], LimitAlerts: [cards], FraudScoring: [model]}
+    inputs = {
+        Curation: [price],
+        MerchantTotals: [price],
+        CardChecks: [cards],
+        LimitAlerts: [cards],
+        FraudScoring: [model],
+    }
 
     def both_ways(kind, folder):
         def make_job(path):
@@ -98,9 +104,15 @@ def results(request, strained, odd_dir, tmp_path_factory):
         smooth = make_job(str(folder / "smooth")).run_once(retained_messages(strained, odd_dir))
         return smooth.result(), run_roughly(make_job, folder, odd_dir)
 
-    selected = [item.callspec.params["kind"] for item in request.session.items if "results" in item.fixturenames]
+    selected = [
+        item.callspec.params["kind"]
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(4)
-    yield {kind: pool.submit(both_ways, kind, tmp_path_factory.mktemp("stream")) for kind in selected}
+    yield {
+        kind: pool.submit(both_ways, kind, tmp_path_factory.mktemp("stream")) for kind in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 
@@ -128,7 +140,9 @@ def test_a_late_refund_withdraws_a_limit_alert(spark, feed, tmp_path):
     cards = spark.sql("SELECT 1L AS user_id, 0 AS card, 15.00 AS limit_usd")
     alerts = LimitAlerts(spark, str(tmp_path / "alerts"), lambda: cards)
     assert feed.send(alerts, envelope(0, payment(), 10)).isEmpty()
-    assert rows_of(feed.send(alerts, envelope(1, payment(), 20)), "msg_offset", "running_usd") == [(1, 20)]
+    assert rows_of(
+        feed.send(alerts, envelope(1, payment(), 20)), "msg_offset", "running_usd"
+    ) == [(1, 20)]
     assert feed.send(alerts, envelope(2, payment(amount="$-5.00"), 15)).isEmpty()
 
 
@@ -148,7 +162,11 @@ def test_a_lateness_lets_windows_close(spark, feed, tmp_path):
 
 def test_a_lateness_bounds_the_refund_joins_state(spark, feed, tmp_path):
     pairs = RefundPairs(spark, str(tmp_path / "pairs"), lateness="1 hour")
-    sent = [envelope(0, payment(), 0), envelope(1, payment(amount="$-10"), 1440), envelope(2, payment(), 9000)]
+    sent = [
+        envelope(0, payment(), 0),
+        envelope(1, payment(amount="$-10"), 1440),
+        envelope(2, payment(), 9000),
+    ]
     feed.add(arrow_table("pos_messages", sent))
     query = pairs.start(feed.topic.stream(), interval=None)
     query.awaitTermination()
@@ -160,10 +178,15 @@ def test_curation_writes_plain_csv_into_daily_folders(spark, feed, tmp_path, odd
     price = ingest_day_pricing(table_path(odd_dir, "fx_responses"))
     curation = Curation(spark, str(tmp_path / "landing"), price)
     name = ' two\r\nlines, "quoted" \\'
-    landed = feed.send(curation, envelope(0, payment(), -1), envelope(1, payment(merchant_name=name), 0))
+    landed = feed.send(
+        curation, envelope(0, payment(), -1), envelope(1, payment(merchant_name=name), 0)
+    )
     assert rows_of(landed, "msg_offset", "merchant_name") == [(0, "77"), (1, name)]
     files = sorted((tmp_path / "landing").glob("*/*.csv"))
-    assert [path.parent.name for path in files] == ["transactions_04012025", "transactions_05012025"]
+    assert [path.parent.name for path in files] == [
+        "transactions_04012025",
+        "transactions_05012025",
+    ]
     header, record = (line.split(",") for line in files[0].read_text().splitlines())
     assert header[:17] == LANDED_HEADER
     assert record[3:6] + record[16:17] == ["01", "05", "06:05:00", "05/01/2025"]
@@ -173,7 +196,9 @@ def test_dead_letters_keep_their_bytes(spark, feed, tmp_path):
     letters = DeadLetters(spark, str(tmp_path / "letters"))
     fraud = envelope(1, payment(is_fraud="Yes"))
     feed.send(letters, envelope(0, b"\xff\x00\xfe"), fraud, envelope(2, payment()))
-    assert rows_of(letters.quarantine.read(), "reason", "msg_value") == [("bad_utf8", b"\xff\x00\xfe")]
+    assert rows_of(letters.quarantine.read(), "reason", "msg_value") == [
+        ("bad_utf8", b"\xff\x00\xfe")
+    ]
     assert rows_of(letters.review.read(), "reason", "msg_value") == [("fraud", fraud[4])]
 
 
