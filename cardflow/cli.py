@@ -7,11 +7,14 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardflow import catalog
 from cardflow.functions.dates import LOCAL_ZONE
+from cardflow.models import fraud_model
 from cardflow.operators.deliveries import CARDS, HOLDERS
+from cardflow.operators.payments import interpret
+from cardflow.plans.backfill import backfill
 from cardflow.plans.close import NightlyClose
 from cardflow.plans.dimensions import store_snapshot
 from cardflow.plans.publishing import Marks, publish
@@ -30,20 +33,20 @@ from cardflow.streaming.landing_load import LandingLoad
 from cardflow.streaming.retention import Retention
 from cardflow.streaming.scoring import FraudScoring
 
-# The streams over the topic, each with the option that names its further input, if it has one.
+# The streams over the topic, each with the options that give its further arguments.
 _STREAMS = {
-    "curation": (curation.Curation, "rates"),
-    "dead-letters": (curation.DeadLetters, None),
-    "retention": (Retention, None),
-    "delivery-audit": (monitors.DeliveryAudit, None),
-    "throughput": (monitors.Throughput, None),
-    "error-spikes": (monitors.ErrorSpikes, None),
+    "curation": (curation.Curation, "rates", "time_zone"),
+    "dead-letters": (curation.DeadLetters,),
+    "retention": (Retention,),
+    "delivery-audit": (monitors.DeliveryAudit,),
+    "throughput": (monitors.Throughput, "lateness"),
+    "error-spikes": (monitors.ErrorSpikes, "lateness"),
     "merchant-totals": (merchant_tables.MerchantTotals, "rates"),
-    "heavy-merchants": (merchant_tables.HeavyMerchants, None),
-    "resends": (repeats.ResendDetection, None),
-    "refund-pairs": (repeats.RefundPairs, None),
+    "heavy-merchants": (merchant_tables.HeavyMerchants,),
+    "resends": (repeats.ResendDetection,),
+    "refund-pairs": (repeats.RefundPairs, "lateness"),
     "card-checks": (cards.CardChecks, "cards"),
-    "card-sessions": (cards.CardSessions, None),
+    "card-sessions": (cards.CardSessions,),
     "limit-alerts": (cards.LimitAlerts, "cards"),
     "fraud-scores": (FraudScoring, "model"),
 }
@@ -66,18 +69,15 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """run the curation, or another stream, over the topic"""
-    kind, needed = _STREAMS[options.job]
-    inputs = {
-        "rates": lambda path: curation.ingest_day_pricing(path),
-        "cards": lambda path: partial(spark.read.parquet, path),
-        "model": lambda path: path,
-    }
-    further = []
-    if needed:
-        if not getattr(options, needed):
-            raise SystemExit(f"{options.job} needs --{needed}")
-        further.append(inputs[needed](getattr(options, needed)))
-    job = kind(spark, options.output, *further)
+    kind, *names = _STREAMS[options.job]
+    further = {name: getattr(options, name) for name in names}
+    if missing := [name for name in names if name != "lateness" and not further[name]]:
+        raise SystemExit(f"{options.job} needs --{missing[0]}")
+    if "rates" in further:
+        further["rates"] = curation.ingest_day_pricing(options.rates, options.time_zone)
+    if "cards" in further:
+        further["cards"] = partial(spark.read.parquet, options.cards)
+    job = kind(spark, options.output, *further.values())
     job.start(_topic(spark, options).stream(), options.every).awaitTermination()
 
 
@@ -100,8 +100,7 @@ def _import_history(spark: SparkSession, options: Namespace) -> None:
     warehouse = _warehouse(spark, options)
     if warehouse.numbers():
         raise SystemExit("the warehouse is not empty")
-    reader = spark.read.schema(TABLES["warehouse_transactions"])
-    warehouse.write(0, reader.parquet(options.transactions))
+    warehouse.write(0, _table(spark, "warehouse_transactions", options.transactions))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -115,8 +114,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """rebook dong amounts that are zero or at the fallback rate"""
-    responses = spark.read.schema(TABLES["fx_responses"]).parquet(options.rates)
-    repair_dong_amounts(_warehouse(spark, options), responses)
+    repair_dong_amounts(_warehouse(spark, options), _table(spark, "fx_responses", options.rates))
 
 
 def _copy_to_database(spark: SparkSession, options: Namespace) -> None:
@@ -131,6 +129,17 @@ def _dimensions(spark: SparkSession, options: Namespace) -> None:
     store_snapshot(spark, CARDS, options.cards, f"{options.store}/cards")
 
 
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """curate a history export in one batch, at each payment's own day's rate"""
+    history = _table(spark, "card_transactions", options.history)
+    backfill(history, _table(spark, "fx_responses", options.rates), options.output)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """learn a fraud model from a history export"""
+    fraud_model.train(interpret(_table(spark, "card_transactions", options.history)), options.model)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """run one of the listed jobs on a data folder"""
     result = catalog.jobs()[options.job](spark, options.data)
@@ -140,6 +149,10 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _table(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    return spark.read.schema(TABLES[kind]).parquet(path)
+
+
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
         return KafkaTopic(spark, options.kafka, options.topic_name)
@@ -183,7 +196,9 @@ def _parser() -> ArgumentParser:
     option("--output", required=True, help="the stream's folder; for curation, the landing root")
     option("--rates", help="Parquet table of the rate service's responses")
     option("--cards", help="the cards table that the dimensions command stores")
-    option("--model", help="a saved fraud model")
+    option("--model", help="the fraud model that the train command saves")
+    option("--lateness", help="such as '6 hours': drop later messages and the state kept for them")
+    option("--time-zone", default=LOCAL_ZONE, help="for curation; default: %(default)s")
 
     for name, step, about in (
         ("close", NightlyClose.close, "load, archive and balance a day's landed files"),
@@ -206,6 +221,15 @@ def _parser() -> ArgumentParser:
     option("--users", required=True)
     option("--cards", required=True)
 
+    option = command("backfill", _backfill)
+    option("--history", required=True)
+    option("--rates", required=True)
+    option("--output", required=True, help="folder of the curated table, which is replaced")
+
+    option = command("train", _train)
+    option("--history", required=True)
+    option("--model", required=True, help="new folder for the model")
+
     option = command("run", _run)
     option("job", choices=sorted(catalog.jobs()), metavar="JOB")
     option("--data", required=True, help="folder of input tables")

@@ -1,10 +1,16 @@
-"""Iterative work on graphs. Each step is joins and partial aggregates, so hubs need no care."""
+"""Iterative work on graphs. No step gathers a hub's edges in one task."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.joins import lookup
-from cardflow.sources.storage import materialize
+from cardflow.session import shuffle_partitions
+from cardflow.sources.storage import cached, materialize
+
+Send = Callable[[DataFrame], DataFrame]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,10 +38,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def neighbour_mean(edges: DataFrame, values: DataFrame, source: str, target: str) -> DataFrame:
-    """For each ``target``, the mean ``value`` of its ``source`` nodes by the edges' ``weight``."""
-    mean = F.expr("sum(weight * value) / sum(weight) AS value")
-    return lookup(edges, values, [source], "inner").groupBy(target).agg(mean)
+@contextmanager
+def sender(
+    edges: DataFrame, source: str, target: str, edges_per_task: int = 100_000
+) -> Iterator[Send]:
+    """Give a function that copies each ``source`` node's ``value`` onto its edges.
+
+    The edges are partitioned once and stay where they are, so a step moves only the values. A hub's
+    edges are dealt into several parts that each get a copy of its value, for which the nodes must
+    also state their ``degree``.
+    """
+    parts = f"(degree div {edges_per_task} + 1)"
+    degrees = edges.groupBy(source).agg(F.count("*").alias("degree"))
+    placed = (
+        lookup(edges, degrees, [source], "inner")
+        .selectExpr(*edges.columns, f"pmod(xxhash64({target}), {parts}) AS part")
+        .repartition(shuffle_partitions(edges.sparkSession), source, "part")
+    )
+
+    def send(nodes: DataFrame) -> DataFrame:
+        copies = nodes.selectExpr(source, "value", f"explode(sequence(0, {parts} - 1)) AS part")
+        return placed.join(copies.hint("shuffle_hash"), [source, "part"]).drop("part")
+
+    with cached(placed):
+        yield send
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

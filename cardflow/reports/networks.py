@@ -1,10 +1,10 @@
 """Fraud seen through the graph of who paid where in the history export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_as_double, total
-from cardflow.operators.graphs import connected_components, neighbour_mean
+from cardflow.operators.graphs import connected_components, sender
 from cardflow.operators.joins import lookup
 from cardflow.operators.payments import IS_FRAUD, IS_LABELLED, interpret
 from cardflow.schemas import CARD
@@ -59,18 +59,26 @@ def spread_risk(history: DataFrame, steps: int = 10, own_weight: float = 0.3) ->
         .groupBy("user_id", "merchant_name")
         .agg(F.count("*").alias("weight"), F.expr(f"count_if({IS_FRAUD}) AS frauds"))
     )
-    merchants = materialize(
-        edges.groupBy("merchant_name").agg(
-            F.sum("weight").alias("txn_count"), F.expr("sum(frauds) / sum(weight) AS own_rate")
+    degree = F.count("*").alias("degree")
+    own_rate = F.expr("sum(frauds) / sum(weight)")
+    inherited = F.expr("sum(weight * value) / sum(weight)")
+
+    def merchants(links: DataFrame, risk: Column) -> DataFrame:
+        figures = F.sum("weight").alias("txn_count"), own_rate.alias("own_rate"), risk.alias(
+            "value"
         )
-    )
-    blend = own_weight * F.col("own_rate") + (1 - own_weight) * F.col("value")
-    risks = merchants.withColumn("value", F.col("own_rate"))
-    for _ in range(steps):
-        users = neighbour_mean(edges, risks, "merchant_name", "user_id")
-        inherited = neighbour_mean(edges, users, "user_id", "merchant_name")
-        risks = materialize(merchants.join(inherited, "merchant_name").withColumn("value", blend))
-    return risks.withColumnRenamed("value", "risk")
+        return materialize(links.groupBy("merchant_name").agg(*figures, degree))
+
+    risks = merchants(edges, own_rate)
+    with (
+        sender(edges, "merchant_name", "user_id") as to_users,
+        sender(edges, "user_id", "merchant_name") as to_merchants,
+    ):
+        for _ in range(steps):
+            users = to_users(risks).groupBy("user_id").agg(inherited.alias("value"), degree)
+            blend = own_weight * own_rate + (1 - own_weight) * inherited
+            risks = merchants(to_merchants(users), blend)
+    return risks.withColumnRenamed("value", "risk").drop("degree")
 
 
 def fraud_ring_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a while. Their lineage stays, so lost blocks are rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer whose finished output :func:`is_complete` recognises on any cluster."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

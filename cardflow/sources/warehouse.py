@@ -81,12 +81,16 @@ class Warehouse(BatchTable):
         ``changes`` also has the ``batch_no`` and ``month_start`` that :meth:`read` gave its rows.
         """
         folders = ["batch_no", "month_start"]
-        # At most one row per folder of the table; the join prunes the other folders.
-        touched = F.broadcast(changes.where(f"{column} IS NOT NULL").select(*folders).distinct())
+        # At most one row per folder of the table.
+        touched = changes.select(*folders).distinct()
+        listed = touched.collect()
+        if not listed:
+            return
         values = changes.select("transaction_id", F.col(column).alias("_new"))
         rows = (
-            self.read()
-            .join(touched, folders, "left_semi")
+            self.read(folder.batch_no for folder in listed)
+            .where(is_among("month_start", (folder.month_start for folder in listed)))
+            .join(F.broadcast(touched), folders, "left_semi")
             .join(values, "transaction_id", "left")
             .withColumn(column, F.coalesce("_new", column))
             .drop("_new")

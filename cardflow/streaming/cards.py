@@ -14,11 +14,12 @@ from cardflow.operators.ordered import with_preceding
 from cardflow.operators.payments import HAS_CARD, IS_GENUINE
 from cardflow.operators.sessions import with_session_no
 from cardflow.schemas import CARD, MESSAGE_ID, MONEY_TOTAL, USD
-from cardflow.sources.storage import scratch_folder
+from cardflow.sources.storage import cached, scratch_folder
 from cardflow.sources.tables import BatchTable, read_table
 from cardflow.sources.topic import retained_messages
-from cardflow.streaming.job import StreamJob, cached
-from cardflow.streaming.revision import DAY, MINUTE, SENT, Arrivals, RevisingJob
+from cardflow.streaming.job import StreamJob
+from cardflow.streaming.logs import DAY, MINUTE, Span
+from cardflow.streaming.revision import SENT, RevisingJob
 
 # Gives the current row of every card. Streams call it for each batch, to see new deliveries.
 CurrentCards = Callable[[], DataFrame]
@@ -67,29 +68,26 @@ class CardSessions(RevisingJob):
         f"total_usd {MONEY_TOTAL}"
     )
     keys = [*CARD, "first"]
+    time = "last"
     gap = 30 * MINUTE
 
     def transform(self, source: DataFrame) -> DataFrame:
         payments = read_payments(source).where(IS_GENUINE).where(HAS_CARD)
         return payments.selectExpr(*CARD, "merchant_name", "amount_usd", SENT)
 
-    def revise(self, arrivals: Arrivals) -> None:
+    def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
         """Reopen each card's trips from the first that its new messages can reach."""
-        news = arrivals.rows.groupBy(*CARD).agg(F.min("sent").alias("since"))
-        recent = self.findings.read(
-            arrivals.batch_no, F.col("last") >= arrivals.earliest - self.gap
-        )
+        news = batch.groupBy(*CARD).agg(F.min("sent").alias("since"))
+        recent = self.findings.read(since=span.since - self.gap, before=batch_no)
         reopened = lookup(recent, news, CARD, "left_semi", F.expr(f"last >= since - {self.gap}"))
         starts = (
             news.union(reopened.select(*CARD, "first"))
             .groupBy(*CARD)
             .agg(F.min("since").alias("since"))
         )
-        earliest = starts.selectExpr("min(since)").first()[0]
-
-        messages = lookup(
-            self.history(earliest), starts, CARD, "left_semi", F.expr("sent >= since")
-        )
+        earliest = reopened.selectExpr(f"least(min(first), {span.since})").first()[0]
+        history = self.history.read(Span(since=earliest))
+        messages = lookup(history, starts, CARD, "left_semi", F.expr("sent >= since"))
         trips = (
             with_session_no(messages, CARD, "sent", self.gap)
             .groupBy(*CARD, "session_no")
@@ -101,7 +99,7 @@ class CardSessions(RevisingJob):
                 total("amount_usd").alias("total_usd"),
             )
         )
-        self.findings.replace(arrivals.batch_no, reopened, trips.drop("session_no"))
+        self.findings.replace(batch_no, reopened, trips)
 
     def result(self) -> DataFrame:
         return self.findings.read().selectExpr(
@@ -129,6 +127,7 @@ class LimitAlerts(RevisingJob):
         f"msg_ts timestamp, txn_count bigint, running_usd {MONEY_TOTAL}, limit_usd {USD}"
     )
     keys = [*CARD, "ingest_date"]
+    time = f"unix_date(ingest_date) * {DAY}"
 
     def __init__(self, spark: SparkSession, path: str, cards: CurrentCards):
         super().__init__(spark, path)
@@ -139,38 +138,35 @@ class LimitAlerts(RevisingJob):
             read_payments(source).selectExpr(*self.keys, *MESSAGE_ID, "amount_usd", SENT).dropna()
         )
 
-    def revise(self, arrivals: Arrivals) -> None:
+    def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
         """Run through the day again for each card that has new messages and could be over."""
-        touched = arrivals.rows.select(*self.keys).distinct()
-        nearby = self.history(arrivals.earliest - DAY, arrivals.latest + DAY)
+        touched = batch.select(*self.keys).distinct()
+        whole_days = span.widened(DAY)
+        history = self.history.read(whole_days)
         at_risk = (
-            nearby.groupBy(*self.keys)
+            history.groupBy(*self.keys)
             .agg(F.expr("sum(greatest(amount_usd, 0)) AS bought"))
             .join(touched, self.keys, "left_semi")
             .join(self._cards(), CARD)
             .where("bought > limit_usd")
             .select(*self.keys, "limit_usd")
         )
+        earlier = self.findings.read(since=whole_days.since, before=batch_no)
+        with cached(lookup(history, at_risk, self.keys, "inner")) as payments:
+            outdated = earlier.join(touched, self.keys, "left_semi")
+            self.findings.replace(batch_no, outdated, self._first_crossings(payments))
+
+    def _first_crossings(self, payments: DataFrame) -> DataFrame:
         order = ["sent", *MESSAGE_ID]
-        with cached(lookup(nearby, at_risk, self.keys, "inner")) as payments:
-            sums = {"spent": F.col("amount_usd"), "earlier": F.lit(1)}
-            running = with_preceding(payments, self.keys, order, sums=sums).selectExpr(
-                "*", "earlier + 1 AS txn_count", "spent + amount_usd AS running_usd"
-            )
-            alerts = (
-                running.where("running_usd > limit_usd")
-                .groupBy(*self.keys, "limit_usd")
-                .agg(F.min(F.struct(*order, "txn_count", "running_usd")).alias("crossing"))
-                .selectExpr(
-                    *self.keys,
-                    "limit_usd",
-                    "crossing.*",
-                    "timestamp_micros(crossing.sent) AS msg_ts",
-                )
-                .drop("sent")
-            )
-            standing = self.findings.read(arrivals.batch_no).join(touched, self.keys, "left_semi")
-            self.findings.replace(arrivals.batch_no, standing, alerts)
+        sums = {"spent": F.col("amount_usd"), "earlier": F.lit(1)}
+        return (
+            with_preceding(payments, self.keys, order, sums=sums)
+            .selectExpr("*", "earlier + 1 AS txn_count", "spent + amount_usd AS running_usd")
+            .where("running_usd > limit_usd")
+            .groupBy(*self.keys, "limit_usd")
+            .agg(F.min(F.struct(*order, "txn_count", "running_usd")).alias("crossing"))
+            .selectExpr("*", "crossing.*", "timestamp_micros(crossing.sent) AS msg_ts")
+        )
 
 
 def stream_card_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,10 @@ from cardflow.sources.landing import (
     checked_records,
     classify_entries,
 )
-from cardflow.sources.storage import materialize, scratch_folder
+from cardflow.sources.storage import cached, materialize, scratch_folder
 from cardflow.sources.tables import BatchTable, read_for_parsing, table_path
 from cardflow.sources.topic import FolderTopic, retained_messages
-from cardflow.streaming.job import StreamJob, cached
+from cardflow.streaming.job import StreamJob
 
 # Adds ``rate`` and ``rate_is_fallback`` to a batch of payments.
 Pricing = Callable[[DataFrame], DataFrame]

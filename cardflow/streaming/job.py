@@ -1,8 +1,6 @@
 """What all streams have in common: where they keep their progress, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +61,3 @@ class StreamJob(ABC):
 def forgetting_after(stream: DataFrame, lateness: str | None) -> DataFrame:
     """Let Spark drop state and messages more than ``lateness`` behind; None keeps all."""
     return stream.withWatermark("msg_ts", lateness) if lateness else stream
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. Spark computes lost blocks again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

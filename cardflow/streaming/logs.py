@@ -1,0 +1,92 @@
+"""Tables that a stream extends batch by batch without rewriting what is already stored.
+
+They are filed by day, so the work of a batch depends on the days it touches and not on how long
+the stream has been running.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cardflow.operators.ordered import latest_per_group
+from cardflow.sources.storage import glob
+from cardflow.sources.tables import no_rows, replace_partitions
+
+# Times are in microseconds since 1970, which Parquet statistics can always be checked against.
+MINUTE = 60_000_000
+DAY = 1440 * MINUTE
+
+
+class Span(NamedTuple):
+    """A stretch of time, both ends included; by default all of it."""
+
+    since: int = -(2**63) + 1
+    until: int = 2**63 - 1
+
+    def widened(self, margin: int) -> "Span":
+        return Span(self.since - margin, self.until + margin)
+
+
+ALL_TIME = Span()
+
+
+class DayLog:
+    """Rows filed by the day of ``time``, an SQL expression. A replayed batch replaces its rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._time = time
+
+    def add(self, batch_no: int, rows: DataFrame) -> None:
+        day = f"({self._time} - pmod({self._time}, {DAY})) div {DAY} AS day"
+        typed = rows.to(StructType.fromDDL(self._schema))
+        filed = typed.selectExpr("*", day, f"{batch_no} AS batch_no").hint("rebalance", "day")
+        replace_partitions(filed, self._path, ["day", "batch_no"])
+
+    def read(self, span: Span = ALL_TIME, before: int | None = None) -> DataFrame:
+        """The rows of a span with their ``batch_no``, from all batches or those before one."""
+        schema = f"{self._schema}, day bigint, batch_no bigint"
+        days = [
+            folder
+            for folder in glob(self._spark, f"{self._path}/day=*")
+            if span.since // DAY <= int(folder.rpartition("=")[2]) <= span.until // DAY
+        ]
+        if days:
+            rows = self._spark.read.schema(schema).option("basePath", self._path).parquet(*days)
+        else:
+            rows = no_rows(self._spark, schema)
+        rows = rows.where(f"{self._time} BETWEEN {span.since} AND {span.until}").drop("day")
+        return rows if before is None else rows.where(f"batch_no < {before}")
+
+
+class ChangeLog:
+    """A keyed table. A batch stores the rows it changed or withdrew; a key's latest one counts.
+
+    From one version of a row to the next, ``time`` may rise but not fall.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
+        self._changes = DayLog(spark, path, f"{schema}, standing boolean", time)
+        self._columns = StructType.fromDDL(schema).names
+        self._keys = list(keys)
+
+    def upsert(self, batch_no: int, rows: DataFrame) -> None:
+        self._changes.add(batch_no, self._marked(rows, standing=True))
+
+    def replace(self, batch_no: int, old: DataFrame, new: DataFrame) -> None:
+        """Store the new rows, and withdraw the old ones whose keys are not among them."""
+        versions = self._marked(old, standing=False).union(self._marked(new, standing=True))
+        self._changes.add(batch_no, latest_per_group(versions, self._keys, ["standing"]))
+
+    def read(self, since: int = ALL_TIME.since, before: int | None = None) -> DataFrame:
+        """The rows from a time on, as they stand now or stood before a batch."""
+        latest = latest_per_group(self._changes.read(Span(since), before), self._keys, ["batch_no"])
+        return latest.where("standing").select(*self._columns)
+
+    def _marked(self, rows: DataFrame, standing: bool) -> DataFrame:
+        return rows.select(*self._columns, F.lit(standing).alias("standing"))

@@ -1,6 +1,6 @@
 """Live tables about merchants: their daily takings, and who dominates the traffic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.dates import month_start
@@ -9,11 +9,12 @@ from cardflow.operators.frequent import merge_counters
 from cardflow.operators.messages import read_payments
 from cardflow.operators.payments import IS_GENUINE
 from cardflow.schemas import MONEY_TOTAL
-from cardflow.sources.storage import scratch_folder
-from cardflow.sources.tables import BatchTable, KeyedTable, table_path
+from cardflow.sources.storage import cached, scratch_folder
+from cardflow.sources.tables import KeyedTable, table_path
 from cardflow.sources.topic import retained_messages
 from cardflow.streaming.curation import Pricing, ingest_day_pricing
-from cardflow.streaming.job import StreamJob, cached
+from cardflow.streaming.job import StreamJob
+from cardflow.streaming.logs import DAY, DayLog, Span
 
 
 class MerchantTotals(StreamJob):
@@ -80,11 +81,12 @@ class HeavyMerchants(StreamJob):
 
     counters = 999
     reported_per_mille = 9
+    _DAY_START = f"unix_date(ingest_date) * {DAY}"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "ingest_date date, merchant_name string, count bigint"
-        self._summaries = BatchTable(spark, f"{path}/summaries", schema)
+        self._summaries = DayLog(spark, f"{path}/summaries", schema, self._DAY_START)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return read_payments(source).select("ingest_date", "merchant_name").dropna()
@@ -94,32 +96,29 @@ class HeavyMerchants(StreamJob):
             [["ingest_date", "merchant_name"], ["ingest_date"]], "ingest_date", "merchant_name"
         ).count()
         with cached(arrived):
-            days = F.broadcast(arrived.where("merchant_name IS NULL"))
-            earlier = self._latest(range(batch_no)).join(days, "ingest_date", "left_semi")
+            days = arrived.selectExpr(f"{self._DAY_START} AS day")
+            first, last = days.selectExpr("min(day)", "max(day)").first()
+            if first is None:
+                return
+            earlier = _newest(self._summaries.read(Span(first, last), before=batch_no))
             counts = arrived.unionByName(earlier)
             counters = merge_counters(
                 counts.dropna(), ["ingest_date"], "merchant_name", self.counters
             )
             totals = counts.where("merchant_name IS NULL").groupBy("ingest_date", "merchant_name")
-            self._summaries.write(batch_no, counters.union(totals.sum("count")))
+            self._summaries.add(batch_no, counters.union(totals.sum("count")))
 
     def result(self) -> DataFrame:
-        summaries = self._latest(None)
-        totals = summaries.where("merchant_name IS NULL").selectExpr(
-            "ingest_date", "count AS day_messages"
-        )
+        # A day's summary has a fixed number of rows, and its total is the greatest of them.
+        day_messages = F.max("count").over(Window.partitionBy("ingest_date"))
         return (
-            summaries.dropna()
+            _newest(self._summaries.read())
+            .withColumn("day_messages", day_messages)
+            .where(f"count * 1000 >= day_messages * {self.reported_per_mille}")
             .withColumnRenamed("count", "messages_estimate")
-            .join(F.broadcast(totals), "ingest_date")
-            .where(f"messages_estimate * 1000 >= day_messages * {self.reported_per_mille}")
+            .dropna()
         )
 
-    def _latest(self, batches: range | None) -> DataFrame:
-        summaries = self._summaries.read(batches)
-        newest = summaries.groupBy("ingest_date").agg(F.max("batch_no").alias("batch_no"))
-        return summaries.join(F.broadcast(newest), ["ingest_date", "batch_no"]).drop("batch_no")
-
 
 def stream_merchant_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants' daily takings after all retained messages."""
@@ -132,3 +131,9 @@ def heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants that dominate each day of the retained messages."""
     tracker = HeavyMerchants(spark, scratch_folder(spark, "heavy"))
     return tracker.run_once(retained_messages(spark, data_dir)).result()
+
+
+def _newest(summaries: DataFrame) -> DataFrame:
+    """Each day's rows from the last batch that stored any."""
+    last_batches = summaries.groupBy("ingest_date").agg(F.max("batch_no").alias("batch_no"))
+    return summaries.join(F.broadcast(last_batches), last_batches.columns).drop("batch_no")

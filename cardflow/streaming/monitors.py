@@ -9,8 +9,8 @@ from cardflow.operators.payments import HAS_FAILED, IS_FRAUD, IS_GENUINE
 from cardflow.schemas import MONEY_TOTAL
 from cardflow.sources.storage import scratch_folder
 from cardflow.sources.topic import retained_messages
-from cardflow.streaming.changelog import ChangeLog
 from cardflow.streaming.job import StreamJob, forgetting_after
+from cardflow.streaming.logs import ChangeLog
 
 
 class Monitor(StreamJob):
@@ -22,11 +22,12 @@ class Monitor(StreamJob):
     output_mode = "update"
     schema: str
     keys: list[str]
+    time = "unix_micros(window_start)"
 
     def __init__(self, spark: SparkSession, path: str, lateness: str | None = None):
         super().__init__(spark, path)
         self.lateness = lateness
-        self.figures = ChangeLog(spark, f"{path}/figures", self.schema, self.keys)
+        self.figures = ChangeLog(spark, f"{path}/figures", self.schema, self.keys, self.time)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.figures.upsert(batch_no, batch)
@@ -44,6 +45,7 @@ class DeliveryAudit(Monitor):
         "decoded bigint, value_bytes bigint, first_ts timestamp, last_ts timestamp"
     )
     keys = ["topic", "msg_partition"]
+    time = "unix_micros(last_ts)"
 
     def transform(self, source: DataFrame) -> DataFrame:
         counts = source.groupBy(*self.keys).agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_as_double
+from cardflow.operators.joins import lookup
 from cardflow.operators.messages import parse_messages, read_payments
 from cardflow.operators.ordered import with_preceding
 from cardflow.schemas import CARD, MESSAGE_ID, USD
@@ -11,7 +12,8 @@ from cardflow.sources.storage import scratch_folder
 from cardflow.sources.tables import BatchTable
 from cardflow.sources.topic import retained_messages
 from cardflow.streaming.job import StreamJob, forgetting_after
-from cardflow.streaming.revision import MINUTE, SENT, Arrivals, RevisingJob
+from cardflow.streaming.logs import MINUTE, Span
+from cardflow.streaming.revision import SENT, RevisingJob
 
 
 class ResendDetection(RevisingJob):
@@ -27,29 +29,30 @@ class ResendDetection(RevisingJob):
         "previous_offset bigint, previous_ts timestamp"
     )
     keys = MESSAGE_ID
+    time = "unix_micros(msg_ts)"
     within = 10 * MINUTE
 
     def transform(self, source: DataFrame) -> DataFrame:
         readable = parse_messages(source).where("NOT corrupt")
         return readable.selectExpr("unhex(sha2(msg_value, 256)) AS digest", *MESSAGE_ID, SENT)
 
-    def revise(self, arrivals: Arrivals) -> None:
-        nearby = self.history(arrivals.earliest - self.within, arrivals.latest + self.within)
+    def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
+        """Put the copies of each new value in order again, from just before the batch's span."""
+        nearby = self.history.read(span.widened(self.within))
+        copies = lookup(nearby, batch.select("digest").distinct(), ["digest"], "left_semi")
         order = ["sent", *MESSAGE_ID]
-        chained = with_preceding(nearby, ["digest"], order, maxima={"previous": F.struct(*order)})
-        resends = chained.where(
-            f"sent >= {arrivals.earliest} AND sent - previous.sent <= {self.within}"
-        )
-        self.findings.upsert(
-            arrivals.batch_no,
-            resends.selectExpr(
+        resends = (
+            with_preceding(copies, ["digest"], order, maxima={"previous": F.struct(*order)})
+            .where(f"sent >= {span.since} AND sent - previous.sent <= {self.within}")
+            .selectExpr(
                 *MESSAGE_ID,
                 "timestamp_micros(sent) AS msg_ts",
                 "previous.msg_partition AS previous_partition",
                 "previous.msg_offset AS previous_offset",
                 "timestamp_micros(previous.sent) AS previous_ts",
-            ),
+            )
         )
+        self.findings.upsert(batch_no, resends)
 
 
 class RefundPairs(StreamJob):

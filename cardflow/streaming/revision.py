@@ -1,75 +1,48 @@
 """Streams whose answer depends on the order of messages that may arrive in any order.
 
 Spark's own stateful operators either drop messages behind a watermark or hold all of a key's
-messages in one task. These jobs instead keep a narrow copy of the messages in a table. Each batch
-works out again only the stretch of time and the keys that it touches, with operators that split
-hot keys, and stores the changes.
+messages in one task. These jobs instead keep a narrow copy of the messages in a table, which
+outlasts a restart. Each batch works out again only the stretch of time and the keys that it
+touches, with operators that split hot keys, and stores the changes.
 """
 
 from abc import abstractmethod
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.sources.storage import glob
-from cardflow.sources.tables import replace_partitions
-from cardflow.streaming.changelog import ChangeLog
-from cardflow.streaming.job import StreamJob, cached
-
-MINUTE = 60_000_000
-DAY = 1440 * MINUTE
-_NEVER = 2**63 - 1
+from cardflow.sources.storage import cached
+from cardflow.streaming.job import StreamJob
+from cardflow.streaming.logs import ChangeLog, DayLog, Span
 
 SENT = "unix_micros(msg_ts) AS sent"
 
 
-class Arrivals(NamedTuple):
-    """A micro-batch, with the least and greatest ``sent`` among its rows."""
-
-    batch_no: int
-    rows: DataFrame
-    earliest: int
-    latest: int
-
-
 class RevisingJob(StreamJob):
-    """:meth:`transform` gives the ``remembered`` columns and ``sent``, in epoch microseconds."""
+    """:meth:`transform` gives the ``remembered`` columns and :data:`SENT`.
+
+    ``schema``, ``keys`` and ``time`` describe the :class:`ChangeLog` of findings.
+    """
 
     remembered: str
     schema: str
     keys: list[str]
+    time: str
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._history_path = f"{path}/history"
-        self.findings = ChangeLog(spark, f"{path}/findings", self.schema, self.keys)
+        self.history = DayLog(spark, f"{path}/history", f"{self.remembered}, sent bigint", "sent")
+        self.findings = ChangeLog(spark, f"{path}/findings", self.schema, self.keys, self.time)
 
     @abstractmethod
-    def revise(self, arrivals: Arrivals) -> None:
-        """Bring ``findings`` up to date with a batch that is already part of the history."""
+    def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
+        """Update the findings for a batch, sent within ``span``, that is already in the history."""
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             earliest, latest = batch.selectExpr("min(sent)", "max(sent)").first()
-            if earliest is None:
-                return
-            filed = batch.selectExpr(
-                "*", f"(sent - pmod(sent, {DAY})) div {DAY} AS day", f"{batch_no} AS batch_no"
-            )
-            packed = filed.hint("rebalance", "day")
-            replace_partitions(packed, self._history_path, ["day", "batch_no"])
-            self.revise(Arrivals(batch_no, batch, earliest, latest))
-
-    def history(self, since: int, until: int = _NEVER) -> DataFrame:
-        """The messages sent in a span, both ends included. Other days are not even listed."""
-        days = [
-            folder
-            for folder in glob(self.spark, f"{self._history_path}/day=*")
-            if since // DAY <= int(folder.rpartition("=")[2]) <= until // DAY
-        ]
-        reader = self.spark.read.schema(f"{self.remembered}, sent bigint")
-        rows = reader.parquet(*days, recursiveFileLookup=True)
-        return rows.where(f"sent BETWEEN {since} AND {until}")
+            if earliest is not None:
+                self.history.add(batch_no, batch)
+                self.revise(batch, batch_no, Span(earliest, latest))
 
     def result(self) -> DataFrame:
         return self.findings.read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.evaluation import require
 from cardflow.operators.frequent import merge_counters
-from cardflow.operators.graphs import connected_components
+from cardflow.operators.graphs import connected_components, sender
 from cardflow.operators.ordered import number_rows, with_preceding
 from cardflow.operators.overlap import overlaps
 from cardflow.operators.quantiles import exact_quantiles
@@ -92,6 +92,15 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     assert sorted(members.values()) == [[-5], list(range(301)), list(range(1000, 1200))]
 
 
+def test_a_hubs_value_reaches_each_of_its_edges_once(strained):
+    edges = strained.range(200).selectExpr("if(id < 150, 0, id % 7) AS source", "id AS target")
+    nodes = edges.groupBy("source").agg(
+        F.count("*").alias("degree"), F.max("target").alias("value")
+    )
+    with sender(edges, "source", "target", edges_per_task=8) as send:
+        assert_same_rows(send(nodes), edges.join(nodes, "source").drop("degree"))
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_overlaps_equal_the_intersections_of_all_pairs(strained, min_shared):
     dice = random.Random(5)
