@@ -1,6 +1,7 @@
 """The command line: one command per job, for a scheduler to call. A failure exits non-zero."""
 
 import json
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -54,6 +55,8 @@ _STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cardflow").setLevel(logging.INFO)
     if options.command == "list":
         for name, job in sorted(catalog.jobs().items()):
             print(f"{name:30}{job.__doc__.splitlines()[0]}")

@@ -36,7 +36,7 @@ def parse_date(text: Column) -> Column:
 
 def parse_month(text: Column) -> Column:
     """The first day of a month written exactly ``MM/yyyy``, else null."""
-    return F.try_to_date(matching(text, r"(?:0[1-9]|1[0-2])/[0-9]{4}"), "MM/yyyy")
+    return F.try_to_date(matching(text, r"(?:0[1-9]|1[0-2])/(?!0000)[0-9]{4}"), "MM/yyyy")
 
 
 def day_name(prefix: str, day: Column | str) -> Column:

@@ -32,38 +32,13 @@ def recommend(transactions: DataFrame, count: int = 10) -> DataFrame:
     depths = visits.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
     users = materialize(_home_towns(purchases).join(depths, "user_id"))
 
-    prior = F.count("*") * _PRIOR_USERS / F.lit(max(users.count(), 1))
-    popularity = visits.groupBy("merchant_name").agg(
-        prior.alias("votes"), (-prior).alias("descending")
-    )
-    national = number_rows(popularity, ["descending", "merchant_name"], "rank")
-    local = materialize(
-        lookup(
-            lookup(visits, users, ["user_id"]).groupBy("town", "merchant_name").count(),
-            national,
-            ["merchant_name"],
-        )
-        .selectExpr(
-            "town", "merchant_name", "count + votes AS votes", "-(count + votes) AS descending"
-        )
-    )
-    local = with_preceding(
-        local, ["town"], ["descending", "merchant_name"], sums={"ahead": F.lit(1)}
-    )
-
-    wanted = (
-        users.withColumn("first", F.explode(F.expr(f"sequence(1L, depth, {_RANKS_PER_ROW}L)")))
-        .repartition("user_id", "first")
-        .withColumn(
-            "rank",
-            F.explode(F.expr(f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, depth))")),
-        )
-    )
+    national = _national_ranking(visits, users.count())
+    by_town = _town_rankings(lookup(visits, users, ["user_id"]), national)
+    wanted = _ranks_to_look_at(users)
     offer = ["user_id", "town", "merchant_name"]
     candidates = (
-        lookup(wanted, local.withColumn("rank", F.expr("ahead + 1")), ["town", "rank"], "inner")
-        .select(*offer, "votes")
-        .union(lookup(wanted, national, ["rank"], "inner").select(*offer, "votes"))
+        lookup(wanted, by_town, ["town", "rank"], "inner")
+        .unionByName(lookup(wanted, national, ["rank"], "inner"))
         .join(visits, ["user_id", "merchant_name"], "left_anti")
         .groupBy(*offer)
         .agg(F.max("votes").alias("votes"))
@@ -88,3 +63,33 @@ def _home_towns(purchases: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.expr("max(struct(in_person, town)).town AS town"))
     )
+
+
+def _national_ranking(visits: DataFrame, user_count: int) -> DataFrame:
+    """Each merchant's ``rank`` by buyers, and the ``votes`` that it gets in every town."""
+    buyers = visits.groupBy("merchant_name").count().withColumn("descending", -F.col("count"))
+    return number_rows(buyers, ["descending", "merchant_name"], "rank").selectExpr(
+        "rank", "merchant_name", f"count * {_PRIOR_USERS} / {user_count} AS votes"
+    )
+
+
+def _town_rankings(visits: DataFrame, national: DataFrame) -> DataFrame:
+    """For each town, the merchants that its residents buy from, with ``rank`` and ``votes``."""
+    buyers = visits.groupBy("town", "merchant_name").count()
+    voted = lookup(buyers, national, ["merchant_name"]).selectExpr(
+        "town", "merchant_name", "-(count + votes) AS descending"
+    )
+    ranked = with_preceding(
+        materialize(voted), ["town"], ["descending", "merchant_name"], sums={"ahead": F.lit(1)}
+    )
+    return ranked.selectExpr("town", "ahead + 1 AS rank", "merchant_name", "-descending AS votes")
+
+
+def _ranks_to_look_at(users: DataFrame) -> DataFrame:
+    """A row for each rank up to a user's ``depth``, made in stretches that spread over tasks."""
+    stretch = f"sequence(first, least(first + {_RANKS_PER_ROW - 1}, depth))"
+    return (
+        users.selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS first")
+        .repartition("user_id", "first")
+        .selectExpr("user_id", "town", f"explode({stretch}) AS rank")
+    )

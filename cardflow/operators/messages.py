@@ -11,7 +11,7 @@ from cardflow.operators.evaluation import evaluate_once
 from cardflow.operators.payments import scrub_missing, with_readings
 from cardflow.schemas import WIRE_FIELDS
 
-_TEXT_FIELDS = [field for field in WIRE_FIELDS if field.type == "string"]
+_TEXT_NAMES = [field.wire_name for field in WIRE_FIELDS if field.type == "string"]
 
 
 def encoded_payment() -> Column:
@@ -32,8 +32,10 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     null. A field of the wrong type is null on its own.
     """
     parsed = evaluate_once(envelopes, "_typed", _typed_reading())
-    checked = evaluate_once(parsed, "_strict", _strict_reading())
-    return scrub_missing(checked.select(*envelopes.columns, *_flattened()))
+    checked = evaluate_once(parsed, "_fields", _verified_reading())
+    fields = (f"_fields.`{field.wire_name}` AS {field.name}" for field in WIRE_FIELDS)
+    flat = checked.selectExpr("*", "_fields IS NULL AS corrupt", *fields)
+    return scrub_missing(flat.drop("_typed", "_fields"))
 
 
 def read_payments(envelopes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -50,32 +52,23 @@ def _typed_reading() -> Column:
 
 
 @cache
-def _strict_reading() -> Column:
-    """A second look at the few messages that the typed reading leaves in doubt; else null.
+def _verified_reading() -> Column:
+    """The typed reading, after a second look at the few messages that it leaves in doubt.
 
-    The typed reading reports broken syntax and a mistyped number alike, overlooks text after the
-    object, and lets a boolean, array or object pass as text.
+    It reports broken syntax and a mistyped number alike, overlooks text after the object, and lets
+    a boolean, array or object pass as text.
     """
-    text = F.col("msg_value").cast("string")
-    plain = F.expr("_typed IS NOT NULL AND _typed._flawed IS NULL") & (
-        F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    )
-    for field in _TEXT_FIELDS:
-        value = F.coalesce(F.col("_typed")[field.wire_name], F.lit(""))
-        plain &= ~(value.isin("true", "false") | value.startswith("["))
-    kinds = ", ".join(f"`{field.wire_name}`: variant" for field in _TEXT_FIELDS)
-    return F.when(~plain, F.struct(sole_json_object(message_text(), kinds).alias("object")))
-
-
-@cache
-def _flattened() -> list[Column]:
-    corrupt = F.expr("_strict IS NOT NULL AND _strict.object IS NULL")
-    columns = [corrupt.alias("corrupt")]
-    for field in WIRE_FIELDS:
-        unusable = corrupt
-        if field in _TEXT_FIELDS:
-            kind = F.schema_of_variant(F.col("_strict.object")[field.wire_name])
-            unusable |= kind.rlike(r"\A(?:BOOLEAN|ARRAY|OBJECT)")
-        value = F.when(unusable, None).otherwise(F.col("_typed")[field.wire_name])
-        columns.append(value.alias(field.name))
-    return columns
+    typed, text = F.col("_typed"), F.col("msg_value").cast("string")
+    flat = text.rlike(r"\A[^\[}]*+\}\z") & ~text.contains("true") & ~text.contains("false")
+    plain = typed.isNotNull() & typed["_flawed"].isNull() & flat
+
+    def without_false_texts(values: Column) -> Column:
+        fields = typed
+        for name in _TEXT_NAMES:
+            is_text = ~F.schema_of_variant(values[name]).rlike(r"\A(?:BOOLEAN|ARRAY|OBJECT)")
+            fields = fields.withField(f"`{name}`", F.when(is_text, typed[name]))
+        return F.when(values.isNotNull(), fields)
+
+    values = sole_json_object(message_text(), ", ".join(f"`{n}`: variant" for n in _TEXT_NAMES))
+    # Passing the values through transform() has them parsed once, not once for each field.
+    return F.when(plain, typed).otherwise(F.transform(F.array(values), without_false_texts)[0])

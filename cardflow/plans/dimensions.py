@@ -13,7 +13,7 @@ from cardflow.operators.ordered import with_preceding
 from cardflow.operators.payments import IS_ONLINE
 from cardflow.schemas import CARD, TABLES
 from cardflow.sources.csvfiles import read_csv, write_csv
-from cardflow.sources.storage import scratch_folder
+from cardflow.sources.storage import scratch_folder, short_lived_scratch
 from cardflow.sources.tables import (
     BatchTable,
     KeyedTable,
@@ -48,6 +48,7 @@ class CardTable:
     def read(self) -> DataFrame:
         return self._cards.read().drop("last_row_id", "bucket")
 
+    @short_lived_scratch()
     def apply(self, batch_no: int, batch: DataFrame) -> None:
         """Upsert a batch; batches must come in ``card_row_id`` order, and may be replayed.
 

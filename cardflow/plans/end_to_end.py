@@ -12,7 +12,8 @@ from cardflow.operators.payments import scrub_missing
 from cardflow.operators.rates import latest_rate, with_fixed_rate
 from cardflow.operators.validation import check_records, rejected, stored_once
 from cardflow.plans.summaries import summarize
-from cardflow.sources.storage import scratch_folder
+from cardflow.sources.csvfiles import DIALECT
+from cardflow.sources.storage import scratch_folder, short_lived_scratch
 from cardflow.sources.tables import read_for_parsing, read_table
 from cardflow.sources.topic import FolderTopic
 from cardflow.sources.warehouse import Quarantine, Warehouse
@@ -31,10 +32,12 @@ def run_all_stages(export: DataFrame, rate: Decimal | None, root: str) -> DataFr
     curation = Curation(spark, f"{root}/landing", partial(with_fixed_rate, rate=rate))
     curation.run_once(topic.stream())
 
-    checked = stored_once(check_records(curation.records()))
-    Quarantine(spark, f"{root}/quarantine").write(1, rejected(checked))
     warehouse = Warehouse(spark, f"{root}/warehouse")
-    warehouse.load(1, checked)
+    with short_lived_scratch():
+        line_text = F.to_csv(F.col("cells"), DIALECT)
+        checked = stored_once(check_records(curation.records()).withColumn("line_text", line_text))
+        Quarantine(spark, f"{root}/quarantine").write(1, rejected(checked))
+        warehouse.load(1, checked)
 
     merchants = F.count_distinct("merchant_name").alias("merchants")
     return summarize(warehouse.read(), ["txn_date"], merchants).select(

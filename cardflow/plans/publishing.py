@@ -10,7 +10,7 @@ from cardflow.operators.messages import encoded_payment, message_text, parse_mes
 from cardflow.operators.records import read_records, typed_cells
 from cardflow.schemas import TABLES, WIRE_FIELDS, WIRE_NAMES
 from cardflow.sources import textfiles
-from cardflow.sources.storage import materialize, scratch_folder
+from cardflow.sources.storage import materialize, scratch_folder, short_lived_scratch
 from cardflow.sources.tables import BatchTable, read_table
 from cardflow.sources.textfiles import TextFiles
 from cardflow.sources.topic import FolderTopic, Topic, header_number, headers_from
@@ -55,6 +55,7 @@ def split_at_marks(exports: TextFiles, marks: DataFrame) -> tuple[TextFiles, Tex
     )
 
 
+@short_lived_scratch()
 def publish(exports: TextFiles, marks: Marks, topic: Topic) -> None:
     """Send every well-formed record after its export's mark, then move the marks.
 

@@ -1,5 +1,6 @@
 """The relational copy of the warehouse that reporting tools connect to."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
@@ -12,9 +13,13 @@ from cardflow.operators.validation import broken_rules
 from cardflow.schemas import WAREHOUSE_COLUMNS, WAREHOUSE_ID, WarehouseColumn
 from cardflow.sources import storage
 
+logger = logging.getLogger(__name__)
+
 _COLUMNS = (WAREHOUSE_ID, *WAREHOUSE_COLUMNS)
+_KEY = WAREHOUSE_ID.reporting_name
 _DEFAULT_TEXT_LENGTH = 255
 _LOAD_ATTEMPTS = 3
+_ROWS_PER_CALL = 10_000
 _DERBY_STOPPED = "08006"
 
 
@@ -53,9 +58,10 @@ class ReportingDatabase:
             + (" NOT NULL" if column.required else "")
             for column in _COLUMNS
         ]
-        key = f'PRIMARY KEY ("{WAREHOUSE_ID.reporting_name}")'
+        key = f'PRIMARY KEY ("{_KEY}")'
         return f"CREATE TABLE {self.table} ({', '.join(columns)}, {key})"
 
+    @storage.short_lived_scratch()
     def load(self, transactions: DataFrame) -> None:
         """Append the transactions that keep the warehouse rules and whose ids the table lacks.
 
@@ -74,38 +80,29 @@ class ReportingDatabase:
             except Py4JJavaError:
                 if not attempts_left:
                     raise
+                logger.warning("inserting into %s failed; starting over", self.table)
 
     def read(self) -> DataFrame:
         """The table under the warehouse's column names, read in parallel by ranges of ids."""
-        key = f'"{WAREHOUSE_ID.reporting_name}"'
-        low, high = (
-            self._number(f"SELECT {end}({key}) FROM {self.table}") for end in ("MIN", "MAX")
-        )
-        rows = self.spark.read.jdbc(
-            self.url,
-            self.table,
-            column=WAREHOUSE_ID.reporting_name,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-            properties=self.properties | {"fetchsize": "10000"},
+        low, high = self._id_bound("MIN"), self._id_bound("MAX")
+        rows = self.spark.read.option("fetchsize", _ROWS_PER_CALL).jdbc(
+            self.url, self.table, _KEY, low, high, self.connections, properties=self.properties
         )
         return rows.withColumnsRenamed({c.reporting_name: c.name for c in _COLUMNS})
 
-    def _insert(self, rows: DataFrame) -> None:
+    def _insert(self, transactions: DataFrame) -> None:
+        rows = transactions.withColumnsRenamed({c.name: c.reporting_name for c in _COLUMNS})
         # Spark binds a null text as a CLOB, which Derby refuses for VARCHAR. Leaving the only
         # nullable text column out of the statement stores the same null everywhere.
-        for part in rows.where("errors IS NOT NULL"), rows.where("errors IS NULL").drop("errors"):
+        for part in rows.where("Errors IS NOT NULL"), rows.where("Errors IS NULL").drop("Errors"):
             if not part.isEmpty():
-                named = part.withColumnsRenamed({c.name: c.reporting_name for c in _COLUMNS})
-                by_id = named.repartitionByRange(self.connections, WAREHOUSE_ID.reporting_name)
-                writer = by_id.sortWithinPartitions(WAREHOUSE_ID.reporting_name).write
-                writer.option("batchsize", 10000).jdbc(
-                    self.url, self.table, "append", self.properties
-                )
-
-    def _number(self, query: str) -> int:
-        """The one number that a query returns, 0 for null."""
+                by_id = part.repartitionByRange(self.connections, _KEY).sortWithinPartitions(_KEY)
+                writer = by_id.write.option("batchsize", _ROWS_PER_CALL)
+                writer.jdbc(self.url, self.table, "append", self.properties)
+
+    def _id_bound(self, aggregate: str) -> int:
+        """The table's least or greatest id, 0 if it is empty."""
+        query = f'SELECT {aggregate}("{_KEY}") FROM {self.table}'
         with closing(_connect(self.spark, self.url, self.properties)) as connection:
             result = connection.createStatement().executeQuery(query)
             result.next()

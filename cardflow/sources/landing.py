@@ -21,6 +21,8 @@ IS_DISCOVERED = "arrival = 'discovered'"
 IS_LATE = "arrival = 'late'"
 IS_FILE = "arrival <> 'other'"
 
+_FEW_FILES = 1000
+
 
 class LandingZone(Protocol):
     spark: SparkSession
@@ -124,10 +126,13 @@ class LandingFolders:
 
     def contents(self, files: DataFrame) -> TextFiles:
         names = (f"{FOLDER_PREFIX}{day:%d%m}{day.year:04d}" for day in folder_days(files))
-        text = self.spark.read.options(**self.text_options).text(
-            [f"{self.root}/{n}" for n in names]
-        )
-        contents = self.number_lines(textfiles.with_position(text))
+        folders = [f"{self.root}/{name}" for name in names]
+        text = textfiles.with_position(self.spark.read.options(**self.text_options).text(folders))
+        ids = [row.file_id for row in files.select("file_id").take(_FEW_FILES + 1)]
+        if len(ids) <= _FEW_FILES:
+            # Spark applies this to its list of files, so a few late ones don't cost a whole day.
+            text = text.where(self._file_id().isin(ids))
+        contents = self.number_lines(text)
         if gone := files.join(contents.headers, "file_id", "left_anti").first():
             raise FileNotFoundError(f"{gone.path_suffix} of {gone.ingest_date} has vanished")
         return contents
@@ -146,7 +151,7 @@ class LandingFolders:
         return textfiles.number_lines(text, self._file_id(), self._lines_skipped(), ingest_date=day)
 
     def release(self, files: DataFrame) -> None:
-        """These files belong to their writers and stay. The close never reads them again."""
+        """These files belong to their writers and stay. The close never takes them again."""
 
     def _file_id(self) -> Column:
         return F.xxhash64(F.substring_index("path", "/", -2))

@@ -77,7 +77,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, as an endless stream must."""
+    """Remove the scratch folders that a block, or a decorated job, has made as soon as it ends."""
     with ExitStack() as cleanup:
         cleanup.callback(_early_cleanup.reset, _early_cleanup.set(cleanup))
         yield

@@ -124,6 +124,20 @@ def test_the_database_holds_every_valid_row_unchanged_and_once(spark, odd_dir):
         assert_same_rows(database.read(), transactions)
 
 
+def test_a_database_load_survives_rows_being_sent_again(spark, odd_dir):
+    class Stuttering(ReportingDatabase):
+        """Sends rows twice, like a task that is lost after its commit and tried again."""
+
+        def _insert(self, transactions):
+            super()._insert(transactions.where("user_id = 0"))
+            super()._insert(transactions)
+
+    transactions = read_warehouse(spark, odd_dir)
+    with embedded_database(spark) as url:
+        Stuttering(spark, url).load(transactions)
+        assert_same_rows(ReportingDatabase(spark, url).read(), transactions)
+
+
 def test_an_unreachable_database_fails_the_load(spark, odd_dir):
     with embedded_database(spark) as url, pytest.raises(Py4JJavaError, match="not found"):
         ReportingDatabase(spark, f"{url}-absent").load(read_warehouse(spark, odd_dir))
