@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.text import matching
 
 LOCAL_ZONE = "+07:00"
+DAY_NAME_FORMAT = "ddMMyyyy"
 
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 
@@ -41,13 +42,13 @@ def parse_month(text: Column) -> Column:
 
 def day_name(prefix: str, day: Column | str) -> Column:
     """The name of a day's folder: the prefix followed by ``ddMMyyyy``."""
-    return F.concat(F.lit(prefix), F.date_format(day, "ddMMyyyy"))
+    return F.concat(F.lit(prefix), F.date_format(day, DAY_NAME_FORMAT))
 
 
 def named_day(prefix: str, name: Column) -> Column:
     """The day that :func:`day_name` gives this name to; null for any other name."""
     digits = F.right(matching(name, prefix + "[0-9]{8}"), F.lit(8))
-    return F.try_to_date(digits, "ddMMyyyy")
+    return F.try_to_date(digits, DAY_NAME_FORMAT)
 
 
 def valid_time(text: Column) -> Column:

@@ -40,7 +40,8 @@ def with_preceding(
     """
     sums, maxima = sums or {}, maxima or {}
     if not keys:
-        return _scan_in_ranges(rows, keys, order, sums, maxima)
+        one_hot_group = rows.withColumn("_all", F.lit(0))
+        return _scan_in_ranges(one_hot_group, ["_all"], order, sums, maxima).drop("_all")
     group = F.xxhash64(*keys)
     hot_groups = _hot_groups(rows, group)
     if not hot_groups:
@@ -58,12 +59,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    ranges = placed.groupBy("_range").agg(F.min(name).alias("first"), F.count("*").alias("size"))
-    shifts = _scan(ranges, [], ["_range"], {"before": F.col("size")}, {}).select(
-        "_range", (F.col("before") + start - F.col("first")).alias("_shift")
-    )
-    numbered = placed.join(F.broadcast(shifts), "_range")
-    return numbered.select((F.col(name) + F.col("_shift")).alias(name), *rows.columns)
+    # One row per shuffle partition.
+    ranges = placed.groupBy("_range").agg(F.min(name), F.count("*")).collect()
+    shifts = [0] * (1 + max((row["_range"] for row in ranges), default=0))
+    for index, first, size in sorted(ranges):
+        shifts[index] = start - first
+        start += size
+    literals = ", ".join(f"{shift}L" for shift in shifts)
+    return placed.selectExpr(f"{name} + array({literals})[_range] AS {name}", *rows.columns)
 
 
 def top_per_group(

@@ -64,21 +64,16 @@ def with_fixed_rate(rows: DataFrame, rate: Decimal | None) -> DataFrame:
 
 def with_last_known_rate(rows: DataFrame, rates: DataFrame, day: str) -> DataFrame:
     """Add the latest ``rate`` and its ``rate_date`` on or before each row's day, or nulls."""
-    rates = rates.select("rate_date", "rate")
-    next_rate_date = F.lead("rate_date").over(Window.orderBy("rate_date"))
-    last_served = F.coalesce(F.date_sub(next_rate_date, 1), F.col("rate_date"))
-    calendar = rates.withColumn("_until", last_served).select(
-        "rate_date",
-        "rate",
-        F.explode(F.expr("sequence(0, datediff(_until, rate_date))")).alias("_age"),
+    calendar = (
+        rates.agg(F.expr("sort_array(collect_list(struct(rate_date, rate))) AS known"))
+        .selectExpr("inline(arrays_zip(known, slice(known, 2, size(known)))) AS (this, next)")
+        .selectExpr("this.*", "coalesce(datediff(next.rate_date, this.rate_date), 1) AS days")
+        .selectExpr("rate_date", "rate", "explode(sequence(0, days - 1)) AS age")
+        .selectExpr("rate_date", "rate", "date_add(rate_date, age) AS _served")
     )
     newest = rates.agg(F.max("rate_date")).scalar()
-    served = F.col("_served") == F.date_add("rate_date", "_age")
-    return (
-        rows.withColumn("_served", F.least(day, newest))
-        .join(F.broadcast(calendar), served, "left")
-        .drop("_served", "_age")
-    )
+    served = rows.withColumn("_served", F.when(F.isnotnull(day), F.least(day, newest)))
+    return served.join(F.broadcast(calendar), "_served", "left").drop("_served")
 
 
 def _with_fallback(rows: DataFrame) -> DataFrame:

@@ -159,13 +159,9 @@ def fraud_cases(history: DataFrame, gap_hours: int = 72) -> DataFrame:
             F.expr("min_by(merchant_name, struct(txn_minute, source_seq)) AS first_merchant"),
         )
     )
+    defrauded = episodes.where("episode_no = 1").select(*CARD)
     good_minutes = (
-        lookup(
-            payments.where(IS_GENUINE),
-            episodes.where("episode_no = 1").select(*CARD),
-            CARD,
-            "left_semi",
-        )
+        lookup(payments.where(IS_GENUINE), defrauded, CARD, "left_semi")
         .selectExpr(*_CARD_MINUTE, "true AS good")
         .distinct()
     )

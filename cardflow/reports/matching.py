@@ -65,16 +65,9 @@ def match_retries(transactions: DataFrame, within_seconds: int = 600) -> DataFra
     backwards = materialize(lookup(attempts, troubled, _CHARGE, "left_semi")).selectExpr(
         "*", "-second AS countdown", "~transaction_id AS reversed_id"
     )
-    followed = with_preceding(
-        backwards,
-        _CHARGE,
-        ["countdown", "failed", "reversed_id"],
-        maxima={
-            "next": F.expr(
-                "if(failed, NULL, struct(countdown, reversed_id, second, transaction_id))"
-            )
-        },
-    )
+    order = ["countdown", "failed", "reversed_id"]
+    clean = F.when(~F.col("failed"), F.struct(*order, "second", "transaction_id"))
+    followed = with_preceding(backwards, _CHARGE, order, maxima={"next": clean})
     return (
         followed.where("failed")
         .withColumn("recovered", F.expr(f"(next.second - second <= {within_seconds}) IS TRUE"))

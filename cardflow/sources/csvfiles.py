@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.dates import day_name, named_day
+from cardflow.functions.dates import DAY_NAME_FORMAT, day_name
 from cardflow.sources import storage
 from cardflow.sources.tables import no_rows
 
@@ -71,7 +71,8 @@ class DailyFolders:
         paths = storage.glob(self.spark, f"{folders}/{delivery}-part-*" if delivery else folders)
         if not paths:
             return no_rows(self.spark, f"ingest_date date, {schema}")
-        day = named_day(self.prefix, F.expr("split_part(_metadata.file_path, '/', -2)"))
+        in_root = F.substring_index("_metadata.file_path", "/", -2)
+        day = F.try_to_date(F.substring(in_root, len(self.prefix) + 1, 8), DAY_NAME_FORMAT)
         rows = read_csv(self.spark, paths, schema, self.line_breaks)
         return rows.select(day.alias("ingest_date"), "*")
 

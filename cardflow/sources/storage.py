@@ -83,13 +83,13 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once, into a new scratch folder or the given empty one.
 
     Unlike a cache this outlives lost executors, and it tells the planner the true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    path = folder or scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.session import shuffle_partitions
-from cardflow.sources.storage import materialize
+from cardflow.sources.storage import materialize, scratch_folder
 from cardflow.sources.tables import read_table, spread_if_small, table_path
 
 
@@ -48,14 +48,15 @@ def with_position(text: DataFrame) -> DataFrame:
 def number_lines(
     text: DataFrame, file_id: Column, lines_skipped: Column | None = None, **facts: Column
 ) -> TextFiles:
-    """Number the lines of a scan from :func:`with_position`, without shuffling them.
+    """Number the lines of a scan from :func:`with_position`.
 
     Each file is opened once, and a large one is read by many tasks: a line's number is its place
     in its split plus the lines of the splits before. The other arguments are expressions over
     ``path``; ``lines_skipped`` serves files that continue another under a repeated header.
     """
-    tasks = shuffle_partitions(text.sparkSession)
-    placed = materialize(text.withColumn("place", F.monotonically_increasing_id()).coalesce(tasks))
+    folder = scratch_folder(text.sparkSession, "lines")
+    counted = text.withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(counted.coalesce(shuffle_partitions(text.sparkSession)), folder)
     so_far = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
     splits = materialize(
         placed.groupBy("path", "split")
@@ -75,7 +76,7 @@ def number_lines(
     )
     shifts = broadcast_if_small(splits.select("path", "split", "file_id", "skipped", "shift"))
     lines = (
-        lookup(placed, shifts, ["path", "split"], "inner")
+        lookup(spread_if_small(placed, folder), shifts, ["path", "split"], "inner")
         .where("place + shift > 0 OR skipped = 0")
         .selectExpr("file_id", "place + shift + skipped AS line_no", "line_text")
     )
