@@ -45,7 +45,7 @@ _STREAMS = {
     "merchant-totals": (merchant_tables.MerchantTotals, "rates"),
     "heavy-merchants": (merchant_tables.HeavyMerchants,),
     "resends": (repeats.ResendDetection,),
-    "refund-pairs": (repeats.RefundPairs, "lateness"),
+    "refund-pairs": (repeats.RefundPairs,),
     "card-checks": (cards.CardChecks, "cards"),
     "card-sessions": (cards.CardSessions,),
     "limit-alerts": (cards.LimitAlerts, "cards"),

@@ -14,7 +14,7 @@ from cardflow.operators.deliveries import CARDS, HOLDERS
 from cardflow.operators.joins import lookup
 from cardflow.operators.payments import IS_PURCHASE
 from cardflow.operators.quantiles import exact_quantiles
-from cardflow.schemas import CARD, MONEY_TOTAL
+from cardflow.schemas import CARD, CHARGE, MONEY_TOTAL
 from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_table, read_warehouse
 
@@ -137,10 +137,9 @@ def retention_by_cohort(transactions: DataFrame) -> DataFrame:
 
 def subscriptions(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     """Streaks of consecutive months in which a merchant charged a card the same amount."""
-    charge = [*CARD, "merchant_name", "amount_usd"]
     months = (
         transactions.where(IS_PURCHASE)
-        .groupBy(*charge, month_number("txn_date").alias("month"))
+        .groupBy(*CHARGE, month_number("txn_date").alias("month"))
         .agg(
             F.count("*").alias("charges"),
             F.min("txn_date").alias("first"),
@@ -148,10 +147,10 @@ def subscriptions(transactions: DataFrame, min_months: int = 3) -> DataFrame:
         )
     )
     # Within a streak the month and its place rise together, so their difference names the streak.
-    streak = F.col("month") - F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
+    streak = F.col("month") - F.row_number().over(Window.partitionBy(*CHARGE).orderBy("month"))
     return (
         months.withColumn("streak", streak)
-        .groupBy(*charge, "streak")
+        .groupBy(*CHARGE, "streak")
         .agg(
             F.min("first").alias("first_date"),
             F.max("last").alias("last_date"),

@@ -8,12 +8,10 @@ from cardflow.functions.money import money_as_double
 from cardflow.operators.joins import lookup
 from cardflow.operators.ordered import with_preceding
 from cardflow.operators.payments import HAS_FAILED, IS_PURCHASE
-from cardflow.schemas import CARD
+from cardflow.schemas import CARD, CHARGE
 from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_warehouse
 
-_CHARGE = [*CARD, "merchant_name", "amount_usd"]
-
 
 def match_refunds(transactions: DataFrame) -> DataFrame:
     """Give each refund the latest equal purchase before it that no other refund has taken.
@@ -30,16 +28,16 @@ def match_refunds(transactions: DataFrame) -> DataFrame:
         "txn_time",
         "transaction_id",
     )
-    refunded = events.where("is_refund").select(*_CHARGE).distinct()
+    refunded = events.where("is_refund").select(*CHARGE).distinct()
     order = ["txn_date", "txn_time", "is_refund", "transaction_id"]
     stacked = with_preceding(
-        materialize(lookup(events, refunded, _CHARGE, "left_semi")),
-        _CHARGE,
+        materialize(lookup(events, refunded, CHARGE, "left_semi")),
+        CHARGE,
         order,
         sums={"open": F.expr("if(is_refund, -1, 1)")},
     ).withColumn("depth", F.expr("if(is_refund, open, open + 1)"))
     paired = with_preceding(
-        stacked, [*_CHARGE, "depth"], order, maxima={"purchase": F.struct(*order)}
+        stacked, [*CHARGE, "depth"], order, maxima={"purchase": F.struct(*order)}
     )
     return paired.where("is_refund").selectExpr(
         "transaction_id AS refund_id",
@@ -56,18 +54,18 @@ def match_retries(transactions: DataFrame, within_seconds: int = 600) -> DataFra
     second = epoch_second(F.col("txn_date"), valid_clock(F.col("txn_time")))
     attempts = (
         transactions.where(IS_PURCHASE)
-        .select(*_CHARGE, "transaction_id", "errors", second.alias("second"))
+        .select(*CHARGE, "transaction_id", "errors", second.alias("second"))
         .where("second IS NOT NULL")
         .selectExpr("*", f"{HAS_FAILED} AS failed")
     )
-    troubled = attempts.where("failed").select(*_CHARGE).distinct()
+    troubled = attempts.where("failed").select(*CHARGE).distinct()
     # Going back in time, clean before failed, the last clean row seen is the next one to happen.
-    backwards = materialize(lookup(attempts, troubled, _CHARGE, "left_semi")).selectExpr(
+    backwards = materialize(lookup(attempts, troubled, CHARGE, "left_semi")).selectExpr(
         "*", "-second AS countdown", "~transaction_id AS reversed_id"
     )
     order = ["countdown", "failed", "reversed_id"]
     clean = F.when(~F.col("failed"), F.struct(*order, "second", "transaction_id"))
-    followed = with_preceding(backwards, _CHARGE, order, maxima={"next": clean})
+    followed = with_preceding(backwards, CHARGE, order, maxima={"next": clean})
     return (
         followed.where("failed")
         .withColumn("recovered", F.expr(f"(next.second - second <= {within_seconds}) IS TRUE"))

@@ -12,6 +12,9 @@ MONEY_TOTAL = "decimal(38,2)"
 
 CARD = ["user_id", "card"]
 
+# What a payment has in common with its retry, its refund or its next instalment.
+CHARGE = [*CARD, "merchant_name", "amount_usd"]
+
 
 class Field(NamedTuple):
     """A value in transit: its column name, its name in CSV headers and JSON, and its type."""

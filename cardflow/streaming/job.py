@@ -56,8 +56,3 @@ class StreamJob(ABC):
     def _store_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
         with short_lived_scratch():
             self.store(batch, batch_no)
-
-
-def forgetting_after(stream: DataFrame, lateness: str | None) -> DataFrame:
-    """Let Spark drop state and messages more than ``lateness`` behind; None keeps all."""
-    return stream.withWatermark("msg_ts", lateness) if lateness else stream

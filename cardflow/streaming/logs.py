@@ -45,7 +45,7 @@ class DayLog:
     def add(self, batch_no: int, rows: DataFrame) -> None:
         day = f"({self._time} - pmod({self._time}, {DAY})) div {DAY} AS day"
         typed = rows.to(StructType.fromDDL(self._schema))
-        filed = typed.selectExpr("*", day, f"{batch_no} AS batch_no").hint("rebalance", "day")
+        filed = typed.selectExpr("*", day, f"{batch_no} AS batch_no")
         replace_partitions(filed, self._path, ["day", "batch_no"])
 
     def read(self, span: Span = ALL_TIME, before: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from cardflow.operators.payments import HAS_FAILED, IS_FRAUD, IS_GENUINE
 from cardflow.schemas import MONEY_TOTAL
 from cardflow.sources.storage import scratch_folder
 from cardflow.sources.topic import retained_messages
-from cardflow.streaming.job import StreamJob, forgetting_after
+from cardflow.streaming.job import StreamJob
 from cardflow.streaming.logs import ChangeLog
 
 
@@ -29,6 +29,9 @@ class Monitor(StreamJob):
         self.lateness = lateness
         self.figures = ChangeLog(spark, f"{path}/figures", self.schema, self.keys, self.time)
 
+    def watermarked(self, source: DataFrame) -> DataFrame:
+        return source.withWatermark("msg_ts", self.lateness) if self.lateness else source
+
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.figures.upsert(batch_no, batch)
 
@@ -75,7 +78,7 @@ class Throughput(Monitor):
     keys = ["window_start"]
 
     def transform(self, source: DataFrame) -> DataFrame:
-        payments = read_payments(forgetting_after(source, self.lateness))
+        payments = read_payments(self.watermarked(source))
         return _with_bounds(
             payments.groupBy(F.window("msg_ts", "3 minutes")).agg(
                 F.count("*").alias("messages"),
@@ -103,7 +106,7 @@ class ErrorSpikes(Monitor):
     min_percent = 20
 
     def transform(self, source: DataFrame) -> DataFrame:
-        payments = parse_messages(forgetting_after(source, self.lateness))
+        payments = parse_messages(self.watermarked(source))
         counts = (
             payments.where("merchant_name IS NOT NULL")
             .groupBy("merchant_name", F.window("msg_ts", "60 minutes", "15 minutes"))

@@ -7,12 +7,10 @@ from cardflow.functions.money import money_as_double
 from cardflow.operators.joins import lookup
 from cardflow.operators.messages import parse_messages, read_payments
 from cardflow.operators.ordered import with_preceding
-from cardflow.schemas import CARD, MESSAGE_ID, USD
-from cardflow.sources.storage import scratch_folder
-from cardflow.sources.tables import BatchTable
+from cardflow.schemas import CHARGE, MESSAGE_ID, USD
+from cardflow.sources.storage import cached, scratch_folder
 from cardflow.sources.topic import retained_messages
-from cardflow.streaming.job import StreamJob, forgetting_after
-from cardflow.streaming.logs import MINUTE, Span
+from cardflow.streaming.logs import DAY, MINUTE, Span
 from cardflow.streaming.revision import SENT, RevisingJob
 
 
@@ -39,73 +37,68 @@ class ResendDetection(RevisingJob):
     def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
         """Put the copies of each new value in order again, from just before the batch's span."""
         nearby = self.history.read(span.widened(self.within))
-        copies = lookup(nearby, batch.select("digest").distinct(), ["digest"], "left_semi")
+        values = batch.select("digest").distinct()
         order = ["sent", *MESSAGE_ID]
-        resends = (
-            with_preceding(copies, ["digest"], order, maxima={"previous": F.struct(*order)})
-            .where(f"sent >= {span.since} AND sent - previous.sent <= {self.within}")
-            .selectExpr(
-                *MESSAGE_ID,
-                "timestamp_micros(sent) AS msg_ts",
-                "previous.msg_partition AS previous_partition",
-                "previous.msg_offset AS previous_offset",
-                "timestamp_micros(previous.sent) AS previous_ts",
+        with cached(lookup(nearby, values, ["digest"], "left_semi")) as copies:
+            resends = (
+                with_preceding(copies, ["digest"], order, maxima={"previous": F.struct(*order)})
+                .where(f"sent >= {span.since} AND sent - previous.sent <= {self.within}")
+                .selectExpr(
+                    *MESSAGE_ID,
+                    "timestamp_micros(sent) AS msg_ts",
+                    "previous.msg_partition AS previous_partition",
+                    "previous.msg_offset AS previous_offset",
+                    "timestamp_micros(previous.sent) AS previous_ts",
+                )
             )
-        )
-        self.findings.upsert(batch_no, resends)
-
+            self.findings.upsert(batch_no, resends)
 
-class RefundPairs(StreamJob):
-    """Each refund paired with the equal purchases sent in the 24 hours before it.
 
-    This is a stream-stream join. Its key includes the day, so a refund meets only two days of
-    purchases, and a salt, so that a flood of equal purchases is spread over ``salts`` tasks. No
-    message is too late unless ``lateness`` is given, which in return bounds the state.
-    """
+class RefundPairs(RevisingJob):
+    """Each refund paired with the equal purchases sent in the 24 hours before it."""
 
-    def __init__(self, spark: SparkSession, path: str, lateness: str | None = None, salts: int = 8):
-        super().__init__(spark, path)
-        schema = (
-            "refund_partition bigint, refund_offset bigint, purchase_partition bigint, "
-            "purchase_offset bigint, user_id bigint, card int, merchant_name string, "
-            f"amount_usd {USD}, purchase_ts timestamp, refund_ts timestamp"
-        )
-        self._pairs = BatchTable(spark, f"{path}/pairs", schema)
-        self._lateness = lateness
-        self._salts = salts
+    remembered = (
+        f"user_id bigint, card int, merchant_name string, amount_usd {USD}, "
+        "msg_partition bigint, msg_offset bigint"
+    )
+    schema = (
+        "refund_partition bigint, refund_offset bigint, purchase_partition bigint, "
+        "purchase_offset bigint, user_id bigint, card int, merchant_name string, "
+        f"amount_usd {USD}, purchase_ts timestamp, refund_ts timestamp"
+    )
+    keys = ["refund_partition", "refund_offset", "purchase_partition", "purchase_offset"]
+    time = "unix_micros(refund_ts)"
+    within = DAY
 
     def transform(self, source: DataFrame) -> DataFrame:
-        match = [*CARD, "merchant_name"]
-        payments = read_payments(forgetting_after(source, self._lateness)).dropna(subset=match)
-        day = "floor(unix_seconds(msg_ts) / 86400)"
-
-        def side(name: str, sign: str, days: str, salts: str) -> DataFrame:
-            return payments.where(f"amount_usd {sign} 0").selectExpr(
-                *match,
-                "abs(amount_usd) AS amount_usd",
+        return read_payments(source).selectExpr(*CHARGE, *MESSAGE_ID, SENT).dropna()
+
+    def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
+        """Add the pairs of which at least one half is new, whichever arrived first.
+
+        The join key includes a slot of time, so a refund meets only two slots of purchases.
+        """
+        nearby = self.history.read(span.widened(self.within))
+        slot = f"sent div {self.within}"
+        reach = f"explode(sequence((sent - {self.within}) div {self.within}, {slot}))"
+
+        def side(name: str, rows: DataFrame, slots: str) -> DataFrame:
+            return rows.withColumn("amount_usd", F.abs("amount_usd")).selectExpr(
+                *CHARGE,
+                f"{slots} AS slot",
                 f"msg_partition AS {name}_partition",
                 f"msg_offset AS {name}_offset",
-                f"msg_ts AS {name}_ts",
-                f"{days} AS day",
-                f"{salts} AS salt",
+                f"timestamp_micros(sent) AS {name}_ts",
+                f"batch_no AS {name}_batch",
             )
 
-        purchases = side("purchase", ">", day, f"pmod(hash(msg_offset), {self._salts})")
-        refunds = side(
-            "refund",
-            "<",
-            f"explode(array({day} - 1, {day}))",
-            f"explode(sequence(0, {self._salts - 1}))",
+        pairs = (
+            side("purchase", nearby.where("amount_usd > 0"), slot)
+            .join(side("refund", nearby.where("amount_usd < 0"), reach), [*CHARGE, "slot"])
+            .where(f"unix_micros(refund_ts) - unix_micros(purchase_ts) BETWEEN 0 AND {self.within}")
+            .where(f"{batch_no} IN (purchase_batch, refund_batch)")
         )
-        return purchases.join(refunds, [*match, "amount_usd", "day", "salt"]).where(
-            "refund_ts >= purchase_ts AND refund_ts <= purchase_ts + make_interval(0, 0, 0, 0, 24)"
-        )
-
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._pairs.write(batch_no, batch)
-
-    def result(self) -> DataFrame:
-        return self._pairs.read().drop("batch_no")
+        self.findings.upsert(batch_no, pairs)
 
 
 def stream_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:

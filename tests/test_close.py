@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from cardflow.plans.close import NightlyClose
+from cardflow.plans.landed import discover
 from cardflow.sources import storage
 from cardflow.sources.archive import OTHER_COLUMNS, Archive
 from cardflow.sources.landing import CapturedLanding, LandingFolders, classify_entries
@@ -69,6 +70,18 @@ def assert_both_days_closed_once(nightly: NightlyClose) -> None:
     assert rows_of(nightly.archive.read(), "user_id") == [(None,), ("1",), ("1",), ("2",)]
 
 
+def test_discovery_goes_by_the_given_day_and_zone(landing):
+    assert rows_of(discover(landing.listing(), FIFTH), "path_suffix") == [("a.csv",)]
+    assert rows_of(discover(landing.listing(), FIFTH, "UTC"), "path_suffix") == [("late.csv",)]
+
+
+def test_a_few_files_are_read_without_the_rest_of_their_folder(landing):
+    # Damaged on purpose: opening this file would fail.
+    land(Path(landing.root), FIFTH, "other.csv.gz", ["not gzip"])
+    late = classify_entries(landing.listing()).where("arrival = 'late'")
+    assert landing.contents(late).lines.count() == 2
+
+
 def test_closing_day_by_day_twice_loads_once_and_leaves_the_writers_files(landing, tmp_path):
     nightly = NightlyClose(landing, str(tmp_path / "store"))
     nightly.close(FIFTH, FIFTH)

@@ -7,12 +7,16 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from cardflow.operators.deliveries import HOLDERS
 from cardflow.plans.backfill import backfill
-from cardflow.plans.dimensions import CardTable
+from cardflow.plans.dimensions import CardTable, store_snapshot
+from cardflow.plans.landed import split_records
 from cardflow.plans.summaries import GROUPINGS, SpendSummary, period_statistics
 from cardflow.plans.warehouse_jobs import repair_dong_amounts
+from cardflow.schemas import TABLES
 from cardflow.sources import storage
 from cardflow.sources.database import ReportingDatabase, embedded_database
+from cardflow.sources.landing import CapturedLanding
 from cardflow.sources.tables import BatchTable, read_history, read_table, read_warehouse
 from cardflow.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
@@ -105,6 +109,31 @@ def test_card_batches_may_be_cut_anywhere_and_replayed(spark, odd_dir, tmp_path)
     ).count()
 
 
+def test_a_snapshot_replaces_the_earlier_one_and_sets_keyless_rows_aside(spark, tmp_path):
+    deliveries, path = tmp_path / "users.csv", str(tmp_path / "users")
+    header = ",".join(column.split()[0] for column in TABLES[HOLDERS.table].split(", "))
+
+    def store(*lines):
+        deliveries.write_text("\n".join([header, *lines]))
+        return store_snapshot(spark, HOLDERS, str(deliveries), path)
+
+    store("1,5,2024-01-01,,,,,,$1,,")
+    users = store(
+        "2,6,2024-02-01,,,,,,$2,,", "3,6,2024-01-01,,,,,,$3,,700", "4,,2024-01-01,,,,,,$4,,"
+    )
+    assert rows_of(users, "user_id", "income_usd", "credit_score") == [(6, 2, None)]
+    assert rows_of(spark.read.parquet(f"{path}_unkeyed"), "holder_row_id") == [(4,)]
+
+
+def test_every_record_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):
+    contents = CapturedLanding(spark, odd_dir).contents()
+    rejected = split_records(contents, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
+    accepted = spark.read.parquet(str(tmp_path / "accepted"))
+    records = contents.lines.where("line_no > 0 AND line_text <> ''")
+    origin = ["file_id", "line_no"]
+    assert_same_rows(accepted.select(origin).union(rejected.select(origin)), records.select(origin))
+
+
 def test_a_backfill_replaces_the_earlier_one(spark, odd_dir, tmp_path):
     history, responses = read_history(spark, odd_dir), read_table(spark, odd_dir, "fx_responses")
     backfill(history, responses, str(tmp_path))

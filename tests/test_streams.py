@@ -160,18 +160,12 @@ def test_a_lateness_lets_windows_close(spark, feed, tmp_path):
     assert [messages for _, messages in rows_of(windows, "window_start", "messages")] == [1, 2]
 
 
-def test_a_lateness_bounds_the_refund_joins_state(spark, feed, tmp_path):
-    pairs = RefundPairs(spark, str(tmp_path / "pairs"), lateness="1 hour")
-    sent = [
-        envelope(0, payment(), 0),
-        envelope(1, payment(amount="$-10"), 1440),
-        envelope(2, payment(), 9000),
-    ]
-    feed.add(arrow_table("pos_messages", sent))
-    query = pairs.start(feed.topic.stream(), interval=None)
-    query.awaitTermination()
-    assert rows_of(pairs.result(), "purchase_offset", "refund_offset") == [(0, 1)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+def test_a_refund_waits_for_purchases_of_the_day_before_however_late(spark, feed, tmp_path):
+    pairs = RefundPairs(spark, str(tmp_path / "pairs"))
+    refund = envelope(0, payment(amount="$-10"), 1440)
+    assert feed.send(pairs, refund, envelope(1, payment(), 90_000)).isEmpty()
+    late = [envelope(n, payment(), at) for n, at in enumerate([-0.001, 0, 1440, 1440.001], start=2)]
+    assert rows_of(feed.send(pairs, *late), "refund_offset", "purchase_offset") == [(0, 3), (0, 4)]
 
 
 def test_curation_writes_plain_csv_into_daily_folders(spark, feed, tmp_path, odd_dir):
