@@ -1,6 +1,7 @@
 """Parquet tables: the inputs of a data folder, and the ways jobs keep their own."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -77,6 +78,42 @@ def _packed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+class PartitionRewrite:
+    """Replaces partitions whose new rows are made from their old ones, without ever losing both.
+
+    Spark removes a partition just before it moves the new one in. So the new rows are first stored
+    beside the table, from where :meth:`finish` can complete a rewrite that broke off.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str],
+        arrange: Callable[[DataFrame], DataFrame],
+    ):
+        self._spark = spark
+        self._path = path
+        self._partition_by = partition_by
+        self._arrange = arrange
+        self._staged = f"{path}/_rewrite/rows"
+        self._applied = f"{self._staged}/_applied"
+
+    def apply(self, rows: DataFrame) -> None:
+        storage.marked_writer(rows).parquet(self._staged)
+        self._move_in(self._spark.read.schema(rows.schema).parquet(self._staged))
+
+    def finish(self) -> None:
+        """Call this before reading the rows that the next rewrite will be made from."""
+        staged = storage.is_complete(self._spark, self._staged)
+        if staged and not storage.exists(self._spark, self._applied):
+            self._move_in(self._spark.read.parquet(self._staged))
+
+    def _move_in(self, rows: DataFrame) -> None:
+        replace_partitions(self._arrange(rows), self._path, self._partition_by)
+        storage.make_folder(self._spark, self._applied)
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts by rewriting the partitions they touch.
 
@@ -91,12 +128,15 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.partition = partition
+        arrange = partial(_packed, partition_by=[partition])
+        self._rewrite = PartitionRewrite(spark, path, [partition], arrange)
 
     def read(self) -> DataFrame:
         return read_stored(self.spark, self.path, self.schema)
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that ``rows`` fall in."""
+        """For the table's writer: the stored rows of just the partitions that ``rows`` fall in."""
+        self._rewrite.finish()
         touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
         stored = self.read()
         return stored.where(stored[self.partition].isin(touched))
@@ -104,8 +144,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows with the same keys and add the others."""
         changes = storage.materialize(rows.to(StructType.fromDDL(self.schema)))
-        merged = self.around(changes).join(changes, self.keys, "left_anti").unionByName(changes)
-        replace_partitions(_packed(merged, [self.partition]), self.path, [self.partition])
+        others = self.around(changes).join(changes, self.keys, "left_anti")
+        self._rewrite.apply(others.unionByName(changes))
 
 
 class BatchTable:

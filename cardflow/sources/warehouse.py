@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from cardflow.functions.dates import is_among, month_start
 from cardflow.operators.ordered import number_rows
 from cardflow.operators.validation import accepted
 from cardflow.schemas import WAREHOUSE_ROW
-from cardflow.sources.tables import BatchTable, replace_partitions
+from cardflow.sources.tables import BatchTable, PartitionRewrite
 
 ORIGIN = ["ingest_date", "file_id", "line_no"]
 
 _ORIGIN = "ingest_date date, file_id bigint, line_no bigint"
+_FOLDER = ["batch_no", "month_start"]
 _LAYOUT = ["month_start", "txn_date", "user_id", "transaction_id"]
 
 
@@ -35,11 +37,13 @@ class Warehouse(BatchTable):
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{WAREHOUSE_ROW}, {_ORIGIN}, month_start date"
         super().__init__(spark, path, schema, ["month_start"])
+        arrange = partial(_sorted_by, ["batch_no", *_LAYOUT])
+        self._rewrite = PartitionRewrite(spark, path, _FOLDER, arrange)
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store transactions that already have their ids."""
         dated = rows.withColumn("month_start", month_start("txn_date"))
-        super().write(batch_no, dated.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT))
+        super().write(batch_no, _sorted_by(_LAYOUT, dated))
 
     def last_id(self) -> int:
         """The greatest id in use, 0 if there is none. Ids rise, so older loads are not read."""
@@ -75,14 +79,18 @@ class Warehouse(BatchTable):
         wanted = (F.col("user_id") == user_id) & (F.col("is_fraud") == is_fraud)
         return self.between(first_day, last_day).where(wanted)
 
+    def read_for_update(self) -> DataFrame:
+        """All transactions, after completing an update that broke off."""
+        self._rewrite.finish()
+        return self.read()
+
     def update(self, changes: DataFrame, column: str) -> None:
         """Set one column by ``transaction_id``, rewriting only the months of the loads affected.
 
-        ``changes`` also has the ``batch_no`` and ``month_start`` that :meth:`read` gave its rows.
+        ``changes`` also has the ``batch_no`` and ``month_start`` from :meth:`read_for_update`.
         """
-        folders = ["batch_no", "month_start"]
         # At most one row per folder of the table.
-        touched = changes.select(*folders).distinct()
+        touched = changes.select(*_FOLDER).distinct()
         listed = touched.collect()
         if not listed:
             return
@@ -90,11 +98,13 @@ class Warehouse(BatchTable):
         rows = (
             self.read(folder.batch_no for folder in listed)
             .where(is_among("month_start", (folder.month_start for folder in listed)))
-            .join(F.broadcast(touched), folders, "left_semi")
+            .join(F.broadcast(touched), _FOLDER, "left_semi")
             .join(values, "transaction_id", "left")
             .withColumn(column, F.coalesce("_new", column))
             .drop("_new")
         )
-        layout = ["batch_no", *_LAYOUT]
-        arranged = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        replace_partitions(arranged, self.path, folders)
+        self._rewrite.apply(rows)
+
+
+def _sorted_by(order: Sequence[str], rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

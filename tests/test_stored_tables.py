@@ -17,7 +17,13 @@ from cardflow.schemas import TABLES
 from cardflow.sources import storage
 from cardflow.sources.database import ReportingDatabase, embedded_database
 from cardflow.sources.landing import CapturedLanding
-from cardflow.sources.tables import BatchTable, read_history, read_table, read_warehouse
+from cardflow.sources.tables import (
+    BatchTable,
+    read_history,
+    read_table,
+    read_warehouse,
+    replace_partitions,
+)
 from cardflow.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 
@@ -66,6 +72,24 @@ def test_a_repair_touches_nothing_else_and_only_once(spark, warehouse, odd_dir):
     assert set(Path(warehouse.path).rglob("*.parquet")) == files_after
 
 
+def test_a_repair_that_broke_off_while_replacing_files_loses_no_row(
+    spark, warehouse, odd_dir, monkeypatch
+):
+    def replace_only_some(rows, *where):
+        replace_partitions(rows.where("user_id = 0"), *where)
+        raise OSError("made-up failure")
+
+    original = read_warehouse(spark, odd_dir).drop("amount_vnd")
+    responses = read_table(spark, odd_dir, "fx_responses")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr("cardflow.sources.tables.replace_partitions", replace_only_some)
+        repair_dong_amounts(warehouse, responses)
+    assert warehouse.read().count() < original.count()
+
+    assert repair_dong_amounts(warehouse, responses).where("rate IS NOT NULL").isEmpty()
+    assert_same_rows(warehouse.read().select(*original.columns), original)
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_years_alone(
     spark, warehouse, odd_dir, tmp_path
 ):
