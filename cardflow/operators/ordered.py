@@ -19,7 +19,11 @@ _DEFAULT_HOT_GROUP_ROWS = 20_000
 
 # A group that is not among this many largest holds less than 1/1024 of the rows.
 _MAX_HOT_GROUPS = 1024
-_RANGES_PER_PARTITION = 4
+
+# Ranges are hashed to tasks, which evens out only if there are several for each. Few rows get
+# fewer ranges, in proportion to those of a group that is only just hot.
+_RANGES_PER_TASK = 4
+_RANGES_AT_THRESHOLD = 20
 
 Measures = Mapping[str, Column]
 
@@ -40,16 +44,16 @@ def with_preceding(
     """
     sums, maxima = sums or {}, maxima or {}
     if not keys:
-        one_hot_group = rows.withColumn("_all", F.lit(0))
-        return _scan_in_ranges(one_hot_group, ["_all"], order, sums, maxima).drop("_all")
+        ranged = _cut_into_ranges(rows.withColumn("_all", F.lit(0)), rows.count(), order)
+        return _scan_ranges(ranged, ["_all"], order, sums, maxima).drop("_all")
     group = F.xxhash64(*keys)
     hot_groups = _hot_groups(rows, group)
     if not hot_groups:
         return _scan(rows, keys, order, sums, maxima)
-    is_hot = group.isin(hot_groups)
-    return _scan(rows.where(~is_hot), keys, order, sums, maxima).unionByName(
-        _scan_in_ranges(rows.where(is_hot), keys, order, sums, maxima)
-    )
+    is_hot = group.isin(*hot_groups)
+    ranged = _cut_into_ranges(rows.where(is_hot), sum(hot_groups.values()), [*keys, *order])
+    others = _scan(rows.where(~is_hot), keys, order, sums, maxima)
+    return others.unionByName(_scan_ranges(ranged, keys, order, sums, maxima))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -88,11 +92,22 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
-def _hot_groups(rows: DataFrame, group: Column) -> list[int]:
-    """The hashes of the largest groups above ``spark.cardflow.hotGroupRows`` rows."""
-    threshold = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-    sizes = rows.groupBy(group.alias("hash")).count().where(f"count > {threshold}")
-    return [row.hash for row in sizes.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS)]
+def _hot_threshold(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
+
+
+def _hot_groups(rows: DataFrame, group: Column) -> dict[int, int]:
+    """The hashes and sizes of the largest groups above ``spark.cardflow.hotGroupRows`` rows."""
+    sizes = rows.groupBy(group).count().where(f"count > {_hot_threshold(rows)}")
+    return dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_GROUPS))
+
+
+def _cut_into_ranges(rows: DataFrame, row_count: int, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``. Its bounds come from a sample, so they are fixed by storing the rows."""
+    worthwhile = 1 + _RANGES_AT_THRESHOLD * row_count // _hot_threshold(rows)
+    useful = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(min(worthwhile, useful), *order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def _scan(
@@ -105,14 +120,9 @@ def _scan(
     )
 
 
-def _scan_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Measures, maxima: Measures
+def _scan_ranges(
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Measures, maxima: Measures
 ) -> DataFrame:
-    ranges = shuffle_partitions(rows.sparkSession) * _RANGES_PER_PARTITION
-    # Range bounds come from a sample, so they are fixed by storing the rows.
-    ranged = materialize(
-        rows.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
-    )
     piece = [*keys, "_range"]
     totals = ranged.groupBy(*piece).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),

@@ -59,9 +59,8 @@ def repeated_stretches(transactions: DataFrame) -> DataFrame:
         "(transaction_id > original_id) IS TRUE AS repeat",
     )
     # The repeats of one run have the same number of other rows before them.
-    numbered = with_preceding(
-        marked, [], ["transaction_id"], sums={"run": F.expr("int(NOT repeat)")}
-    )
+    others = {"run": F.expr("int(NOT repeat)")}
+    numbered = with_preceding(materialize(marked), [], ["transaction_id"], sums=others)
     return (
         numbered.where("repeat")
         .groupBy("run")
