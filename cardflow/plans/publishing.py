@@ -62,6 +62,7 @@ def publish(exports: TextFiles, marks: Marks, topic: Topic) -> None:
     The marks are saved only once the topic has taken all messages, so a run that fails loses
     nothing; the next one sends its records again. Each message names its origin in the headers
     ``export_id`` and ``line_no``, by which a consumer can tell a resend from an equal purchase.
+    An export may grow between runs, by whole lines.
     """
     _, pending = split_at_marks(exports, marks.current())
     records = materialize(

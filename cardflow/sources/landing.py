@@ -97,8 +97,6 @@ class CapturedLanding:
 class LandingFolders:
     """Landing folders on a file system. Like any Spark scan, this skips hidden and empty files."""
 
-    text_options: dict[str, str] = {}
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -127,7 +125,7 @@ class LandingFolders:
     def contents(self, files: DataFrame) -> TextFiles:
         names = (f"{FOLDER_PREFIX}{day:%d%m}{day.year:04d}" for day in folder_days(files))
         folders = [f"{self.root}/{name}" for name in names]
-        text = textfiles.with_position(self.spark.read.options(**self.text_options).text(folders))
+        text = textfiles.scan_lines(self.spark.read, folders)
         ids = [row.file_id for row in files.select("file_id").take(_FEW_FILES + 1)]
         if len(ids) <= _FEW_FILES:
             # Spark applies this to its list of files, so a few late ones don't cost a whole day.
@@ -140,10 +138,10 @@ class LandingFolders:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of every new file, however old its folder; see :meth:`number_lines`."""
         # By default Spark ignores files a week older than the newest it has seen.
-        reader = self.spark.readStream.options(**self.text_options, maxFileAge="36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return textfiles.with_position(reader.text(self._pattern))
+        return textfiles.scan_lines(reader, self._pattern)
 
     def number_lines(self, text: DataFrame) -> TextFiles:
         """Whole files of a scan or micro-batch, with ``ingest_date`` beside each header."""

@@ -2,8 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.session import shuffle_partitions
@@ -35,20 +36,25 @@ def from_table(spark: SparkSession, data_dir: str, name: str) -> TextFiles:
 def from_folder(spark: SparkSession, path: str) -> TextFiles:
     """The files at a path, each identified by a hash of its name."""
     file_id = F.xxhash64(F.substring_index("path", "/", -1))
-    return number_lines(with_position(spark.read.text(path)), file_id)
+    return number_lines(scan_lines(spark.read, path), file_id)
 
 
-def with_position(text: DataFrame) -> DataFrame:
-    """Give each line of a batch or streaming text scan its ``path`` and its split's start."""
-    return text.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text"
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Each ``line_text`` of some files with its ``path`` and the start of its ``split``.
+
+    A line ends with LF or CR LF. Spark's default would also end it at a lone CR inside a value.
+    """
+    return reader.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
 def number_lines(
     text: DataFrame, file_id: Column, lines_skipped: Column | None = None, **facts: Column
 ) -> TextFiles:
-    """Number the lines of a scan from :func:`with_position`.
+    """Number the lines from :func:`scan_lines`.
 
     Each file is opened once, and a large one is read by many tasks: a line's number is its place
     in its split plus the lines of the splits before. The other arguments are expressions over

@@ -38,7 +38,7 @@ _ERRORS = ["No"] * 5 + ["Bad PIN", "bad pin , Bad PIN,,Low Balance", "no", None]
 _ODD_VALUES = {
     "User": [None, 2**40],
     "Card": [None, -1],
-    "Year": [None, 24, 10000],
+    "Year": [None, 24, 1000, 9999, 10000],
     "Month": [None, 0, 2, 13],
     "Day": [None, 30, 32, 123],
     "Time": [None, "6:05", "24:00", "06:05:30", "NaN", "23:59"],
@@ -46,7 +46,7 @@ _ODD_VALUES = {
         None, "12.00", "-$5.00", "$1,234.50", "$1.005", "$abc", "$", " $7", "$9999999999999"
     ],
     "Use Chip": [None, "CHIP TRANSACTION", "c" * 51],
-    "Merchant Name": [None, "", '"NaN"', "m" * 256, " 12", "back\\slash", "#1"],
+    "Merchant Name": [None, "", '"NaN"', "m" * 256, " 12", "back\\slash", "#1", "a\rb\r", "\0"],
     "Merchant City": [None, "c" * 3000, '"'],
     "Merchant State": [None, "NaN", "s" * 51, " "],
     "Zip": [None, float("nan"), 1e7],

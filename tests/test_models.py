@@ -16,6 +16,7 @@ from cardflow.specs import reading
 from cardflow.streaming.scoring import stream_fraud_scoring
 from tests.comparison import connect, rows_of
 
+LATER = "txn_year * 100 + txn_month >= 202407"
 FLIPPED = "CASE is_fraud WHEN 'Yes' THEN 'No' WHEN 'No' THEN 'Yes' END"
 
 
@@ -38,7 +39,7 @@ def test_the_saved_model_ranks_live_fraud_first(spark, medium_dir):
 
 def test_later_flags_do_not_reach_the_fraud_scores(spark, odd_dir, tmp_path):
     history = read_history(spark, odd_dir)
-    relabelled = history.withColumn("is_fraud", F.expr(f"if(txn_month >= 7, {FLIPPED}, is_fraud)"))
+    relabelled = history.withColumn("is_fraud", F.expr(f"if({LATER}, {FLIPPED}, is_fraud)"))
     first, second = (
         dict(
             rows_of(
@@ -61,7 +62,7 @@ def test_later_flags_do_not_reach_the_fraud_scores(spark, odd_dir, tmp_path):
 def test_without_both_classes_the_score_is_the_fraud_share(spark, odd_dir, tmp_path, flag, share):
     history = read_history(spark, odd_dir)
     uniform = history.withColumn(
-        "is_fraud", F.when(history.txn_month >= 7, history.is_fraud).otherwise(flag)
+        "is_fraud", F.when(F.expr(LATER), history.is_fraud).otherwise(flag)
     )
     scores = fraud_model.backtest(uniform, fraud_model.FIRST_TEST_DAY, str(tmp_path))
     assert rows_of(scores.select("score").distinct()) == [(share,)]

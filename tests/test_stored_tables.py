@@ -162,7 +162,8 @@ def test_a_backfill_replaces_the_earlier_one(spark, odd_dir, tmp_path):
     history, responses = read_history(spark, odd_dir), read_table(spark, odd_dir, "fx_responses")
     backfill(history, responses, str(tmp_path))
     stored = backfill(history.where("txn_month = 3"), responses, str(tmp_path))
-    assert rows_of(stored.select("month_start").distinct()) == [(None,), (date(2024, 3, 1),)]
+    marches = [(date(year, 3, 1),) for year in (1000, 2024, 9999)]
+    assert rows_of(stored.select("month_start").distinct()) == [(None,), *marches]
 
 
 def test_the_database_holds_every_valid_row_unchanged_and_once(spark, odd_dir):
