@@ -1,0 +1,52 @@
+"""Running this package's code in Spark tasks, also where executors do not have it installed."""
+
+import contextvars
+import io
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardflow.llm.blocks import BLOCK_BYTES, block_ranges
+from cardflow.sources import storage
+
+Batches = Iterator[pa.RecordBatch]
+
+_ARCHIVE = "cardflow-code.zip"
+
+
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Turn the Arrow batches of each task into others."""
+    _ship(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = BLOCK_BYTES
+) -> Callable[[Column | str], Column]:
+    """A column function that hands ``compute`` blocks of whole texts, with null as empty text."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        blocks = block_ranges(texts, size)
+        return pa.concat_arrays([compute(texts[first:last]) for first, last in blocks])
+
+    _ship(SparkSession.active())
+    function = F.arrow_udf(apply, result_type)
+    return lambda text: function(F.coalesce(text, F.lit("")))
+
+
+def _ship(spark: SparkSession) -> None:
+    """Send the library's source to the executors once, unless it was submitted as an archive."""
+    package = Path(__file__).resolve().parents[1]
+    if not package.is_dir() or any(n.endswith(_ARCHIVE) for n in spark.sparkContext.listFiles):
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for path in sorted(package.rglob("*.py")):
+            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
+    # In a context of its own, the folder outlives any short-lived scratch space of the caller.
+    folder = contextvars.Context().run(storage.scratch_folder, spark, "code")
+    storage.write_bytes(spark, f"{folder}/{_ARCHIVE}", content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
