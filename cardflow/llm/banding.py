@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from cardflow.llm.arrays import GOLDEN, mix, run_bounds
 from cardflow.llm.blocks import from_bytes
-from cardflow.llm.tasks import Batches, map_batches
 from cardflow.session import shuffle_partitions
+from cardflow.tasks import Batches, map_batches
 
 # Turns a task's rows into blocks of item ids, each with one row of buckets per item.
 Signer = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]

@@ -22,8 +22,8 @@ from cardflow.llm.arrays import bounds_of, chunks
 from cardflow.llm.blocks import BLOCK_BYTES
 from cardflow.llm.chat_template import MARKERS, ChatTemplate
 from cardflow.llm.corpus import text_or_empty
-from cardflow.llm.tasks import Batches, map_batches
 from cardflow.llm.tokens import Encoder, load_tokenizer, share
+from cardflow.tasks import Batches, map_batches
 
 _TREE = (
     "tree_id bigint, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "

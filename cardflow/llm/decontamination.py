@@ -14,16 +14,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.arrays import owners_of, ranges, take_rows
+from cardflow.llm.arrays import bounds_of, owners_of, ranges, take_rows
 from cardflow.llm.blocks import Words, as_lists, as_structs, split_words
+from cardflow.llm.columns import per_text
 from cardflow.llm.corpus import fields_of, store
 from cardflow.llm.suffix_array import narrow, suffix_array
-from cardflow.llm.tasks import per_text
 
-_FINDINGS = (
-    "struct<n_words bigint, item_ids array<string>, matches "
-    "array<struct<start bigint, length bigint, item_id string, item_start bigint>>>"
-)
+_MATCHES = "array<struct<start bigint, length bigint, item_id string, item_start bigint>>"
+_FINDINGS = f"struct<n_words bigint, item_ids array<string>, matches {_MATCHES}>"
 
 
 @dataclass(frozen=True)
@@ -51,7 +49,6 @@ class Decontamination:
         comes from, and its ``item_start`` there.
         """
         found = self._findings(docs.select("doc_id", "text"), benchmark)
-        found = found.withColumn("matches", _outermost(F.col("matches")))
         hit = _covered(F.col("matches")).alias("n_hit")
         return found.select("row.doc_id", "n_words", hit, "item_ids", "matches")
 
@@ -72,7 +69,7 @@ class Decontamination:
                 "row",
                 "n_words",
                 F.array_sort(F.array_union("old_ids", "item_ids")).alias("item_ids"),
-                F.array_sort(F.concat("old", "matches")).alias("matches"),
+                F.arrow_udf(_outermost, _MATCHES)(F.concat("old", "matches")).alias("matches"),
             )
         return found
 
@@ -170,16 +167,14 @@ def _end(match: Column) -> Column:
     return match["start"] + match["length"]
 
 
-def _outermost(matches: Column) -> Column:
-    """Of matches sorted by start and length, those that lie inside no other."""
-
-    def add(kept: Column, match: Column) -> Column:
-        last = F.try_element_at(kept, F.lit(-1))
-        others = F.when(last["start"] == match["start"], F.slice(kept, 1, F.size(kept) - 1))
-        extended = F.array_append(others.otherwise(kept), match)
-        return F.when(_end(match) <= _end(last), kept).otherwise(extended)
-
-    return F.aggregate(matches, F.slice(matches, 1, 0), add)
+def _outermost(lists: pa.Array) -> pa.Array:
+    """Of each list of matches, those that lie inside no other, by start."""
+    matches, bounds = lists.flatten(), bounds_of(lists.value_lengths().to_numpy())
+    starts = owners_of(bounds) << 32 | matches.field("start").to_numpy()
+    ends = starts + matches.field("length").to_numpy()
+    order = np.lexsort((-ends, starts))
+    kept = np.flatnonzero(np.diff(np.maximum.accumulate(ends[order]), prepend=0))
+    return as_lists(matches.take(order[kept]), np.searchsorted(kept, bounds))
 
 
 def _covered(matches: Column) -> Column:

@@ -9,8 +9,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column
 
+from cardflow.llm.columns import per_text
 from cardflow.llm.html_tree import CELLS, LISTS, PARAGRAPHS, Element, parse
-from cardflow.llm.tasks import per_text
 
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INDENTED = ("blockquote", "dd")

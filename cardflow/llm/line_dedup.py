@@ -14,8 +14,8 @@ from cardflow.llm.banding import band_buckets, shared_buckets
 from cardflow.llm.blocks import BLOCK_BYTES, utf8
 from cardflow.llm.corpus import fields_of, identified, store
 from cardflow.llm.similarity import JaccardClasses
-from cardflow.llm.tasks import Batches
 from cardflow.operators.joins import broadcast_if_small, lookup
+from cardflow.tasks import Batches
 
 # So many shingles stay in the processor's cache while every permutation passes over them.
 _SHINGLES_AT_ONCE = 1 << 16

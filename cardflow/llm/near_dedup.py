@@ -15,8 +15,8 @@ from cardflow.llm.blocks import BLOCK_BYTES, split_words, text_blocks, word_hash
 from cardflow.llm.corpus import identified, store, text_or_empty, without
 from cardflow.llm.darts import dart_signatures
 from cardflow.llm.similarity import JaccardClasses
-from cardflow.llm.tasks import Batches
 from cardflow.operators.joins import lookup
+from cardflow.tasks import Batches
 
 # Even the shortest text takes a few thousand darts, so texts are signed in small blocks.
 _SIGNED_BYTES = 1 << 16

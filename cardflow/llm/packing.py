@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cardflow.llm.arrays import bounds_of, ranges
 from cardflow.llm.blocks import from_bytes, text_blocks
 from cardflow.llm.corpus import identified, store, text_or_empty
-from cardflow.llm.tasks import Batches, map_batches
 from cardflow.llm.tokens import Encoder, load_tokenizer, share
+from cardflow.tasks import Batches, map_batches
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _TOKENIZED_BYTES = 2 << 20

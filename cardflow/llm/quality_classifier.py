@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from cardflow.llm.arrays import GOLDEN, mix, owners_of
 from cardflow.llm.blocks import NOT_SPACE, as_lists, from_bytes, split_words, utf8, word_hashes
+from cardflow.llm.columns import per_text
 from cardflow.llm.corpus import labelled_sample
-from cardflow.llm.tasks import per_text
 
 _WORD_TERMS, _SHAPE_TERMS, _DISTANCE_TERMS = 480, 272, 16
 _TERMS = _WORD_TERMS + _SHAPE_TERMS + _DISTANCE_TERMS

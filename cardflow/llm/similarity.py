@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from cardflow.llm.arrays import chunks, owners_of, run_bounds
 from cardflow.llm.blocks import BLOCK_BYTES, utf8
 from cardflow.llm.corpus import store
-from cardflow.llm.tasks import Batches, map_batches
 from cardflow.llm.union_find import least_members, unite
 from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.session import shuffle_partitions
+from cardflow.tasks import Batches, map_batches
 
 # Turns texts into a ragged list of their elements, each of them once per text.
 Elements = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]

@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: labels say which documents offend, not where.
 
-Each sentence gets a logistic score from its words, their beginnings and its word pairs. A document
-is clean only if all its sentences are, so its score is their noisy-or. Maximising the likelihood of
-the document labels then teaches the sentence scores, which point to the offending sentences.
+Each sentence gets a logistic score from its words, their beginnings, its word pairs and its
+company. A document is clean only if all its sentences are, so its score is their noisy-or. The
+likelihood of the document labels then teaches the sentence scores, which point to the offenders.
 """
 
 from collections.abc import Iterator
@@ -27,12 +27,16 @@ from cardflow.llm.arrays import (
     take_rows,
 )
 from cardflow.llm.blocks import as_lists, as_structs, byte_hashes, split_words, text_blocks, utf8
+from cardflow.llm.columns import per_text
 from cardflow.llm.corpus import fields_of, labelled_sample, within_bytes
-from cardflow.llm.tasks import Batches, map_batches, per_text
+from cardflow.llm.noisy_or import LEAK, Bags, fit_context, fit_weights, in_context
+from cardflow.tasks import Batches, map_batches
 
 # The lengths, in bytes, of the word beginnings that let a stem stand for all its forms.
 _SHORTEST_STEM, _LONGEST_STEM = 3, 10
 
+_FOLDS = 4
+
 _SCORES = "struct<score double, sentences array<struct<start bigint, end bigint, score double>>>"
 _BAG = "struct<size bigint, hits array<struct<sentence int, feature int>>>"
 
@@ -41,20 +45,20 @@ _BAG = "struct<size bigint, hits array<struct<sentence int, feature int>>>"
 class ToxicityModel:
     """Positive ``weights`` of sorted hashed ``features``, so harmless words excuse nothing.
 
-    ``leak`` is the hazard that a document is toxic for a reason that no sentence shows.
+    ``context`` weighs a sentence's own logit against what the rest of its document is like.
     """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
-    leak: float
+    context: np.ndarray
 
     def score(self, docs: DataFrame, sentence_threshold: float = 0.5) -> DataFrame:
         """Per row: ``doc_id``, ``score`` and the offending ``sentences``.
 
         A sentence ends with a line, or with one of ``.!?`` before white space. Its ``start`` and
-        exclusive ``end`` count code points. A null or wordless text has no sentence and scores the
-        leak alone. Each row gets a score, also if its id is null or repeated.
+        exclusive ``end`` count code points. A null or wordless text has no sentence and scores
+        about 0. Each row gets a score, also if its id is null or repeated.
         """
         scores = per_text(partial(self._score, sentence_threshold), _SCORES)
         return docs.select("doc_id", fields_of(scores("text")))
@@ -63,13 +67,13 @@ class ToxicityModel:
         sentences = _Sentences(texts)
         holders, features = sentences.hits(self.features)
         logits = self.bias + np.bincount(holders, self.weights[features], sentences.bounds[-1])
-        hazards = np.logaddexp(0, logits)
+        hazards = np.logaddexp(0, in_context(logits, sentences.bounds) @ self.context)
         scores = -np.expm1(-hazards)
         offending = np.flatnonzero(scores >= threshold)
         start, end = sentences.spans(offending)
         spans = as_structs(start=start, end=end, score=scores[offending])
         return as_structs(
-            score=-np.expm1(-self.leak - row_sums(hazards, sentences.bounds)),
+            score=-np.expm1(-LEAK - row_sums(hazards, sentences.bounds)),
             sentences=as_lists(spans, np.searchsorted(offending, sentences.bounds)),
         )
 
@@ -80,7 +84,7 @@ def fit_toxicity(
     max_rows: int = 20_000,
     max_bytes: int = 32 << 20,
     max_features: int = 20_000,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 is toxic.
 
@@ -91,14 +95,21 @@ def fit_toxicity(
     sample = within_bytes(labelled_sample(docs, labels, max_rows), max_bytes)
     features = _leaning_features(sample, max_features)
     bag = per_text(partial(_bags, features), _BAG)
-    bags = sample.select("draw", "label", fields_of(bag("text"))).toArrow().sort_by("draw")
-    hits = bags["hits"].combine_chunks()
-    bounds = bounds_of(bags["size"].to_numpy())
+    rows = sample.select("draw", "label", fields_of(bag("text"))).toArrow().sort_by("draw")
+    hits = rows["hits"].combine_chunks()
+    bounds = bounds_of(rows["size"].to_numpy())
     sentence, feature = (column.to_numpy() for column in hits.flatten().flatten())
     holders = sentence + np.repeat(bounds[:-1], hits.value_lengths().to_numpy())
-    toxic = bags["label"].to_numpy() == 1
-    weights, bias, leak = _maximise(toxic, bounds, holders, feature, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
+    bags = Bags(rows["label"].to_numpy() == 1, bounds, holders, feature)
+
+    # The context is fitted to logits that were learned without the document that they are of.
+    folds, unseen = np.arange(len(rows)) % _FOLDS, np.zeros(bounds[-1])
+    for fold in range(_FOLDS):
+        logits = bags.logits(*fit_weights(bags, folds != fold, len(features), penalty))
+        np.copyto(unseen, logits, where=np.repeat(folds == fold, np.diff(bounds)))
+    weights, bias = fit_weights(bags, folds >= 0, len(features), penalty)
+    used = weights > 0
+    return ToxicityModel(features[used], weights[used], bias, fit_context(bags, unseen))
 
 
 class _Sentences:
@@ -209,35 +220,3 @@ def _bags(features: np.ndarray, texts: pa.Array) -> pa.Array:
     within_text = holders[order] - sentences.bounds[owners_of(bounds)]
     hits = as_structs(sentence=within_text.astype(np.int32), feature=found[order].astype(np.int32))
     return as_structs(size=np.diff(sentences.bounds), hits=as_lists(hits, bounds))
-
-
-def _maximise(
-    toxic: np.ndarray,
-    bounds: np.ndarray,
-    holders: np.ndarray,
-    features: np.ndarray,
-    feature_count: int,
-    penalty: float,
-    steps: int = 300,
-    pace: float = 0.25,
-) -> tuple[np.ndarray, float, float]:
-    """Fit weights, bias and leak by iterative scaling of the penalised noisy-or likelihood.
-
-    Toxic documents pull a parameter up and clean ones push it down, and it moves by the log of the
-    ratio. Weights start near 0 and at first move in proportion to their size, so the features that
-    explain most documents get there first and leave nothing for chance ones to explain.
-    """
-    doc_of, smallest = owners_of(bounds), 1e-7
-    weights, bias, leak = np.full(feature_count, 1e-4), -8.0, 0.01
-    for _ in range(steps):
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[features], bounds[-1]))
-        clean_odds = 1 / np.expm1(np.minimum(leak + row_sums(hazards, bounds), 50))
-        scores = -np.expm1(-hazards)
-        pull, push = scores * (toxic * clean_odds)[doc_of], scores * ~toxic[doc_of]
-        up, down = (np.bincount(features, force[holders], feature_count) for force in (pull, push))
-        move = pace * np.log((up + smallest) / (down + penalty)).clip(-2, 4)
-        weights += np.minimum(weights, 1) * move
-        bias += pace * np.log((pull.sum() + smallest) / (push.sum() + smallest)).clip(-2, 2)
-        leak *= ((clean_odds[toxic].sum() + 1 / leak / 100) / ((~toxic).sum() + 1)) ** pace
-        weights = np.maximum(weights, smallest)
-    return np.where(weights > 1e-3, weights, 0), float(bias), float(leak)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cardflow.llm.arrays import mix
 from cardflow.llm.corpus import store
-from cardflow.llm.tasks import Batches, map_batches
 from cardflow.operators.joins import lookup
+from cardflow.tasks import Batches, map_batches
 
 
 def unite(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
