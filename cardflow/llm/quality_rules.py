@@ -1,9 +1,9 @@
 """Quality rules in Spark's own functions: counts, and a hashed n-gram likelihood ratio.
 
-The ratio compares two multinomials over hashed unigrams and bigrams, one counted in trusted texts
-and one in the whole raw corpus (Xie et al., "Data selection for language models via importance
-resampling", 2023). It is divided by the number of n-grams and held against a fixed threshold, so a
-verdict depends neither on a text's length nor on chance. Judging needs no shuffle.
+The ratio compares two multinomials over hashed words, word pairs and word endings, one counted in
+trusted texts and one in the whole raw corpus (after Xie et al., "Data selection for language models
+via importance resampling", 2023). It is divided by the number of n-grams and held against a fixed
+threshold, so a verdict depends neither on a text's length nor on chance. Judging needs no shuffle.
 """
 
 import json
@@ -18,9 +18,6 @@ from cardflow.llm.corpus import fields_of, store, text_or_empty
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
-# The n-grams are made of runs of letters and digits, and runs of ASCII marks.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
-
 # Log ratios are whole numbers of this fraction of a nat, so that their sums are exact.
 _UNITS_PER_NAT = 10_000
 
@@ -42,9 +39,13 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     min_log_ratio: float = -0.25
-    buckets: int = 1 << 15
+    bucket_bits: int = 15
     smoothing: float = 1.0
 
+    @property
+    def buckets(self) -> int:
+        return 1 << self.bucket_bits
+
     def report(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the counts, ``base_failed``, ``kept`` and ``log_ratio``.
 
@@ -71,16 +72,16 @@ class QualityRules:
 
     def log_ratios(self, docs: DataFrame, trusted: DataFrame) -> list[int]:
         """Each bucket's log of trusted over raw probability, from all n-grams of both inputs."""
-        texts = docs.selectExpr("text", "0 AS trusted").union(trusted.selectExpr("text", "1"))
-        tokens = texts.select("trusted", _tokens("text").alias("tokens"))
-        placed = tokens.select("*", F.posexplode_outer("tokens").alias("at", "token"))
-        ngrams = placed.where("at IS NOT NULL").select(
-            "trusted", F.explode(F.array(*self._buckets(F.col("token"), F.col("at")))).alias("bucket")
-        )
+        texts = docs.selectExpr("text", "NULL AS trusted").union(trusted.selectExpr("text", "1"))
+        words = texts.select("trusted", _words("text").alias("words"))
+        placed = words.select("*", F.posexplode_outer("words").alias("at", "word"))
+        word, previous = F.col("word"), F.get("words", F.col("at") - 1)
+        buckets = self._buckets(word, F.hash(word), F.when(F.col("at") > 0, F.hash(previous)))
+        ngrams = placed.where("at IS NOT NULL").select("trusted", F.explode(F.array(*buckets)))
         counts = store(
-            ngrams.groupBy("bucket").agg(
-                F.sum("trusted").alias("target"), F.sum(1 - F.col("trusted")).alias("raw")
-            )
+            ngrams.groupBy(F.col("col").alias("bucket"))
+            .agg(F.count("trusted").alias("target"), F.count("*").alias("both"))
+            .withColumn("raw", F.col("both") - F.col("target"))
         )
         in_target, in_raw = (n or 0 for n in counts.selectExpr("sum(target)", "sum(raw)").first())
         prior = self.smoothing * self.buckets
@@ -90,25 +91,24 @@ class QualityRules:
         ratios = dict(counts.select("bucket", ratio).collect())
         return [ratios.get(bucket, 0) for bucket in range(self.buckets)]
 
-    def _buckets(self, token: Column, at: Column) -> list[Column]:
-        """The buckets of a token and of the bigram that it ends. A text starts with a blank."""
-        previous = F.coalesce(F.get("tokens", at - 1), F.lit(" "))
-        return [F.pmod(F.xxhash64(*ngram), self.buckets) for ngram in ([token], [previous, token])]
+    def _buckets(self, word: Column, hashed: Column, previous: Column) -> list[Column]:
+        """The buckets of a word, of the pair that it ends, and of its last two bytes."""
+        pair = _chained(F.coalesce(previous, F.lit(-1)), hashed)
+        ending = F.hash(F.substring(word.cast("binary"), -2, 2), F.lit(0))
+        return [ngram.bitwiseAND(self.buckets - 1) for ngram in (hashed, pair, ending)]
 
     def _judged(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
         ratios = F.from_json(F.lit(json.dumps(self.log_ratios(docs, trusted))), "array<int>")
 
-        def ratio_at(token: Column, at: Column) -> Column:
-            unigram, bigram = (F.get(ratios, b.cast("int")) for b in self._buckets(token, at))
-            return unigram + bigram
+        def ratio_at(hashed: Column, at: Column) -> Column:
+            buckets = self._buckets(F.get("words", at), hashed, F.get("hashes", at - 1))
+            alone, pair, ending = (F.get(ratios, bucket) for bucket in buckets)
+            return alone + pair + ending
 
-        split = docs.select(
-            F.struct("*").alias("row"),
-            F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0).alias("words"),
-            _tokens("text").alias("tokens"),
-        )
-        ngram_count = 2 * F.greatest(F.size("tokens"), F.lit(1)).cast("long")
-        total = _total(F.transform("tokens", ratio_at))
+        split = docs.select(F.struct("*").alias("row"), _words("text").alias("words"))
+        split = split.withColumn("hashes", F.transform("words", lambda word: F.hash(word)))
+        ngram_count = 3 * F.greatest(F.size("words"), F.lit(1)).cast("long")
+        total = _total(F.transform("hashes", ratio_at))
         measures = F.struct(
             _words_in_windows(F.col("repeats")).alias("n_repeat_words"),
             (total / (ngram_count * _UNITS_PER_NAT)).alias("log_ratio"),
@@ -122,8 +122,16 @@ class QualityRules:
         return measured.withColumns({"base_failed": failed, "kept": kept})
 
 
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(text_or_empty(text), F.lit(_TOKEN), 0)
+def _words(column: str) -> Column:
+    text = text_or_empty(column)
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _chained(earlier: Column, later: Column) -> Column:
+    """One hash for two in a row."""
+    return F.shiftrightunsigned(earlier, 1).bitwiseXOR(later)
 
 
 def _total(numbers: Column) -> Column:
@@ -137,15 +145,16 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     those that share a hash are then compared word by word.
     """
 
-    def window(at: Column) -> list[Column]:
-        return [F.get("words", at + step) for step in range(3)]
+    def numbered(hashed: Column, at: Column) -> Column:
+        window = _chained(_chained(hashed, F.get("hashes", at + 1)), F.get("hashes", at + 2))
+        return F.shiftleft(window.cast("long"), 32) + at
 
     def spelled(key: Column) -> Column:
         at = key.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(at)).alias("window"), at.alias("at"))
+        window = F.concat_ws(" ", *(F.get("words", at + step) for step in range(3)))
+        return F.struct(window.alias("window"), at.alias("at"))
 
-    starts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    keys = F.transform(starts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    keys = F.transform(F.slice("hashes", 1, F.greatest(F.size("words") - 2, F.lit(0))), numbered)
     suspects = _with_equal_neighbour(F.col("keys"), lambda key: F.shiftright(key, 32))
     proven = _with_equal_neighbour(F.col("suspects"), lambda suspect: suspect["window"])
     return (
