@@ -150,7 +150,8 @@ class _Tree:
         self.last_path = trail = self._shared(path)
         for turn in path[len(trail) :]:
             start = self.nodes[-1].end if self.nodes else 0
-            parent, ancestors = (trail[-1], self.nodes[trail[-1]].lineage()) if trail else (None, [])
+            parent = trail[-1] if trail else None
+            ancestors = self.nodes[parent].lineage() if trail else []
             trail.append(len(self.nodes))
             self.nodes.append(_Node(start, start + len(turn.ids), parent, ancestors))
             self.turns.append(turn)
@@ -214,7 +215,9 @@ def _tokenized(
         yield conv_id, [tokenized[turn] for turn in path]
 
 
-def _unfolded(tree: pa.StructScalar, tokenizer: Tokenizer, template: ChatTemplate) -> Iterator[dict]:
+def _unfolded(
+    tree: pa.StructScalar, tokenizer: Tokenizer, template: ChatTemplate
+) -> Iterator[dict]:
     ids = tree["input_ids"].values.to_numpy()
     mask = tree["loss_mask"].values.to_numpy(zero_copy_only=False)
     for conversation in tree["conversations"].as_py():

@@ -1,6 +1,6 @@
 """DartMinHash signatures of weighted sets (Christiani, "DartMinHash", 2020).
 
-Each element has a quarter plane of weight and rank, strewn with darts at one per unit of area; where
+Each element has a plane of weight and rank, strewn with darts at one per unit of area; where
 they lie follows from the element's hash alone. A set is hit by the darts that lie below its weight
 for their element. Every dart belongs to one coordinate, and a signature holds each coordinate's hit
 of least rank. Two sets agree in a coordinate with the probability of their weighted Jaccard

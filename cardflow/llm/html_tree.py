@@ -139,14 +139,16 @@ class _Builder:
                 self._close((tag,), _SCOPES)
 
     def text(self, text: str) -> None:
-        if text and self.current.visible and self._shows("") and (text.strip() or not self._stray()):
+        matters = text.strip() if self._stray() else text
+        if matters and self.current.visible and self._shows(""):
             self._attach(text)
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         parent, display = self.current, attributes.get("style:display")
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         gone = tag in _NEVER_SHOWN or display == "none" or (hidden and not display)
-        visibility, spacing = attributes.get("style:visibility"), attributes.get("style:white-space")
+        visibility = attributes.get("style:visibility")
+        inherited = "pre" if parent.preformatted or tag in _PREFORMATTED else "normal"
         element = Element(
             tag,
             attributes,
@@ -154,9 +156,7 @@ class _Builder:
             displayed=not gone and self._shows(tag),
             visible=visibility == "visible"
             or (parent.visible and visibility not in ("hidden", "collapse")),
-            preformatted=(
-                spacing.startswith("pre") if spacing else parent.preformatted or tag in _PREFORMATTED
-            ),
+            preformatted=attributes.get("style:white-space", inherited).startswith("pre"),
         )
         if len(self._open) > _MAX_DEPTH:
             element.children = parent.children

@@ -133,4 +133,5 @@ def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _decided(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *scored.columns[2:])
+    further = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *further)

@@ -1,6 +1,6 @@
 """Fitting sentence scores to document labels, on a bounded sample.
 
-A sentence with logit ``z`` has the *hazard* ``log(1 + exp(z))``. Hazards add up, and a document with
+A sentence with logit ``z`` has the *hazard* ``log(1 + exp(z))``. Hazards add up: a document with
 the total ``h`` is toxic with probability ``1 - exp(-h)``, which is the noisy-or of its sentences.
 """
 
@@ -54,7 +54,7 @@ def fit_weights(
 ) -> tuple[np.ndarray, float]:
     """Positive feature weights and a bias, by iterative scaling on the ``used`` documents.
 
-    Toxic documents pull a parameter up, clean ones and the L1 ``penalty`` push it down, and it moves
+    Toxic documents pull a parameter up, clean ones and the L1 ``penalty`` push it down. It moves
     by the log of the ratio. Weights start near 0 and at first move in proportion to their size, so
     the features that explain most documents get there first and leave nothing to chance ones.
     """

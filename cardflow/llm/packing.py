@@ -120,7 +120,8 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
         rank = 0
         while rank < total:
             tightest = bisect_left(runs, (length,))
-            room, first, count = runs.pop(tightest) if tightest < len(runs) else (capacity, opened, 0)
+            unopened = (capacity, opened, 0)
+            room, first, count = runs.pop(tightest) if tightest < len(runs) else unopened
             each = min(room // length, total - rank)
             filled = min((total - rank) // each, count or total)
             plan.append(Slots(length, rank, rank + filled * each, first, each, capacity - room))

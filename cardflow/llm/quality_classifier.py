@@ -73,9 +73,10 @@ def fit_quality(
     and what is broadcast (4 bytes for each of them and each of the ``dimensions``).
     """
     vector = per_text(_term_lists, "array<float>")
-    rows = labelled_sample(docs, labels, max_rows).select("draw", "label", vector("text").alias("v"))
+    labelled = labelled_sample(docs, labels, max_rows)
+    rows = labelled.select("draw", "label", vector("text").alias("terms"))
     sample = rows.toArrow().sort_by("draw")
-    terms = sample["v"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
+    terms = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
     centre = terms.sum(axis=0, dtype=np.float64) / max(len(terms), 1)
     blocks = np.array_split(terms, len(terms) // 1000 + 1)
     scatter = sum((block - centre).T @ (block - centre) for block in blocks)

@@ -188,7 +188,7 @@ def _count_features(batches: Batches) -> Batches:
             distinct, which, counts = np.unique(features, return_inverse=True, return_counts=True)
             toxic = np.bincount(which, block["label"].to_numpy()[owners_of(bounds)], len(distinct))
             yield pa.record_batch(
-                {"feature": distinct.view(np.int64), "docs": counts, "toxic": toxic.astype(np.int64)}
+                {"feature": distinct.view(np.int64), "docs": counts, "toxic": toxic.astype(int)}
             )
 
 

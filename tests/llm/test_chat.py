@@ -78,4 +78,4 @@ def test_nulls_ties_and_repeats_have_a_defined_order(spark):
     rows += [(1, 0, "user", "a"), (None, 0, "user", "no id")]
     formatter = ChatTrees()
     (row,) = formatter.unfold(formatter.build(as_rows(spark, [], *rows))).collect()
-    assert [turn.role + turn.text for turn in row.turns] == ["", "usera", "usera", "userb", "userlast"]
+    assert ["".join(turn) for turn in row.turns] == ["", "usera", "usera", "userb", "userlast"]

@@ -51,7 +51,7 @@ def test_matches_equal_brute_force(spark, shard_bytes, part_bytes):
         return "".join(word + dice.choice([" ", "_", ",\n"]) for word in spellings)
 
     items = [(n, text(dice.choice([4, 5, 8, 20]))) for n in range(30)] + [(30, None), (31, "?")]
-    texts = [text(dice.randrange(40)) + dice.choice(items[:30])[1][dice.randrange(9) :] for _ in items]
+    texts = [text(dice.randrange(40)) + item[dice.randrange(9) :] for _, item in items[:30]]
     texts += [text(30) for _ in range(60)] + [None, "", items[0][1][:4], items[0][1][4:]]
     scan = Decontamination(7, shard_bytes, part_bytes)
     found = sorted(scan.report(documents(spark, texts), table(spark, items, BENCHMARK)).collect())

@@ -11,7 +11,7 @@ from tests.comparison import rows_of
 from tests.llm.made_up import table, with_clashing_columns
 
 LAYOUT = {
-    "<h1>Title</h1><p>one\n  two<p>three<div>a</div><div>b</div>": "Title\n\none two\n\nthree\n\na\nb",
+    "<h1>Top</h1><p>one\n  two<p>three<div>a</div><div>b</div>": "Top\n\none two\n\nthree\n\na\nb",
     "a <b> b </b> <i>c</i>d<br>e<br><br>f": "a b cd\ne\n\nf",
     "<p>a<br><p>b": "a\n\nb",
     "a<pre>\n  x <b> y</b>\n\n z</pre>b": "a\n\n  x  y\n\n z\n\nb",
