@@ -4,11 +4,19 @@ Spark's own readers repair what they can: they close open quotes and ignore what
 JSON object. A damaged payment must be noticed instead.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+ESCAPED = "Percent Encoded"
+_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+
+# The tokens of JSON.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_BARE_INFINITY = rf'\A(?:{_STRING}|[^"I])*+I'
+
 # A quoted cell with inner quotes doubled, a cell that does not start with a quote, or nothing.
 _CELL = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 
@@ -26,15 +34,58 @@ def _unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def on_one_line(rows: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Prepare rows for CSV in which each record is one line, and add the column :data:`ESCAPED`.
+
+    That is ``yes`` for a record that holds a line break, and only its texts are percent-encoded.
+    With ``keep_empty`` so are those of a record with an empty text, which becomes a lone ``%``.
+    """
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    joined = F.concat_ws("", *texts)
+    needed = joined.contains("\n") | joined.contains("\r")
+    if keep_empty:
+        needed |= F.array_contains(F.array(*texts), "")
+
+    def escaped(name: str) -> Column:
+        text = F.col(name)
+        for plain, code in _ESCAPES:
+            text = F.replace(text, F.lit(plain), F.lit(code))
+        return F.when(F.isnull(ESCAPED), F.col(name)).when(F.col(name) == "", "%").otherwise(text)
+
+    marked = rows.withColumn(ESCAPED, F.when(needed, "yes"))
+    return marked.withColumns({name: escaped(name) for name in texts})
+
+
+def unescaped(cell: Column, mark: Column) -> Column:
+    """A cell's value, given what its record has in the column :data:`ESCAPED`."""
+    text = cell
+    for plain, code in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return F.when(~mark.eqNullSafe("yes"), cell).when(cell == "%", "").otherwise(text)
+
+
 def sole_json_object(text: Column, fields: str) -> Column:
     """The given fields as a struct if the text is exactly one JSON object, else null.
 
-    The text is parsed as the first of two array elements, which makes anything after the object
-    a syntax error.
+    The text is parsed as the first of two array elements, which makes anything after the object a
+    syntax error. The second holds the text's own digest, so no text can end the array by itself.
+    Of the bare words that are not JSON, only ``NaN`` is allowed.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(wrapped, f"array<struct<{fields}>>", JSON_OPTIONS)
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    seal = F.sha1(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(wrapped, f"array<struct<{fields}, _seal: string>>", JSON_OPTIONS)
+
+    def sole(parsed: Column) -> Column:
+        sealed = (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal)
+        return F.when(sealed & ~text.rlike(_BARE_INFINITY), F.get(parsed, 0))
+
+    # Passing the elements through transform() has them parsed once.
+    return F.transform(F.array(elements), sole)[0]
+
+
+def numbers_quoted(text: Column) -> Column:
+    """A JSON text with each number turned into a string, which keeps the way it was spelled."""
+    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-])*+)({_NUMBER})(?!\s*:)', '$1"$2"')
 
 
 def is_json_number(value: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # The ways senders spell a missing cell. Spark's JSON reader turns a bare NaN into the last.
 MISSING_TEXTS = ("", "NaN", '"NaN"')
 
+_ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -34,6 +35,8 @@ def read_as(text: Column, sql_type: str) -> Column:
     """Read a CSV cell as ``sql_type``, more strictly than a cast: ``3.0`` is no integer."""
     if sql_type == "string":
         return present(text)
+    if sql_type == "date":
+        return matching(text, _ISO_DATE).try_cast(sql_type)
     if sql_type in ("int", "bigint"):
         return matching(text, _INTEGER).try_cast(sql_type)
     number = matching(text, _NUMBER).try_cast("double")

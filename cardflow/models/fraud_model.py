@@ -23,26 +23,23 @@ from cardflow.sources.tables import read_history, replace_table
 logger = logging.getLogger(__name__)
 
 FIRST_TEST_DAY = date(2024, 7, 1)
+NUM_FEATURES = 1 << 16
 
-# The model has one to two weights per merchant, within these powers of two.
-_MIN_HASH_BITS = 14
-_MAX_HASH_BITS = 22
 
+def train(payments: DataFrame, path: str, num_features: int = NUM_FEATURES) -> PipelineModel:
+    """Learn from the labelled ones among payments with their readings, and save the model.
 
-def train(payments: DataFrame, path: str) -> PipelineModel:
-    """Learn from the labelled ones among payments with their readings, and save the model."""
+    ``num_features`` is the number of weights. It should exceed the number of merchants.
+    """
     labelled = payments.where(IS_LABELLED)
-    rows, fraud_share, merchants = labelled.selectExpr(
-        "count(*)", f"coalesce(avg({FRAUD_LABEL}), 0)", "approx_count_distinct(merchant_name)"
-    ).first()
+    rows, fraud_share = labelled.selectExpr("count(*)", f"coalesce(avg({FRAUD_LABEL}), 0)").first()
     if fraud_share in (0, 1):
         constant = f"SELECT *, double({fraud_share}) AS score FROM __THIS__"
         stages = [SQLTransformer(statement=constant)]
     else:
         examples = _features(labelled)
         inputs = [name for name in examples.columns if name != "label"]
-        bits = min(max(merchants.bit_length(), _MIN_HASH_BITS), _MAX_HASH_BITS)
-        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=1 << bits)
+        hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=num_features)
         # A standard normal prior on each weight keeps rare merchants close to the average.
         regression = LogisticRegression(regParam=1 / rows, standardization=False, maxIter=40)
         stages = [hasher, regression.fit(hasher.transform(examples))]

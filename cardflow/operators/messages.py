@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.dates import LOCAL_ZONE, local_date
-from cardflow.functions.formats import JSON_OPTIONS, sole_json_object
+from cardflow.functions.formats import JSON_OPTIONS, numbers_quoted, sole_json_object
 from cardflow.operators.evaluation import evaluate_once
 from cardflow.operators.payments import scrub_missing, with_readings
 from cardflow.schemas import WIRE_FIELDS
 
 _TEXT_NAMES = [field.wire_name for field in WIRE_FIELDS if field.type == "string"]
 
+# A number that may not come back as it was spelled, such as 12.50, where text is expected.
+_RESPELLED = r':(?<!"Zip":)\s*+(?:-0|-?[0-9]++[.eE])'
+
 
 def encoded_payment() -> Column:
     """A row's wire fields as one UTF-8 JSON object, with missing fields as null."""
@@ -35,7 +38,8 @@ def parse_messages(envelopes: DataFrame) -> DataFrame:
     checked = evaluate_once(parsed, "_fields", _verified_reading())
     fields = (f"_fields.`{field.wire_name}` AS {field.name}" for field in WIRE_FIELDS)
     flat = checked.selectExpr("*", "_fields IS NULL AS corrupt", *fields)
-    return scrub_missing(flat.drop("_typed", "_fields"))
+    finite = F.when(F.abs("zip") < float("inf"), F.col("zip"))
+    return scrub_missing(flat.drop("_typed", "_fields").withColumn("zip", finite))
 
 
 def read_payments(envelopes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -55,20 +59,24 @@ def _typed_reading() -> Column:
 def _verified_reading() -> Column:
     """The typed reading, after a second look at the few messages that it leaves in doubt.
 
-    It reports broken syntax and a mistyped number alike, overlooks text after the object, and lets
-    a boolean, array or object pass as text.
+    It reports broken syntax and a mistyped number alike, overlooks text after the object, accepts a
+    bare infinity, respells numbers in text fields, and takes a boolean, array or object for text.
     """
     typed, text = F.col("_typed"), F.col("msg_value").cast("string")
-    flat = text.rlike(r"\A[^\[}]*+\}\z") & ~text.contains("true") & ~text.contains("false")
-    plain = typed.isNotNull() & typed["_flawed"].isNull() & flat
+    plain = typed.isNotNull() & typed["_flawed"].isNull() & text.rlike(r"\A[^\[}]*+\}\z")
+    for word in ("true", "false", "Inf", "INF"):
+        plain &= ~text.contains(word)
 
-    def without_false_texts(values: Column) -> Column:
+    def with_true_texts(values: Column) -> Column:
         fields = typed
         for name in _TEXT_NAMES:
-            is_text = ~F.schema_of_variant(values[name]).rlike(r"\A(?:BOOLEAN|ARRAY|OBJECT)")
-            fields = fields.withField(f"`{name}`", F.when(is_text, typed[name]))
+            is_text = F.schema_of_variant(values[name]) == "STRING"
+            fields = fields.withField(f"`{name}`", F.when(is_text, values[name].cast("string")))
         return F.when(values.isNotNull(), fields)
 
-    values = sole_json_object(message_text(), ", ".join(f"`{n}`: variant" for n in _TEXT_NAMES))
-    # Passing the values through transform() has them parsed once, not once for each field.
-    return F.when(plain, typed).otherwise(F.transform(F.array(values), without_false_texts)[0])
+    variants = ", ".join(f"`{name}`: variant" for name in _TEXT_NAMES)
+    # Passing a value through transform() has it computed once, not once for each use.
+    quoted = F.array(numbers_quoted(message_text()))
+    values = F.transform(quoted, lambda json_text: sole_json_object(json_text, variants))
+    second_look = F.transform(values, with_true_texts)[0]
+    return F.when(plain & ~text.rlike(_RESPELLED), typed).otherwise(second_look)
