@@ -16,9 +16,15 @@ from cardflow.models import fraud_model
 from cardflow.operators.deliveries import CARDS, HOLDERS
 from cardflow.operators.payments import interpret
 from cardflow.plans.backfill import backfill
+from cardflow.plans.chargebacks import FraudRestatement
 from cardflow.plans.close import NightlyClose
 from cardflow.plans.dimensions import store_snapshot
+from cardflow.plans.erasure import erase_users, stores_under
+from cardflow.plans.merge import merge_loads
+from cardflow.plans.nightly import NightlyRun
 from cardflow.plans.publishing import Marks, publish
+from cardflow.plans.purge import write_purge_list
+from cardflow.plans.restore import restore
 from cardflow.plans.summaries import SpendSummary
 from cardflow.plans.warehouse_jobs import repair_dong_amounts
 from cardflow.schemas import TABLES
@@ -26,9 +32,10 @@ from cardflow.session import build_session
 from cardflow.sources import textfiles
 from cardflow.sources.database import ReportingDatabase
 from cardflow.sources.landing import LandingFolders
-from cardflow.sources.topic import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
+from cardflow.sources.topic import DEFAULT_PARTITIONS, TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from cardflow.sources.warehouse import Warehouse
 from cardflow.streaming import cards, curation, merchant_tables, monitors, repeats
+from cardflow.streaming.backlog import BacklogDrain
 from cardflow.streaming.job import DEFAULT_INTERVAL
 from cardflow.streaming.landing_load import LandingLoad
 from cardflow.streaming.retention import Retention
@@ -41,7 +48,7 @@ _STREAMS = {
     "retention": (Retention,),
     "delivery-audit": (monitors.DeliveryAudit,),
     "throughput": (monitors.Throughput, "lateness"),
-    "error-spikes": (monitors.ErrorSpikes, "lateness"),
+    "error-spikes": (monitors.ErrorSpikes,),
     "merchant-totals": (merchant_tables.MerchantTotals, "rates"),
     "heavy-merchants": (merchant_tables.HeavyMerchants,),
     "resends": (repeats.ResendDetection,),
@@ -81,21 +88,60 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     if "cards" in further:
         further["cards"] = partial(spark.read.parquet, options.cards)
     job = kind(spark, options.output, *further.values())
-    job.start(_topic(spark, options).stream(), options.every).awaitTermination()
+    if options.compact:
+        _print_superseded(job.compact())
+    job.start(_topic(spark, options).stream(options.batch_size), options.every).awaitTermination()
+
+
+def _drain(spark: SparkSession, options: Namespace) -> None:
+    """curate a waiting topic in batches of limited size, and show the backlog after each"""
+    price = curation.ingest_day_pricing(options.rates, options.time_zone)
+    job = BacklogDrain(spark, options.output, price, options.time_zone)
+    job.drain(_topic(spark, options), options.batch_size).progress().sort("batch_no").show()
 
 
 def _load_continuously(spark: SparkSession, options: Namespace) -> None:
     """load landed files as they appear, instead of closing each night"""
-    landing = LandingFolders(spark, options.landing)
+    landing = LandingFolders(spark, options.landing, options.subfolder)
     LandingLoad(landing, options.store).start(landing.stream(), options.every).awaitTermination()
 
 
-def _nightly(step: Callable, spark: SparkSession, options: Namespace) -> None:
-    nightly = NightlyClose(LandingFolders(spark, options.landing), options.store, options.time_zone)
-    days = options.day, options.until or options.day
-    step(nightly, *days)
-    status = nightly.status()
-    status.where(status.ingest_date.between(*days)).orderBy("ingest_date").show(truncate=False)
+def _close_step(step: Callable, spark: SparkSession, options: Namespace) -> None:
+    step(close := _close(spark, options), *_days(options))
+    _show_days(close.status(), options)
+
+
+def _nightly(spark: SparkSession, options: Namespace) -> None:
+    """close, send the day's rows to the database, refresh, and list the merged files"""
+    nightly = NightlyRun(_close(spark, options), _database(spark, options))
+    nightly.run(*_days(options))
+    _show_days(nightly.status(), options)
+
+
+def _purge_list(spark: SparkSession, options: Namespace) -> None:
+    """list the landed files that are safe to delete"""
+    write_purge_list(_close(spark, options), options.output).groupBy("verdict").count().show()
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """bring back from the archives the rows that the warehouse has lost"""
+    restore(_close(spark, options), _restatement(spark, options).fraud()).sort("ingest_date").show()
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """merge the warehouse's loads of one month, or of all, into few files"""
+    _print_superseded(merge_loads(_warehouse(spark, options), options.month))
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """apply a batch of chargeback notices to the warehouse and its summary"""
+    _restatement(spark, options).apply(options.batch, _table(spark, "chargebacks", options.notices))
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """erase the users who asked for it from the stores"""
+    requests = _table(spark, "erasure_requests", options.requests)
+    erase_users(requests, stores_under(spark, options.store), f"{options.store}/receipts")
 
 
 def _import_history(spark: SparkSession, options: Namespace) -> None:
@@ -108,7 +154,7 @@ def _import_history(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """update the dashboard's summary for an ingest day, or without --day rebuild it"""
-    summary = SpendSummary(_warehouse(spark, options), f"{options.store}/summary")
+    summary = _summary(spark, options)
     if options.day:
         summary.refresh(options.day)
     else:
@@ -121,9 +167,8 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
 
 
 def _copy_to_database(spark: SparkSession, options: Namespace) -> None:
-    """append the warehouse's new rows to the reporting database"""
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    ReportingDatabase(spark, options.url, properties).load(_warehouse(spark, options).read())
+    """append all rows that the reporting database lacks"""
+    _database(spark, options).load(_warehouse(spark, options).read())
 
 
 def _dimensions(spark: SparkSession, options: Namespace) -> None:
@@ -158,29 +203,76 @@ def _table(spark: SparkSession, kind: str, path: str) -> DataFrame:
 
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic_name)
-    return FolderTopic(spark, options.topic_folder, options.topic_name)
+        return KafkaTopic(spark, options.kafka, options.topic_name, **options.kafka_options)
+    return FolderTopic(spark, options.topic_folder, options.topic_name, options.partitions)
+
+
+def _close(spark: SparkSession, options: Namespace) -> NightlyClose:
+    landing = LandingFolders(spark, options.landing, options.subfolder)
+    return NightlyClose(landing, options.store, options.time_zone)
+
+
+def _database(spark: SparkSession, options: Namespace) -> ReportingDatabase:
+    return ReportingDatabase(spark, options.url, options.properties, connections=options.tasks)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, f"{options.store}/warehouse")
 
 
+def _summary(spark: SparkSession, options: Namespace) -> SpendSummary:
+    return SpendSummary(_warehouse(spark, options), f"{options.store}/summary")
+
+
+def _restatement(spark: SparkSession, options: Namespace) -> FraudRestatement:
+    return FraudRestatement(_summary(spark, options), f"{options.store}/fraud")
+
+
+def _days(options: Namespace) -> tuple[date, date]:
+    return options.day, options.until or options.day
+
+
+def _show_days(status: DataFrame, options: Namespace) -> None:
+    status.where(status.ingest_date.between(*_days(options))).sort("ingest_date").show(366, False)
+
+
+def _print_superseded(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"superseded: {folder}")
+
+
+def _settings(path: str) -> dict[str, str]:
+    """Settings come from a file, so that no password shows in the list of processes."""
+    return json.loads(Path(path).read_text())
+
+
 def _parser() -> ArgumentParser:
-    topic, trigger, store, landing, days = (ArgumentParser(add_help=False) for _ in range(5))
+    topic, trigger, store, landing, days, zone, database = (
+        ArgumentParser(add_help=False) for _ in range(7)
+    )
     where = topic.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     where.add_argument("--topic-folder", help="a folder that stands in for the topic")
     topic.add_argument("--topic-name", default=TOPIC_NAME)
+    topic.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="of a folder")
+    topic.add_argument(
+        "--kafka-options", type=_settings, default={}, help="JSON file of connector options"
+    )
     trigger.add_argument("--every", default=DEFAULT_INTERVAL, help="default: %(default)s")
     trigger.add_argument(
         "--once", dest="every", action="store_const", help="process what is there and stop"
     )
     store.add_argument("--store", required=True, help="root of the warehouse and its companions")
     landing.add_argument("--landing", required=True, help="root of the daily landing folders")
+    landing.add_argument("--subfolder", default="", help="where the files lie in each day's folder")
     days.add_argument("--day", required=True, type=date.fromisoformat, help="as YYYY-MM-DD")
     days.add_argument("--until", type=date.fromisoformat, help="last day of a range")
-    days.add_argument("--time-zone", default=LOCAL_ZONE, help="default: %(default)s")
+    zone.add_argument("--time-zone", default=LOCAL_ZONE, help="default: %(default)s")
+    database.add_argument("--url", required=True, help="JDBC address")
+    database.add_argument(
+        "--properties", type=_settings, default={}, help="JSON file of connection settings"
+    )
+    database.add_argument("--connections", dest="tasks", type=int, default=4, help="used at once")
 
     parser = ArgumentParser(prog="cardflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -194,14 +286,20 @@ def _parser() -> ArgumentParser:
     option("--exports", required=True, help="folder of CSV exports")
     option("--marks", required=True, help="folder where the publisher keeps its progress")
 
-    option = command("stream", _stream, topic, trigger)
+    option = command("stream", _stream, topic, trigger, zone)
     option("job", choices=_STREAMS)
     option("--output", required=True, help="the stream's folder; for curation, the landing root")
     option("--rates", help="Parquet table of the rate service's responses")
     option("--cards", help="the cards table that the dimensions command stores")
     option("--model", help="the fraud model that the train command saves")
     option("--lateness", help="such as '6 hours': drop later messages and the state kept for them")
-    option("--time-zone", default=LOCAL_ZONE, help="for curation; default: %(default)s")
+    option("--batch-size", type=int, help="the most messages in one batch")
+    option("--compact", action="store_true", help="first store each day of its tables as one")
+
+    option = command("drain", _drain, topic, zone)
+    option("--output", required=True, help="the landing root")
+    option("--rates", required=True)
+    option("--batch-size", required=True, type=int, help="the most messages in one batch")
 
     for name, step, about in (
         ("close", NightlyClose.close, "load, archive and balance a day's landed files"),
@@ -209,16 +307,23 @@ def _parser() -> ArgumentParser:
         ("load", NightlyClose.load, "only load a day's landed files"),
         ("compact", NightlyClose.compact, "only archive a day's landed files"),
     ):
-        command(name, partial(_nightly, step), landing, store, days, about=about)
+        command(name, partial(_close_step, step), landing, store, days, zone, about=about)
+    command("nightly", _nightly, landing, store, days, zone, database)
+    command("purge-list", _purge_list, landing, store, zone)("--output", required=True)
+    command("restore", _restore, landing, store, zone)
     command("load-continuously", _load_continuously, landing, store, trigger)
 
     command("import-history", _import_history, store)("--transactions", required=True)
     command("refresh", _refresh, store)("--day", type=date.fromisoformat)
     command("repair", _repair, store)("--rates", required=True)
 
-    option = command("database", _copy_to_database, store)
-    option("--url", required=True, help="JDBC address")
-    option("--properties", type=Path, help="JSON file with connection settings such as the user")
+    command("database", _copy_to_database, store, database)
+    command("merge", _merge, store)("--month", type=date.fromisoformat, help="any day of it")
+    command("erase", _erase, store)("--requests", required=True)
+
+    option = command("restate", _restate, store)
+    option("--notices", required=True)
+    option("--batch", required=True, type=int, help="its number, above those applied before")
 
     option = command("dimensions", _dimensions, store)
     option("--users", required=True)

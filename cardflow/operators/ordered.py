@@ -6,6 +6,7 @@ in through a table with about one row per range.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,6 +93,15 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
+def in_batches(rows: DataFrame, row_id: str, count: int) -> list[DataFrame]:
+    """Cut rows into ``count`` equally wide ranges of an id, in order; none if there are no rows."""
+    low, high = rows.select(F.min(row_id), F.max(row_id)).first()
+    if low is None:
+        return []
+    cuts = [low + (high + 1 - low) * step // count for step in range(count + 1)]
+    return [rows.where(F.col(row_id).between(start, stop - 1)) for start, stop in pairwise(cuts)]
+
+
 def _hot_threshold(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
 

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.formats import csv_cells
+from cardflow.functions.formats import ESCAPED, csv_cells, unescaped
 from cardflow.functions.text import read_as
 from cardflow.operators.evaluation import evaluate_once
 from cardflow.operators.joins import broadcast_if_small, lookup
@@ -21,6 +21,9 @@ _ALIGNED = """
     ) END
 """
 
+# Where a malformed line seems to have the first declared field, if quotes count for nothing.
+_GUESS = """if(_record IS NULL, replace(get(split(line_text, ','), _positions[0]), '"'), NULL)"""
+
 
 def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
     """One row per non-empty line after the header, with the facts known about its file.
@@ -28,7 +31,7 @@ def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
     ``cells`` is a struct of the declared fields as text, null where empty or not in the header.
     ``extras`` maps the header's other names to their cells. A record is ``malformed``, and has
     neither, if its quotes don't close, its cell count differs from the header's, or its file has
-    no header.
+    no header. It has ``first_cell_guess`` instead.
     """
     layouts = with_header_names(files.headers).withColumns(_layout(fields)).drop("header", "names")
     lines = files.lines.where("line_no > 0 AND line_text <> ''")
@@ -41,13 +44,21 @@ def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
         "_record IS NULL AS malformed",
         f"struct({cells}) AS cells",
         "_record.extras AS extras",
+        f"{_GUESS} AS first_cell_guess",
     ).drop("_cells", "_record", *_layout(fields))
 
 
 @cache
 def typed_cells(fields: tuple[Field, ...]) -> dict[str, Column]:
     """Each field of ``cells`` in its declared type, null where missing or unreadable."""
-    return {field.name: read_as(F.col(f"cells.{field.name}"), field.type) for field in fields}
+    return {field.name: read_as(cell_value(field), field.type) for field in fields}
+
+
+def cell_value(field: Field) -> Column:
+    """A field of ``cells``, with the line breaks that its writer had to encode."""
+    cell = F.col(f"cells.{field.name}")
+    mark = F.try_element_at("extras", F.lit(ESCAPED))
+    return unescaped(cell, mark) if field.type == "string" else cell
 
 
 def with_header_names(headers: DataFrame) -> DataFrame:

@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 from cardflow.operators.joins import lookup
 
 
-def with_session_no(events: DataFrame, keys: Sequence[str], time: str, gap: int) -> DataFrame:
+def with_session_no(
+    events: DataFrame, keys: Sequence[str], time: str, gap: int, until: str | None = None
+) -> DataFrame:
     """Number each key's sessions from 1; a pause of more than ``gap`` starts the next.
 
-    ``time`` is a whole number in the unit of ``gap``. Events in one slot of that length are always
-    in the same session, so only the slots are put in order. However busy a key is, its window has
-    at most one row per slot.
+    ``time`` is a whole number in the unit of ``gap``, and an event may last ``until`` a later one.
+    Events that start in one slot of that length are always in the same session, so only the slots
+    are put in order. However busy a key is, its window has at most one row per slot.
     """
-    slotted = events.withColumn("_slot", F.expr(f"{time} - pmod({time}, {gap})"))
+    slotted = events.withColumn("_slot", F.expr(slot_start(time, gap)))
     slots = slotted.groupBy(*keys, "_slot").agg(
-        F.min(time).alias("first"), F.max(time).alias("last")
+        F.min(time).alias("first"), F.max(until or time).alias("last")
     )
     in_order = Window.partitionBy(*keys).orderBy("_slot")
-    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True))
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") - reached > gap, F.lit(True))
     numbered = slots.withColumn("starts", starts).select(
         *keys, "_slot", F.count_if("starts").over(in_order).cast("int").alias("session_no")
     )
     return lookup(slotted, numbered, [*keys, "_slot"], "inner").drop("_slot")
+
+
+def slot_start(time: str, length: int) -> str:
+    """An SQL expression for the start of the slot that a time falls in."""
+    return f"({time} - pmod({time}, {length}))"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.dates import parse_date, valid_clock
 from cardflow.functions.money import usd
+from cardflow.functions.text import read_as
 from cardflow.operators.payments import fill_defaults
 from cardflow.operators.records import typed_cells
 from cardflow.schemas import LANDED_FIELDS, WAREHOUSE_COLUMNS, WAREHOUSE_NAMES
@@ -15,6 +16,8 @@ from cardflow.sources.storage import materialize
 MALFORMED = "malformed"
 FITS = "reasons = ''"
 
+_PARSING = ["malformed", "cells", "extras", "first_cell_guess"]
+
 
 def broken_rules(ignore: tuple[str, ...] = ()) -> Column:
     """The rules that a row in warehouse form breaks, sorted and comma-separated; empty if none."""
@@ -40,12 +43,17 @@ def check_records(records: DataFrame) -> DataFrame:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The records that fit, in warehouse form, with their origin."""
-    return checked.where(FITS).drop("line_text", "malformed", "cells", "extras", "reasons")
+    return checked.where(FITS).drop("line_text", "reasons", *_PARSING)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """The records that don't fit, as they were written, with their origin and reasons."""
-    return checked.where(f"NOT {FITS}").drop("malformed", "cells", "extras", *WAREHOUSE_NAMES)
+    """The records that don't fit, as they were written, with origin, reasons and ``user_id``.
+
+    The user of a malformed record is a guess, by which an erasure can still find it.
+    """
+    user = F.coalesce("user_id", read_as(F.col("first_cell_guess"), "bigint"))
+    named = checked.where(f"NOT {FITS}").withColumn("_user", user)
+    return named.drop(*_PARSING, *WAREHOUSE_NAMES).withColumnRenamed("_user", "user_id")
 
 
 def stored_once(checked: DataFrame, keep_cells: bool = False) -> DataFrame:

@@ -1,63 +1,72 @@
 """The stored tables that describe users, cards and merchants, and the wide table joining them."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_as_double, ratio, usd
-from cardflow.functions.text import folded
+from cardflow.functions.text import folded, read_as
 from cardflow.operators.deliveries import CARDS, HOLDERS, Dimension
 from cardflow.operators.joins import lookup
-from cardflow.operators.ordered import with_preceding
+from cardflow.operators.ordered import in_batches, with_preceding
 from cardflow.operators.payments import IS_ONLINE
-from cardflow.schemas import CARD, TABLES
-from cardflow.sources.csvfiles import read_csv, write_csv
-from cardflow.sources.storage import scratch_folder, short_lived_scratch
-from cardflow.sources.tables import (
-    BatchTable,
-    KeyedTable,
-    read_table,
-    read_warehouse,
-    replace_table,
-)
+from cardflow.operators.records import cell_value, read_records
+from cardflow.schemas import CARD, TABLES, Field
+from cardflow.sources import textfiles
+from cardflow.sources.csvfiles import write_csv
+from cardflow.sources.logs import ChangeLog
+from cardflow.sources.storage import materialize, scratch_folder, short_lived_scratch
+from cardflow.sources.tables import BatchTable, read_table, read_warehouse, replace_table
 
 
+@short_lived_scratch()
 def store_snapshot(
     spark: SparkSession, dimension: Dimension, csv_path: str, path: str
 ) -> DataFrame:
     """Replace the table at ``path`` with the current rows of the CSV deliveries, and return it.
 
-    Rows without a key go to ``<path>_unkeyed``.
+    Fields go by header name. Rows without a key go to ``<path>_unkeyed``, and malformed lines to
+    ``<path>_malformed``.
     """
-    deliveries = read_csv(spark, csv_path, TABLES[dimension.table])
+    declared = [column.split() for column in TABLES[dimension.table].split(", ")]
+    # The first field is the one that is guessed for a malformed line.
+    user_first = sorted(declared, key=lambda column: column[0] != "user_id")
+    fields = tuple(Field(name, name, kind) for name, kind in user_first)
+    values = {
+        f.name: cell_value(f) if f.type == "string" else read_as(cell_value(f), f.type)
+        for f in fields
+    }
+    records = read_records(textfiles.from_folder(spark, csv_path), fields).withColumns(values)
+    records = materialize(records.drop("cells", "extras"))
+    guess = read_as(F.col("first_cell_guess"), "bigint").alias("user_id")
+    malformed = records.where("malformed").select("file_id", "line_no", guess, "line_text")
+    replace_table(malformed, f"{path}_malformed")
+    deliveries = records.where("NOT malformed").select(*(name for name, _ in declared))
     replace_table(deliveries.where(f"NOT {dimension.has_key}"), f"{path}_unkeyed")
     return replace_table(dimension.current(deliveries), path)
 
 
 class CardTable:
-    """The current row of every card, kept up to date one batch of deliveries at a time."""
+    """The current row of every card. A batch of deliveries writes only the cards that it names."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        bookkeeping = "updates bigint, stale_rows bigint, last_row_id bigint, bucket int"
-        schema = f"{TABLES[CARDS.table]}, {bookkeeping}"
-        self._cards = KeyedTable(spark, f"{path}/cards", schema, CARD, "bucket")
-        self._bucket = F.pmod(F.xxhash64(*CARD), F.lit(buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{TABLES[CARDS.table]}, updates bigint, stale_rows bigint, last_row_id bigint"
+        self._cards = ChangeLog(spark, f"{path}/cards", schema, CARD)
         self.unkeyed = BatchTable(spark, f"{path}/unkeyed", TABLES[CARDS.table])
 
     def read(self) -> DataFrame:
-        return self._cards.read().drop("last_row_id", "bucket")
+        return self._cards.read().drop("last_row_id")
 
     @short_lived_scratch()
     def apply(self, batch_no: int, batch: DataFrame) -> None:
         """Upsert a batch; batches must come in ``card_row_id`` order, and may be replayed.
 
         A row exported before the one it would replace is stale and only counted. Each card
-        remembers the last row it has seen, which is what makes a replay harmless.
+        remembers the last row it has seen, so rows that come again in a later batch do no harm.
         """
-        self.unkeyed.write(batch_no, batch.where(f"NOT {CARDS.has_key}"))
-        arrivals = batch.where(CARDS.has_key).withColumn("bucket", self._bucket)
-        stored = self._cards.around(arrivals).join(arrivals, CARD, "left_semi")
+        if self.unkeyed.has(batch_no):
+            return
+        arrivals = batch.where(CARDS.has_key)
+        stored = self._cards.before(batch_no).join(arrivals, CARD, "left_semi")
         progress = stored.selectExpr(*CARD, "last_row_id AS seen", "exported_on AS stored_on")
         unseen = lookup(arrivals, progress, CARD).where("seen IS NULL OR card_row_id > seen")
         judged = with_preceding(
@@ -79,7 +88,8 @@ class CardTable:
                 F.max("last_row_id").alias("last_row_id"),
             )
         )
-        self._cards.upsert(merged.select("*", "row.*"))
+        self._cards.upsert(batch_no, merged.select("*", "row.*"))
+        self.unkeyed.write(batch_no, batch.where(f"NOT {CARDS.has_key}"))
 
 
 def holder_history(deliveries: DataFrame) -> DataFrame:
@@ -180,11 +190,8 @@ def card_dimension_upsert(spark: SparkSession, data_dir: str, batches: int = 3)
     """Build the card table by applying all deliveries in batches of about equal size."""
     deliveries = read_table(spark, data_dir, CARDS.table)
     table = CardTable(spark, scratch_folder(spark, "cards"))
-    low, high = deliveries.selectExpr("min(card_row_id)", "max(card_row_id)").first()
-    if low is not None:
-        cuts = [low + (high + 1 - low) * step // batches for step in range(batches + 1)]
-        for batch_no, (start, stop) in enumerate(pairwise(cuts)):
-            table.apply(batch_no, deliveries.where(F.col("card_row_id").between(start, stop - 1)))
+    for batch_no, batch in enumerate(in_batches(deliveries, CARDS.row_id, batches)):
+        table.apply(batch_no, batch)
     return table.read().select(
         *CARD,
         "card_row_id",

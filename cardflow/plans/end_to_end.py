@@ -12,10 +12,9 @@ from cardflow.operators.payments import scrub_missing
 from cardflow.operators.rates import latest_rate, with_fixed_rate
 from cardflow.operators.validation import check_records, rejected, stored_once
 from cardflow.plans.summaries import summarize
-from cardflow.sources.csvfiles import DIALECT
 from cardflow.sources.storage import scratch_folder, short_lived_scratch
-from cardflow.sources.tables import read_for_parsing, read_table
-from cardflow.sources.topic import FolderTopic
+from cardflow.sources.tables import read_table
+from cardflow.sources.topic import FolderTopic, headers_from
 from cardflow.sources.warehouse import Quarantine, Warehouse
 from cardflow.streaming.curation import Curation
 
@@ -27,15 +26,15 @@ def run_all_stages(export: DataFrame, rate: Decimal | None, root: str) -> DataFr
     """
     spark = export.sparkSession
     topic = FolderTopic(spark, f"{root}/topic")
-    topic.publish(scrub_missing(export).select(encoded_payment().alias("msg_value")))
+    message = encoded_payment().alias("msg_value"), headers_from("source_seq")
+    topic.publish(scrub_missing(export).select(*message))
 
     curation = Curation(spark, f"{root}/landing", partial(with_fixed_rate, rate=rate))
     curation.run_once(topic.stream())
 
     warehouse = Warehouse(spark, f"{root}/warehouse")
     with short_lived_scratch():
-        line_text = F.to_csv(F.col("cells"), DIALECT)
-        checked = stored_once(check_records(curation.records()).withColumn("line_text", line_text))
+        checked = stored_once(check_records(curation.records()))
         Quarantine(spark, f"{root}/quarantine").write(1, rejected(checked))
         warehouse.load(1, checked)
 
@@ -47,6 +46,6 @@ def run_all_stages(export: DataFrame, rate: Decimal | None, root: str) -> DataFr
 
 def export_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily non-fraud spending of the history export, at the rate of the latest response."""
-    export = read_for_parsing(spark, data_dir, "card_transactions")
+    export = read_table(spark, data_dir, "card_transactions")
     rate = latest_rate(read_table(spark, data_dir, "fx_responses"))
     return money_as_double(run_all_stages(export, rate, scratch_folder(spark, "stages")))

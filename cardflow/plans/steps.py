@@ -33,7 +33,7 @@ from cardflow.sources.landing import (
     classify_entries,
 )
 from cardflow.sources.storage import materialize, scratch_folder
-from cardflow.sources.tables import read_for_parsing, read_history, read_table, read_warehouse
+from cardflow.sources.tables import read_history, read_table, read_warehouse
 from cardflow.sources.topic import FolderTopic, header_number, headers_from
 from cardflow.sources.warehouse import ORIGIN
 
@@ -59,7 +59,7 @@ def json_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history export to a new topic, and tell where each row was delivered."""
     topic = FolderTopic(spark, f"{scratch_folder(spark, 'topic')}/messages")
-    rows = scrub_missing(read_for_parsing(spark, data_dir, "card_transactions"))
+    rows = scrub_missing(read_table(spark, data_dir, "card_transactions"))
     topic.publish(rows.select(encoded_payment().alias("msg_value"), headers_from("source_seq")))
     return topic.read().select(
         header_number("source_seq"), "topic", *MESSAGE_ID, message_text().alias("message")
@@ -74,7 +74,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_parse_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each retained message as typed fields, with corrupt ones marked rather than dropped."""
-    messages = parse_messages(read_for_parsing(spark, data_dir, "pos_messages"))
+    messages = parse_messages(read_table(spark, data_dir, "pos_messages"))
     return messages.select(*MESSAGE_ID, "corrupt", *WIRE_NAMES)
 
 

@@ -116,4 +116,8 @@ TABLES = {
         "card_row_id bigint, user_id bigint, card int, exported_on date, brand string, "
         "card_type string, has_chip string, credit_limit string, opened string, expires string"
     ),
+    "chargebacks": (
+        "chargeback_id bigint, transaction_id bigint, opened_on date, reason string, outcome string"
+    ),
+    "erasure_requests": "request_id bigint, user_id bigint, requested_on date",
 }

@@ -1,9 +1,14 @@
-"""The CSV files that these jobs write, in a dialect that gives every value back unchanged."""
+"""The CSV files that these jobs write. Each record is one line, so any file can be split."""
+
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.dates import DAY_NAME_FORMAT, day_name
+from cardflow.functions.formats import on_one_line
 from cardflow.sources import storage
 from cardflow.sources.tables import no_rows
 
@@ -11,40 +16,31 @@ DIALECT = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose values may hold line breaks is read by one task, so its size is limited.
-UNSPLITTABLE_FILE_ROWS = 250_000
-
-
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: str, line_breaks: bool = True
-) -> DataFrame:
-    """Read files by column position. An empty cell is null and ``""`` is empty text."""
-    # Spark reads "" as null too, unless null has a spelling of its own: here a noncharacter.
-    options = DIALECT | {"nullValue": "\uffff", "multiLine": str(line_breaks)}
-    return spark.read.schema(schema).options(**options).csv(paths)
+_MOVES_AT_ONCE = 32
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    rows.write.options(**DIALECT, maxRecordsPerFile=UNSPLITTABLE_FILE_ROWS).csv(path)
+    """Write rows so that every value can be read back unchanged, empty texts too."""
+    on_one_line(rows, keep_empty=True).write.options(**DIALECT).csv(path)
 
 
 class DailyFolders:
     """CSV files in one folder per day, named ``<prefix>ddMMyyyy``, added exactly once.
 
-    A delivery is written to a hidden folder and then moved into place file by file. Readers never
+    A delivery is written to a hidden folder, and its files are then moved into place. Readers never
     see part of a file or the leftovers of a failed task, and a delivery that is repeated only
-    finishes the moves.
+    finishes the moves. No value may hold a line feed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str, line_breaks: bool):
+    def __init__(self, spark: SparkSession, root: str, prefix: str):
         self.spark = spark
         self.root = root
         self.prefix = prefix
-        self.line_breaks = line_breaks
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery was written and all its files are in place."""
@@ -55,25 +51,35 @@ class DailyFolders:
         """Add rows to the folders of their ``ingest_date``, in files named after the delivery."""
         staging = self._staging(delivery)
         if not storage.is_complete(self.spark, staging):
-            routed = rows.withColumn(
-                "_day", day_name(self.prefix, "ingest_date")
-            ).drop("ingest_date")
-            file_rows = UNSPLITTABLE_FILE_ROWS if self.line_breaks else 0
-            writer = storage.marked_writer(routed).options(**DIALECT, maxRecordsPerFile=file_rows)
+            routed = rows.withColumn("_day", day_name(self.prefix, "ingest_date"))
+            writer = storage.marked_writer(routed.drop("ingest_date")).options(**DIALECT)
             writer.option("partitionOverwriteMode", "static").partitionBy("_day").csv(staging)
-        for path in self._staged_files(delivery):
+
+        def move_in(path: str) -> None:
             folder, name = path.rpartition("_day=")[2].split("/")
             storage.move(self.spark, path, f"{self.root}/{folder}/{delivery}-{name}")
 
-    def read(self, schema: str, delivery: str | None = None) -> DataFrame:
-        """The rows now in place, of one delivery or of all, with their ``ingest_date``."""
-        folders = f"{self.root}/{self.prefix}*"
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(move_in, self._staged_files(delivery)))
+
+    def replace_day(self, day: date, rows: DataFrame) -> None:
+        """Store rows in place of all that a day's folder holds."""
+        writer = rows.drop("ingest_date").write.mode("overwrite").options(**DIALECT)
+        writer.csv(f"{self.root}/{self.prefix}{_spelled(day)}")
+
+    def read(self, schema: str, delivery: str | None, days: Sequence[date] = ()) -> DataFrame:
+        """The rows now in place with their ``ingest_date``: all, one delivery's or some days'.
+
+        Columns go by position, and an empty cell is null.
+        """
+        names = "{" + ",".join(map(_spelled, days)) + "}" if days else "*"
+        folders = f"{self.root}/{self.prefix}{names}"
         paths = storage.glob(self.spark, f"{folders}/{delivery}-part-*" if delivery else folders)
         if not paths:
             return no_rows(self.spark, f"ingest_date date, {schema}")
         in_root = F.substring_index("_metadata.file_path", "/", -2)
         day = F.try_to_date(F.substring(in_root, len(self.prefix) + 1, 8), DAY_NAME_FORMAT)
-        rows = read_csv(self.spark, paths, schema, self.line_breaks)
+        rows = self.spark.read.schema(schema).options(**DIALECT).csv(paths)
         return rows.select(day.alias("ingest_date"), "*")
 
     def _staging(self, delivery: str) -> str:
@@ -81,3 +87,7 @@ class DailyFolders:
 
     def _staged_files(self, delivery: str) -> list[str]:
         return storage.glob(self.spark, f"{self._staging(delivery)}/_day=*/part-*")
+
+
+def _spelled(day: date) -> str:
+    return f"{day:%d%m}{day.year:04d}"

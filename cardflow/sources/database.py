@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,26 @@ from cardflow.sources import storage
 
 logger = logging.getLogger(__name__)
 
+JDBC_URL = "spark.cardflow.jdbcUrl"
+
 _COLUMNS = (WAREHOUSE_ID, *WAREHOUSE_COLUMNS)
 _KEY = WAREHOUSE_ID.reporting_name
-_DEFAULT_TEXT_LENGTH = 255
 _LOAD_ATTEMPTS = 3
 _ROWS_PER_CALL = 10_000
 _DERBY_STOPPED = "08006"
 
+# The rules count code points. These databases count UTF-16 units, up to two for each, so their
+# columns are twice as wide and a check with this expression enforces the rule.
+_CODE_POINTS = {
+    "derby": "CODE_POINTS({})",
+    "sqlserver": "LEN(({} + '.') COLLATE Latin1_General_100_CS_AS_SC) - 1",
+}
+_DERBY_FUNCTION = """
+    CREATE FUNCTION CODE_POINTS(TEXT VARCHAR(32672)) RETURNS INT
+    LANGUAGE JAVA PARAMETER STYLE JAVA DETERMINISTIC NO SQL RETURNS NULL ON NULL INPUT
+    EXTERNAL NAME 'com.ibm.icu.text.UTF16.countCodePoint'
+"""
+
 
 class ReportingDatabase:
     """The ``TRANSACTIONS`` table behind a JDBC address.
@@ -43,19 +56,25 @@ class ReportingDatabase:
         self.properties = dict(properties or {})
         self.table = table
         self.connections = connections
+        self._dialect = url.split(":")[1]
 
     def create_table(self) -> None:
         """Create the table with its key and rules, unless it exists."""
         with closing(_connect(self.spark, self.url, self.properties)) as connection:
             catalog = connection.getMetaData()
             spellings = {self.table, self.table.upper(), self.table.lower()}
-            if not any(catalog.getTables(None, None, name, None).next() for name in spellings):
-                connection.createStatement().executeUpdate(self.table_definition())
+            if any(catalog.getTables(None, None, name, None).next() for name in spellings):
+                return
+            can_count = catalog.getFunctions(None, None, "CODE_POINTS").next()
+            if self._dialect == "derby" and not can_count:
+                connection.createStatement().executeUpdate(_DERBY_FUNCTION)
+            connection.createStatement().executeUpdate(self.table_definition())
 
     def table_definition(self) -> str:
         columns = [
             f'"{column.reporting_name}" {self._sql_type(column)}'
             + (" NOT NULL" if column.required else "")
+            + self._length_check(column)
             for column in _COLUMNS
         ]
         key = f'PRIMARY KEY ("{_KEY}")'
@@ -65,15 +84,20 @@ class ReportingDatabase:
     def load(self, transactions: DataFrame) -> None:
         """Append the transactions that keep the warehouse rules and whose ids the table lacks.
 
-        A task that is lost just after its commit runs into the primary key when Spark tries it
-        again. The load then starts over from what the table holds; a lasting error is raised.
+        Only their own range of ids is read back, so a night's load never touches earlier ones. A
+        task that is lost just after its commit runs into the primary key when Spark tries it again.
+        The load then starts over from what the table holds; a lasting error is raised.
         """
         self.create_table()
+        low, high = transactions.select(F.min("transaction_id"), F.max("transaction_id")).first()
+        if low is None:
+            return
         valid = transactions.select(*(c.name for c in _COLUMNS)).where(broken_rules() == "")
         # Relational databases have no NaN.
         valid = valid.withColumn("zip", not_nan(F.col("zip")))
         for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
-            missing = storage.materialize(valid.join(self.read(), "transaction_id", "left_anti"))
+            present = self._between(low, high)
+            missing = storage.materialize(valid.join(present, "transaction_id", "left_anti"))
             try:
                 self._insert(missing)
                 return
@@ -84,11 +108,18 @@ class ReportingDatabase:
 
     def read(self) -> DataFrame:
         """The table under the warehouse's column names, read in parallel by ranges of ids."""
-        low, high = self._id_bound("MIN"), self._id_bound("MAX")
+        return self._between(*(self._figure(f'{end}("{_KEY}")') for end in ("MIN", "MAX")))
+
+    def row_count(self) -> int:
+        return self._figure("COUNT_BIG(*)" if self._dialect == "sqlserver" else "COUNT(*)")
+
+    def _between(self, low: int, high: int) -> DataFrame:
+        """A range of ids, which the database finds by its key."""
         rows = self.spark.read.option("fetchsize", _ROWS_PER_CALL).jdbc(
             self.url, self.table, _KEY, low, high, self.connections, properties=self.properties
         )
-        return rows.withColumnsRenamed({c.reporting_name: c.name for c in _COLUMNS})
+        names = {column.reporting_name: column.name for column in _COLUMNS}
+        return rows.where(F.col(_KEY).between(low, high)).withColumnsRenamed(names)
 
     def _insert(self, transactions: DataFrame) -> None:
         rows = transactions.withColumnsRenamed({c.name: c.reporting_name for c in _COLUMNS})
@@ -100,10 +131,10 @@ class ReportingDatabase:
                 writer = by_id.write.option("batchsize", _ROWS_PER_CALL)
                 writer.jdbc(self.url, self.table, "append", self.properties)
 
-    def _id_bound(self, aggregate: str) -> int:
-        """The table's least or greatest id, 0 if it is empty."""
-        query = f'SELECT {aggregate}("{_KEY}") FROM {self.table}'
+    def _figure(self, aggregate: str) -> int:
+        """A whole number that the database computes over the table; 0 in place of null."""
         with closing(_connect(self.spark, self.url, self.properties)) as connection:
+            query = f"SELECT {aggregate} FROM {self.table}"
             result = connection.createStatement().executeQuery(query)
             result.next()
             return result.getLong(1)
@@ -111,9 +142,24 @@ class ReportingDatabase:
     def _sql_type(self, column: WarehouseColumn) -> str:
         if column.type != "string":
             return "DOUBLE PRECISION" if column.type == "double" else column.type.upper()
-        # The rules count code points. Databases count UTF-16 units, up to two for each.
-        units = 2 * (column.max_length or _DEFAULT_TEXT_LENGTH)
-        return f"{'NVARCHAR' if self.url.startswith('jdbc:sqlserver:') else 'VARCHAR'}({units})"
+        if column.name == "txn_time":
+            return "CHAR(8)"
+        size = column.max_length * (2 if self._dialect in _CODE_POINTS else 1)
+        return f"{'NVARCHAR' if self._dialect == 'sqlserver' else 'VARCHAR'}({size})"
+
+    def _length_check(self, column: WarehouseColumn) -> str:
+        if not column.max_length or self._dialect not in _CODE_POINTS:
+            return ""
+        length = _CODE_POINTS[self._dialect].format(f'"{column.reporting_name}"')
+        return f" CHECK ({length} <= {column.max_length})"
+
+
+@contextmanager
+def rehearsal_database(spark: SparkSession) -> Iterator[ReportingDatabase]:
+    """The database named in ``spark.cardflow.jdbcUrl``, or else an embedded one."""
+    configured = spark.conf.get(JDBC_URL, None)
+    with nullcontext(configured) if configured else embedded_database(spark) as url:
+        yield ReportingDatabase(spark, url)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from datetime import date
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from cardflow.operators.records import read_records
 from cardflow.operators.validation import check_records
 from cardflow.schemas import LANDED_FIELDS, TABLES
 from cardflow.sources import storage, textfiles
+from cardflow.sources.files import list_entries, read_files
 from cardflow.sources.tables import no_rows, read_table
 from cardflow.sources.textfiles import TextFiles
 
@@ -21,43 +23,47 @@ IS_DISCOVERED = "arrival = 'discovered'"
 IS_LATE = "arrival = 'late'"
 IS_FILE = "arrival <> 'other'"
 
-_FEW_FILES = 1000
-
 
 class LandingZone(Protocol):
     spark: SparkSession
 
     def listing(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The entries now in at least these days' folders, as in ``landed_files``."""
+        """The entries now in at least these days' folders: ``landed_files`` and ``path``."""
 
     def contents(self, files: DataFrame) -> TextFiles:
-        """The lines of at least these files, given by ``file_id`` and ``ingest_date``."""
+        """The lines of at least these entries, and just their headers with ``ingest_date``."""
 
     def release(self, files: DataFrame) -> None:
         """Give up files that are safely archived. Only a zone that made its files removes them."""
 
 
-def classify_entries(
-    listing: DataFrame,
-    first_day: date | None = None,
-    last_day: date | None = None,
-    time_zone: str = LOCAL_ZONE,
-) -> DataFrame:
-    """The entries of the daily folders in a range, with ``ingest_date`` and ``arrival``.
+def with_arrival(listing: DataFrame, time_zone: str = LOCAL_ZONE) -> DataFrame:
+    """Add each entry's folder day as ``ingest_date``, null if it has none, and its ``arrival``.
 
     A file is ``discovered`` if it was last modified on its folder's day and ``late`` if not.
-    Anything else, such as a directory, is ``other``. A range may be open at either end.
+    Anything else, such as a directory, is ``other``.
     """
-    day = F.col("ingest_date")
-    on_its_day = local_date(F.timestamp_millis("modified_ms"), time_zone) == day
+    on_its_day = local_date(F.timestamp_millis("modified_ms"), time_zone) == F.col("ingest_date")
     arrival = (
         F.when(F.col("entry_type") != "FILE", "other")
         .when(on_its_day, "discovered")
         .otherwise("late")
     )
     entries = listing.withColumn("ingest_date", named_day(FOLDER_PREFIX, F.col("folder")))
+    return entries.withColumn("arrival", arrival)
+
+
+def classify_entries(
+    listing: DataFrame,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    time_zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """The entries of the daily folders in a range, :func:`with_arrival`. An end may be open."""
+    day = F.col("ingest_date")
+    entries = with_arrival(listing, time_zone)
     entries = entries.where(day >= first_day if first_day else day.isNotNull())
-    return (entries.where(day <= last_day) if last_day else entries).withColumn("arrival", arrival)
+    return entries.where(day <= last_day) if last_day else entries
 
 
 def folder_days(files: DataFrame) -> list[date]:
@@ -67,13 +73,7 @@ def folder_days(files: DataFrame) -> list[date]:
 
 def checked_records(zone: LandingZone, files: DataFrame) -> DataFrame:
     """The records of the given files, with their ``ingest_date``, checked for the warehouse."""
-    contents = zone.contents(files)
-    headers = lookup(
-        files.select("file_id", "ingest_date"),
-        contents.headers.select("file_id", "header"),
-        ["file_id"],
-    )
-    records = read_records(TextFiles(contents.lines, headers), LANDED_FIELDS)
+    records = read_records(zone.contents(files), LANDED_FIELDS)
     return check_records(records.where("ingest_date IS NOT NULL"))
 
 
@@ -85,78 +85,76 @@ class CapturedLanding:
         self.data_dir = data_dir
 
     def listing(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "landed_files")
+        entries = read_table(self.spark, self.data_dir, "landed_files")
+        return entries.withColumn("path", F.concat_ws("/", "folder", "path_suffix"))
 
     def contents(self, files: DataFrame | None = None) -> TextFiles:
-        return textfiles.from_table(self.spark, self.data_dir, "landed_lines")
+        lines, headers = textfiles.from_table(self.spark, self.data_dir, "landed_lines")
+        if files is not None:
+            headers = lookup(files.select("file_id", "ingest_date"), headers, ["file_id"])
+        return TextFiles(lines, headers)
 
     def release(self, files: DataFrame) -> None:
         """Captured tables are never changed."""
 
 
 class LandingFolders:
-    """Landing folders on a file system. Like any Spark scan, this skips hidden and empty files."""
+    """Landing folders on a file system, whose files may lie in a ``subfolder`` of each day's."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, subfolder: str = ""):
         self.spark = spark
         self.root = root
+        self._inner = f"/{subfolder.strip('/')}" if subfolder else ""
+        self._depth = 2 + self._inner.count("/")
         self._pattern = f"{root}/{FOLDER_PREFIX}{'[0-9]' * 8}"
 
     def listing(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """Every entry with its ``path``, whatever its name and size."""
         first, last = (first_day or date.min).isoformat(), (last_day or date.max).isoformat()
         folders = [
-            folder
+            folder + self._inner
             for folder in storage.glob(self.spark, self._pattern)
             if first <= f"{folder[-4:]}-{folder[-6:-4]}-{folder[-8:-6]}" <= last
         ]
         if not folders:
-            return no_rows(self.spark, TABLES["landed_files"])
-        # Only the path in the metadata is escaped in the same way as that of a text scan.
-        files = self.spark.read.load(folders, format="binaryFile").selectExpr(
-            "_metadata.file_path AS path",
-            "substring_index(path, '/', -1) AS path_suffix",
-            "'FILE' AS entry_type",
-            "unix_millis(modificationTime) AS modified_ms",
-            "length AS size_bytes",
+            return no_rows(self.spark, f"{TABLES['landed_files']}, path string")
+        return list_entries(self.spark.createDataFrame(pa.table({"path": folders}))).select(
+            self._file_id().alias("file_id"),
+            self._folder_name().alias("folder"),
+            F.substring_index("path", "/", -1).alias("path_suffix"),
+            "entry_type",
+            "modified_ms",
+            "size_bytes",
+            "path",
         )
-        identity = self._file_id().alias("file_id"), _folder_name().alias("folder")
-        return files.select(*identity, "*").drop("path")
 
     def contents(self, files: DataFrame) -> TextFiles:
-        names = (f"{FOLDER_PREFIX}{day:%d%m}{day.year:04d}" for day in folder_days(files))
-        folders = [f"{self.root}/{name}" for name in names]
-        text = textfiles.scan_lines(self.spark.read, folders)
-        ids = [row.file_id for row in files.select("file_id").take(_FEW_FILES + 1)]
-        if len(ids) <= _FEW_FILES:
-            # Spark applies this to its list of files, so a few late ones don't cost a whole day.
-            text = text.where(self._file_id().isin(ids))
-        contents = self.number_lines(text)
-        if gone := files.join(contents.headers, "file_id", "left_anti").first():
-            raise FileNotFoundError(f"{gone.path_suffix} of {gone.ingest_date} has vanished")
-        return contents
+        return read_files(files.selectExpr("*", "size_bytes AS size", "0L AS skipped"))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of every new file, however old its folder; see :meth:`number_lines`."""
+        """The lines of every new file, however old its folder; see :meth:`number_lines`.
+
+        As in any file stream, a name that starts with ``_`` or ``.`` marks a file as unfinished.
+        """
         # By default Spark ignores files a week older than the newest it has seen.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return textfiles.scan_lines(reader, self._pattern)
+        return textfiles.scan_lines(reader, self._pattern + self._inner)
 
     def number_lines(self, text: DataFrame) -> TextFiles:
-        """Whole files of a scan or micro-batch, with ``ingest_date`` beside each header."""
-        day = named_day(FOLDER_PREFIX, _folder_name())
+        """Whole files of a micro-batch, with ``ingest_date`` beside each header."""
+        day = named_day(FOLDER_PREFIX, self._folder_name())
         return textfiles.number_lines(text, self._file_id(), self._lines_skipped(), ingest_date=day)
 
     def release(self, files: DataFrame) -> None:
         """These files belong to their writers and stay. The close never takes them again."""
 
     def _file_id(self) -> Column:
-        return F.xxhash64(F.substring_index("path", "/", -2))
+        return F.xxhash64(F.substring_index("path", "/", -self._depth))
+
+    def _folder_name(self) -> Column:
+        return F.expr(f"split_part(path, '/', -{self._depth})")
 
     def _lines_skipped(self) -> Column:
         return F.lit(0)
-
-
-def _folder_name() -> Column:
-    return F.expr("split_part(path, '/', -2)")

@@ -1,8 +1,9 @@
 """Folders on the cluster's file system, and the scratch space that jobs work in."""
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _SUCCESS = "_SUCCESS"
 
 _early_cleanup: ContextVar[ExitStack | None] = ContextVar("early_cleanup", default=None)
+_scratch_folders: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path behind a path string."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,9 +26,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as every machine of the cluster understands it."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -41,10 +44,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(bytearray(content))
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    matches = system.globStatus(location)
+    if not matches:
+        return []
+    # One text for all paths saves several calls into the JVM for each of them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return listed.mkString("\0").split("\0")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -55,6 +70,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give new files modification times that rise by a millisecond each and end now."""
+    now = time.time_ns() // 1_000_000
+    for modified, path in enumerate(paths, start=now - len(paths)):
+        system, location = _resolve(spark, path)
+        system.setTimes(location, modified, -1)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
     master = spark.sparkContext.master
@@ -66,20 +89,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Results may be read from it lazily, so it is removed only when the application ends.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cardflow-"))
-        shared = context.getCheckpointDir()
+        shared = tempfile.gettempdir()
     system, location = _resolve(spark, f"{shared}/cardflow-{purpose}-{uuid.uuid4().hex}")
     system.mkdirs(location)
+    folder = system.makeQualified(location).toString()
     if cleanup := _early_cleanup.get():
         cleanup.callback(system.delete, location, True)
     else:
         system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+        _scratch_folders.add(f"{folder}/")
+    return folder
+
+
+def discard(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those superseded paths that lie in a scratch folder made by this process.
+
+    All others belong to the caller and stay. They are returned for the caller's retention job.
+    """
+    left = []
+    for path in paths:
+        if qualified(spark, path).startswith(tuple(_scratch_folders)):
+            system, location = _resolve(spark, path)
+            system.delete(location, True)
+        else:
+            left.append(path)
+    return left
 
 
 @contextmanager
@@ -90,13 +128,13 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute the rows once, into a new scratch folder or the given empty one.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a new scratch folder.
 
     Unlike a cache this outlives lost executors, and it tells the planner the true size.
     """
     spark = rows.sparkSession
-    path = folder or scratch_folder(spark, "rows")
+    path = scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -110,10 +148,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer whose finished output :func:`is_complete` recognises on any cluster."""
+def marked_writer(rows: DataFrame, complete: bool = True) -> DataFrameWriter:
+    """A writer whose output :func:`is_complete` at its end, or else after :func:`mark_complete`."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    return rows.write.mode("overwrite").option(marker, "true")
+    return rows.write.mode("overwrite").option(marker, complete)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_bytes(spark, f"{folder}/{_SUCCESS}", b"")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

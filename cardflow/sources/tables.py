@@ -1,18 +1,16 @@
 """Parquet tables: the inputs of a data folder, and the ways jobs keep their own."""
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardflow.schemas import TABLES
 from cardflow.sources import storage
 
-# Spark gives a task at least this much of a file, but parsing is worth a task from far less.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PARSING_TASK_BYTES = 128 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -23,21 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose rows cost far more to work through than to read."""
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a table that is too small to give each core a split of its own."""
-    spark = rows.sparkSession
-    size, cores = storage.size_in_bytes(spark, path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSING_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks)
-
-
 def read_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_transactions")
 
@@ -78,11 +61,17 @@ def _packed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def partition_name(partition_by: Sequence[str]) -> Column:
+    """A row's folder within a table that is partitioned by numbers and dates."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in partition_by))
+
+
 class PartitionRewrite:
     """Replaces partitions whose new rows are made from their old ones, without ever losing both.
 
     Spark removes a partition just before it moves the new one in. So the new rows are first stored
-    beside the table, from where :meth:`finish` can complete a rewrite that broke off.
+    beside the table, from where :meth:`finish` can complete a rewrite that broke off. A table
+    without partitions is rewritten whole.
     """
 
     def __init__(
@@ -90,62 +79,50 @@ class PartitionRewrite:
         spark: SparkSession,
         path: str,
         partition_by: Sequence[str],
-        arrange: Callable[[DataFrame], DataFrame],
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
         self._path = path
         self._partition_by = partition_by
-        self._arrange = arrange
-        self._staged = f"{path}/_rewrite/rows"
-        self._applied = f"{self._staged}/_applied"
-
-    def apply(self, rows: DataFrame) -> None:
-        storage.marked_writer(rows).parquet(self._staged)
-        self._move_in(self._spark.read.schema(rows.schema).parquet(self._staged))
+        self._arrange = arrange or partial(_packed, partition_by=partition_by)
+        self.staging = f"{path}/_rewrite/rows" if partition_by else f"{path}_rewrite"
+        self._names = f"{self.staging}/_partitions.json"
+        self._applied = f"{self.staging}/_applied"
+
+    def change(
+        self, stored: DataFrame, touching: DataFrame, edit: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Edit the ``stored`` rows of just those partitions that ``touching`` has rows of."""
+        name = partition_name(self._partition_by)
+        # One row per folder to be rewritten, which Spark's own commit holds on the driver too.
+        if touched := [row[0] for row in touching.select(name).distinct().collect()]:
+            self.apply(edit(stored.where(name.isin(touched))), touched)
+
+    def apply(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        """Replace the rows' partitions. Those of ``partitions`` that get no row are left empty."""
+        storage.marked_writer(rows, complete=False).parquet(self.staging)
+        storage.write_bytes(self._spark, self._names, json.dumps(list(partitions)).encode())
+        storage.mark_complete(self._spark, self.staging)
+        self._move_in(self._spark.read.schema(rows.schema).parquet(self.staging), partitions)
 
     def finish(self) -> None:
         """Call this before reading the rows that the next rewrite will be made from."""
-        staged = storage.is_complete(self._spark, self._staged)
+        staged = storage.is_complete(self._spark, self.staging)
         if staged and not storage.exists(self._spark, self._applied):
-            self._move_in(self._spark.read.parquet(self._staged))
+            partitions = json.loads(storage.read_bytes(self._spark, self._names))
+            self._move_in(self._spark.read.parquet(self.staging), partitions)
 
-    def _move_in(self, rows: DataFrame) -> None:
-        replace_partitions(self._arrange(rows), self._path, self._partition_by)
+    def _move_in(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        self._replace(rows, partitions)
         storage.make_folder(self._spark, self._applied)
 
-
-class KeyedTable:
-    """A table with one row per key that takes upserts by rewriting the partitions they touch.
-
-    ``partition`` must follow from the key and have few values, such as a month or a hash bucket.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: str
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = list(keys)
-        self.partition = partition
-        arrange = partial(_packed, partition_by=[partition])
-        self._rewrite = PartitionRewrite(spark, path, [partition], arrange)
-
-    def read(self) -> DataFrame:
-        return read_stored(self.spark, self.path, self.schema)
-
-    def around(self, rows: DataFrame) -> DataFrame:
-        """For the table's writer: the stored rows of just the partitions that ``rows`` fall in."""
-        self._rewrite.finish()
-        touched = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        stored = self.read()
-        return stored.where(stored[self.partition].isin(touched))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace the stored rows with the same keys and add the others."""
-        changes = storage.materialize(rows.to(StructType.fromDDL(self.schema)))
-        others = self.around(changes).join(changes, self.keys, "left_anti")
-        self._rewrite.apply(others.unionByName(changes))
+    def _replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        replace_partitions(self._arrange(rows), self._path, self._partition_by)
+        if partitions and self._partition_by:
+            filled = rows.select(partition_name(self._partition_by)).distinct().collect()
+            for name in set(partitions).difference(row[0] for row in filled):
+                nothing = rows.drop(*self._partition_by).limit(0)
+                nothing.write.mode("overwrite").parquet(f"{self._path}/{name}")
 
 
 class BatchTable:
@@ -171,6 +148,10 @@ class BatchTable:
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
+    def reserve(self, batch_no: int) -> None:
+        """Make a batch's folder, so that others can see that its number is taken."""
+        storage.make_folder(self.spark, self._folder(batch_no))
+
     def has(self, batch_no: int) -> bool:
         return storage.is_complete(self.spark, self._folder(batch_no))
 
@@ -182,7 +163,7 @@ class BatchTable:
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the complete batches among ``numbers``, or of all, with ``batch_no``."""
-        wanted = self.numbers() if numbers is None else sorted(filter(self.has, set(numbers)))
+        wanted = self.numbers() if numbers is None else sorted(set(numbers) & set(self.numbers()))
         schema = f"{self.schema}, batch_no bigint"
         if not wanted:
             return no_rows(self.spark, schema)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.session import shuffle_partitions
-from cardflow.sources.storage import materialize, scratch_folder
-from cardflow.sources.tables import read_table, spread_if_small, table_path
+from cardflow.sources.storage import materialize
+from cardflow.sources.tables import read_table
 
 
 class TextFiles(NamedTuple):
@@ -29,8 +29,7 @@ def from_lines(lines: DataFrame) -> TextFiles:
 
 def from_table(spark: SparkSession, data_dir: str, name: str) -> TextFiles:
     """The files that a data folder holds as ``export_lines`` or ``landed_lines``."""
-    lines = read_table(spark, data_dir, name).toDF("file_id", "line_no", "line_text")
-    return from_lines(lines)._replace(lines=spread_if_small(lines, table_path(data_dir, name)))
+    return from_lines(read_table(spark, data_dir, name).toDF("file_id", "line_no", "line_text"))
 
 
 def from_folder(spark: SparkSession, path: str) -> TextFiles:
@@ -60,9 +59,8 @@ def number_lines(
     in its split plus the lines of the splits before. The other arguments are expressions over
     ``path``; ``lines_skipped`` serves files that continue another under a repeated header.
     """
-    folder = scratch_folder(text.sparkSession, "lines")
     counted = text.withColumn("place", F.monotonically_increasing_id())
-    placed = materialize(counted.coalesce(shuffle_partitions(text.sparkSession)), folder)
+    placed = materialize(counted.coalesce(shuffle_partitions(text.sparkSession)))
     so_far = F.sum("size").over(Window.partitionBy("path").orderBy("split"))
     splits = materialize(
         placed.groupBy("path", "split")
@@ -82,7 +80,7 @@ def number_lines(
     )
     shifts = broadcast_if_small(splits.select("path", "split", "file_id", "skipped", "shift"))
     lines = (
-        lookup(spread_if_small(placed, folder), shifts, ["path", "split"], "inner")
+        lookup(placed, shifts, ["path", "split"], "inner")
         .where("place + shift > 0 OR skipped = 0")
         .selectExpr("file_id", "place + shift + skipped AS line_no", "line_text")
     )

@@ -3,22 +3,27 @@
 Both take messages with ``msg_value`` and ``headers``, and hand them out in the same envelope.
 """
 
+import re
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardflow.schemas import ENVELOPE
+from cardflow.schemas import ENVELOPE, MESSAGE_ID
 from cardflow.sources import storage
-from cardflow.sources.tables import read_stored, spread_if_small, table_path
+from cardflow.sources.tables import read_stored, table_path
 
 TOPIC_NAME = "pos-transaction"
+DEFAULT_PARTITIONS = 8
+DEFAULT_SEGMENT_MESSAGES = 500_000
 
 _SCHEMA = f"{ENVELOPE}, headers array<struct<key: string, value: binary>>"
 
-# monotonically_increasing_id() counts the rows of a task in its low 33 bits.
-_ROW_IN_TASK = (1 << 33) - 1
+# Partitions are hashed to tasks; with several tasks for each, few of them have to share one.
+_TASKS_PER_PARTITION = 4
+
+_SEGMENT_NAME = re.compile(r"/part-([0-9]+)-[^/]*c([0-9]+)\.[^/]*$")
 
 
 class Topic(Protocol):
@@ -28,8 +33,8 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All retained messages."""
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream, from the earliest that is retained."""
+    def stream(self, messages_per_batch: int | None = None) -> DataFrame:
+        """The messages from the earliest that is retained, in batches of at most a given size."""
 
 
 def headers_from(*names: str) -> Column:
@@ -45,61 +50,84 @@ def header_number(name: str) -> Column:
 
 
 class FolderTopic:
-    """A topic kept as Parquet files of envelopes."""
+    """A topic kept as Parquet files of at most ``segment_messages`` envelopes each.
+
+    As in Kafka, the number of ``partitions`` limits how many tasks can publish at once.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, name: str = TOPIC_NAME):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str = TOPIC_NAME,
+        partitions: int = DEFAULT_PARTITIONS,
+        segment_messages: int = DEFAULT_SEGMENT_MESSAGES,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name
+        self.partitions = partitions
+        self.segment_messages = segment_messages
 
     def publish(self, messages: DataFrame) -> None:
-        """Append each task's messages to the partition of that number, after its last offset."""
+        """Append messages after each partition's last offset.
+
+        Partition and order follow from a message's value and headers, never from Spark's tasks.
+        """
         ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
-        placed = messages.withColumns(
-            {
-                "msg_partition": F.spark_partition_id().cast("bigint"),
-                "place": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
-            }
-        )
+        drawn = messages.withColumn("draw", F.xxhash64(*messages.columns))
+        placed = drawn.withColumn("msg_partition", F.pmod("draw", F.lit(self.partitions)))
         # ``ends`` has one row per partition of the topic.
-        envelopes = placed.join(F.broadcast(ends), "msg_partition", "left").withColumns(
-            {
-                "msg_offset": F.expr("coalesce(end, 0) + place"),
-                "topic": F.lit(self.name),
-                "msg_ts": F.current_timestamp(),
-                "ts_type": F.lit(0),
-            }
-        )
-        self.mirror(envelopes)
+        placed = placed.join(F.broadcast(ends), "msg_partition", "left")
+        place = F.row_number().over(Window.partitionBy("msg_partition").orderBy("draw"))
+        envelopes = placed.repartition(_TASKS_PER_PARTITION * self.partitions, "msg_partition")
+        stamps = {"topic": F.lit(self.name), "msg_ts": F.current_timestamp(), "ts_type": F.lit(0)}
+        offset = F.coalesce("end", F.lit(0)) + place - 1
+        self._append(envelopes.withColumns({"msg_offset": offset, **stamps}))
 
     def mirror(self, envelopes: DataFrame) -> None:
         """Append messages from another topic, keeping their partitions, offsets and times."""
-        envelopes.to(StructType.fromDDL(_SCHEMA)).write.mode("append").parquet(self.path)
+        before = set(self._segments())
+        self._append(envelopes.repartitionByRange(*MESSAGE_ID).sortWithinPartitions(*MESSAGE_ID))
+        # A stream takes files by age, so their ages must follow their offsets.
+        storage.date_in_order(self.spark, [path for path in self._segments() if path not in before])
 
     def read(self) -> DataFrame:
         return read_stored(self.spark, self.path, _SCHEMA)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, messages_per_batch: int | None = None) -> DataFrame:
+        """A batch takes whole files, so a limit must leave room for at least one."""
         if not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if messages_per_batch:
+            if messages_per_batch < self.segment_messages:
+                raise ValueError(f"a file of this topic may hold {self.segment_messages} messages")
+            files = messages_per_batch // self.segment_messages
+            reader = reader.option("maxFilesPerTrigger", files)
         # As a pattern, the path may name a single file; a plain path has to be a folder.
         parent, slash, name = self.path.rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
+    def _append(self, envelopes: DataFrame) -> None:
+        writer = envelopes.to(StructType.fromDDL(_SCHEMA)).write.mode("append")
+        writer.option("maxRecordsPerFile", self.segment_messages).parquet(self.path)
+
+    def _segments(self) -> list[str]:
+        """The topic's files, by the task that wrote them and then in the order of writing."""
+        paths = storage.glob(self.spark, f"{self.path}/part-*")
+        return sorted(paths, key=lambda path: [*map(int, _SEGMENT_NAME.search(path).groups())])
+
 
 def retained_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's ``pos_messages`` as a stream."""
-    path = table_path(data_dir, "pos_messages")
-    return spread_if_small(FolderTopic(spark, path).stream(), path)
+    return FolderTopic(spark, table_path(data_dir, "pos_messages")).stream()
 
 
 class KafkaTopic:
     """A Kafka topic. The application needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or ``minPartitions``.
+    ``options`` go to the connector, for example ``kafka.security.protocol`` or ``minPartitions``.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str = TOPIC_NAME, **options: str):
@@ -114,9 +142,10 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self._subscription()).load())
 
-    def stream(self) -> DataFrame:
+    def stream(self, messages_per_batch: int | None = None) -> DataFrame:
+        limit = {"maxOffsetsPerTrigger": str(messages_per_batch)} if messages_per_batch else {}
         reader = self.spark.readStream.format("kafka")
-        return from_kafka(reader.options(**self._subscription()).load())
+        return from_kafka(reader.options(**self._subscription() | limit).load())
 
     def _subscription(self) -> dict[str, str]:
         """Go on past offsets that retention removed; the offset gap report lists them."""

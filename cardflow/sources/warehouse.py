@@ -1,66 +1,108 @@
 """The warehouse table, and the quarantine for the records it turns away."""
 
-from collections.abc import Sequence
+import json
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardflow.functions.dates import is_among, month_start
-from cardflow.operators.ordered import number_rows
 from cardflow.operators.validation import accepted
 from cardflow.schemas import WAREHOUSE_ROW
-from cardflow.sources.tables import BatchTable, PartitionRewrite
+from cardflow.sources import storage
+from cardflow.sources.tables import BatchTable, PartitionRewrite, partition_name
 
 ORIGIN = ["ingest_date", "file_id", "line_no"]
+FOLDER = ["batch_no", "month_start"]
+LAYOUT = ["month_start", "txn_date", "user_id", "transaction_id"]
 
 _ORIGIN = "ingest_date date, file_id bigint, line_no bigint"
-_FOLDER = ["batch_no", "month_start"]
-_LAYOUT = ["month_start", "txn_date", "user_id", "transaction_id"]
+
+# A file's records are numbered in blocks of so many lines, so that a large file has many tasks.
+_BLOCK_LINES = 250_000
 
 
 class Quarantine(BatchTable):
-    """Malformed and rejected records as they were written, with their origin and reasons."""
+    """Malformed and rejected records as they were written, with their origin, user and reasons."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{_ORIGIN}, reasons string, line_text string")
+        schema = f"{_ORIGIN}, user_id bigint, reasons string, line_text string"
+        super().__init__(spark, path, schema)
 
 
 class Warehouse(BatchTable):
     """Numbered transactions with their origin, in one batch per load.
 
-    A load is divided by month and sorted by date and user, so that folder names and Parquet
-    statistics do the work of an index. One job at a time may write.
+    A batch is divided by month and sorted by date and user, so that folder names and Parquet
+    statistics do the work of an index. A batch with a negative number holds merged months, and
+    names the folders that it replaces. Empty marker folders tell which loads an ingest day has and
+    which ids a load took, so neither question needs a scan. One job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{WAREHOUSE_ROW}, {_ORIGIN}, month_start date"
+        schema = f"{WAREHOUSE_ROW}, {_ORIGIN}, load_no bigint, month_start date"
         super().__init__(spark, path, schema, ["month_start"])
-        arrange = partial(_sorted_by, ["batch_no", *_LAYOUT])
-        self._rewrite = PartitionRewrite(spark, path, _FOLDER, arrange)
+        self.rewrite = PartitionRewrite(spark, path, FOLDER, partial(_sorted_by, ["batch_no"]))
+
+    def write(self, batch_no: int, rows: DataFrame, ingest_day: date | None = None) -> None:
+        """Store transactions that already have their ids: history, or the load of one day."""
+        self._mark_days(batch_no, [ingest_day] if ingest_day else [])
+        super().write(batch_no, _sorted_by([], _in_load(batch_no, rows)))
+
+    def load(self, batch_no: int, checked: DataFrame) -> None:
+        """Append the records that fit, with the next ids, in one shuffle.
 
-    def write(self, batch_no: int, rows: DataFrame) -> None:
-        """Store transactions that already have their ids."""
-        dated = rows.withColumn("month_start", month_start("txn_date"))
-        super().write(batch_no, _sorted_by(_LAYOUT, dated))
+        A load that is already stored keeps its rows and ids.
+        """
+        if self.has(batch_no):
+            return
+        rows = accepted(checked)
+        days, first_id = day_sizes(rows), self.last_id() + 1
+        self._mark_days(batch_no, days)
+        numbered = with_ids(rows, consecutive_ids(days, first_id))
+        super().write(batch_no, _in_load(batch_no, numbered).sortWithinPartitions(*LAYOUT))
+        self._mark_last_id(batch_no, first_id + sum(days.values()) - 1)
 
     def last_id(self) -> int:
-        """The greatest id in use, 0 if there is none. Ids rise, so older loads are not read."""
-        for batch_no in reversed(self.numbers()):
-            greatest = self.read([batch_no]).selectExpr("max(transaction_id)").first()[0]
-            if greatest is not None:
-                return greatest
-        return 0
+        """The greatest id ever stored, 0 if there is none. Only unmarked loads are read."""
+        markers = storage.glob(self.spark, f"{self.path}/_last_ids/*")
+        known = dict(map(int, path.rpartition("/")[2].split("_")) for path in markers)
+        if unmarked := [number for number in self.loads() if number not in known]:
+            greatest = self.read(unmarked).groupBy("load_no").agg(F.max("transaction_id"))
+            for number, last_id in greatest.collect():
+                self._mark_last_id(number, last_id)
+                known[number] = last_id
+        return max(known.values(), default=0)
 
-    def with_next_ids(self, rows: DataFrame) -> DataFrame:
-        """Give rows the next ids, without gaps, in the order of their origin."""
-        return number_rows(rows, ORIGIN, "transaction_id", self.last_id() + 1)
+    def loads(self) -> list[int]:
+        """The numbers of the complete loads, merged or not."""
+        return [number for number in self.numbers() if number >= 0]
 
-    def load(self, batch_no: int, checked: DataFrame) -> None:
-        """Append the records that fit. A load that is already stored keeps its rows and ids."""
-        if not self.has(batch_no):
-            self.write(batch_no, self.with_next_ids(accepted(checked)))
+    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some loads or of all, once each, wherever merging has put them."""
+        replaced = self.replaced()
+        if numbers is None:
+            rows = super().read(self._filled_batches())
+        else:
+            numbers = set(numbers)
+            merged = any(batch_of(folder) in numbers for folder in replaced)
+            merges = {number for number in self._filled_batches() if number < 0} if merged else ()
+            rows = super().read(numbers.union(merges))
+            rows = rows.where(F.col("load_no").isin(*numbers)) if merged else rows
+        if left_over := replaced and replaced.intersection(self.folders()):
+            rows = rows.where(~partition_name(FOLDER).isin(*left_over))
+        return rows
+
+    def loaded_on(self, ingest_day: date) -> DataFrame:
+        """The rows that came from one day's landing folder; other loads are not opened."""
+        markers = storage.glob(self.spark, f"{self.path}/_days/{ingest_day}/*")
+        loads = self.read(int(path.rpartition("/")[2]) for path in markers)
+        return loads.where(F.col("ingest_date") == ingest_day)
 
     def between(self, first_day: date, last_day: date) -> DataFrame:
         """The transactions dated in a range, both ends included; other months are not opened."""
@@ -69,8 +111,10 @@ class Warehouse(BatchTable):
 
     def on_dates(self, days: Sequence[date]) -> DataFrame:
         """The transactions of some days, however far apart they lie."""
-        in_months = is_among("month_start", (day.replace(day=1) for day in days))
-        return self.read().where(in_months & is_among("txn_date", days))
+        return self.in_months_of(days).where(is_among("txn_date", days))
+
+    def in_months_of(self, days: Sequence[date]) -> DataFrame:
+        return self.read().where(is_among("month_start", (day.replace(day=1) for day in days)))
 
     def find(
         self, first_day: date, last_day: date, user_id: int, is_fraud: str = "No"
@@ -80,8 +124,12 @@ class Warehouse(BatchTable):
         return self.between(first_day, last_day).where(wanted)
 
     def read_for_update(self) -> DataFrame:
-        """All transactions, after completing an update that broke off."""
-        self._rewrite.finish()
+        """All transactions, after completing an update that broke off.
+
+        The ids in use are marked first, so that those of removed rows are never given out again.
+        """
+        self.rewrite.finish()
+        self.last_id()
         return self.read()
 
     def update(self, changes: DataFrame, column: str) -> None:
@@ -89,22 +137,134 @@ class Warehouse(BatchTable):
 
         ``changes`` also has the ``batch_no`` and ``month_start`` from :meth:`read_for_update`.
         """
-        # At most one row per folder of the table.
-        touched = changes.select(*_FOLDER).distinct()
-        listed = touched.collect()
-        if not listed:
-            return
         values = changes.select("transaction_id", F.col(column).alias("_new"))
-        rows = (
-            self.read(folder.batch_no for folder in listed)
-            .where(is_among("month_start", (folder.month_start for folder in listed)))
-            .join(F.broadcast(touched), _FOLDER, "left_semi")
-            .join(values, "transaction_id", "left")
-            .withColumn(column, F.coalesce("_new", column))
-            .drop("_new")
+
+        def updated(rows: DataFrame) -> DataFrame:
+            joined = rows.join(values, "transaction_id", "left")
+            return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
+
+        self.rewrite.change(self.read(), changes, updated)
+
+    def exchange(self, leaving: DataFrame, returning: DataFrame) -> None:
+        """Take out some rows from :meth:`read_for_update`, and put back others that left earlier.
+
+        A row returns to its folder, or to the latest merge of its month if that has replaced it.
+        """
+        replaced = self.replaced()
+        merges = {
+            month_of(folder): batch_of(folder)
+            for folder in self.folders()
+            if batch_of(folder) < 0 and folder not in replaced and self.has(batch_of(folder))
+        }
+        if merges:
+            merge = F.create_map(*(F.lit(value) for pair in merges.items() for value in pair))
+            moved = F.when(partition_name(FOLDER).isin(*replaced), merge[F.col("month_start")])
+            returning = returning.withColumn("batch_no", F.coalesce(moved, "batch_no"))
+        both = leaving.unionByName(returning)
+
+        def exchanged(rows: DataFrame) -> DataFrame:
+            return rows.join(both, "transaction_id", "left_anti").unionByName(returning)
+
+        self.rewrite.change(self.read(), both, exchanged)
+
+    def folders(self) -> list[str]:
+        """The folders that hold files, each named ``batch_no=.../month_start=...``."""
+        paths = storage.glob(self.spark, f"{self._folder('*')}/month_start=*")
+        return ["/".join(path.split("/")[-2:]) for path in paths]
+
+    def file_counts(self, superseded_too: bool = False) -> Counter:
+        """The number of data files in each folder that readers see, or in every folder."""
+        paths = storage.glob(self.spark, f"{self._folder('*')}/month_start=*/part-*")
+        names = ["/".join(path.split("/")[-3:-1]) for path in paths]
+        if superseded_too:
+            return Counter(names)
+        complete, replaced = set(self.numbers()), self.replaced()
+        return Counter(n for n in names if batch_of(n) in complete and n not in replaced)
+
+    def replaced(self) -> set[str]:
+        """The folders whose rows a complete merge holds instead."""
+        merges = storage.complete_folders(self.spark, self._folder("-*"))
+        lists = (storage.read_bytes(self.spark, f"{merge}/_replaces.json") for merge in merges)
+        return {folder for names in lists for folder in json.loads(names)}
+
+    def stage_merge(self, rows: DataFrame) -> tuple[int, DataFrame]:
+        """Write arranged rows as a merge that readers do not see yet; its number and its rows.
+
+        It takes the place of one that was staged and never published.
+        """
+        number = min([0, *self.numbers()]) - 1
+        writer = storage.marked_writer(rows.to(StructType.fromDDL(self.schema)), complete=False)
+        writer.option("partitionOverwriteMode", "static").partitionBy("month_start").parquet(
+            self._folder(number)
         )
-        self._rewrite.apply(rows)
+        return number, self.spark.read.schema(self.schema).parquet(self._folder(number))
+
+    def publish_merge(self, number: int, replaced: Sequence[str]) -> None:
+        """Let a staged merge replace some folders, for all readers at once."""
+        names = json.dumps(sorted(replaced)).encode()
+        storage.write_bytes(self.spark, f"{self._folder(number)}/_replaces.json", names)
+        storage.mark_complete(self.spark, self._folder(number))
+
+    def _filled_batches(self) -> set[int]:
+        return set(map(batch_of, self.folders()))
+
+    def _mark_days(self, batch_no: int, days: Iterable[date]) -> None:
+        for day in days:
+            storage.make_folder(self.spark, f"{self.path}/_days/{day}/{batch_no}")
+
+    def _mark_last_id(self, batch_no: int, last_id: int) -> None:
+        storage.make_folder(self.spark, f"{self.path}/_last_ids/{batch_no}_{last_id}")
+
+
+def batch_of(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("=")[2])
+
+
+def month_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def next_run_number(spark: SparkSession, root: str) -> int:
+    """A load number that no table under a store's root has used or begun to use."""
+    taken = storage.glob(spark, f"{root}/{{warehouse,quarantine,claims}}/batch_no=*")
+    return max([0, *(int(path.rpartition("=")[2]) for path in taken)]) + 1
+
+
+def day_sizes(rows: DataFrame) -> dict[date, int]:
+    """The number of rows of each ingest day, in order."""
+    return dict(sorted(rows.groupBy("ingest_date").count().collect()))
+
+
+def consecutive_ids(sizes: dict[date, int], first_id: int) -> dict[date, int]:
+    """The first id of each day, if ids run on from day to day."""
+    return dict(zip(sizes, accumulate(sizes.values(), initial=first_id), strict=False))
+
+
+def with_ids(rows: DataFrame, first_ids: dict[date, int]) -> DataFrame:
+    """Number each day's rows from its first id, without gaps, in the order of their origin."""
+    pairs = ", ".join(f"DATE '{day}', {first_id}L" for day, first_id in first_ids.items())
+    first_id = F.expr(f"map({pairs})[ingest_date]" if pairs else "0L")
+    return number_from_first_id(rows.withColumn("first_id", first_id))
+
+
+def number_from_first_id(rows: DataFrame) -> DataFrame:
+    """Give the rows that share a ``first_id`` the ids from there on, by file and line.
+
+    A row's id is its rank in its block of lines plus the rows of the blocks before. So the rows are
+    shuffled once, and only the blocks' counts are put in order.
+    """
+    block = ["first_id", "file_id", "block"]
+    placed = rows.withColumn("block", F.expr(f"line_no div {_BLOCK_LINES}"))
+    so_far = F.sum("count").over(Window.partitionBy("first_id").orderBy("file_id", "block"))
+    bases = placed.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("base"))
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
+    transaction_id = (F.col("first_id") + F.col("base") + rank - 1).alias("transaction_id")
+    return placed.join(bases, block).select(transaction_id, *rows.drop("first_id").columns)
+
+
+def _in_load(batch_no: int, rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"load_no": F.lit(batch_no), "month_start": month_start("txn_date")})
 
 
-def _sorted_by(order: Sequence[str], rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _sorted_by(first: Sequence[str], rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*first, *LAYOUT).sortWithinPartitions(*first, *LAYOUT)

@@ -12,13 +12,13 @@ from cardflow.operators.joins import lookup
 from cardflow.operators.messages import read_payments
 from cardflow.operators.ordered import with_preceding
 from cardflow.operators.payments import HAS_CARD, IS_GENUINE
-from cardflow.operators.sessions import with_session_no
+from cardflow.operators.sessions import slot_start, with_session_no
 from cardflow.schemas import CARD, MESSAGE_ID, MONEY_TOTAL, USD
-from cardflow.sources.storage import cached, scratch_folder
+from cardflow.sources.logs import DAY, MINUTE, ChangeLog, Span
+from cardflow.sources.storage import cached, materialize, scratch_folder
 from cardflow.sources.tables import BatchTable, read_table
 from cardflow.sources.topic import retained_messages
 from cardflow.streaming.job import StreamJob
-from cardflow.streaming.logs import DAY, MINUTE, Span
 from cardflow.streaming.revision import SENT, RevisingJob
 
 # Gives the current row of every card. Streams call it for each batch, to see new deliveries.
@@ -60,11 +60,16 @@ class CardChecks(StreamJob):
 
 
 class CardSessions(RevisingJob):
-    """Each card's shopping trips, which end after 30 quiet minutes. A late message can join two."""
+    """Each card's shopping trips, which end after 30 quiet minutes. A late message can join two.
 
-    remembered = f"user_id bigint, card int, merchant_name string, amount_usd {USD}"
+    A batch merges its messages with the stored totals of the trips that they reach, so it never
+    reads earlier messages. Merchants don't add up: the history notes them by half hour, of which
+    no two trips share one, and they are counted when the trips are read.
+    """
+
+    remembered = "user_id bigint, card int, merchant_name string"
     schema = (
-        "user_id bigint, card int, first bigint, last bigint, messages bigint, merchants bigint, "
+        "user_id bigint, card int, first bigint, last bigint, messages bigint, "
         f"total_usd {MONEY_TOTAL}"
     )
     keys = [*CARD, "first"]
@@ -75,34 +80,34 @@ class CardSessions(RevisingJob):
         payments = read_payments(source).where(IS_GENUINE).where(HAS_CARD)
         return payments.selectExpr(*CARD, "merchant_name", "amount_usd", SENT)
 
+    def remember(self, batch: DataFrame) -> DataFrame:
+        slot = f"{slot_start('sent', self.gap)} AS sent"
+        return batch.selectExpr(*CARD, "merchant_name", slot).distinct()
+
     def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
-        """Reopen each card's trips from the first that its new messages can reach."""
-        news = batch.groupBy(*CARD).agg(F.min("sent").alias("since"))
-        recent = self.findings.read(since=span.since - self.gap, before=batch_no)
-        reopened = lookup(recent, news, CARD, "left_semi", F.expr(f"last >= since - {self.gap}"))
-        starts = (
-            news.union(reopened.select(*CARD, "first"))
-            .groupBy(*CARD)
-            .agg(F.min("since").alias("since"))
-        )
-        earliest = reopened.selectExpr(f"least(min(first), {span.since})").first()[0]
-        history = self.history.read(Span(since=earliest))
-        messages = lookup(history, starts, CARD, "left_semi", F.expr("sent >= since"))
+        news = batch.groupBy(*CARD).agg(F.min("sent").alias("since"), F.max("sent").alias("until"))
+        reached = F.expr(f"last >= since - {self.gap} AND first <= until + {self.gap}")
+        recent = self.findings.before(batch_no, Span(since=span.since - self.gap))
+        reopened = lookup(recent, news, CARD, "left_semi", reached)
+        parts = reopened.union(batch.selectExpr(*CARD, "sent", "sent", "1", "amount_usd"))
         trips = (
-            with_session_no(messages, CARD, "sent", self.gap)
+            with_session_no(parts, CARD, "first", self.gap, until="last")
             .groupBy(*CARD, "session_no")
             .agg(
-                F.min("sent").alias("first"),
-                F.max("sent").alias("last"),
-                F.count("*").alias("messages"),
-                F.count_distinct("merchant_name").alias("merchants"),
-                total("amount_usd").alias("total_usd"),
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("messages").alias("messages"),
+                total("total_usd").alias("total_usd"),
             )
         )
         self.findings.replace(batch_no, reopened, trips)
 
     def result(self) -> DataFrame:
-        return self.findings.read().selectExpr(
+        trips = self.findings.read()
+        slots = f"explode(sequence({slot_start('first', self.gap)}, last, {self.gap}L)) AS sent"
+        visits = trips.selectExpr("*", slots).join(self.history.read(), [*CARD, "sent"])
+        merchants = F.count_distinct("merchant_name").alias("merchants")
+        return visits.groupBy(*trips.columns).agg(merchants).selectExpr(
             *CARD,
             "timestamp_micros(first) AS first_ts",
             "timestamp_micros(last) AS last_ts",
@@ -131,6 +136,11 @@ class LimitAlerts(RevisingJob):
 
     def __init__(self, spark: SparkSession, path: str, cards: CurrentCards):
         super().__init__(spark, path)
+        totals = (
+            "user_id bigint, card int, ingest_date date, day_count bigint, "
+            f"day_usd {MONEY_TOTAL}, bought {MONEY_TOTAL}"
+        )
+        self.totals = ChangeLog(spark, f"{path}/totals", totals, self.keys, self.time)
         self._cards = cards
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -139,29 +149,37 @@ class LimitAlerts(RevisingJob):
         )
 
     def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
-        """Run through the day again for each card that has new messages and could be over."""
+        """Go through the touched cards' payments again, from the batch's earliest message on.
+
+        What a card had spent before that is its stored total less these payments.
+        """
+        days = span.widened(DAY)
         touched = batch.select(*self.keys).distinct()
-        whole_days = span.widened(DAY)
-        history = self.history.read(whole_days)
+        stored = self.totals.before(batch_no, days).join(touched, self.keys, "left_semi")
+        added = batch.selectExpr(*self.keys, "1", "amount_usd", "greatest(amount_usd, 0)")
+        sums = (F.sum(name).alias(name) for name in ("day_count", "day_usd", "bought"))
+        totals = materialize(stored.union(added).groupBy(*self.keys).agg(*sums))
+        self.totals.upsert(batch_no, totals)
+
+        alerts = self.findings.before(batch_no, days).join(touched, self.keys, "left_semi")
+        is_settled = F.unix_micros("msg_ts") < span.since
         at_risk = (
-            history.groupBy(*self.keys)
-            .agg(F.expr("sum(greatest(amount_usd, 0)) AS bought"))
-            .join(touched, self.keys, "left_semi")
-            .join(self._cards(), CARD)
+            totals.join(self._cards().select(*CARD, "limit_usd"), CARD)
             .where("bought > limit_usd")
-            .select(*self.keys, "limit_usd")
+            .join(alerts.where(is_settled), self.keys, "left_anti")
         )
-        earlier = self.findings.read(since=whole_days.since, before=batch_no)
-        with cached(lookup(history, at_risk, self.keys, "inner")) as payments:
-            outdated = earlier.join(touched, self.keys, "left_semi")
-            self.findings.replace(batch_no, outdated, self._first_crossings(payments))
+        recent = self.history.read(Span(span.since, days.until))
+        with cached(lookup(recent, at_risk, self.keys, "inner")) as payments:
+            self.findings.replace(batch_no, alerts.where(~is_settled), self._crossings(payments))
 
-    def _first_crossings(self, payments: DataFrame) -> DataFrame:
+    def _crossings(self, payments: DataFrame) -> DataFrame:
+        """Work back from the day's totals, and find the first payment that ends above the limit."""
         order = ["sent", *MESSAGE_ID]
-        sums = {"spent": F.col("amount_usd"), "earlier": F.lit(1)}
+        backwards = {f"_minus_{name}": -F.col(name) for name in order}
+        sums = {"later_usd": F.col("amount_usd"), "later": F.lit(1)}
         return (
-            with_preceding(payments, self.keys, order, sums=sums)
-            .selectExpr("*", "earlier + 1 AS txn_count", "spent + amount_usd AS running_usd")
+            with_preceding(payments.withColumns(backwards), self.keys, list(backwards), sums=sums)
+            .selectExpr("*", "day_count - later AS txn_count", "day_usd - later_usd AS running_usd")
             .where("running_usd > limit_usd")
             .groupBy(*self.keys, "limit_usd")
             .agg(F.min(F.struct(*order, "txn_count", "running_usd")).alias("crossing"))

@@ -7,23 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.dates import LOCAL_ZONE, format_date
+from cardflow.functions.formats import on_one_line
 from cardflow.functions.money import money_as_double, total
 from cardflow.functions.text import zero_padded
 from cardflow.operators.joins import lookup
 from cardflow.operators.messages import message_text, read_payments
-from cardflow.operators.payments import IS_FRAUD, IS_GENUINE, curate
+from cardflow.operators.payments import IS_FRAUD, IS_GENUINE, curate, fill_defaults
 from cardflow.operators.rates import day_rates, with_day_rate
-from cardflow.operators.validation import FITS
+from cardflow.operators.records import read_records, typed_cells
+from cardflow.operators.validation import FITS, check_records
 from cardflow.schemas import ENVELOPE, LANDED_FIELDS, MESSAGE_ID, RATE, TABLES, USD, WIRE_NAMES
 from cardflow.sources.csvfiles import DailyFolders
-from cardflow.sources.landing import (
-    FOLDER_PREFIX,
-    LandingFolders,
-    checked_records,
-    classify_entries,
-)
+from cardflow.sources.landing import FOLDER_PREFIX, IS_FILE, LandingFolders, classify_entries
 from cardflow.sources.storage import cached, materialize, scratch_folder
-from cardflow.sources.tables import BatchTable, read_for_parsing, table_path
+from cardflow.sources.tables import BatchTable, read_table, table_path
 from cardflow.sources.topic import FolderTopic, retained_messages
 from cardflow.streaming.job import StreamJob
 
@@ -58,14 +55,14 @@ class Curation(StreamJob):
     """Lands every genuine payment exactly once, in the folder of the day its message was sent.
 
     ``path`` is the landing root. One checkpoint serves all days, so a restart on a later day goes
-    on where the stream stopped.
+    on where the stream stopped. Each record is one line, whatever line breaks its texts hold.
     """
 
     def __init__(self, spark: SparkSession, path: str, price: Pricing, time_zone: str = LOCAL_ZONE):
         super().__init__(spark, path)
         self._price = price
         self._time_zone = time_zone
-        self._folders = DailyFolders(spark, path, FOLDER_PREFIX, line_breaks=True)
+        self._folders = DailyFolders(spark, path, FOLDER_PREFIX)
 
     def transform(self, source: DataFrame) -> DataFrame:
         payments = read_payments(source, self._time_zone).where(IS_GENUINE)
@@ -73,33 +70,23 @@ class Curation(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         rows = curate(self._price(batch)).select(*_landed_columns(), *_PROVENANCE, "ingest_date")
-        self._folders.deliver(f"batch{batch_no:09d}", rows)
+        self._folders.deliver(f"batch{batch_no:09d}", on_one_line(rows))
 
     def result(self) -> DataFrame:
-        """The landed records, typed, with the formatted fields as text."""
-        types = {
-            _FORMATTED.get(field.name, field.name): "string"
-            if field.name in _FORMATTED
-            else field.type
-            for field in LANDED_FIELDS
-        }
-        return self._read(types).select(
-            *MESSAGE_ID, "ingest_date", *types, "rate", "rate_is_fallback"
-        )
+        """The landed records as the close reads them, with the formatted fields as text."""
+        fields = [f._replace(type="string") if f.name in _FORMATTED else f for f in LANDED_FIELDS]
+        values = typed_cells(tuple(fields))
+        extras = F.col("extras")
+        origin = [extras[name].cast(kind).alias(name) for name, kind in _PROVENANCE.items()]
+        landed = (value.alias(_FORMATTED.get(name, name)) for name, value in values.items())
+        rows = self.records().select(*origin[:2], "ingest_date", *landed, *origin[2:])
+        return fill_defaults(rows)
 
     def records(self) -> DataFrame:
-        """The landed records as the warehouse load takes them, with the message as their origin."""
-        cells = F.struct(*(field.name for field in LANDED_FIELDS))
-        return self._read({field.name: "string" for field in LANDED_FIELDS}).select(
-            "ingest_date",
-            F.col("msg_partition").alias("file_id"),
-            F.col("msg_offset").alias("line_no"),
-            F.lit(False).alias("malformed"),
-            cells.alias("cells"),
-        )
-
-    def _read(self, types: dict[str, str]) -> DataFrame:
-        return self._folders.read(", ".join(map(" ".join, (types | _PROVENANCE).items())))
+        """The records of all landed files, from the same reader that the close uses."""
+        landing = LandingFolders(self.spark, self.path)
+        files = classify_entries(landing.listing()).where(IS_FILE)
+        return read_records(landing.contents(files), LANDED_FIELDS)
 
 
 class DeadLetters(StreamJob):
@@ -147,10 +134,8 @@ def curate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the retained messages, and count each day's records as the close reads them."""
     curation = _new_curation(spark, data_dir).run_once(retained_messages(spark, data_dir))
-    landing = LandingFolders(spark, curation.path)
-    files = classify_entries(landing.listing())
     return (
-        checked_records(landing, files)
+        check_records(curation.records())
         .groupBy("ingest_date")
         .agg(
             F.count("*").alias("records"),
@@ -202,7 +187,7 @@ def _new_curation(spark: SparkSession, data_dir: str) -> Curation:
 
 def _landed_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the curation three times on a growing topic; the landed rows after each ``run``."""
-    messages = read_for_parsing(spark, data_dir, "pos_messages")
+    messages = read_table(spark, data_dir, "pos_messages")
     middles = messages.groupBy("msg_partition").agg(
         F.expr("min(msg_offset) + (max(msg_offset) - min(msg_offset)) div 2 AS middle")
     )

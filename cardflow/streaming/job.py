@@ -6,7 +6,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cardflow.sources.storage import short_lived_scratch
+from cardflow.sources.logs import ChangeLog, DayLog
+from cardflow.sources.storage import glob, short_lived_scratch
 
 DEFAULT_INTERVAL = "3 minutes"
 
@@ -23,6 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.checkpoint = f"{path}/_checkpoint"
 
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ class StreamJob(ABC):
         return (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/_checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._store_and_tidy)
             .start()
@@ -53,6 +55,13 @@ class StreamJob(ABC):
         self.start(source, interval=None).awaitTermination()
         return self
 
+    def compact(self) -> list[str]:
+        """Store each day of the job's logs as one; return the superseded folders that are left."""
+        commits = glob(self.spark, f"{self.checkpoint}/commits/[0-9]*")
+        open_batch = max((int(path.rpartition("/")[2]) for path in commits), default=-1) + 1
+        logs = [table for table in vars(self).values() if isinstance(table, DayLog | ChangeLog)]
+        return [folder for log in logs for folder in log.compact(open_batch)]
+
     def _store_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
         with short_lived_scratch():
             self.store(batch, batch_no)

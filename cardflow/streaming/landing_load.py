@@ -7,9 +7,9 @@ from cardflow.functions.money import money_as_double
 from cardflow.operators.records import read_records
 from cardflow.operators.validation import check_records, rejected, stored_once
 from cardflow.schemas import LANDED_FIELDS
+from cardflow.sources import storage
 from cardflow.sources.landing import CapturedLanding, LandingFolders
-from cardflow.sources.storage import scratch_folder
-from cardflow.sources.warehouse import Quarantine, Warehouse
+from cardflow.sources.warehouse import Quarantine, Warehouse, next_run_number
 from cardflow.sources.working_copy import WorkingCopy
 from cardflow.streaming.job import StreamJob
 
@@ -31,19 +31,33 @@ class LandingLoad(StreamJob):
         return source
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        load_no = self._load_number(batch_no)
         records = read_records(self._landing.number_lines(batch), LANDED_FIELDS)
         checked = stored_once(check_records(records.where("ingest_date IS NOT NULL")))
-        self.quarantine.write(batch_no, rejected(checked).hint("rebalance"))
-        self.warehouse.load(batch_no, checked)
+        self.quarantine.write(load_no, rejected(checked).hint("rebalance"))
+        self.warehouse.load(load_no, checked)
 
     def result(self) -> DataFrame:
         return self.warehouse.read()
 
+    def _load_number(self, batch_no: int) -> int:
+        """A micro-batch's own number in the store, which history imports and closes also fill.
+
+        It is noted in the checkpoint before anything is written, so a replay gets the same.
+        """
+        note = f"{self.checkpoint}/loads/{batch_no}"
+        if noted := storage.glob(self.spark, f"{note}/*"):
+            return int(noted[0].rpartition("/")[2])
+        number = next_run_number(self.spark, self.path)
+        self.warehouse.reserve(number)
+        storage.make_folder(self.spark, f"{note}/{number}")
+        return number
+
 
 def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all landed files into an empty warehouse, and total it by ingest and payment day."""
     landing = WorkingCopy(CapturedLanding(spark, data_dir))
-    load = LandingLoad(landing, scratch_folder(spark, "landing-load")).run_once(landing.stream())
+    load = LandingLoad(landing, storage.scratch_folder(spark, "load")).run_once(landing.stream())
     return money_as_double(
         load.result()
         .groupBy("ingest_date", "txn_date")

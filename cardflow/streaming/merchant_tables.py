@@ -3,36 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions.dates import month_start
+from cardflow.functions.dates import is_among
 from cardflow.functions.money import money_as_double, vnd
 from cardflow.operators.frequent import merge_counters
 from cardflow.operators.messages import read_payments
 from cardflow.operators.payments import IS_GENUINE
 from cardflow.schemas import MONEY_TOTAL
+from cardflow.sources.logs import DAY, ChangeLog, DayLog, Span
 from cardflow.sources.storage import cached, scratch_folder
-from cardflow.sources.tables import KeyedTable, table_path
+from cardflow.sources.tables import table_path
 from cardflow.sources.topic import retained_messages
 from cardflow.streaming.curation import Pricing, ingest_day_pricing
 from cardflow.streaming.job import StreamJob
-from cardflow.streaming.logs import DAY, DayLog, Span
 
 
 class MerchantTotals(StreamJob):
     """Each merchant's takings by the day of payment, however late the message comes.
 
-    The table itself is the state. Each row remembers the last batch added to it, so a replayed
-    batch passes over the rows it has already reached.
+    The table itself is the state. It is filed by month, and a batch stores only the totals that it
+    changed, built on those before it, so a replay counts nothing twice.
     """
 
     _KEYS = ["merchant_name", "txn_date"]
+    _MONTH = f"unix_date(trunc(txn_date, 'month')) * {DAY}"
 
     def __init__(self, spark: SparkSession, path: str, price: Pricing):
         super().__init__(spark, path)
         schema = (
             f"merchant_name string, txn_date date, txn_count bigint, total_usd {MONEY_TOTAL}, "
-            f"total_vnd {MONEY_TOTAL}, last_msg_ts timestamp, batch_no bigint, month_start date"
+            f"total_vnd {MONEY_TOTAL}, last_msg_ts timestamp"
         )
-        self._totals = KeyedTable(spark, f"{path}/totals", schema, self._KEYS, "month_start")
+        self._totals = ChangeLog(spark, f"{path}/totals", schema, self._KEYS, self._MONTH)
         self._price = price
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -42,34 +43,22 @@ class MerchantTotals(StreamJob):
         ).dropna()
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        takings = (
-            self._price(batch)
-            .groupBy(*self._KEYS, month_start("txn_date").alias("month_start"))
-            .agg(
-                F.count("*").alias("count"),
-                F.sum("amount_usd").alias("usd"),
-                F.sum(vnd(F.col("amount"), F.col("amount_usd"), F.col("rate"))).alias("vnd"),
-                F.max("msg_ts").alias("msg_ts"),
-            )
-        )
+        dong = vnd(F.col("amount"), F.col("amount_usd"), F.col("rate"))
+        takings = self._price(batch).select(*self._KEYS, F.lit(1), "amount_usd", dong, "msg_ts")
         with cached(takings):
-            stored = self._totals.around(takings).drop("month_start")
-            self._totals.upsert(
-                takings.join(stored, self._KEYS, "left")
-                .where(f"batch_no IS NULL OR batch_no < {batch_no}")
-                .selectExpr(
-                    *self._KEYS,
-                    "month_start",
-                    "coalesce(txn_count, 0) + count AS txn_count",
-                    "coalesce(total_usd, 0) + usd AS total_usd",
-                    "coalesce(total_vnd, 0) + vnd AS total_vnd",
-                    "greatest(last_msg_ts, msg_ts) AS last_msg_ts",
-                    f"{batch_no} AS batch_no",
-                )
-            )
+            months = dict(takings.selectExpr("txn_date", self._MONTH).distinct().collect())
+            if not months:
+                return
+            stored = self._totals.before(batch_no, Span(min(months.values()), max(months.values())))
+            touched = takings.select(*self._KEYS).distinct()
+            stored = stored.where(is_among("txn_date", months)).join(touched, self._KEYS, "semi")
+            sums = (F.sum(name).alias(name) for name in ("txn_count", "total_usd", "total_vnd"))
+            totals = stored.union(takings).groupBy(*self._KEYS)
+            latest = F.max("last_msg_ts").alias("last_msg_ts")
+            self._totals.upsert(batch_no, totals.agg(*sums, latest))
 
     def result(self) -> DataFrame:
-        return self._totals.read().drop("batch_no", "month_start")
+        return self._totals.read()
 
 
 class HeavyMerchants(StreamJob):

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from cardflow.functions.money import money_as_double, ratio
 from cardflow.operators.messages import message_text, parse_messages, read_payments
 from cardflow.operators.payments import HAS_FAILED, IS_FRAUD, IS_GENUINE
+from cardflow.operators.sessions import slot_start
 from cardflow.schemas import MONEY_TOTAL
+from cardflow.sources.logs import MINUTE, ChangeLog, Span
 from cardflow.sources.storage import scratch_folder
 from cardflow.sources.topic import retained_messages
 from cardflow.streaming.job import StreamJob
-from cardflow.streaming.logs import ChangeLog
+from cardflow.streaming.revision import RevisingJob
 
 
 class Monitor(StreamJob):
@@ -90,33 +92,58 @@ class Throughput(Monitor):
         )
 
 
-class ErrorSpikes(Monitor):
+class ErrorSpikes(RevisingJob):
     """Merchants whose payments fail unusually often within an hour, checked every 15 minutes.
 
-    Late successes can dilute a spike, so every window with enough failures is kept up to date and
-    its rate is judged when it is read.
+    The history holds counts per merchant and quarter of an hour, which a batch adds up again for
+    the windows that it touches. Late successes can dilute a spike, so every window with enough
+    failures is kept up to date and its rate is judged when it is read.
     """
 
-    schema = (
-        "merchant_name string, window_start timestamp, window_end timestamp, messages bigint, "
-        "failures bigint"
-    )
-    keys = ["merchant_name", "window_start"]
+    remembered = "merchant_name string, messages bigint, failures bigint"
+    schema = "merchant_name string, start bigint, messages bigint, failures bigint"
+    keys = ["merchant_name", "start"]
+    time = "start"
+    length = 60 * MINUTE
+    slide = 15 * MINUTE
     min_failures = 3
     min_percent = 20
 
     def transform(self, source: DataFrame) -> DataFrame:
-        payments = parse_messages(self.watermarked(source))
-        counts = (
-            payments.where("merchant_name IS NOT NULL")
-            .groupBy("merchant_name", F.window("msg_ts", "60 minutes", "15 minutes"))
-            .agg(F.count("*").alias("messages"), F.expr(f"count_if({HAS_FAILED}) AS failures"))
+        payments = parse_messages(source).where("merchant_name IS NOT NULL")
+        quarter = slot_start("unix_micros(msg_ts)", self.slide)
+        return payments.selectExpr("merchant_name", f"{HAS_FAILED} AS failed", f"{quarter} AS sent")
+
+    def remember(self, batch: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("messages"), F.count_if("failed").alias("failures")
+        return batch.groupBy("merchant_name", "sent").agg(*counts)
+
+    def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
+        reach = self.length - self.slide
+        starts = f"explode(sequence(sent - {reach}, sent, {self.slide}L)) AS start"
+        nearby = self.history.read(span.widened(reach))
+        windows = (
+            nearby.selectExpr("*", starts)
+            .groupBy(*self.keys)
+            .agg(
+                F.sum("messages").alias("messages"),
+                F.sum("failures").alias("failures"),
+                F.expr(f"any(batch_no = {batch_no}) AS touched"),
+            )
         )
-        return _with_bounds(counts.where(F.col("failures") >= self.min_failures))
+        failing = windows.where(f"touched AND failures >= {self.min_failures}")
+        self.findings.upsert(batch_no, failing)
 
     def result(self) -> DataFrame:
-        spikes = self.figures.read().where(f"failures * 100 >= messages * {self.min_percent}")
-        return spikes.withColumn("failure_rate", ratio("failures", "messages"))
+        spikes = self.findings.read().where(f"failures * 100 >= messages * {self.min_percent}")
+        return spikes.select(
+            "merchant_name",
+            F.timestamp_micros("start").alias("window_start"),
+            F.timestamp_micros(F.col("start") + self.length).alias("window_end"),
+            "messages",
+            "failures",
+            ratio("failures", "messages").alias("failure_rate"),
+        )
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

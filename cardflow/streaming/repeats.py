@@ -8,9 +8,10 @@ from cardflow.operators.joins import lookup
 from cardflow.operators.messages import parse_messages, read_payments
 from cardflow.operators.ordered import with_preceding
 from cardflow.schemas import CHARGE, MESSAGE_ID, USD
+from cardflow.session import shuffle_partitions
+from cardflow.sources.logs import DAY, MINUTE, Span
 from cardflow.sources.storage import cached, scratch_folder
 from cardflow.sources.topic import retained_messages
-from cardflow.streaming.logs import DAY, MINUTE, Span
 from cardflow.streaming.revision import SENT, RevisingJob
 
 
@@ -69,18 +70,26 @@ class RefundPairs(RevisingJob):
     keys = ["refund_partition", "refund_offset", "purchase_partition", "purchase_offset"]
     time = "unix_micros(refund_ts)"
     within = DAY
+    block_size = 256
 
     def transform(self, source: DataFrame) -> DataFrame:
         return read_payments(source).selectExpr(*CHARGE, *MESSAGE_ID, SENT).dropna()
 
     def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
-        """Add the pairs of which at least one half is new, whichever arrived first.
-
-        The join key includes a slot of time, so a refund meets only two slots of purchases.
-        """
-        nearby = self.history.read(span.widened(self.within))
+        """Pair the new refunds with all purchases, and the earlier refunds with the new ones."""
+        new = F.col("batch_no") == batch_no
+        purchases = self.history.read(Span(span.since - self.within, span.until))
+        refunds = self.history.read(Span(span.since, span.until + self.within))
+        purchases, refunds = purchases.where("amount_usd > 0"), refunds.where("amount_usd < 0")
+        fresh = self._pairs(refunds.where(new), purchases)
+        belated = self._pairs(refunds.where(~new), purchases.where(new))
+        self.findings.upsert(batch_no, fresh.union(belated))
+
+    def _pairs(self, refunds: DataFrame, purchases: DataFrame) -> DataFrame:
+        """A refund meets two slots of purchases. A flood of equal ones is cut into many blocks."""
         slot = f"sent div {self.within}"
         reach = f"explode(sequence((sent - {self.within}) div {self.within}, {slot}))"
+        key = [*CHARGE, "slot"]
 
         def side(name: str, rows: DataFrame, slots: str) -> DataFrame:
             return rows.withColumn("amount_usd", F.abs("amount_usd")).selectExpr(
@@ -89,16 +98,21 @@ class RefundPairs(RevisingJob):
                 f"msg_partition AS {name}_partition",
                 f"msg_offset AS {name}_offset",
                 f"timestamp_micros(sent) AS {name}_ts",
-                f"batch_no AS {name}_batch",
             )
 
-        pairs = (
-            side("purchase", nearby.where("amount_usd > 0"), slot)
-            .join(side("refund", nearby.where("amount_usd < 0"), reach), [*CHARGE, "slot"])
-            .where(f"unix_micros(refund_ts) - unix_micros(purchase_ts) BETWEEN 0 AND {self.within}")
-            .where(f"{batch_no} IN (purchase_batch, refund_batch)")
+        refunds = side("refund", refunds, reach)
+        blocks = refunds.groupBy(*key).agg(F.ceil(F.count("*") / self.block_size).alias("blocks"))
+        refunds = lookup(refunds, blocks, key, "inner").withColumn(
+            "block", F.expr("pmod(xxhash64(refund_partition, refund_offset), blocks)")
+        )
+        purchases = lookup(side("purchase", purchases, slot), blocks, key, "inner").withColumn(
+            "block", F.expr("explode(sequence(0, blocks - 1))")
         )
-        self.findings.upsert(batch_no, pairs)
+        # A block is small to store but yields many pairs, so Spark must not merge these partitions.
+        dealt = purchases.repartition(shuffle_partitions(self.spark), *key, "block")
+        delay = F.unix_micros("refund_ts") - F.unix_micros("purchase_ts")
+        pairs = dealt.join(refunds, [*key, "block"]).drop("blocks")
+        return pairs.where(delay.between(0, self.within))
 
 
 def stream_resend_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,15 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardflow.sources.logs import ChangeLog, DayLog, Span
 from cardflow.sources.storage import cached
 from cardflow.streaming.job import StreamJob
-from cardflow.streaming.logs import ChangeLog, DayLog, Span
 
 SENT = "unix_micros(msg_ts) AS sent"
 
 
 class RevisingJob(StreamJob):
-    """:meth:`transform` gives the ``remembered`` columns and :data:`SENT`.
+    """:meth:`transform` gives :data:`SENT` and what the ``remembered`` columns are made from.
 
     ``schema``, ``keys`` and ``time`` describe the :class:`ChangeLog` of findings.
     """
@@ -37,11 +37,15 @@ class RevisingJob(StreamJob):
     def revise(self, batch: DataFrame, batch_no: int, span: Span) -> None:
         """Update the findings for a batch, sent within ``span``, that is already in the history."""
 
+    def remember(self, batch: DataFrame) -> DataFrame:
+        """What the history keeps of a batch; a job that needs only totals can reduce it here."""
+        return batch
+
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
             earliest, latest = batch.selectExpr("min(sent)", "max(sent)").first()
             if earliest is not None:
-                self.history.add(batch_no, batch)
+                self.history.add(batch_no, self.remember(batch))
                 self.revise(batch, batch_no, Span(earliest, latest))
 
     def result(self) -> DataFrame:

@@ -110,7 +110,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     listing = _listing(dice)
     history = [tuple(_odd_payment(dice, 2024).values()) for _ in range(900)]
-    return {
+    tables = {
         "card_transactions": _numbered(dice, history + history[:40]),
         "export_lines": _files(dice, range(1, 9), WIRE_HEADER),
         "publish_marks": [(1, 10), (2, None), (3, 0), (4, 1000), (5, 4), (99, 7)],
@@ -122,6 +122,12 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "cardholders": _numbered(dice, [_holder(dice) for _ in range(60)]),
         "payment_cards": _numbered(dice, [_card(dice) for _ in range(90)]),
     }
+    disputed = [row[0] for row in tables["warehouse_transactions"][:60]] + [None, -1]
+    asking = [(user_id, date(2025, 1, 9)) for user_id in (1, 1, 3, 50, 404, None)]
+    return tables | {
+        "chargebacks": _numbered(dice, [_notice(dice, disputed) for _ in range(200)]),
+        "erasure_requests": _numbered(dice, asking),
+    }
 
 
 def _numbered(dice: random.Random, rows: list[tuple]) -> list[tuple]:
@@ -257,6 +263,13 @@ def _warehouse(dice: random.Random) -> list[tuple]:
     return _numbered(dice, rows)
 
 
+def _notice(dice: random.Random, disputed: list[int | None]) -> tuple:
+    opened_on = dice.choice([None, date(2024, 1, 4), date(2025, 4, 5), date(2025, 5, 1)])
+    reason = dice.choice(["fraud", "fraud", "Fraud", "cancelled", None])
+    outcome = dice.choice(["upheld", "upheld", "upheld ", "denied", None])
+    return (dice.choice(disputed), opened_on, reason, outcome)
+
+
 def _exported_on(dice: random.Random) -> date:
     return dice.choice([date(2023, 1, 5), date(2023, 3, 31), date(2024, 2, 1), date(2025, 1, 1)])
 

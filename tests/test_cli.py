@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from cardflow.catalog import jobs
 from cardflow.cli import main
@@ -68,3 +69,18 @@ def test_every_job_is_listed_and_can_be_run_by_name(spark, small_dir, tmp_path,
 def test_a_stream_without_its_input_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="needs --rates"):
         main(["stream", "curation", "--topic-folder", str(tmp_path), "--output", str(tmp_path)])
+
+
+def test_client_settings_and_the_batch_size_reach_kafka(spark, tmp_path, monkeypatch):
+    def refuse(reader, **options):
+        raise ConnectionError(options)
+
+    monkeypatch.setattr(DataStreamReader, "options", refuse)
+    (tmp_path / "client.json").write_text('{"kafka.security.protocol": "SSL"}')
+    with pytest.raises(ConnectionError) as refusal:
+        main(
+            ["stream", "retention", "--kafka", "nowhere", "--output", str(tmp_path)]
+            + ["--kafka-options", str(tmp_path / "client.json"), "--batch-size", "7"]
+        )
+    wanted = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "7"}
+    assert wanted.items() <= refusal.value.args[0].items()

@@ -2,45 +2,30 @@
 
 import csv
 import json
-import os
-from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from cardflow.plans.close import NightlyClose
+from cardflow.operators.rates import with_fixed_rate
+from cardflow.plans.close import ChangedFileError, NightlyClose
 from cardflow.plans.landed import discover
 from cardflow.sources import storage
 from cardflow.sources.archive import OTHER_COLUMNS, Archive
 from cardflow.sources.landing import CapturedLanding, LandingFolders, classify_entries
-from cardflow.sources.tables import read_table
+from cardflow.sources.tables import read_table, read_warehouse
+from cardflow.sources.topic import FolderTopic
 from cardflow.sources.warehouse import Quarantine, Warehouse
 from cardflow.sources.working_copy import WorkingCopy
+from cardflow.streaming.curation import Curation
 from cardflow.streaming.landing_load import LandingLoad
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import LANDED_HEADER, MIDNIGHT, csv_lines, landed, payment
+from tests.landing_zone import FIFTH, SIXTH, csv_files, land, records
+from tests.made_up import LANDED_HEADER, arrow_table, envelope, payment
 
-FIFTH, SIXTH = date(2025, 1, 5), date(2025, 1, 6)
 COUNTS = ["files", "late_files", "records", "malformed", "rejected", "loaded", "archived"]
 
 
-def land(root: Path, day: date, name: str, lines: list[str], days_late: int = 0) -> Path:
-    path = root / f"transactions_{day:%d%m%Y}" / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("\n".join(lines) + "\n")
-    modified = (MIDNIGHT + (day - FIFTH) + timedelta(days_late)).timestamp()
-    os.utime(path, (modified, modified))
-    return path
-
-
-def records(*user_ids, header=LANDED_HEADER, **further) -> list[str]:
-    return csv_lines(header, [landed(payment(user_id=user_id)) | further for user_id in user_ids])
-
-
-def csv_files(root: str | Path) -> list[Path]:
-    return sorted(Path(str(root).removeprefix("file:")).glob("trans*/*.csv"))
-
-
 @pytest.fixture
 def landing(spark, tmp_path):
     root = tmp_path / "landing zone"
@@ -75,11 +60,43 @@ def test_discovery_goes_by_the_given_day_and_zone(landing):
     assert rows_of(discover(landing.listing(), FIFTH, "UTC"), "path_suffix") == [("late.csv",)]
 
 
-def test_a_few_files_are_read_without_the_rest_of_their_folder(landing):
-    # Damaged on purpose: opening this file would fail.
+@pytest.mark.parametrize("more", [0, 1000])
+def test_any_number_of_files_is_read_without_the_rest_of_their_folder(landing, more):
+    # Damaged on purpose: unpacking this file would fail.
     land(Path(landing.root), FIFTH, "other.csv.gz", ["not gzip"])
+    for number in range(more):
+        land(Path(landing.root), FIFTH, f"{number}.csv", records(number), days_late=1)
     late = classify_entries(landing.listing()).where("arrival = 'late'")
-    assert landing.contents(late).lines.count() == 2
+    assert landing.contents(late).lines.count() == 2 + 2 * more
+
+
+def test_nested_files_count_whatever_their_name_and_a_change_fails_the_run(spark, tmp_path):
+    grown = land(tmp_path, FIFTH, "csv/a.csv", records(1))
+    land(tmp_path, FIFTH, "csv/_b.csv", records(2))
+    land(tmp_path, FIFTH, "csv/.empty", [])
+    nightly = NightlyClose(LandingFolders(spark, str(tmp_path), "csv"), str(tmp_path / "store"))
+    nightly.close()
+    assert rows_of(nightly.status(), "files", "loaded") == [(3, 2)]
+
+    land(tmp_path, FIFTH, "csv/a.csv", records(1, 3, 4))
+    land(tmp_path, FIFTH, "csv/c.csv", records(5))
+    with pytest.raises(ChangedFileError, match=str(grown)):
+        nightly.catch_up()
+    assert rows_of(nightly.warehouse.read(), "user_id") == [(1,), (2,), (5,)]
+    assert rows_of(nightly.merged_files(), "path_suffix") == [(".empty",), ("_b.csv",), ("c.csv",)]
+
+
+def test_line_breaks_in_messages_reach_the_warehouse_and_forge_nothing(spark, tmp_path):
+    names = ["a\nb", "a\r\nb%0A%", "100%0A", "c\r", f"x\n{records(666)[1]}\ny"]
+    sent = [envelope(n, payment(merchant_name=name)) for n, name in enumerate(names)]
+    topic, root = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "landing")
+    topic.mirror(spark.createDataFrame(arrow_table("pos_messages", sent)))
+    Curation(spark, root, partial(with_fixed_rate, rate=None)).run_once(topic.stream())
+    nightly = NightlyClose(LandingFolders(spark, root), str(tmp_path / "store"))
+    nightly.close()
+    nightly.catch_up()
+    assert rows_of(nightly.warehouse.read(), "merchant_name") == sorted(zip(names))
+    assert rows_of(nightly.status(), "records", "archived") == [(5, 5)]
 
 
 def test_closing_day_by_day_twice_loads_once_and_leaves_the_writers_files(landing, tmp_path):
@@ -149,17 +166,20 @@ def test_a_claimed_file_that_vanished_fails_the_run(landing, tmp_path):
     nightly = NightlyClose(copy, str(tmp_path / "store"))
     nightly.load()
     copy.release(copy.listing().where("path_suffix = 'a.csv'"))
-    with pytest.raises(FileNotFoundError, match="a.csv"):
+    with pytest.raises(Exception, match="vanished.*a.csv"):
         nightly.close()
 
 
-def test_an_archive_is_one_file_that_keeps_columns_it_does_not_know(landing, tmp_path):
+def test_an_archive_keeps_unknown_columns_alike_however_wide_another_day_is(landing, tmp_path):
+    wide = {f"Extra {number}": str(number) for number in range(200)}
+    land(Path(landing.root), FIFTH, "a.csv", records(1, header=[*LANDED_HEADER, *wide], **wide))
     NightlyClose(landing, str(tmp_path / "store")).compact()
     archives = csv_files(tmp_path / "store" / "archive")
     assert [path.parent.name for path in archives] == ["trans_05012025", "trans_06012025"]
-    (record,) = csv.DictReader(archives[1].read_text().splitlines())
-    assert list(record) == [*LANDED_HEADER, "TILL", OTHER_COLUMNS]
-    assert (record["TILL"], json.loads(record[OTHER_COLUMNS])) == ("T", {"Till": "t"})
+    for path, others in zip(archives, (wide, {"Till": "t", "TILL": "T"}), strict=True):
+        (record,) = csv.DictReader(path.read_text().splitlines())
+        assert list(record) == [*LANDED_HEADER, OTHER_COLUMNS, "File", "Line"]
+        assert json.loads(record[OTHER_COLUMNS]) == others
 
 
 def test_a_day_without_discovered_files_only_gets_a_status(spark, tmp_path):
@@ -176,7 +196,7 @@ def test_a_day_without_discovered_files_only_gets_a_status(spark, tmp_path):
 def test_a_working_copy_in_pieces_reads_as_the_original(spark, odd_dir):
     original = CapturedLanding(spark, odd_dir)
     copy = WorkingCopy(original, piece_lines=4)
-    assert_same_rows(copy.listing(), original.listing())
+    assert_same_rows(*(zone.listing().drop("path", "size_bytes") for zone in (copy, original)))
     files = classify_entries(original.listing()).where("entry_type = 'FILE'")
     expected = read_table(spark, odd_dir, "landed_lines").join(files, "file_id", "left_semi")
     lines = copy.contents(files).lines
@@ -195,3 +215,17 @@ def test_the_continuous_load_takes_each_file_once(landing, tmp_path):
     assert rows_of(load.result(), "user_id") == [(1,), (1,), (2,), (7,), (9,)]
     assert rows_of(load.result(), "transaction_id") == [(1,), (2,), (3,), (4,), (5,)]
     assert load.quarantine.read().count() == 2
+
+
+def test_the_continuous_load_adds_to_a_history_and_a_close(spark, landing, odd_dir, tmp_path):
+    store = str(tmp_path / "store")
+    nightly = NightlyClose(landing, store)
+    nightly.warehouse.write(0, read_warehouse(spark, odd_dir).limit(1))
+    nightly.load(FIFTH, FIFTH)
+    for name in ("a.csv", "b.csv"):
+        land(tmp_path / "other", SIXTH, name, [*records(70), "cut"])
+    other = LandingFolders(spark, str(tmp_path / "other"))
+    stored = LandingLoad(other, store).run_once(other.stream(files_per_batch=1)).result()
+    assert stored.where("user_id = 70").count() == 2
+    assert stored.select("transaction_id").distinct().count() == 5
+    assert nightly.quarantine.read().count() == 4

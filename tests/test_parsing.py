@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,11 +14,12 @@ from cardflow.functions.formats import csv_cells
 from cardflow.functions.text import MISSING_TEXTS
 from cardflow.operators import rates
 from cardflow.operators.messages import encoded_payment, parse_messages
-from cardflow.operators.records import read_records
+from cardflow.operators.records import cell_value, read_records
 from cardflow.operators.validation import check_records
-from cardflow.schemas import ENVELOPE, LANDED_FIELDS, TABLES, WIRE_NAMES
+from cardflow.schemas import ENVELOPE, LANDED_FIELDS, TABLES, WIRE_NAMES, Field
 from cardflow.sources import textfiles
-from cardflow.sources.csvfiles import read_csv, write_csv
+from cardflow.sources.csvfiles import write_csv
+from cardflow.sources.files import read_files
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import LANDED_HEADER, MIDNIGHT, csv_lines, envelope, landed, payment
 
@@ -117,6 +119,12 @@ def test_anything_but_one_json_object_is_corrupt(spark):
         b'{"User":1}{}',
         b'{"User":1},{}',
         b'{"User":1,}',
+        b'{"User":1,"Is Fraud?":"No"},null] junk',
+        b'{"User":1},{"_seal":""}] junk',
+        b'{"User":1,"Zip":Infinity}',
+        b'{"User":1,"Zip":-INF}',
+        b'{"User":1,2:3}',
+        b'{"User":1,"Amount":01.5}',
         b'{"User":1,"a":"\xe1\xbb"}',
     ]
     assert parsed(spark, values, "corrupt", "user_id") == [(True, None)] * len(values)
@@ -132,10 +140,14 @@ def test_a_mistyped_field_is_missing_on_its_own(spark):
         b'{"Merchant Name": [1], "Card": 1}': (None, 1, None),
         b'{"Merchant Name": {"a": 1}, "Card": 1}': (None, 1, None),
         b'{"Merchant Name": "[a} \\u00e9"}': (None, None, "[a} é"),
+        b'{"Merchant Name": 12.50}': (None, None, "12.50"),
+        b'{"Merchant Name":12345678.90,"a":"\\"1"}': (None, None, "12345678.90"),
+        b'{"Merchant Name": "Infinity"}': (None, None, "Infinity"),
         b'{"Merchant Name": -92233720368547758089}': (None, None, "-92233720368547758089"),
     }
     results = parsed(spark, cases, "corrupt", "user_id", "card", "merchant_name")
     assert results == [(False, *fields) for fields in cases.values()]
+    assert parsed(spark, [b'{"Zip":"Infinity"}'], "corrupt", "zip") == [(False, None)]
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -159,7 +171,21 @@ def test_written_csv_gives_its_values_back(spark, tmp_path_factory, texts):
         [*zip(texts, texts[::-1], strict=True), (None, None)], "a string, b string"
     )
     write_csv(rows.coalesce(1), path)
-    assert_same_rows(read_csv(spark, path, "a string, b string"), rows)
+    fields = Field("a", "a", "string"), Field("b", "b", "string")
+    records = read_records(textfiles.from_folder(spark, path), fields)
+    assert_same_rows(records.select(*map(cell_value, fields)), rows)
+
+
+@pytest.mark.parametrize("split_bytes", [3, 7, 1000])
+def test_the_claimed_bytes_of_a_file_are_read_in_splits_of_any_size(spark, tmp_path, split_bytes):
+    lines = ["header", "", "é😀", "a\rb\r", "x" * 30, "", "", "last"]
+    content = ("\ufeff" + "\r\n".join(lines[:4]) + "\r\n" + "\n".join(lines[4:])).encode()
+    (tmp_path / "_a %20.csv").write_bytes(content + b" and what came after the claim")
+    claim = [(1, None, f"file:{tmp_path}/_a %20.csv", len(content), 0)]
+    schema = "file_id bigint, ingest_date date, path string, size bigint, skipped bigint"
+    files = read_files(spark.createDataFrame(claim, schema), split_bytes)
+    assert rows_of(files.lines, "line_no", "line_text") == list(enumerate(lines))
+    assert rows_of(files.headers, "header") == [("header",)]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -182,7 +208,8 @@ def test_rates_by_day_last_known_and_latest(spark):
 
     responses = spark.createDataFrame(
         [response(1, 0, 24000), response(2, 0, "25000.00005"), response(3, 0.5, '"26000"')]
-        + [response(4, 2, "2.6e4"), response(5, 3, "27000}} junk")],
+        + [response(4, 2, "2.6e4"), response(5, 3, "27000}} junk")]
+        + [response(6, 3, "25000}},null]<html>")],
         TABLES["fx_responses"],
     )
     days = spark.createDataFrame([(date(2025, 1, day),) for day in (4, 5, 6, 7, 30)], "day date")

@@ -110,3 +110,13 @@ def test_kafka_records_come_in_the_same_envelope_as_a_folders(spark, tmp_path):
     )
     folder = FolderTopic(spark, str(tmp_path / "topic"))
     assert from_kafka(spark.createDataFrame([], schema)).dtypes == folder.read().dtypes
+
+
+def test_partitions_and_offsets_do_not_depend_on_the_tasks(spark, tmp_path):
+    def delivered(tasks: int) -> list[tuple]:
+        topic = FolderTopic(spark, str(tmp_path / str(tasks)), partitions=3)
+        topic.publish(spark.range(0, 50, 1, tasks).selectExpr("binary(string(id)) AS msg_value"))
+        return rows_of(topic.read(), "msg_partition", "msg_offset", "msg_value")
+
+    messages = delivered(1)
+    assert messages == delivered(5) and {message[0] for message in messages} == {0, 1, 2}

@@ -98,15 +98,16 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_years_alone(
     untouched = list((tmp_path / "summary" / "periods" / "year=2025").iterdir())
     night = date(2025, 6, 1)
     old_rows = read_warehouse(spark, odd_dir).where("txn_date = '2023-02-04'")
-    warehouse.write(
-        1, old_rows.withColumns({"ingest_date": F.lit(night), "user_id": F.col("user_id") * 2})
-    )
-    summary.refresh(night)
-    summary.refresh(night)
-    summary.refresh(date(2025, 6, 2))
-
+    arrivals = old_rows.withColumns({"ingest_date": F.lit(night), "user_id": F.col("user_id") * 2})
+    warehouse.write(1, arrivals, night)
     rebuilt = SpendSummary(warehouse, str(tmp_path / "rebuilt"))
     rebuilt.rebuild()
+
+    # Every other month is damaged on purpose, so that opening it would fail.
+    for path in Path(warehouse.path).glob("*/month_start=*/*.parquet"):
+        if path.parent.name != "month_start=2023-02-01":
+            path.write_bytes(b"not parquet")
+    assert [summary.refresh(day) for day in (night, night, date(2025, 6, 2))] == [3, 3, 0]
     assert_same_rows(summary.read(), rebuilt.read())
     assert summary.read().where("refreshed_on IS NOT NULL").count() == 3
     assert all(path.exists() for path in untouched)
@@ -149,6 +150,14 @@ def test_a_snapshot_replaces_the_earlier_one_and_sets_keyless_rows_aside(spark,
     assert rows_of(spark.read.parquet(f"{path}_unkeyed"), "holder_row_id") == [(4,)]
 
 
+def test_deliveries_are_read_by_header_name(spark, tmp_path):
+    header = "user_id,holder_row_id,exported_on,total_debt,yearly_income"
+    (tmp_path / "users.csv").write_text(f'{header}\n7,1,2024-01-01,$5,"$90,000"\n8,"cut')
+    users = store_snapshot(spark, HOLDERS, str(tmp_path / "users.csv"), str(tmp_path / "users"))
+    assert rows_of(users, "user_id", "income_usd") == [(7, 90_000)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "users_malformed")), "user_id") == [(8,)]
+
+
 def test_every_record_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):
     contents = CapturedLanding(spark, odd_dir).contents()
     rejected = split_records(contents, str(tmp_path / "accepted"), str(tmp_path / "quarantine"))
@@ -176,6 +185,8 @@ def test_the_database_holds_every_valid_row_unchanged_and_once(spark, odd_dir):
         database.load(transactions.where("user_id = 0"))
         database.load(transactions.union(overlong))
         assert_same_rows(database.read(), transactions)
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            database._insert(overlong.limit(1))
 
 
 def test_a_database_load_survives_rows_being_sent_again(spark, odd_dir):

@@ -1,6 +1,7 @@
 """No stream's result may depend on arrival order, batch boundaries, restarts or replays."""
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
@@ -12,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 from cardflow.models import fraud_model
 from cardflow.operators.deliveries import CARDS
 from cardflow.operators.payments import interpret
+from cardflow.sources.logs import COMPACT_AFTER, DayLog
 from cardflow.sources.tables import read_history, read_table, table_path
-from cardflow.sources.topic import FolderTopic, retained_messages
+from cardflow.sources.topic import DEFAULT_SEGMENT_MESSAGES, FolderTopic, retained_messages
 from cardflow.specs import reading
+from cardflow.streaming.backlog import topic_backlog_drain
 from cardflow.streaming.cards import CardChecks, CardSessions, LimitAlerts
 from cardflow.streaming.curation import Curation, DeadLetters, ingest_day_pricing
 from cardflow.streaming.merchant_tables import HeavyMerchants, MerchantTotals, heavy_merchants
@@ -25,6 +28,8 @@ from cardflow.streaming.scoring import FraudScoring
 from tests.comparison import assert_same_rows, connect, rows_of
 from tests.made_up import LANDED_HEADER, arrow_table, envelope, payment
 
+ONE_FILE = DEFAULT_SEGMENT_MESSAGES
+
 STREAMS = [
     CardChecks,
     CardSessions,
@@ -60,7 +65,7 @@ class Feed:
 
 
 def run_roughly(make_job, folder: Path, data_dir: str):
-    """Feed all messages, shuffled, in three batches, with a restart and a replayed batch."""
+    """Feed all messages, shuffled, in three batches, with a restart, a replay and a compaction."""
     messages = pq.read_table(table_path(data_dir, "pos_messages"))
     order = random.Random(2).sample(range(messages.num_rows), messages.num_rows)
     job = make_job(str(folder / "rough"))
@@ -77,9 +82,11 @@ def run_roughly(make_job, folder: Path, data_dir: str):
 
     job.store = store_then_crash
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        job.run_once(feed.topic.stream(files_per_batch=1))
+        job.run_once(feed.topic.stream(ONE_FILE))
     feed.add(messages.take(order[580:]))
-    return make_job(job.path).run_once(feed.topic.stream(files_per_batch=1)).result()
+    job = make_job(job.path).run_once(feed.topic.stream(ONE_FILE))
+    job.compact()
+    return job.result()
 
 
 @pytest.fixture(scope="module")
@@ -210,3 +217,43 @@ def test_heavy_merchants_keep_their_bounds(spark, medium_dir):
         else:
             assert count < 0.01 * day_messages
     assert not reported
+
+
+@pytest.mark.parametrize("kind", [CardSessions, LimitAlerts])
+def test_a_card_that_never_pauses_costs_each_batch_the_same(spark, tmp_path, monkeypatch, kind):
+    session = spark.newSession()
+    session.conf.set(COMPACT_AFTER, "2")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    cards = session.sql("SELECT 1L AS user_id, 0 AS card, 15.00 AS limit_usd")
+    job = kind(session, str(tmp_path), *[lambda: cards] * (kind is LimitAlerts))
+    read, rows_read = DayLog.read, []
+
+    def counted(*arguments, **more):
+        rows = read(*arguments, **more)
+        rows_read[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(DayLog, "read", counted)
+    for batch_no in range(6):
+        rows_read.append(0)
+        sent = [envelope(n, payment(), n) for n in range(10 * batch_no, 10 * batch_no + 10)]
+        batch = session.createDataFrame(arrow_table("pos_messages", sent))
+        job.store(job.transform(batch), batch_no)
+    written = Counter()
+    for path in tmp_path.glob("*/day=*/*/*.parquet"):
+        written[path.parent.name] += pq.read_metadata(path).num_rows
+    assert rows_read[4:] == rows_read[2:4] and written["batch_no=5"] == written["batch_no=1"]
+
+
+def test_a_backlog_is_drained_in_order_and_within_the_limit(spark, odd_dir):
+    drained = sorted(topic_backlog_drain(spark, odd_dir).collect())
+    expected = connect(odd_dir).sql(f"""
+        SELECT msg_partition, msg_offset, ingest_date, ((is_fraud = 'No') IS TRUE)::INT
+        FROM ({reading("messages")}) ORDER BY ALL
+    """)
+    assert [row[:4] for row in drained] == expected.fetchall()
+    sizes = Counter(row.batch_no for row in drained)
+    assert sorted(sizes) == list(range(1, len(sizes) + 1)) and max(sizes.values()) <= 120
+    for row in drained:
+        later = [o for o in drained if o[0] == row.msg_partition and o.batch_no > row.batch_no]
+        assert row.backlog_after == len(later) and all(o.msg_offset > row.msg_offset for o in later)
