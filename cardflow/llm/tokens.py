@@ -62,6 +62,8 @@ class Encoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
+        # A task has one core, and each further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         # An added token is never cut, since no cut is made before any of its bytes.
@@ -76,6 +78,8 @@ class Encoder:
         cuts = np.flatnonzero(cuts)
         words = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
         rows = self._look_up(words.dictionary)[words.indices.to_numpy()]
+        # Arrow would hold on to the memory of the hash tables that it has just used.
+        pa.default_memory_pool().release_unused()
         ids, word_bounds = take_rows(self._ids, self._bounds, rows)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
