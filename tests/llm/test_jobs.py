@@ -1,5 +1,7 @@
 """The jobs and the pipeline on the sample tables, and on empty ones."""
 
+import re
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,26 @@ def test_what_is_read_back_from_chat_trees_matches_its_statement(spark, medium_d
     assert_same_table(chat_digests(spark, medium_dir).select(wanted.column_names).toArrow(), wanted)
 
 
+def test_secret_counts_and_digests_follow_from_the_patterns(spark, medium_dir):
+    name = "(?ai:password|passwd|secret|token|api_?key)"
+    patterns = [
+        ("assign", name + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", "(AKIA[A-Z0-9]+)", 20),
+        ("hex", "([0-9a-f]+)", 24),
+    ]
+    found = jobs.secret_spans(spark, medium_dir).join(read_corpus(spark, medium_dir), "doc_id")
+    for row in found.collect():
+        spans = sorted(
+            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            for place, (kind, pattern, least) in enumerate(patterns)
+            for match in re.finditer(pattern, row.text)
+            if len(match[1]) >= least
+        )
+        assert list(row[1:4]) == [sum(span[1] == place for span in spans) for place in range(3)]
+        assert row.base_sha256 == sha256(",".join(span[2] for span in spans).encode()).hexdigest()
+        assert {span[2] for span in spans} <= set(row.spans.split(","))
+
+
 @pytest.mark.parametrize(
     "job, label", [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")]
 )
