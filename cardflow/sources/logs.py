@@ -49,7 +49,8 @@ class _Day(NamedTuple):
 class DayLog:
     """Rows filed by the day of ``time``, an SQL expression. A replayed batch replaces its rows.
 
-    ``fold`` says which rows of several batches a compaction keeps; by default all.
+    ``fold`` says which rows of several batches a compaction keeps; by default all. They then count
+    as rows of the last of these batches.
     """
 
     def __init__(
@@ -86,7 +87,7 @@ class DayLog:
         for day in self._days(span, before):
             if len(day.batches) >= at_least:
                 last = max(map(_number, day.batches))
-                rows = self._fold(self._rows([day])).hint("rebalance")
+                rows = self._fold(self._rows([day])).drop("batch_no").hint("rebalance")
                 writer = storage.marked_writer(rows.sortWithinPartitions(F.expr(self._time)))
                 writer.parquet(f"{self._path}/_compacted/day={day.number}/batch_no={last}")
                 left += storage.discard(self._spark, day.compacted + day.batches)

@@ -75,7 +75,7 @@ class HeavyMerchants(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "ingest_date date, merchant_name string, count bigint"
-        self._summaries = DayLog(spark, f"{path}/summaries", schema, self._DAY_START)
+        self._summaries = DayLog(spark, f"{path}/summaries", schema, self._DAY_START, _newest)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return read_payments(source).select("ingest_date", "merchant_name").dropna()
