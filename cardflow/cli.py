@@ -32,7 +32,14 @@ from cardflow.session import build_session
 from cardflow.sources import textfiles
 from cardflow.sources.database import ReportingDatabase
 from cardflow.sources.landing import LandingFolders
-from cardflow.sources.topic import DEFAULT_PARTITIONS, TOPIC_NAME, FolderTopic, KafkaTopic, Topic
+from cardflow.sources.topic import (
+    DEFAULT_PARTITIONS,
+    DEFAULT_SEGMENT_MESSAGES,
+    TOPIC_NAME,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+)
 from cardflow.sources.warehouse import Warehouse
 from cardflow.streaming import cards, curation, merchant_tables, monitors, repeats
 from cardflow.streaming.backlog import BacklogDrain
@@ -204,7 +211,8 @@ def _table(spark: SparkSession, kind: str, path: str) -> DataFrame:
 def _topic(spark: SparkSession, options: Namespace) -> Topic:
     if options.kafka:
         return KafkaTopic(spark, options.kafka, options.topic_name, **options.kafka_options)
-    return FolderTopic(spark, options.topic_folder, options.topic_name, options.partitions)
+    layout = options.partitions, options.file_messages
+    return FolderTopic(spark, options.topic_folder, options.topic_name, *layout)
 
 
 def _close(spark: SparkSession, options: Namespace) -> NightlyClose:
@@ -255,6 +263,9 @@ def _parser() -> ArgumentParser:
     where.add_argument("--topic-folder", help="a folder that stands in for the topic")
     topic.add_argument("--topic-name", default=TOPIC_NAME)
     topic.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="of a folder")
+    topic.add_argument(
+        "--file-messages", type=int, default=DEFAULT_SEGMENT_MESSAGES, help="in a folder's files"
+    )
     topic.add_argument(
         "--kafka-options", type=_settings, default={}, help="JSON file of connector options"
     )

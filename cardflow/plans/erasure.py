@@ -28,6 +28,15 @@ from cardflow.sources.warehouse import Quarantine, Warehouse
 
 _RECEIPT = "request_id bigint, user_id bigint, requested_on date, erased map<string, bigint>"
 
+# The other tables under a store's root that name users, with their partition columns.
+_FURTHER_TABLES = {
+    **{name + part: [] for name in ("users", "cards") for part in ("", "_unkeyed", "_malformed")},
+    "summary/users": ["period", "period_start"],
+    "fraud/moves": ["batch_no"],
+    "fraud/transactions": ["day", "batch_no"],
+    "fraud/transactions/_compacted": ["day", "batch_no"],
+}
+
 
 class Store(NamedTuple):
     """How to read all files of a store, whose each row is, and how to rewrite a part of it."""
@@ -49,7 +58,7 @@ class _ArchiveRewrite(PartitionRewrite):
 
 
 def stores_under(spark: SparkSession, root: str) -> list[Store]:
-    """The warehouse, archive and quarantine under a root, and the dimension tables that exist.
+    """The warehouse, archive and quarantine under a root, and the further tables that it has.
 
     What a stopped job has left half written cannot be searched, so that job must be finished first.
     """
@@ -70,9 +79,13 @@ def stores_under(spark: SparkSession, root: str) -> list[Store]:
         Store("quarantine", every_file(quarantine), by_batch),
         Store("archive", archive.rows, _ArchiveRewrite(spark, archive), _archived_user),
     ]
-    for path in storage.glob(spark, f"{root}/{{users,cards}}{{,_unkeyed,_malformed}}"):
-        rewrite = PartitionRewrite(spark, path, [])
-        stores.append(Store(path.rpartition("/")[2], partial(spark.read.parquet, path), rewrite))
+    for name, partition_by in _FURTHER_TABLES.items():
+        path = f"{root}/{name}"
+        (rewrite := PartitionRewrite(spark, path, partition_by)).finish()
+        folders = "/".join([path, *(f"{column}=*" for column in partition_by)])
+        if storage.glob(spark, f"{folders}/part-*"):
+            read = partial(spark.read.option("basePath", path).parquet, folders)
+            stores.append(Store(name, read, rewrite))
     return stores
 
 

@@ -34,8 +34,8 @@ def merge_loads(
     """
     if staged := stage_merge(warehouse, month, rows_per_file):
         warehouse.publish_merge(*staged)
-    replaced = sorted(warehouse.replaced().intersection(warehouse.folders()))
-    return storage.discard(warehouse.spark, (f"{warehouse.path}/{name}" for name in replaced))
+    superseded = (f"{warehouse.path}/{name}" for name in warehouse.superseded())
+    return storage.discard(warehouse.spark, superseded)
 
 
 def stage_merge(
@@ -50,9 +50,8 @@ def stage_merge(
     if not months:
         return None
     old = warehouse.in_months_of(months).drop("batch_no")
-    with storage.cached(old):
-        number, new = warehouse.stage_merge(_in_files(old, per_month, rows_per_file))
-        _verify(old, new.select(old.columns))
+    number, new = warehouse.stage_merge(_in_files(old, per_month, rows_per_file))
+    _verify(old, new.select(old.columns))
     return StagedMerge(number, [name for name in files if month_of(name) in months])
 
 

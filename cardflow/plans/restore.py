@@ -44,8 +44,7 @@ def restore(nightly: NightlyClose, kept_elsewhere: DataFrame | None = None) -> D
         former = _with_former_ids(nightly, check_records(nightly.archive.records(lacking)))
         remaining = held().where(F.col("ingest_date").isin(lacking))
         lost = former.join(remaining, "transaction_id", "left_anti")
-        returning = materialize(lost.select(warehouse.read().columns))
-        warehouse.exchange(returning.limit(0), returning)
+        warehouse.put_back(materialize(lost.select(warehouse.read().columns)))
 
     final = held().groupBy("ingest_date").agg(
         F.count("*").alias("restored"),

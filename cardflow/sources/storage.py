@@ -155,7 +155,8 @@ def marked_writer(rows: DataFrame, complete: bool = True) -> DataFrameWriter:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    write_bytes(spark, f"{folder}/{_SUCCESS}", b"")
+    if not is_complete(spark, folder):
+        write_bytes(spark, f"{folder}/{_SUCCESS}", b"")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -86,7 +86,7 @@ class PartitionRewrite:
         self._partition_by = partition_by
         self._arrange = arrange or partial(_packed, partition_by=partition_by)
         self.staging = f"{path}/_rewrite/rows" if partition_by else f"{path}_rewrite"
-        self._names = f"{self.staging}/_partitions.json"
+        self._marks = f"{self.staging}/_partitions.json"
         self._applied = f"{self.staging}/_applied"
 
     def change(
@@ -100,20 +100,25 @@ class PartitionRewrite:
 
     def apply(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
         """Replace the rows' partitions. Those of ``partitions`` that get no row are left empty."""
+        marks = {name: storage.is_complete(self._spark, self._folder(name)) for name in partitions}
         storage.marked_writer(rows, complete=False).parquet(self.staging)
-        storage.write_bytes(self._spark, self._names, json.dumps(list(partitions)).encode())
+        storage.write_bytes(self._spark, self._marks, json.dumps(marks).encode())
         storage.mark_complete(self._spark, self.staging)
-        self._move_in(self._spark.read.schema(rows.schema).parquet(self.staging), partitions)
+        self._move_in(self._spark.read.schema(rows.schema).parquet(self.staging), marks)
 
     def finish(self) -> None:
         """Call this before reading the rows that the next rewrite will be made from."""
         staged = storage.is_complete(self._spark, self.staging)
         if staged and not storage.exists(self._spark, self._applied):
-            partitions = json.loads(storage.read_bytes(self._spark, self._names))
-            self._move_in(self._spark.read.parquet(self.staging), partitions)
-
-    def _move_in(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        self._replace(rows, partitions)
+            marks = json.loads(storage.read_bytes(self._spark, self._marks))
+            self._move_in(self._spark.read.parquet(self.staging), marks)
+
+    def _move_in(self, rows: DataFrame, marks: dict[str, bool]) -> None:
+        """``marks`` tells which partitions were complete batches, as they must be again."""
+        self._replace(rows, list(marks))
+        for name, complete in marks.items():
+            if complete:
+                storage.mark_complete(self._spark, self._folder(name))
         storage.make_folder(self._spark, self._applied)
 
     def _replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
@@ -122,7 +127,10 @@ class PartitionRewrite:
             filled = rows.select(partition_name(self._partition_by)).distinct().collect()
             for name in set(partitions).difference(row[0] for row in filled):
                 nothing = rows.drop(*self._partition_by).limit(0)
-                nothing.write.mode("overwrite").parquet(f"{self._path}/{name}")
+                storage.marked_writer(nothing, complete=False).parquet(self._folder(name))
+
+    def _folder(self, partition: str) -> str:
+        return f"{self._path}/{partition}"
 
 
 class BatchTable:

@@ -85,16 +85,15 @@ class Warehouse(BatchTable):
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of some loads or of all, once each, wherever merging has put them."""
-        replaced = self.replaced()
         if numbers is None:
             rows = super().read(self._filled_batches())
         else:
             numbers = set(numbers)
-            merged = any(batch_of(folder) in numbers for folder in replaced)
+            merged = any(batch_of(folder) in numbers for folder in self.replaced())
             merges = {number for number in self._filled_batches() if number < 0} if merged else ()
             rows = super().read(numbers.union(merges))
             rows = rows.where(F.col("load_no").isin(*numbers)) if merged else rows
-        if left_over := replaced and replaced.intersection(self.folders()):
+        if left_over := self.superseded():
             rows = rows.where(~partition_name(FOLDER).isin(*left_over))
         return rows
 
@@ -151,11 +150,8 @@ class Warehouse(BatchTable):
         A row returns to its folder, or to the latest merge of its month if that has replaced it.
         """
         replaced = self.replaced()
-        merges = {
-            month_of(folder): batch_of(folder)
-            for folder in self.folders()
-            if batch_of(folder) < 0 and folder not in replaced and self.has(batch_of(folder))
-        }
+        oldest_first = sorted(replaced, key=replaced.get, reverse=True)
+        merges = {month_of(folder): replaced[folder] for folder in oldest_first}
         if merges:
             merge = F.create_map(*(F.lit(value) for pair in merges.items() for value in pair))
             moved = F.when(partition_name(FOLDER).isin(*replaced), merge[F.col("month_start")])
@@ -181,11 +177,24 @@ class Warehouse(BatchTable):
         complete, replaced = set(self.numbers()), self.replaced()
         return Counter(n for n in names if batch_of(n) in complete and n not in replaced)
 
-    def replaced(self) -> set[str]:
-        """The folders whose rows a complete merge holds instead."""
-        merges = storage.complete_folders(self.spark, self._folder("-*"))
-        lists = (storage.read_bytes(self.spark, f"{merge}/_replaces.json") for merge in merges)
-        return {folder for names in lists for folder in json.loads(names)}
+    def replaced(self) -> dict[str, int]:
+        """The folders whose rows a complete merge holds instead, each with that merge's number."""
+        return {
+            folder: int(merge.rpartition("=")[2])
+            for merge in storage.complete_folders(self.spark, self._folder("-*"))
+            for folder in json.loads(storage.read_bytes(self.spark, f"{merge}/_replaces.json"))
+        }
+
+    def superseded(self) -> list[str]:
+        """The replaced folders that are still in storage."""
+        replaced = self.replaced()
+        return sorted(replaced.keys() & self.folders()) if replaced else []
+
+    def put_back(self, rows: DataFrame) -> None:
+        """Store lost rows again, also those of a load whose whole folder is gone."""
+        self.exchange(rows.limit(0), rows)
+        for (load_no,) in rows.select("load_no").distinct().collect():
+            storage.mark_complete(self.spark, self._folder(load_no))
 
     def stage_merge(self, rows: DataFrame) -> tuple[int, DataFrame]:
         """Write arranged rows as a merge that readers do not see yet; its number and its rows.

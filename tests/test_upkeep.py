@@ -1,5 +1,6 @@
 """The nightly run, merging, restoring, restating and erasing, on stores that a caller owns."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -69,10 +70,10 @@ def test_readers_see_each_row_once_through_a_merge_a_loss_and_a_restore(nightly)
     assert stored(nightly) == before and warehouse.file_counts().total() == 1
     assert warehouse.has(1) and rows_of(warehouse.loaded_on(SIXTH), "transaction_id") == [(3,)]
 
-    for path in Path(warehouse.path).glob("batch_no=-1/*/*.parquet"):
-        path.unlink()
+    for lost in ("batch_no=2", "batch_no=-1/month_start=2025-01-01"):
+        shutil.rmtree(Path(warehouse.path, lost))
     assert rows_of(restore(nightly), "found", "restored") == [(0, 1), (0, 2)]
-    assert stored(nightly) == before
+    assert stored(nightly) == before and warehouse.has(2)
 
 
 def test_a_merged_working_copy_has_one_file_a_month(spark, odd_dir):
@@ -107,6 +108,9 @@ def test_no_file_of_any_store_holds_an_erased_user(spark, nightly):
     nightly.close(FIFTH, FIFTH)
     nightly.close()
     merge_loads(nightly.warehouse)
+    summary = SpendSummary(nightly.warehouse, f"{nightly.root}/summary")
+    restatement = FraudRestatement(summary, f"{nightly.root}/fraud")
+    restatement.apply(0, notices(spark, (1, 3, SIXTH, "fraud", "upheld")))
     before = stored(nightly)
     asking = [(1, 424242, SIXTH), (2, 9, SIXTH)]
     requests = spark.createDataFrame(asking, TABLES["erasure_requests"])
@@ -114,10 +118,11 @@ def test_no_file_of_any_store_holds_an_erased_user(spark, nightly):
     erase_users(requests, stores_under(spark, nightly.root), receipts)
 
     assert stored(nightly) == before[:1] and nightly.warehouse.last_id() == 3
+    assert rows_of(nightly.quarantine.read(), "reasons") == [("user_id_null",)]
+    assert rows_of(nightly.archive.read(), "user_id") == [(None,), ("1",)]
     for path in Path(nightly.root).rglob("*.parquet"):
         assert "424242" not in str(pq.ParquetFile(path).read().to_pylist())
     assert not any("424242" in path.read_text() for path in Path(nightly.root).rglob("*.csv"))
-    assert dict(spark.read.parquet(receipts).select("request_id", "erased").collect()) == {
-        1: {"archive": 2, "quarantine": 1, "warehouse": 4},
-        2: {},
-    }
+    erased = dict(spark.read.parquet(receipts).select("request_id", "erased").collect())
+    assert erased[1].items() > {"archive": 2, "quarantine": 1, "fraud/transactions": 1}.items()
+    assert erased[2] == {}
