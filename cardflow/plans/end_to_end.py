@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.money import money_as_double
-from cardflow.operators.messages import encoded_payment
 from cardflow.operators.payments import scrub_missing
 from cardflow.operators.rates import latest_rate, with_fixed_rate
 from cardflow.operators.validation import check_records, rejected, stored_once
+from cardflow.plans.publishing import as_messages
 from cardflow.plans.summaries import summarize
 from cardflow.sources.storage import scratch_folder, short_lived_scratch
 from cardflow.sources.tables import read_table
-from cardflow.sources.topic import FolderTopic, headers_from
+from cardflow.sources.topic import FolderTopic
 from cardflow.sources.warehouse import Quarantine, Warehouse
 from cardflow.streaming.curation import Curation
 
@@ -26,8 +26,7 @@ def run_all_stages(export: DataFrame, rate: Decimal | None, root: str) -> DataFr
     """
     spark = export.sparkSession
     topic = FolderTopic(spark, f"{root}/topic")
-    message = encoded_payment().alias("msg_value"), headers_from("source_seq")
-    topic.publish(scrub_missing(export).select(*message))
+    topic.publish(as_messages(scrub_missing(export), "source_seq"))
 
     curation = Curation(spark, f"{root}/landing", partial(with_fixed_rate, rate=rate))
     curation.run_once(topic.stream())

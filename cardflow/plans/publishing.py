@@ -55,6 +55,11 @@ def split_at_marks(exports: TextFiles, marks: DataFrame) -> tuple[TextFiles, Tex
     )
 
 
+def as_messages(payments: DataFrame, *origin: str) -> DataFrame:
+    """Payments as messages that name their ``origin`` in headers and are sent in its order."""
+    return payments.select(encoded_payment().alias("msg_value"), headers_from(*origin), *origin)
+
+
 @short_lived_scratch()
 def publish(exports: TextFiles, marks: Marks, topic: Topic) -> None:
     """Send every well-formed record after its export's mark, then move the marks.
@@ -68,11 +73,7 @@ def publish(exports: TextFiles, marks: Marks, topic: Topic) -> None:
     records = materialize(
         export_records(pending).withColumn("line_text", F.expr("if(malformed, line_text, NULL)"))
     )
-    topic.publish(
-        records.where("NOT malformed").select(
-            encoded_payment().alias("msg_value"), headers_from("export_id", "line_no")
-        )
-    )
+    topic.publish(as_messages(records.where("NOT malformed"), "export_id", "line_no"))
     last_lines = pending.lines.groupBy(F.col("file_id").alias("export_id")).agg(
         F.max("line_no").alias("rows_sent")
     )

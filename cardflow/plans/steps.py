@@ -22,7 +22,7 @@ from cardflow.operators.payments import (
 )
 from cardflow.operators.records import read_records
 from cardflow.operators.validation import accepted
-from cardflow.plans.publishing import captured_exports, split_at_marks
+from cardflow.plans.publishing import as_messages, captured_exports, split_at_marks
 from cardflow.schemas import LANDED_FIELDS, MESSAGE_ID, WAREHOUSE_COLUMNS, WIRE_NAMES
 from cardflow.sources.landing import (
     FOLDER_PREFIX,
@@ -34,7 +34,7 @@ from cardflow.sources.landing import (
 )
 from cardflow.sources.storage import materialize, scratch_folder
 from cardflow.sources.tables import read_history, read_table, read_warehouse
-from cardflow.sources.topic import FolderTopic, header_number, headers_from
+from cardflow.sources.topic import FolderTopic, header_number
 from cardflow.sources.warehouse import ORIGIN
 
 
@@ -60,7 +60,7 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history export to a new topic, and tell where each row was delivered."""
     topic = FolderTopic(spark, f"{scratch_folder(spark, 'topic')}/messages")
     rows = scrub_missing(read_table(spark, data_dir, "card_transactions"))
-    topic.publish(rows.select(encoded_payment().alias("msg_value"), headers_from("source_seq")))
+    topic.publish(as_messages(rows, "source_seq"))
     return topic.read().select(
         header_number("source_seq"), "topic", *MESSAGE_ID, message_text().alias("message")
     )

@@ -72,14 +72,16 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append messages after each partition's last offset.
 
-        Partition and order follow from a message's value and headers, never from Spark's tasks.
+        A message's partition follows from its content, never from Spark's tasks. Columns other than
+        value and headers give the order within a partition.
         """
         ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
         drawn = messages.withColumn("draw", F.xxhash64(*messages.columns))
         placed = drawn.withColumn("msg_partition", F.pmod("draw", F.lit(self.partitions)))
         # ``ends`` has one row per partition of the topic.
         placed = placed.join(F.broadcast(ends), "msg_partition", "left")
-        place = F.row_number().over(Window.partitionBy("msg_partition").orderBy("draw"))
+        order = drawn.drop("msg_value", "headers").columns
+        place = F.row_number().over(Window.partitionBy("msg_partition").orderBy(*order))
         envelopes = placed.repartition(_TASKS_PER_PARTITION * self.partitions, "msg_partition")
         stamps = {"topic": F.lit(self.name), "msg_ts": F.current_timestamp(), "ts_type": F.lit(0)}
         offset = F.coalesce("end", F.lit(0)) + place - 1

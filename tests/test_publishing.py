@@ -65,9 +65,8 @@ def test_a_growing_export_is_resumed_and_a_failed_delivery_moves_no_mark(spark,
     export = tmp_path / "exports" / "week.csv"
     export.parent.mkdir()
     lines = csv_lines(WIRE_HEADER, [payment()] * 4)
-    marks, topic = Marks(spark, str(tmp_path / "marks")), FolderTopic(
-        spark, str(tmp_path / "topic")
-    )
+    marks = Marks(spark, str(tmp_path / "marks"))
+    topic = FolderTopic(spark, str(tmp_path / "topic"), partitions=1)
 
     def publish_to(target, content):
         export.write_text("\n".join(content) + "\n")
@@ -108,7 +107,7 @@ def test_kafka_records_come_in_the_same_envelope_as_a_folders(spark, tmp_path):
         "key binary, value binary, topic string, partition int, offset bigint, "
         "timestamp timestamp, timestampType int, headers array<struct<key: string, value: binary>>"
     )
-    folder = FolderTopic(spark, str(tmp_path / "topic"))
+    folder = FolderTopic(spark, str(tmp_path / "topic"), partitions=1)
     assert from_kafka(spark.createDataFrame([], schema)).dtypes == folder.read().dtypes
 
 
