@@ -45,8 +45,9 @@ def take_rows(
     flat: np.ndarray, bounds: np.ndarray, rows: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ragged list of the given rows."""
-    sizes = np.diff(bounds)[rows]
-    return flat[ranges(bounds[rows], sizes)], bounds_of(sizes)
+    starts = bounds[rows]
+    sizes = bounds[rows + 1] - starts
+    return flat[ranges(starts, sizes)], bounds_of(sizes)
 
 
 def row_sums(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:

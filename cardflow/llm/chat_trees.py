@@ -22,7 +22,7 @@ from cardflow.llm.arrays import bounds_of, chunks
 from cardflow.llm.blocks import BLOCK_BYTES
 from cardflow.llm.chat_template import MARKERS, ChatTemplate
 from cardflow.llm.corpus import text_or_empty
-from cardflow.llm.tokens import Encoder, load_tokenizer, share
+from cardflow.llm.tokens import Decoder, Encoder, load_tokenizer, share
 from cardflow.tasks import Batches, map_batches
 
 _TREE = (
@@ -86,14 +86,14 @@ class ChatTrees:
         Returns ``conv_id``, the ``formatted`` text, the ``turns`` read from it, and ``loss_text``,
         the unescaped text under the loss mask.
         """
-        tokenizer = share(trees.sparkSession, self.tokenizer())
+        tokenizer = self.tokenizer()
+        decoder, template = Decoder(tokenizer), _template(tokenizer)
         schema = to_arrow_schema(StructType.fromDDL(_UNFOLDED))
 
         def read(batches: Batches) -> Batches:
-            template = _template(tokenizer.value)
             for batch in batches:
                 for tree in batch.to_struct_array():
-                    rows = list(_unfolded(tree, tokenizer.value, template))
+                    rows = list(_unfolded(tree, decoder, template))
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
         needed = trees.select("input_ids", "loss_mask", "nodes", "conversations")
@@ -215,18 +215,13 @@ def _tokenized(
         yield conv_id, [tokenized[turn] for turn in path]
 
 
-def _unfolded(
-    tree: pa.StructScalar, tokenizer: Tokenizer, template: ChatTemplate
-) -> Iterator[dict]:
+def _unfolded(tree: pa.StructScalar, decoder: Decoder, template: ChatTemplate) -> Iterator[dict]:
     ids = tree["input_ids"].values.to_numpy()
     mask = tree["loss_mask"].values.to_numpy(zero_copy_only=False)
     for conversation in tree["conversations"].as_py():
         node = tree["nodes"][conversation["node"]].as_py()
         seen = np.concatenate([np.arange(i["start"], i["end"]) for i in [*node["ancestors"], node]])
-        formatted, trained = (
-            tokenizer.decode(ids[places].tolist(), skip_special_tokens=False)
-            for places in (seen, seen[mask[seen]])
-        )
+        formatted, trained = decoder.decode(ids[seen]), decoder.decode(ids[seen[mask[seen]]])
         yield {
             "conv_id": conversation["conv_id"],
             "formatted": formatted,

@@ -115,3 +115,23 @@ class Encoder:
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids, self._bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+
+class Decoder:
+    """Gives back the text of token ids, added tokens included."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        # The vocabulary spells each byte that does not print as a character from U+0100 on.
+        alphabet = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+        unprinted = dict(enumerate((byte for byte in range(256) if byte not in alphabet), 256))
+        added = tokenizer.get_added_tokens_decoder()
+        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        tokens = [
+            token.encode() if number in added else token.translate(unprinted).encode("latin-1")
+            for number, token in enumerate(spellings)
+        ]
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self._bounds = bounds_of(np.array([len(token) for token in tokens]))
+
+    def decode(self, ids: np.ndarray) -> str:
+        return take_rows(self._bytes, self._bounds, ids)[0].tobytes().decode()
