@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from cardflow.functions.dates import month_start
 from cardflow.functions.money import money_as_double
 from cardflow.operators.evaluation import require
 from cardflow.schemas import WAREHOUSE_NAMES
+from cardflow.session import shuffle_partitions
 from cardflow.sources import storage
 from cardflow.sources.tables import read_warehouse
 from cardflow.sources.warehouse import FOLDER, LAYOUT, Warehouse, batch_of, month_of
@@ -118,8 +120,8 @@ def _as_daily_loads(transactions: DataFrame) -> Warehouse:
     load_no = F.datediff("txn_date", F.lit("0001-01-01")).cast("long")
     rows = transactions.withColumns({"load_no": load_no, "month_start": month_start("txn_date")})
     rows = rows.to(StructType.fromDDL(warehouse.schema)).withColumn("batch_no", load_no)
-    writer = rows.hint("rebalance", *FOLDER).write.mode("append").partitionBy(*FOLDER)
-    writer.parquet(warehouse.path)
-    for folder in storage.glob(spark, f"{warehouse.path}/batch_no=*"):
-        storage.mark_complete(spark, folder)
+    dealt = rows.repartitionByRange(shuffle_partitions(spark), "batch_no", "transaction_id")
+    dealt.write.mode("append").partitionBy(*FOLDER).parquet(warehouse.path)
+    loads = storage.glob(spark, f"{warehouse.path}/batch_no=*")
+    storage.for_each(partial(storage.mark_complete, spark), loads)
     return warehouse

@@ -1,7 +1,6 @@
 """The CSV files that these jobs write. Each record is one line, so any file can be split."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_MOVES_AT_ONCE = 32
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows so that every value can be read back unchanged, empty texts too."""
@@ -59,8 +56,7 @@ class DailyFolders:
             folder, name = path.rpartition("_day=")[2].split("/")
             storage.move(self.spark, path, f"{self.root}/{folder}/{delivery}-{name}")
 
-        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
-            list(pool.map(move_in, self._staged_files(delivery)))
+        storage.for_each(move_in, self._staged_files(delivery))
 
     def replace_day(self, day: date, rows: DataFrame) -> None:
         """Store rows in place of all that a day's folder holds."""

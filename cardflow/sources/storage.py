@@ -3,13 +3,15 @@
 import tempfile
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS = "_SUCCESS"
+_CALLS_AT_ONCE = 16
 
 _early_cleanup: ContextVar[ExitStack | None] = ContextVar("early_cleanup", default=None)
 _scratch_folders: set[str] = set()
@@ -26,10 +28,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, as every machine of the cluster understands it."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
+def for_each(action: Callable[[str], object], paths: Iterable[str]) -> list:
+    """Act on many paths side by side; each call mostly waits for the file system."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(action, paths))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -110,14 +112,15 @@ def discard(spark: SparkSession, paths: Iterable[str]) -> list[str]:
 
     All others belong to the caller and stay. They are returned for the caller's retention job.
     """
-    left = []
-    for path in paths:
-        if qualified(spark, path).startswith(tuple(_scratch_folders)):
-            system, location = _resolve(spark, path)
-            system.delete(location, True)
-        else:
-            left.append(path)
-    return left
+    own = tuple(_scratch_folders)
+
+    def removed(path: str) -> bool:
+        system, location = _resolve(spark, path)
+        is_own = system.makeQualified(location).toString().startswith(own)
+        return is_own and system.delete(location, True)
+
+    paths = list(paths)
+    return [path for path, gone in zip(paths, for_each(removed, paths), strict=True) if not gone]
 
 
 @contextmanager

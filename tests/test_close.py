@@ -120,7 +120,8 @@ def test_closing_day_by_day_twice_loads_once_and_leaves_the_writers_files(landin
     "owner, step, successes",
     [
         (Quarantine, "write", 0),
-        (Warehouse, "write", 0),
+        (Warehouse, "load", 0),
+        (Warehouse, "_mark_last_id", 0),
         (Archive, "add", 0),
         (storage, "move", 1),
         (NightlyClose, "_settle", 0),
