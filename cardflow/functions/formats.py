@@ -56,12 +56,12 @@ def on_one_line(rows: DataFrame, keep_empty: bool = False) -> DataFrame:
     return marked.withColumns({name: escaped(name) for name in texts})
 
 
-def unescaped(cell: Column, mark: Column) -> Column:
-    """A cell's value, given what its record has in the column :data:`ESCAPED`."""
+def unescaped(cell: Column) -> Column:
+    """The value of a cell whose record has ``yes`` in the column :data:`ESCAPED`."""
     text = cell
     for plain, code in reversed(_ESCAPES):
         text = F.replace(text, F.lit(code), F.lit(plain))
-    return F.when(~mark.eqNullSafe("yes"), cell).when(cell == "%", "").otherwise(text)
+    return F.when(cell == "%", "").otherwise(text)
 
 
 def sole_json_object(text: Column, fields: str) -> Column:

@@ -31,7 +31,7 @@ def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
     ``cells`` is a struct of the declared fields as text, null where empty or not in the header.
     ``extras`` maps the header's other names to their cells. A record is ``malformed``, and has
     neither, if its quotes don't close, its cell count differs from the header's, or its file has
-    no header. It has ``first_cell_guess`` instead.
+    no header. It has ``first_cell_guess`` instead. See also :func:`with_values`.
     """
     layouts = with_header_names(files.headers).withColumns(_layout(fields)).drop("header", "names")
     lines = files.lines.where("line_no > 0 AND line_text <> ''")
@@ -39,26 +39,29 @@ def read_records(files: TextFiles, fields: tuple[Field, ...]) -> DataFrame:
     split = evaluate_once(located, "_cells", csv_cells(F.col("line_text")))
     aligned = evaluate_once(split, "_record", F.expr(_ALIGNED))
     cells = ", ".join(f"get(_record.cells, {n}) AS {field.name}" for n, field in enumerate(fields))
-    return aligned.selectExpr(
+    records = aligned.selectExpr(
         "*",
         "_record IS NULL AS malformed",
         f"struct({cells}) AS cells",
         "_record.extras AS extras",
         f"{_GUESS} AS first_cell_guess",
     ).drop("_cells", "_record", *_layout(fields))
+    return with_values(records, fields)
+
+
+def with_values(records: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+    """Add ``values``: the ``cells``, with the line breaks that their writer had to encode."""
+    return records.withColumn("values", _decoded(fields))
 
 
 @cache
 def typed_cells(fields: tuple[Field, ...]) -> dict[str, Column]:
-    """Each field of ``cells`` in its declared type, null where missing or unreadable."""
+    """Each field of ``values`` in its declared type, null where missing or unreadable."""
     return {field.name: read_as(cell_value(field), field.type) for field in fields}
 
 
 def cell_value(field: Field) -> Column:
-    """A field of ``cells``, with the line breaks that its writer had to encode."""
-    cell = F.col(f"cells.{field.name}")
-    mark = F.try_element_at("extras", F.lit(ESCAPED))
-    return unescaped(cell, mark) if field.type == "string" else cell
+    return F.col("values")[field.name]
 
 
 def with_header_names(headers: DataFrame) -> DataFrame:
@@ -72,6 +75,13 @@ def wire_names(fields: Sequence[Field]) -> Column:
     return F.lit([field.wire_name for field in fields])
 
 
+@cache
+def _decoded(fields: tuple[Field, ...]) -> Column:
+    cells = F.col("cells")
+    plain = F.struct(*(unescaped(cells[field.name]).alias(field.name) for field in fields))
+    return F.when(F.try_element_at("extras", F.lit(ESCAPED)) == "yes", plain).otherwise(cells)
+
+
 @cache
 def _layout(fields: tuple[Field, ...]) -> dict[str, Column]:
     """Where a header puts each field, worked out once per file rather than once per line."""

@@ -35,7 +35,7 @@ def broken_rules(ignore: tuple[str, ...] = ()) -> Column:
 
 def check_records(records: DataFrame) -> DataFrame:
     """Add the warehouse columns, read from ``cells``, and the ``reasons`` a record doesn't fit."""
-    rows = fill_defaults(records.withColumns(_warehouse_form()))
+    rows = fill_defaults(records.withColumns(_warehouse_form()).drop("values"))
     return rows.withColumn(
         "reasons", F.when(F.col("malformed"), MALFORMED).otherwise(broken_rules())
     )

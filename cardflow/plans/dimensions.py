@@ -1,5 +1,7 @@
 """The stored tables that describe users, cards and merchants, and the wide table joining them."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def store_snapshot(
         for f in fields
     }
     records = read_records(textfiles.from_folder(spark, csv_path), fields).withColumns(values)
-    records = materialize(records.drop("cells", "extras"))
+    records = materialize(records.drop("cells", "values", "extras"))
     guess = read_as(F.col("first_cell_guess"), "bigint").alias("user_id")
     malformed = records.where("malformed").select("file_id", "line_no", guess, "line_text")
     replace_table(malformed, f"{path}_malformed")
@@ -177,10 +179,12 @@ def dimension_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         write_csv(read_table(spark, data_dir, dimension.table), csv_path)
         return store_snapshot(spark, dimension, csv_path, f"{root}/{name}")
 
-    cards = snapshot(CARDS, "cards").select(
+    with ThreadPoolExecutor() as pool:
+        cards, users = pool.map(snapshot, (CARDS, HOLDERS), ("cards", "users"))
+    cards = cards.select(
         *CARD, "card_row_id", "brand", "card_type", "limit_usd", "opened_month", "expires_month"
     )
-    users = snapshot(HOLDERS, "users").select(
+    users = users.select(
         "user_id", "holder_row_id", "full_name", "birth_year", "home_state", "income_usd"
     )
     return money_as_double(lookup(cards, users, ["user_id"]))

@@ -41,7 +41,7 @@ class Marks:
 def export_records(exports: TextFiles) -> DataFrame:
     """Every record of the exports with its typed wire fields, all null if it is ``malformed``."""
     records = read_records(exports, WIRE_FIELDS).withColumns(typed_cells(WIRE_FIELDS))
-    return records.drop("cells", "extras").withColumnRenamed("file_id", "export_id")
+    return records.drop("cells", "values", "extras").withColumnRenamed("file_id", "export_id")
 
 
 def split_at_marks(exports: TextFiles, marks: DataFrame) -> tuple[TextFiles, TextFiles]:

@@ -20,9 +20,6 @@ DEFAULT_SEGMENT_MESSAGES = 500_000
 
 _SCHEMA = f"{ENVELOPE}, headers array<struct<key: string, value: binary>>"
 
-# Partitions are hashed to tasks; with several tasks for each, few of them have to share one.
-_TASKS_PER_PARTITION = 4
-
 _SEGMENT_NAME = re.compile(r"/part-([0-9]+)-[^/]*c([0-9]+)\.[^/]*$")
 
 
@@ -81,8 +78,9 @@ class FolderTopic:
         # ``ends`` has one row per partition of the topic.
         placed = placed.join(F.broadcast(ends), "msg_partition", "left")
         order = drawn.drop("msg_value", "headers").columns
-        place = F.row_number().over(Window.partitionBy("msg_partition").orderBy(*order))
-        envelopes = placed.repartition(_TASKS_PER_PARTITION * self.partitions, "msg_partition")
+        placed = placed.withColumn("task", F.col("msg_partition").cast("int"))
+        place = F.row_number().over(Window.partitionBy("task").orderBy(*order))
+        envelopes = placed.repartitionById(self.partitions, "task")
         stamps = {"topic": F.lit(self.name), "msg_ts": F.current_timestamp(), "ts_type": F.lit(0)}
         offset = F.coalesce("end", F.lit(0)) + place - 1
         self._append(envelopes.withColumns({"msg_offset": offset, **stamps}))

@@ -62,11 +62,14 @@ class Warehouse(BatchTable):
         if self.has(batch_no):
             return
         rows = accepted(checked)
-        days, first_id = day_sizes(rows), self.last_id() + 1
+        days = dict(sorted(rows.groupBy("ingest_date").count().collect()))
         self._mark_days(batch_no, days)
-        numbered = with_ids(rows, consecutive_ids(days, first_id))
+        *first_ids, next_id = accumulate(days.values(), initial=self.last_id() + 1)
+        pairs = ", ".join(f"DATE '{day}', {n}L" for day, n in zip(days, first_ids, strict=True))
+        first_id = F.expr(f"map({pairs})[ingest_date]" if pairs else "0L")
+        numbered = number_from_first_id(rows.withColumn("first_id", first_id))
         super().write(batch_no, _in_load(batch_no, numbered).sortWithinPartitions(*LAYOUT))
-        self._mark_last_id(batch_no, first_id + sum(days.values()) - 1)
+        self._mark_last_id(batch_no, next_id - 1)
 
     def last_id(self) -> int:
         """The greatest id ever stored, 0 if there is none. Only unmarked loads are read."""
@@ -239,23 +242,6 @@ def next_run_number(spark: SparkSession, root: str) -> int:
     return max([0, *(int(path.rpartition("=")[2]) for path in taken)]) + 1
 
 
-def day_sizes(rows: DataFrame) -> dict[date, int]:
-    """The number of rows of each ingest day, in order."""
-    return dict(sorted(rows.groupBy("ingest_date").count().collect()))
-
-
-def consecutive_ids(sizes: dict[date, int], first_id: int) -> dict[date, int]:
-    """The first id of each day, if ids run on from day to day."""
-    return dict(zip(sizes, accumulate(sizes.values(), initial=first_id), strict=False))
-
-
-def with_ids(rows: DataFrame, first_ids: dict[date, int]) -> DataFrame:
-    """Number each day's rows from its first id, without gaps, in the order of their origin."""
-    pairs = ", ".join(f"DATE '{day}', {first_id}L" for day, first_id in first_ids.items())
-    first_id = F.expr(f"map({pairs})[ingest_date]" if pairs else "0L")
-    return number_from_first_id(rows.withColumn("first_id", first_id))
-
-
 def number_from_first_id(rows: DataFrame) -> DataFrame:
     """Give the rows that share a ``first_id`` the ids from there on, by file and line.
 
