@@ -94,7 +94,7 @@ class PartitionRewrite:
     ) -> None:
         """Edit the ``stored`` rows of just those partitions that ``touching`` has rows of."""
         name = partition_name(self._partition_by)
-        # One row per folder to be rewritten, which Spark's own commit holds on the driver too.
+        # One row per folder to be rewritten, a list that Spark's own commit holds too.
         if touched := [row[0] for row in touching.select(name).distinct().collect()]:
             self.apply(edit(stored.where(name.isin(touched))), touched)
 
