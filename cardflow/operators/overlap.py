@@ -1,83 +1,132 @@
-"""Which sets share many members, found exactly without pairing up everything a member is in.
+"""Each set's closest sets by Jaccard, found exactly without pairing up all that a member is in.
 
-A member of n sets stands for n²/2 pairs, so the few members that are nearly everywhere would cause
-nearly all the work. The busiest are therefore counted by intersecting bit masks. They need not
-propose pairs either: if two sets share k members, the least busy of these has k - 1 busier ones
-beside it in both sets, so each set may leave out its k - 1 busiest. That is the prefix filter of
-Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+A member of n sets stands for n²/2 pairs, so the members that are nearly everywhere would cause
+nearly all the work. Two bounds avoid pairs, and neither can lose a result:
+
+- If two sets share k members, the least busy of these has k - 1 busier ones beside it in both. So
+  each set leaves out its k - 1 busiest members, whoever they are, and looks them up afterwards.
+  That is the prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity
+  Joins in Data Cleaning" (2006).
+- Jaccard is at most the smaller size over the larger. Sets of like size meet first, and the partners
+  that a set finds there put a floor under its ranking. Other pairs must be able to reach a floor.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.joins import lookup
+from cardflow.operators.ordered import top_per_group
 from cardflow.session import shuffle_partitions
 from cardflow.sources.storage import materialize
 
-_MASK_BITS = 63
+_LIKE_SIZE = "size_ratio >= 0.5"
+_PAIR = ["a", "b", "sizes"]
 
 
-def overlaps(memberships: DataFrame, min_shared: int, block_size: int = 256) -> DataFrame:
-    """Each pair of sets with at least ``min_shared`` common members, once.
+def close_sets(
+    memberships: DataFrame, count: int, min_shared: int, block_size: int = 256
+) -> DataFrame:
+    """Each set's ``count`` closest partners among those that share ``min_shared`` members or more.
 
-    ``memberships`` has distinct rows of ``set_id`` and ``member``, and is read more than once. The
-    result has the sets ``a`` and ``b``, their sizes ``a_size`` and ``b_size``, and ``shared``.
+    ``memberships`` has distinct rows of ``set_id`` and ``member``, and is read twice. The result
+    has ``set_id``, ``other_id``, ``shared`` and ``jaccard``. It is still to be ranked: it holds all
+    ties for the last place, and whichever further partners no bound ruled out.
     """
-    degrees = materialize(memberships.groupBy("member").agg(F.count("*").alias("degree")))
-    busiest = (
-        degrees.orderBy(F.desc("degree"), "member")
-        .limit(_MASK_BITS)
-        .agg(F.expr("sort_array(collect_list(struct(-degree, member))) AS ranking"))
-        .selectExpr("posexplode(ranking.member) AS (place, member)")
-        .selectExpr("member", "shiftleft(1L, place) AS bit")
-    )
-    marked = memberships.join(F.broadcast(busiest), "member", "left")
-    sets = marked.groupBy("set_id").agg(
-        F.count("*").alias("size"), F.expr("coalesce(bit_or(bit), 0) AS mask")
-    )
-    proposing = lookup(marked, sets.where(f"size >= {min_shared}"), ["set_id"], "inner").where(
-        f"bit IS NULL OR bit_count(mask & (bit - 1)) >= {min_shared - 1}"
-    )
-    return (
-        _meetings(lookup(proposing, degrees, ["member"], "inner"), block_size)
-        .groupBy("a", "b", "a_size", "b_size", "masked")
-        .agg(F.count_if("unmasked").alias("counted"))
-        .selectExpr("a", "b", "a_size", "b_size", "counted + masked AS shared")
-        .where(f"shared >= {min_shared}")
+    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree"))
+    rated = materialize(lookup(memberships, degrees, ["member"], "inner"))
+    sets = materialize(_described(rated, min_shared))
+
+    def partners(floored: DataFrame, wanted: str) -> DataFrame:
+        placed = lookup(rated, floored, ["set_id"], "inner")
+        meetings = _meetings(placed.where("struct(degree, member) <= edge"), block_size)
+        return _verified(meetings.where(wanted), sets, rated, min_shared)
+
+    alike = materialize(partners(sets.withColumn("floor", F.lit(0.0)), _LIKE_SIZE))
+    ranked = top_per_group(alike, ["set_id"], [F.desc("jaccard")], count)
+    floors = ranked.where(F.col("rank_no") == count).selectExpr("set_id", "jaccard AS floor")
+    floored = sets.join(floors, "set_id", "left").fillna({"floor": 0.0})
+    return alike.union(partners(floored, f"NOT {_LIKE_SIZE} AND size_ratio >= floor"))
+
+
+def _described(rated: DataFrame, min_shared: int) -> DataFrame:
+    """Each large enough set with the members ``left_out``, and ``edge``, the busiest of the rest.
+
+    ``bits`` has a hashed bit for each member, so a bit that is not set rules a member out.
+    """
+    bit, left_out = F.expr("shiftleft(1L, pmod(hash(member), 64))"), F.col("rank_no") < min_shared
+    sizes = rated.groupBy("set_id").agg(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
+    busiest = top_per_group(rated, ["set_id"], [F.desc("degree"), F.desc("member")], min_shared)
+    ends = busiest.groupBy("set_id").agg(
+        F.min(F.struct("degree", "member")).alias("edge"),
+        F.collect_list(F.when(left_out, F.col("member"))).alias("left_out"),
+        F.bit_or(F.when(left_out, bit).otherwise(0)).alias("left_bits"),
     )
+    return sizes.where(F.col("size") >= min_shared).join(ends, "set_id")
 
 
 def _meetings(proposing: DataFrame, block_size: int) -> DataFrame:
-    """The sets that meet at a member. A task gets a tile: two bounded blocks of its sets."""
+    """The sets that meet at a member. A task gets a tile: two bounded blocks of its sets.
+
+    ``a`` is the set with the less busy edge. Any common member at which the two do not meet is one
+    that ``a`` left out, and there are at most ``unseen`` of those.
+    """
+    entry = """struct(
+        set_id, size, floor, bits, left_bits, size(left_out) - bit_count(left_bits) AS hidden,
+        struct(edge.degree, edge.member, set_id) AS place
+    )"""
     blocks = (
         proposing.withColumn("blocks", F.expr(f"degree div {block_size} + 1"))
-        .groupBy("member", "blocks", "bit", F.expr("pmod(xxhash64(set_id), blocks) AS block"))
-        .agg(F.expr("collect_list(struct(set_id, size, mask)) AS sets"))
+        .groupBy("member", "blocks", F.expr("pmod(xxhash64(set_id), blocks) AS block"))
+        .agg(F.expr(f"collect_list({entry}) AS sets"))
     )
     rows = blocks.selectExpr(
-        "member",
-        "bit",
-        "sets AS lefts",
-        "block AS row",
-        "explode(sequence(block, blocks - 1)) AS column",
+        "member", "sets AS lefts", "block AS row", "explode(sequence(block, blocks - 1)) AS column"
     )
     columns = blocks.selectExpr(
         "member", "sets AS rights", "block AS column", "explode(sequence(0, block)) AS row"
     )
+
+    def oriented(value: str) -> str:
+        return f"if(x.place < y.place, {value.format(a='x', b='y')}, {value.format(a='y', b='x')})"
+
     tile = ["member", "row", "column"]
     # A tile is small to store but slow to work through, so Spark must not merge these partitions.
     return (
         rows.repartition(shuffle_partitions(proposing.sparkSession), *tile)
         .join(columns.hint("merge"), tile)
-        .selectExpr("bit", "row", "column", "rights", "explode(lefts) AS x")
-        .selectExpr("bit", "row", "column", "x", "explode(rights) AS y")
+        .selectExpr("row", "column", "rights", "explode(lefts) AS x")
+        .selectExpr("row", "column", "x", "explode(rights) AS y")
         .where("row < column OR x.set_id < y.set_id")
         .selectExpr(
-            "least(x.set_id, y.set_id) AS a",
-            "greatest(x.set_id, y.set_id) AS b",
-            "if(x.set_id < y.set_id, x.size, y.size) AS a_size",
-            "if(x.set_id < y.set_id, y.size, x.size) AS b_size",
-            "bit_count(x.mask & y.mask) AS masked",
-            "bit IS NULL AS unmasked",
+            oriented("{a}.set_id") + " AS a",
+            oriented("{b}.set_id") + " AS b",
+            oriented("bit_count({a}.left_bits & {b}.bits) + {a}.hidden") + " AS unseen",
+            "x.size + y.size AS sizes",
+            "least(x.size, y.size) / greatest(x.size, y.size) AS size_ratio",
+            "least(x.floor, y.floor) AS floor",
+        )
+    )
+
+
+def _verified(meetings: DataFrame, sets: DataFrame, rated: DataFrame, min_shared: int) -> DataFrame:
+    """Complete the counts of the pairs that may still matter, and give each in both directions."""
+    hopeful = (
+        meetings.groupBy(*_PAIR, "unseen", "floor")
+        .agg(F.count("*").alias("met"))
+        .withColumn("most", F.col("met") + F.col("unseen"))
+        .where(f"most >= {min_shared} AND most / greatest(sizes - most, 1) >= floor")
+    )
+    asking = lookup(hopeful, sets.selectExpr("set_id AS a", "left_out"), ["a"], "inner")
+    questions = asking.select(*_PAIR, "met", F.explode_outer("left_out").alias("member"))
+    held = rated.selectExpr("set_id AS b", "member", "true AS held")
+    return (
+        questions.join(held, ["b", "member"], "left")
+        .groupBy(*_PAIR, "met")
+        .agg(F.expr("met + count(held) AS shared"))
+        .where(F.col("shared") >= min_shared)
+        .selectExpr(
+            "stack(2, a, b, b, a) AS (set_id, other_id)",
+            "shared",
+            "shared / (sizes - shared) AS jaccard",
         )
     )

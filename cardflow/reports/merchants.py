@@ -11,7 +11,7 @@ from cardflow.functions.dates import month_start
 from cardflow.functions.money import money_as_double, ratio
 from cardflow.operators.joins import lookup
 from cardflow.operators.ordered import top_per_group, with_preceding
-from cardflow.operators.overlap import overlaps
+from cardflow.operators.overlap import close_sets
 from cardflow.operators.payments import IS_PURCHASE
 from cardflow.schemas import CARD
 from cardflow.session import shuffle_partitions
@@ -97,11 +97,7 @@ def closest_merchants(transactions: DataFrame, count: int = 5, min_shared: int =
     # A merchant's first transaction id stands in for its long name while pairs are counted.
     merchants = materialize(visits.groupBy("merchant_name").agg(F.min("first_id").alias("set_id")))
     customers = lookup(visits, merchants, ["merchant_name"], "inner").select("set_id", "member")
-    pairs = overlaps(customers, min_shared).selectExpr(
-        "stack(2, a, b, b, a) AS (set_id, other_id)",
-        "shared AS shared_users",
-        "shared / (a_size + b_size - shared) AS jaccard",
-    )
+    pairs = close_sets(customers, count, min_shared).withColumnRenamed("shared", "shared_users")
     named = lookup(pairs, merchants.toDF("other_merchant", "other_id"), ["other_id"])
     closest = top_per_group(
         named, ["set_id"], [F.desc("jaccard"), F.desc("shared_users"), "other_merchant"], count

@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, permutations
 from math import ceil
 
 import pytest
@@ -14,7 +14,7 @@ from cardflow.operators.evaluation import require
 from cardflow.operators.frequent import merge_counters
 from cardflow.operators.graphs import connected_components, sender
 from cardflow.operators.ordered import number_rows, with_preceding
-from cardflow.operators.overlap import overlaps
+from cardflow.operators.overlap import close_sets
 from cardflow.operators.quantiles import exact_quantiles
 from cardflow.operators.sampling import stratified_sample
 from cardflow.operators.sessions import with_session_no
@@ -101,21 +101,27 @@ def test_a_hubs_value_reaches_each_of_its_edges_once(strained):
         assert_same_rows(send(nodes), edges.join(nodes, "source").drop("degree"))
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_overlaps_equal_the_intersections_of_all_pairs(strained, min_shared):
-    dice = random.Random(5)
+@pytest.mark.parametrize(("min_shared", "active"), [(1, 0), (3, 0), (3, 400)])
+def test_close_sets_hold_the_best_partners_of_all_pairs(strained, min_shared, active):
+    dice, count = random.Random(5), 5
     sets = {
-        set_id: {0} | {member for member in range(1, 150) if dice.random() < 0.9 / member**0.7}
+        set_id: {member for member in range(150) if dice.random() < 1 / (member + 1) ** 0.7}
+        | set(dice.sample(range(-active, 0), active // (1 + set_id % 20)))
         for set_id in range(70)
     }
-    memberships = [(set_id, member) for set_id, members in sets.items() for member in members]
-    expected = [
-        (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
-        for a, b in combinations(sets, 2)
+    sets |= {70 + copy: sets[3] for copy in range(8)} | {80: {0}, 81: {0, 1}}
+    every = {
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in permutations(sets, 2)
         if len(sets[a] & sets[b]) >= min_shared
-    ]
+    }
+    best = {a: sorted(pair[3] for pair in every if pair[0] == a)[-count:] for a in sets}
+    memberships = [(set_id, member) for set_id, members in sets.items() for member in members]
     frame = strained.createDataFrame(memberships, "set_id long, member long")
-    assert rows_of(overlaps(frame, min_shared, block_size=4)) == expected
+    found = rows_of(close_sets(frame, count, min_shared, block_size=8))
+    assert len(found) == len(set(found))
+    assert {pair for pair in every if pair[3] >= best[pair[0]][0]} <= set(found) <= every
+    assert not active or len(found) < 0.8 * len(every)
 
 
 def test_merged_counters_stay_few_and_close(spark):
