@@ -16,6 +16,18 @@ _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INDENTED = ("blockquote", "dd")
 _COLUMN_GAP = 2
 
+# The ``type`` of an ordered list that each list style stands for, and the Roman numerals.
+_LIST_TYPES = {
+    "decimal": "1",
+    "lower-alpha": "a",
+    "upper-alpha": "A",
+    "lower-roman": "i",
+    "upper-roman": "I",
+    "none": "none",
+}
+_NUMERALS = "M CM D CD C XC L XL X IX V IV I".split()
+_NUMERAL_VALUES = (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
+
 # A wider cell overflows its column instead of padding every other row, and a cell spans no more.
 _MAX_COLUMN_WIDTH = 60
 _MAX_COLUMN_SPAN = 50
@@ -27,7 +39,7 @@ def visible_text(html: Column | str) -> Column:
     Paragraphs, headings, lists and tables are set off by a blank line, and other blocks start a
     line. List items are marked and indented, table cells are aligned in columns, and white space
     collapses unless it is preformatted. Left out are scripts, metadata, comments and whatever an
-    attribute or an inline style hides; style sheets are not read.
+    attribute, an inline style or a style sheet in the page hides; linked sheets are not read.
 
     A null or empty page gives an empty text, and broken markup is mended, never refused.
     """
@@ -48,7 +60,7 @@ class _Flow:
 
     def __init__(self, in_item: bool):
         self.in_item = in_item
-        self.number, self.step = None, 1
+        self.number, self.step, self.list_type = None, 1, "1"
         self._lines, self._line, self._margin, self._after_space = [], [], False, True
 
     def write(self, text: str, preformatted: bool) -> None:
@@ -93,6 +105,8 @@ class _Flow:
 def _lines(element: Element, in_item: bool = False) -> list[str]:
     """The lines of a block's content."""
     flow = _Flow(in_item or element.tag == "li")
+    if element.tag in LISTS:
+        flow.list_type = _list_type(element, "1")
     if element.tag == "ol":
         backwards = "reversed" in element.attributes
         first = len(list(_children(element, ("li",)))) if backwards else 1
@@ -121,17 +135,41 @@ def _pour(element: Element, flow: _Flow) -> None:
 
 def _pour_block(block: Element, flow: _Flow) -> None:
     lines, marker = _lines(block, flow.in_item), "  " * (block.tag in _INDENTED)
-    if block.tag == "li" and flow.number is None:
-        marker = "- "
-    elif block.tag == "li":
-        number = _integer(block, "value", flow.number)
-        marker, flow.number = f"{number}. ", number + flow.step
+    if block.tag == "li":
+        marker = _next_marker(block, flow)
     if marker and lines:
         lines = [marker + lines[0], *(line and " " * len(marker) + line for line in lines[1:])]
     nested_list = flow.in_item and block.tag in LISTS
     flow.add_block(lines, margin=block.tag in PARAGRAPHS and not nested_list)
 
 
+def _next_marker(item: Element, flow: _Flow) -> str:
+    list_type, marker = _list_type(item, flow.list_type), "- "
+    if flow.number is not None:
+        number = _integer(item, "value", flow.number)
+        marker, flow.number = f"{_counter(number, list_type)}. ", number + flow.step
+    return "" if list_type == "none" else marker
+
+
+def _list_type(element: Element, default: str) -> str:
+    styled = _LIST_TYPES.get(element.attributes.get("style:list-style"))
+    return styled or element.attributes.get("type", default)
+
+
+def _counter(number: int, list_type: str) -> str:
+    """A number in letters or Roman numerals, if its list asks for them and they can spell it."""
+    spelled = ""
+    if list_type in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            spelled = chr(ord("A") + letter) + spelled
+    elif list_type in ("i", "I") and 0 < number < 4000:
+        for numeral, value in zip(_NUMERALS, _NUMERAL_VALUES, strict=True):
+            times, number = divmod(number, value)
+            spelled += numeral * times
+    return (spelled.lower() if list_type.islower() else spelled) or str(number)
+
+
 class _Cell(NamedTuple):
     first_column: int
     end_column: int

@@ -3,9 +3,11 @@
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+from cardflow.llm.html_styles import Matches, StyleSheet, declared, is_for_screens
+
 # The element classes of the HTML standard and of its default style sheet.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -23,6 +25,7 @@ _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _NEVER_SHOWN = (_RAW_TEXT - _PREFORMATTED).union(
     "audio canvas datalist defs desc metadata rp template video".split()
 )
+_FOREIGN = ("math", "svg")
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
 
 # Which open elements a start tag ends, unless one of the second set was opened since.
@@ -43,10 +46,12 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]++)\s*:\s*([a-z-]+)")
-_LAYOUT_ATTRIBUTE = re.compile(r"(?i)align|hidden|open|reversed|span|start|style|value")
+_LAYOUT_ATTRIBUTE = re.compile(r"(?i)align|hidden|open|reversed|span|start|style|type|value")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*(?<=\d{9})")
 
+# A "start" tag with its attributes, an "end" tag, or "text", which has a tag if it is raw.
+_Token = tuple[str, str, str]
+
 
 @dataclass(slots=True)
 class Element:
@@ -59,51 +64,78 @@ class Element:
     displayed: bool = True
     visible: bool = True
     preformatted: bool = False
+    matches: Matches = field(default_factory=Matches)
 
 
 def parse(page: str) -> Element:
     """The body of a page, without what a browser would not show. Any text is a valid page."""
-    builder, at = _Builder(), 0
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    while markup := _MARKUP.search(page, at):
-        builder.text(_decoded(page[at : markup.start()]))
-        closing, tag, attributes = markup.groups()
-        at = markup.end()
-        if closing:
-            builder.end(tag.lower())
-        elif tag:
-            builder.start(tag := tag.lower(), attributes)
-            if tag in _RAW_TEXT and builder.current.tag == tag:
-                end = re.compile(rf"(?i)</{tag}[\s/>]|\Z").search(page, at).start()
-                builder.text(_decoded(page[at:end]) if tag == "textarea" else page[at:end])
-                at = end
-    builder.text(_decoded(page[at:]))
+    tokens = list(_tokens(page))
+    builder = _Builder(StyleSheet(_style_sheets(tokens)))
+    for kind, tag, content in tokens:
+        if kind == "start":
+            builder.start(tag, content)
+        elif kind == "end":
+            builder.end(tag)
+        else:
+            builder.text(content)
     return builder.body
 
 
+def _tokens(page: str) -> Iterator[_Token]:
+    at, in_foreign = 0, False
+    while markup := _MARKUP.search(page, at):
+        if markup.start() > at:
+            yield "text", "", _decoded(page[at : markup.start()])
+        closing, tag, attributes = markup.groups("")
+        at, tag = markup.end(), tag.lower()
+        if tag:
+            yield "end" if closing else "start", tag, attributes
+        if tag in _FOREIGN:
+            in_foreign = not closing and not attributes.endswith("/")
+        elif tag in _RAW_TEXT and not closing and not (in_foreign and attributes.endswith("/")):
+            end = re.compile(rf"(?i)</{tag}[\s/>]|\Z").search(page, at).start()
+            yield "text", tag, _decoded(page[at:end]) if tag == "textarea" else page[at:end]
+            at = end
+    yield "text", "", _decoded(page[at:])
+
+
+def _style_sheets(tokens: Iterable[_Token]) -> Iterator[str]:
+    """The sheets that apply, wherever in the page they stand. Those in templates do not."""
+    templates, media = 0, ""
+    for kind, tag, content in tokens:
+        if tag == "template":
+            templates = templates + 1 if kind == "start" else max(templates - 1, 0)
+        elif tag == "style" and kind == "start":
+            media = _attributes(content).get("media", "")
+        elif tag == "style" and kind == "text" and not templates and is_for_screens(media):
+            yield content
+
+
 def _decoded(text: str) -> str:
     """Resolve character references. Endless numbers are cut, as Python refuses to read them."""
     return html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:
-    if not _LAYOUT_ATTRIBUTE.search(source):
-        return {}
-    found = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
-    style = _DECLARATION.findall(found.get("style", "").lower())
-    return found | {f"style:{name}": value for name, value in style}
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
 class _Builder:
     """Keeps the open elements, and for each tag the depths at which it is open."""
 
-    def __init__(self):
+    def __init__(self, sheet: StyleSheet):
         self.body = self.current = Element("body")
+        self._sheet, self._roots = sheet, {"html": "", "body": ""}
         self._open = [self.body]
         self._depths = defaultdict(list)
         self._block_depths = [0]
+        self._match_roots()
 
     def start(self, tag: str, source: str = "") -> None:
+        if tag in self._roots and not self._roots[tag]:
+            self._roots[tag] = source
+            self._match_roots()
         if tag in ("html", "head", "body", "colgroup", "col"):
             return
         if tag in _TABLE_PARTS:
@@ -117,8 +149,9 @@ class _Builder:
             self.end("a")
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        self._push(tag, _attributes(source) if source else {})
-        if tag in _VOID or (source.endswith("/") and self._depth(("svg", "math"))):
+        matters = source and (self._sheet or _LAYOUT_ATTRIBUTE.search(source))
+        self._push(tag, _attributes(source) if matters else {})
+        if tag in _VOID or (source.endswith("/") and self._depth(_FOREIGN)):
             self._close_from(len(self._open) - 1)
 
     def end(self, tag: str) -> None:
@@ -143,8 +176,19 @@ class _Builder:
         if matters and self.current.visible and self._shows(""):
             self._attach(text)
 
+    def _match_roots(self) -> None:
+        """Let selectors start at the root. It always shows: pages hide it only while they load."""
+        self.body.matches = Matches()
+        for tag, source in self._roots.items() if self._sheet else ():
+            _, self.body.matches = self._sheet.match(tag, _attributes(source), self.body.matches)
+
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, display = self.current, attributes.get("style:display")
+        parent, style, matches = self.current, "", self.current.matches
+        if self._sheet:
+            style, matches = self._sheet.match(tag, attributes, matches)
+        if style or "style" in attributes:
+            attributes = attributes | declared(f"{style};{attributes.get('style', '')}")
+        display = attributes.get("style:display")
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         gone = tag in _NEVER_SHOWN or display == "none" or (hidden and not display)
         visibility = attributes.get("style:visibility")
@@ -157,6 +201,7 @@ class _Builder:
             visible=visibility == "visible"
             or (parent.visible and visibility not in ("hidden", "collapse")),
             preformatted=attributes.get("style:white-space", inherited).startswith("pre"),
+            matches=matches,
         )
         if len(self._open) > _MAX_DEPTH:
             element.children = parent.children

@@ -20,6 +20,9 @@ LAYOUT = {
     "<ol reversed><li>a<li value=7>b<li>c</ol>": "3. a\n7. b\n6. c",
     "<span style='display:block'>a</span><div style='display: inline'>b</div>c": "a\nbc",
     "<select><option>a<option>b</select>": "a\nb",
+    "<ol type=a start=26><li>x<li>y<li value=0>z</ol>": "z. x\naa. y\n0. z",
+    "<ol type=I start=1994><li>x<li type=1>y</ol>": "MCMXCIV. x\n1995. y",
+    "<ul style='list-style: none'><li>a<li>b</ul>": "a\nb",
 }
 TABLES = {
     "<table><tr><th>Name<th>N<tr><td>ab<td align=right>7<tr><td>c<td>100</table>": (
@@ -44,6 +47,25 @@ VISIBILITY = {
     "<svg><title/><desc>a</desc><text>b</text></svg><input type=hidden value=c>": "b",
     "<ul><li hidden>a<li>b</ul><span hidden><p>c</span>d": "- b\n\nd",
 }
+STYLE_SHEETS = {
+    "<b class='x ad'>a</b><b class=AD>b</b><i id=k>c</i><style>.ad,#k{display: none}</style>": "b",
+    "<style>nav b, p > i {display:none}</style><nav><u><b>a</b></u></nav><p><i>b</i><u><i>c": "c",
+    "<style>#k {display:inline} b.x {display:none} b {display:block}</style>"
+    "<b class=x id=k>a</b><b class=x>b</b><b>c</b>": "a\nc",
+    "<style>b {display:none} i {display:none ! important}</style>"
+    "<b style='display:inline'>a</b><i style='display:inline'>b</i>": "a",
+    "<style>@import 'x'; @media print {b {display:none}} @media screen {i {display:none}}"
+    "@media (max-width: 9px) {u {display:none}}</style><b>a</b><i>b</i><u>c</u>": "ac",
+    "<style>/* b {display:none} */ i {content: '}'; visibility: hidden}</style><b>a</b><i>b": "a",
+    "<style>b:hover, i + b, b::after, :not(i, b, u) {display:none}</style><i>a</i><b>b</b>": "ab",
+    "<style>[data-x], [role='tip'] {display:none}</style><b data-x>a</b><b role=tip>b</b>c": "c",
+    "<style>body, html > .js > b {display:none}</style><body class=js><b>a</b>b": "b",
+    "<!-- <style>b {display:none}</style> --><template><style>b {display:none}</style></template>"
+    "<style media=print>b {display:none}</style><b>a</b>": "a",
+    "<style>.n {text-align:right} ol {list-style-type:lower-roman}</style>"
+    "<table><td class=n>7<tr><td>100</table><ol><li>a<li>b": "  7\n100\n\ni. a\nii. b",
+    "<style>}} {{ b [ {display:none</style><b>a": "a",
+}
 BROKEN = {
     "a < b &amp; c &lt;d&gt; &#233; &nosuch; <a title='x > y' href=/z>e</a>": (
         "a < b & c <d> é &nosuch; e"
@@ -56,7 +78,7 @@ BROKEN = {
 }
 
 
-@pytest.mark.parametrize("cases", [LAYOUT, TABLES, VISIBILITY, BROKEN])
+@pytest.mark.parametrize("cases", [LAYOUT, TABLES, VISIBILITY, STYLE_SHEETS, BROKEN])
 def test_pages_render_as_written_by_hand(cases):
     assert {page: render(page) for page in cases} == cases
 
@@ -73,6 +95,17 @@ def test_no_soup_of_tags_loses_or_doubles_a_word(tags, dice, depth):
     assert sorted(map(int, words)) == list(range(len(tags)))
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from([*"{};,>[]()'\"*.#:@ b", "@media", "/*", "{display:none}"])))
+def test_no_style_sheet_hides_text_outside_all_elements(parts):
+    assert render(f"<style>{''.join(parts)}</style>a<b>b</b>") in ("a", "ab")
+
+
+def test_selectors_reach_through_a_very_deep_page():
+    page = "<style>main div b {display:none}</style><main>" + "<div><b>x</b>y" * 20_000
+    assert render(page) == "\n".join("y" * 20_000)
+
+
 def test_null_deep_and_long_pages_render_whole(spark):
     pages = [None, "", "<div>x" * 20_000, "<table><td>" * 5000 + "x", "<p>x" * 100_000, None]
     rows = with_clashing_columns(table(spark, enumerate(pages), "page_id bigint, html string"))
