@@ -1,11 +1,11 @@
 """The reports on a few made-up payments at their boundaries, against values worked out by hand."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from cardflow.reports import cardholders, fraud, merchants, spending
+from cardflow.reports import cardholders, finance, fraud, merchants, spending
 from tests.comparison import rows_of
 from tests.made_up import payment, write_data_folder
 
@@ -19,10 +19,10 @@ def raw(minutes: int = 0, **changes) -> tuple:
     return tuple(payment(**when, txn_time=f"{at:%H:%M}", **changes).values())
 
 
-def booked(month: int, usd: int, day=1, user=1, card=0, merchant="m", errors="No") -> tuple:
+def booked(month: int, usd: int, day=1, user=1, card=0, merchant="m", errors="No", vnd=0) -> tuple:
     """A row of the warehouse, in a month counted from January 2023."""
     on = date(2023 + (month - 1) // 12, (month - 1) % 12 + 1, day)
-    when, amounts = (on.year, on.month, on.day, on, "12:00:00"), (Decimal(usd), Decimal(0))
+    when, amounts = (on.year, on.month, on.day, on, "12:00:00"), (Decimal(usd), Decimal(vnd))
     return (user, card, *when, *amounts, "Chip", merchant, "Town", "QV", 0.0, 5411, errors, "No")
 
 
@@ -32,11 +32,11 @@ def card_record(card: int, exported_on=date(2023, 1, 1), limit="$100", expires="
 
 @pytest.fixture
 def report(spark, tmp_path):
-    def run(job, columns: str, history=(), warehouse=(), cards=()) -> list[tuple]:
-        names = "card_transactions", "warehouse_transactions", "payment_cards"
+    def run(job, columns: str, history=(), warehouse=(), cards=(), rates=()) -> list[tuple]:
+        names = "card_transactions", "warehouse_transactions", "payment_cards", "fx_responses"
         tables = {
             name: [(number, *row) for number, row in enumerate(rows)]
-            for name, rows in zip(names, (history, warehouse, cards), strict=True)
+            for name, rows in zip(names, (history, warehouse, cards, rates), strict=True)
         }
         return rows_of(job(spark, write_data_folder(tmp_path, **tables)), *columns.split())
 
@@ -148,3 +148,23 @@ def test_an_error_counts_once_for_each_payment(report):
     rows = [booked(1, 5, errors=errors) for errors in ("PIN, pin,,Low", "pin", "no", None)]
     found = report(spending.error_breakdown, "error_label txn_count error_rate", (), rows)
     assert found == [("low", 1, 0.25), ("pin", 2, 0.5)]
+
+
+def test_a_debt_from_refunds_is_taken_from_the_next_payouts(report):
+    rows = [booked(1, usd, day) for day, usd in enumerate([-5, 20, -30, 30, 4], start=1)]
+    rows += [booked(1, 99, day=5, errors="PIN"), booked(1, 7, day=3, merchant="other")]
+    columns = "merchant_name txn_date payout_usd owed_usd"
+    found = [row[2:] for row in report(finance.merchant_settlement, columns, (), rows)]
+    assert found == [(0, 5), (15, 0), (0, 30), (0, 0), (4, 0), (7, 0)]
+
+
+def test_booked_dong_is_held_against_the_last_real_rate(report):
+    def response(day: int, vnd: int) -> tuple:
+        return datetime(2023, 1, day, 5, tzinfo=UTC), f'{{"conversion_rates": {{"VND": {vnd}}}}}'
+
+    rows = [booked(1, 1, day=1, vnd=24_000), booked(1, 2, day=2, vnd=50_000)]
+    rows += [booked(1, 1, day=5, vnd=23_000), booked(1, 2, day=5), booked(1, 0, day=5)]
+    columns = "txn_date txn_count unconverted at_fallback rate_age_days difference_vnd"
+    rates = [response(2, 25_000), response(4, 0), response(6, 26_000)]
+    found = [row[1:] for row in report(finance.booking_rate_audit, columns, (), rows, (), rates)]
+    assert found == [(1, 0, 0, None, None), (1, 0, 0, 0, 0), (2, 1, 1, 3, -52_000)]
