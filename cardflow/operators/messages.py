@@ -14,7 +14,10 @@ from cardflow.schemas import WIRE_FIELDS
 _TEXT_NAMES = [field.wire_name for field in WIRE_FIELDS if field.type == "string"]
 
 # A number that may not come back as it was spelled, such as 12.50, where text is expected.
-_RESPELLED = r':(?<!"Zip":)\s*+(?:-0|-?[0-9]++[.eE])'
+_RESPELLED = r"\s*+(?:-0|-?[0-9]++[.eE])"
+
+# A flat object without such a number. Java scans an atomic group faster than a possessive class.
+_FLAT = rf'\A(?:(?>[^\[}}:]*):(?>(?!{_RESPELLED})|(?<="Zip":)))*+(?>[^\[}}:]*)\}}\z'
 
 
 def encoded_payment() -> Column:
@@ -63,7 +66,7 @@ def _verified_reading() -> Column:
     bare infinity, respells numbers in text fields, and takes a boolean, array or object for text.
     """
     typed, text = F.col("_typed"), F.col("msg_value").cast("string")
-    plain = typed.isNotNull() & typed["_flawed"].isNull() & text.rlike(r"\A[^\[}]*+\}\z")
+    plain = typed.isNotNull() & typed["_flawed"].isNull() & text.rlike(_FLAT)
     for word in ("true", "false", "Inf", "INF"):
         plain &= ~text.contains(word)
 
@@ -79,4 +82,4 @@ def _verified_reading() -> Column:
     quoted = F.array(numbers_quoted(message_text()))
     values = F.transform(quoted, lambda json_text: sole_json_object(json_text, variants))
     second_look = F.transform(values, with_true_texts)[0]
-    return F.when(plain & ~text.rlike(_RESPELLED), typed).otherwise(second_look)
+    return F.when(plain, typed).otherwise(second_look)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardflow.schemas import ENVELOPE, MESSAGE_ID
+from cardflow.session import shuffle_partitions
 from cardflow.sources import storage
 from cardflow.sources.tables import read_stored, table_path
 
@@ -96,7 +97,11 @@ class FolderTopic:
         return read_stored(self.spark, self.path, _SCHEMA)
 
     def stream(self, messages_per_batch: int | None = None) -> DataFrame:
-        """A batch takes whole files, so a limit must leave room for at least one."""
+        """A batch takes whole files, so a limit must leave room for at least one.
+
+        A batch has few files, and parsing a message costs far more than moving it. So messages are
+        dealt over all tasks by their ids, as ``minPartitions`` does for Kafka.
+        """
         if not storage.exists(self.spark, self.path):
             storage.make_folder(self.spark, self.path)
         reader = self.spark.readStream.schema(_SCHEMA)
@@ -107,7 +112,8 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", files)
         # As a pattern, the path may name a single file; a plain path has to be a folder.
         parent, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        envelopes = reader.parquet(f"{parent}{slash}{{{name}}}")
+        return envelopes.repartition(shuffle_partitions(self.spark), *MESSAGE_ID)
 
     def _append(self, envelopes: DataFrame) -> None:
         writer = envelopes.to(StructType.fromDDL(_SCHEMA)).write.mode("append")
