@@ -7,13 +7,17 @@ compared in *tiles* of bounded size, and a tile returns a spanning forest of its
 1. A neighbourhood is cut into blocks, and each block is a tile together with the pivot. This
    settles neighbourhoods of one block, and ties a hot group of copies to its pivot in linear work.
 2. In the others, each member still outside the pivot's class is compared with all members.
+3. That would be quadratic in a *crowd*, where many texts share a passage and yet are not alike. Its
+   members first get their rarest elements as new buckets, which parts them and cannot lose a link:
+   texts that must share k elements also share one that is among the k - 1 commonest of neither.
 
 Any two texts that share a bucket and reach the threshold thus end in one class; nothing is capped.
-The second step is quadratic only in members that share a bucket and yet are not alike.
+The work stays quadratic only among unlike texts that consist almost wholly of common elements.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.llm.arrays import chunks, owners_of, run_bounds
-from cardflow.llm.blocks import BLOCK_BYTES, utf8
+from cardflow.llm.blocks import BLOCK_BYTES, text_blocks, utf8
 from cardflow.llm.corpus import store
 from cardflow.llm.union_find import least_members, unite
 from cardflow.operators.joins import broadcast_if_small, lookup
@@ -39,11 +43,15 @@ _TILE = ["pivot", "probe_block", "block"]
 
 @dataclass(frozen=True)
 class JaccardClasses:
-    """Joins texts whose sets of ``elements`` have a Jaccard similarity of ``threshold`` or more."""
+    """Joins texts whose sets of ``elements`` have a Jaccard similarity of ``threshold`` or more.
+
+    A neighbourhood is a crowd if its outsiders fill more than ``crowd_blocks`` blocks.
+    """
 
     elements: Elements
     threshold: float
     block_bytes: int = BLOCK_BYTES
+    crowd_blocks: float = 8
 
     def find(self, buckets: DataFrame, texts: DataFrame) -> DataFrame:
         """``id`` and ``root`` of each text that is linked with another; a class shares one root.
@@ -64,9 +72,32 @@ class JaccardClasses:
         spread = members.where("blocks > 1")
         if spread.isEmpty() or (outsiders := store(_outsiders(spread, roots))).isEmpty():
             return roots
-        more = self._links(self._outsider_tiles(outsiders, spread), texts)
+        outsiders = self._with_blocks(outsiders, "probe_blocks")
+        in_crowd = F.col("probe_blocks") > self.crowd_blocks
+        if not (crowds := outsiders.where(in_crowd).select("pivot").distinct()).isEmpty():
+            crowded = texts.join(lookup(spread, crowds, ["pivot"], "inner"), "id", "left_semi")
+            roots = roots.union(self._roots_in_crowds(store(crowded)))
+        more = self._links(self._outsider_tiles(outsiders.where(~in_crowd), spread), texts)
         return unite(more.union(roots.where("id <> root").select("id", "root")))
 
+    def _roots_in_crowds(self, texts: DataFrame) -> DataFrame:
+        """Find all links among some texts again, with the rarest elements of each as buckets."""
+        dealt = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+        held = map_batches(dealt, self._list_elements, "bucket bigint, id bigint, needed bigint")
+        holders = held.groupBy("bucket").count().where("count > 1")
+        shared = lookup(held, holders, ["bucket"], "inner")
+        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "bucket"))
+        rarest = shared.withColumn("place", place).where("place >= needed").select("bucket", "id")
+        return replace(self, crowd_blocks=inf).find(rarest, texts)
+
+    def _list_elements(self, batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            elements, bounds = self.elements(block["text"])
+            sizes = np.diff(bounds)
+            ids = np.repeat(block["id"].to_numpy(), sizes)
+            needed = np.repeat((self.threshold * sizes).astype(np.int64), sizes)
+            yield pa.record_batch({"bucket": elements.view(np.int64), "id": ids, "needed": needed})
+
     def _with_blocks(self, members: DataFrame, name: str) -> DataFrame:
         """Add the number of blocks that the given members of each neighbourhood fill."""
         count = F.ceil(F.sum("weight") / self.block_bytes)
@@ -75,7 +106,6 @@ class JaccardClasses:
 
     def _outsider_tiles(self, outsiders: DataFrame, members: DataFrame) -> DataFrame:
         """One tile for each block of outsiders and each block of their neighbourhood."""
-        outsiders = self._with_blocks(outsiders, "probe_blocks")
         counts = outsiders.select("pivot", "probe_blocks").distinct()
         probes = outsiders.select(
             "pivot", _own("probe_blocks"), F.explode(_every("blocks")), "id", F.lit(True)

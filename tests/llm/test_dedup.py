@@ -7,12 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cardflow.llm.arrays import bounds_of, mix
+from cardflow.llm.arrays import bounds_of, count_in_rows, mix
 from cardflow.llm.banding import shared_buckets
+from cardflow.llm.blocks import split_words, word_hashes
 from cardflow.llm.corpus import store
 from cardflow.llm.darts import dart_signatures
 from cardflow.llm.line_dedup import LineDedup
 from cardflow.llm.near_dedup import NearDedup
+from cardflow.llm.similarity import JaccardClasses
 from cardflow.llm.union_find import unite
 from tests.comparison import rows_of
 from tests.llm.made_up import (
@@ -103,6 +105,29 @@ def test_document_classes_equal_brute_force(request, session, block_bytes):
     ]
 
 
+def test_texts_that_only_share_a_passage_cost_linear_work_and_lose_no_link(spark):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def distinct_words(texts):
+        texts_read.add(len(texts))
+        words = split_words(texts)
+        hashes, _, bounds = count_in_rows(word_hashes(words.vocabulary)[words.codes], words.bounds)
+        return hashes, bounds
+
+    def text(topic: int, own_words: int) -> str:
+        return " ".join([f"p{n}" for n in range(30)] + [f"t{topic}w{n}" for n in range(own_words)])
+
+    # A text's first 40 words of 50 are exactly at the threshold, and its first 39 just below.
+    texts = [text(topic, 20) for topic in range(600)]
+    texts += [text(topic, 10 - topic % 2) for topic in range(40)]
+    rows = table(spark, enumerate(texts), "id bigint, text string")
+    classes = JaccardClasses(distinct_words, 0.8, block_bytes=20_000)
+    roots = dict(classes.find(rows.selectExpr("0L AS bucket", "id"), rows).collect())
+    found = {frozenset(n for n in roots if roots[n] == root) for root in roots.values()}
+    assert found == {frozenset((topic, 600 + topic)) for topic in range(0, 40, 2)}
+    assert texts_read.value < 6 * len(texts)
+
+
 def test_odd_documents_have_defined_classes(spark):
     dice = random.Random(5)
     long, refrain = prose(dice, 25_000), "one two three four five six "
