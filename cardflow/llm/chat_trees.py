@@ -1,13 +1,15 @@
 """Conversations as prefix trees, so that the turns they share are tokenized and trained once.
 
 Sorting conversations by their turns puts those with a common beginning side by side, in the
-depth-first order of their tree. Spark deals out that order in even ranges, so a system prompt that
-starts a third of all conversations costs one more copy per tree and never a larger task.
+depth-first order of their tree. That order is worked out on hashes and cut into stretches of equal
+size, to which the texts are then sent. So a system prompt that starts a third of all conversations
+costs one more copy per tree and never a larger task.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import takewhile
+from itertools import groupby, takewhile
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +20,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from cardflow.llm.arrays import bounds_of, chunks
 from cardflow.llm.blocks import BLOCK_BYTES
 from cardflow.llm.chat_template import MARKERS, ChatTemplate
-from cardflow.llm.corpus import text_or_empty
+from cardflow.llm.corpus import store, text_or_empty
 from cardflow.llm.tokens import Decoder, Encoder, load_tokenizer, share
+from cardflow.operators.joins import broadcast_if_small
+from cardflow.operators.ordered import with_preceding
+from cardflow.session import shuffle_partitions
 from cardflow.tasks import Batches, map_batches
 
+# The role and text of each turn of some conversations, by their ids.
+_Conversations = dict[int, list[tuple[str, str]]]
+
+# What a turn counts for beside its text, so that even an empty conversation has a place of its own.
+_TURN_BYTES = 32
+
 _TREE = (
     "tree_id bigint, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>, "
     "nodes array<struct<start int, end int, parent int, uses int, "
@@ -43,6 +53,7 @@ class ChatTrees:
 
     A tree takes conversations until it would exceed ``max_tokens`` or ``max_conversations``. None
     is ever cut: a longer one is a tree of its own, and like a document must fit a task's memory.
+    Trees also end with their stretch, about ``stretch_bytes`` of text that a task takes at once.
     The template's markers are added to the tokenizer as single tokens.
 
     A null role or text is empty. Rows go by turn, null last, then by role and text, and a repeated
@@ -52,6 +63,7 @@ class ChatTrees:
     max_tokens: int = 16_384
     max_conversations: int = 1024
     tokenizer_path: str | None = None
+    stretch_bytes: int = BLOCK_BYTES
 
     def build(self, turns: DataFrame) -> DataFrame:
         """One row per tree, with its tokens in depth-first order.
@@ -59,26 +71,22 @@ class ChatTrees:
         ``position_ids`` gives each token's place in its conversations, and ``loss_mask`` covers the
         assistant's texts. Each of the ``nodes`` is a turn: its tokens ``start:end`` attend to each
         other causally and to the intervals in ``ancestors``, and ``uses`` conversations share it.
-        ``conversations`` names each one's last node. Where trees end depends on the partitioning.
+        ``conversations`` names each one's last node. The trees do not depend on the partitioning.
         """
         tokenizer = share(turns.sparkSession, self.tokenizer())
         schema = to_arrow_schema(StructType.fromDDL(_TREE))
 
         def grow(batches: Batches) -> Batches:
-            tree, encoder, template = _Tree(), Encoder(tokenizer.value), _template(tokenizer.value)
-            for batch in batches:
-                for first, last in chunks(bounds_of(batch["bytes"].to_numpy()), BLOCK_BYTES):
-                    finished = []
-                    for conv_id, path in _tokenized(batch[first:last], encoder, template):
-                        if not tree.has_room(path, self.max_tokens, self.max_conversations):
-                            finished.append(tree.row())
-                            tree = _Tree()
-                        tree.add(conv_id, path)
-                    yield pa.RecordBatch.from_pylist(finished, schema)
-            if tree.conversations:
-                yield pa.RecordBatch.from_pylist([tree.row()], schema)
-
-        return map_batches(_in_tree_order(turns), grow, _TREE)
+            encoder, template = Encoder(tokenizer.value), _template(tokenizer.value)
+            for conversations in _stretches(batches):
+                trees = [_Tree()]
+                for conv_id, path in _tokenized(conversations, encoder, template):
+                    if not trees[-1].has_room(path, self.max_tokens, self.max_conversations):
+                        trees.append(_Tree())
+                    trees[-1].add(conv_id, path)
+                yield pa.RecordBatch.from_pylist([tree.row() for tree in trees], schema)
+
+        return map_batches(_in_tree_order(turns, self.stretch_bytes), grow, _TREE)
 
     def unfold(self, trees: DataFrame) -> DataFrame:
         """Decode what the last turn of each conversation attends to, from the trees alone.
@@ -181,28 +189,45 @@ def _template(tokenizer: Tokenizer) -> ChatTemplate:
     return ChatTemplate(sorted(added.difference(MARKERS)))
 
 
-def _in_tree_order(turns: DataFrame) -> DataFrame:
-    """One row per conversation, sorted by the hashes of its turns."""
-    role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", role, text)
-    conversations = (
-        turns.where(F.col("conv_id").isNotNull())
-        .groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(
-            F.sort_array(F.collect_list(turn)).alias("turns"),
-            F.sum(F.octet_length(F.concat(role, text))).alias("bytes"),
-        )
-        .withColumn("path", F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"])))
+def _in_tree_order(turns: DataFrame, stretch_bytes: int) -> DataFrame:
+    """``stretch``, ``conv_id``, ``role`` and ``text`` of each turn, with each stretch in order."""
+    turns = turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    return (
+        turns.join(broadcast_if_small(_places(turns)), "conv_id")
+        .withColumn("stretch", F.expr(f"place div {stretch_bytes}"))
+        .repartition(shuffle_partitions(turns.sparkSession), "stretch")
+        .sortWithinPartitions("place", F.asc_nulls_last("turn"), "role", "text")
+        .select("stretch", "conv_id", "role", "text")
+    )
+
+
+def _places(turns: DataFrame) -> DataFrame:
+    """Each conversation's ``place``: the bytes before it, when sorted by the hashes of turns."""
+    step = F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text").alias("hash"))
+    paths = turns.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(step))["hash"].alias("path"),
+        F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES).alias("bytes"),
     )
-    ordered = conversations.repartitionByRange("path", "conv_id")
-    return ordered.sortWithinPartitions("path", "conv_id").drop("path")
+    placed = with_preceding(store(paths), [], ["path", "conv_id"], sums={"place": F.col("bytes")})
+    return store(placed.select("conv_id", "place"))
+
+
+def _stretches(batches: Batches) -> Iterator[_Conversations]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for _, stretch in groupby(rows, itemgetter(0)):
+        conversations = groupby(stretch, itemgetter(1))
+        yield {conv_id: [turn[2:] for turn in turns] for conv_id, turns in conversations}
 
 
 def _tokenized(
-    block: pa.RecordBatch, encoder: Encoder, template: ChatTemplate
+    conversations: _Conversations, encoder: Encoder, template: ChatTemplate
 ) -> Iterator[tuple[int, list[_Turn]]]:
-    paths = [[(t["role"], t["text"]) for t in turns] for turns in block["turns"].to_pylist()]
-    distinct = list(dict.fromkeys(turn for path in paths for turn in path))
+    distinct = list(dict.fromkeys(turn for path in conversations.values() for turn in path))
     parts = [part for turn in distinct for part in template.write(*turn)]
     ids, bounds = encoder.encode(pa.array(parts, pa.large_string()))
     tokenized = {}
@@ -211,7 +236,7 @@ def _tokenized(
         mask = np.zeros(end - start, bool)
         mask[text_start - start : text_end - start] = role == "assistant"
         tokenized[role, text] = _Turn(ids[start:end], mask)
-    for conv_id, path in zip(block["conv_id"].to_pylist(), paths, strict=True):
+    for conv_id, path in conversations.items():
         yield conv_id, [tokenized[turn] for turn in path]
 
 

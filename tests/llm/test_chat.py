@@ -73,6 +73,18 @@ def test_conversations_come_back_from_trees_of_bounded_size(spark):
     ]
 
 
+def test_the_trees_are_the_same_however_the_work_is_divided(spark, strained):
+    dice = random.Random(2)
+    turns = [(role, prose(dice, 1)) for role in ("user", "assistant") for _ in range(3)]
+    conversations = [[("system", "hot"), *dice.choices(turns, k=n % 4)] for n in range(150)]
+    formatter = ChatTrees(stretch_bytes=2000)
+    trees = sorted(formatter.build(as_rows(spark, conversations)).collect())
+    scattered = as_rows(strained, conversations).repartition(5)
+    assert sorted(formatter.build(scattered).collect()) == trees
+    assert len(trees) > 10 and all(tree.nodes[0].uses == len(tree.conversations) for tree in trees)
+    assert sorted(end.conv_id for tree in trees for end in tree.conversations) == list(range(150))
+
+
 def test_nulls_ties_and_repeats_have_a_defined_order(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None)]
     rows += [(1, 0, "user", "a"), (None, 0, "user", "no id")]
