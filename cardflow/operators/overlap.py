@@ -7,8 +7,8 @@ nearly all the work. Two bounds avoid pairs, and neither can lose a result:
   each set leaves out its k - 1 busiest members, whoever they are, and looks them up afterwards.
   That is the prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity
   Joins in Data Cleaning" (2006).
-- Jaccard is at most the smaller size over the larger. Sets of like size meet first, and the partners
-  that a set finds there put a floor under its ranking. Other pairs must be able to reach a floor.
+- Jaccard is at most the smaller size over the larger. Sets of like size meet first, and what a set
+  finds there puts a floor under its ranking. Other pairs must be able to reach a floor.
 """
 
 from pyspark.sql import DataFrame
