@@ -58,7 +58,7 @@ def test_secret_counts_and_digests_follow_from_the_patterns(spark, medium_dir):
     found = jobs.secret_spans(spark, medium_dir).join(read_corpus(spark, medium_dir), "doc_id")
     for row in found.collect():
         spans = sorted(
-            (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, least) in enumerate(patterns)
             for match in re.finditer(pattern, row.text)
             if len(match[1]) >= least
@@ -68,6 +68,16 @@ def test_secret_counts_and_digests_follow_from_the_patterns(spark, medium_dir):
         assert {span[2] for span in spans} <= set(row.spans.split(","))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These keys are made up for the test and open nothing.
+    text = f"😀 API_KEY = 'AKIA{'Z7' * 8}' passwd=short my_token:{'0f' * 12}"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:33,access:13:33,assign:51:81,hex:57:81"
+    expected = (1, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans)
+    assert jobs.secret_spans(spark, str(tmp_path)).collect() == [expected]
+
+
 @pytest.mark.parametrize(
     "job, label", [(jobs.toxicity_scores, "toxic"), (jobs.quality_scores, "quality")]
 )
