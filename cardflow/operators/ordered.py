@@ -26,6 +26,9 @@ _MAX_HOT_GROUPS = 1024
 _RANGES_PER_TASK = 4
 _RANGES_AT_THRESHOLD = 20
 
+# So many sampled rows fix a stretch's size to within about a tenth.
+_SAMPLES_PER_STRETCH = 200
+
 Measures = Mapping[str, Column]
 
 
@@ -74,6 +77,31 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return placed.selectExpr(f"{name} + array({literals})[_range] AS {name}", *rows.columns)
 
 
+def in_stretches(rows: DataFrame, order: Sequence[str], size: int) -> tuple[DataFrame, int]:
+    """Cut an order into stretches of about ``size`` rows; the rows with ``stretch``, and how many.
+
+    Stretches count from 0. Their bounds are sampled once and become part of the plan, so a row has
+    the same stretch each time it is computed, without being stored or shuffled.
+    """
+    count = rows.count()
+    if count <= size:
+        return rows.withColumn("stretch", F.lit(0)), 1
+    stretches, keys = -(-count // size), rows.select(*order)
+    drawn = keys.sample(min(1.0, _SAMPLES_PER_STRETCH * stretches / count), seed=0)
+    sample = drawn.repartition(1).sortWithinPartitions(*order).collect()
+    firsts = (sample[len(sample) * number // stretches] for number in range(1, stretches))
+    bounds = F.array(
+        [F.struct([F.lit(row[c]).cast(kind).alias(c) for c, kind in keys.dtypes]) for row in firsts]
+    )
+    # A binary search, which settles one bit of the stretch in each step.
+    rows = rows.withColumn("stretch", F.lit(0))
+    for bit in reversed(range((stretches - 1).bit_length())):
+        further = F.col("stretch") + (1 << bit)
+        reached = F.struct(*order) >= F.get(bounds, further - 1)
+        rows = rows.withColumn("stretch", F.when(reached, further).otherwise(F.col("stretch")))
+    return rows, stretches
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardflow.operators.ordered import in_stretches
 from cardflow.schemas import ENVELOPE, MESSAGE_ID
 from cardflow.session import shuffle_partitions
 from cardflow.sources import storage
@@ -18,8 +19,10 @@ from cardflow.sources.tables import read_stored, table_path
 TOPIC_NAME = "pos-transaction"
 DEFAULT_PARTITIONS = 8
 DEFAULT_SEGMENT_MESSAGES = 500_000
+DEFAULT_TASK_MESSAGES = 250_000
 
 _SCHEMA = f"{ENVELOPE}, headers array<struct<key: string, value: binary>>"
+_STRETCH = ["msg_partition", "stretch"]
 
 _SEGMENT_NAME = re.compile(r"/part-([0-9]+)-[^/]*c([0-9]+)\.[^/]*$")
 
@@ -50,7 +53,7 @@ def header_number(name: str) -> Column:
 class FolderTopic:
     """A topic kept as Parquet files of at most ``segment_messages`` envelopes each.
 
-    As in Kafka, the number of ``partitions`` limits how many tasks can publish at once.
+    A task publishes about ``task_messages`` at most, however few ``partitions`` there are.
     """
 
     def __init__(
@@ -60,38 +63,38 @@ class FolderTopic:
         name: str = TOPIC_NAME,
         partitions: int = DEFAULT_PARTITIONS,
         segment_messages: int = DEFAULT_SEGMENT_MESSAGES,
+        task_messages: int = DEFAULT_TASK_MESSAGES,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = name
         self.partitions = partitions
         self.segment_messages = segment_messages
+        self.task_messages = task_messages
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages after each partition's last offset.
 
         A message's partition follows from its content, never from Spark's tasks. Columns other than
-        value and headers give the order within a partition.
+        value and headers give the order within a partition. Each task numbers one stretch of that
+        order, from where the stretches before it end. ``messages`` is read more than once.
         """
-        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
         drawn = messages.withColumn("draw", F.xxhash64(*messages.columns))
-        placed = drawn.withColumn("msg_partition", F.pmod("draw", F.lit(self.partitions)))
-        # ``ends`` has one row per partition of the topic.
-        placed = placed.join(F.broadcast(ends), "msg_partition", "left")
         order = drawn.drop("msg_value", "headers").columns
-        placed = placed.withColumn("task", F.col("msg_partition").cast("int"))
+        placed, stretches = in_stretches(drawn, order, self.partitions * self.task_messages)
+        placed = placed.withColumn("msg_partition", F.pmod("draw", F.lit(self.partitions)))
+        starts = F.broadcast(self._first_offsets(placed, stretches))
+        placed = placed.join(starts, _STRETCH, "left")
+        task = F.expr(f"int(stretch * {self.partitions} + msg_partition)")
+        dealt = placed.withColumn("task", task).repartitionById(stretches * self.partitions, "task")
         place = F.row_number().over(Window.partitionBy("task").orderBy(*order))
-        envelopes = placed.repartitionById(self.partitions, "task")
         stamps = {"topic": F.lit(self.name), "msg_ts": F.current_timestamp(), "ts_type": F.lit(0)}
-        offset = F.coalesce("end", F.lit(0)) + place - 1
-        self._append(envelopes.withColumns({"msg_offset": offset, **stamps}))
+        offset = F.coalesce("first_offset", F.lit(0)) + place - 1
+        self._append(dealt.withColumns({"msg_offset": offset, **stamps}))
 
     def mirror(self, envelopes: DataFrame) -> None:
         """Append messages from another topic, keeping their partitions, offsets and times."""
-        before = set(self._segments())
         self._append(envelopes.repartitionByRange(*MESSAGE_ID).sortWithinPartitions(*MESSAGE_ID))
-        # A stream takes files by age, so their ages must follow their offsets.
-        storage.date_in_order(self.spark, [path for path in self._segments() if path not in before])
 
     def read(self) -> DataFrame:
         return read_stored(self.spark, self.path, _SCHEMA)
@@ -115,9 +118,22 @@ class FolderTopic:
         envelopes = reader.parquet(f"{parent}{slash}{{{name}}}")
         return envelopes.repartition(shuffle_partitions(self.spark), *MESSAGE_ID)
 
+    def _first_offsets(self, placed: DataFrame, stretches: int) -> DataFrame:
+        """Each partition's ``first_offset`` by ``stretch``, in at most one row per task."""
+        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
+        if stretches == 1:
+            return ends.selectExpr("msg_partition", "0 AS stretch", "end AS first_offset")
+        sizes = placed.groupBy(*_STRETCH).count().join(ends, "msg_partition", "left")
+        so_far = F.sum("count").over(Window.partitionBy("msg_partition").orderBy("stretch"))
+        first = F.coalesce("end", F.lit(0)) + so_far - F.col("count")
+        return sizes.select(*_STRETCH, first.alias("first_offset"))
+
     def _append(self, envelopes: DataFrame) -> None:
+        before = set(self._segments())
         writer = envelopes.to(StructType.fromDDL(_SCHEMA)).write.mode("append")
         writer.option("maxRecordsPerFile", self.segment_messages).parquet(self.path)
+        # A stream takes files by age, so their ages must follow their offsets.
+        storage.date_in_order(self.spark, [path for path in self._segments() if path not in before])
 
     def _segments(self) -> list[str]:
         """The topic's files, by the task that wrote them and then in the order of writing."""

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardflow.plans.publishing import Marks, publish, publish_exports, publish_restart
@@ -119,3 +120,22 @@ def test_partitions_and_offsets_do_not_depend_on_the_tasks(spark, tmp_path):
 
     messages = delivered(1)
     assert messages == delivered(5) and {message[0] for message in messages} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("order", [[], ["nullif(id % 3, 0) AS export_id", "-id div 7 AS line_no"]])
+def test_many_tasks_share_a_long_partition_at_the_same_offsets(spark, tmp_path, order):
+    whole = FolderTopic(spark, str(tmp_path / "whole"), partitions=2)
+    shared = FolderTopic(spark, str(tmp_path / "shared"), partitions=2, task_messages=300)
+    for topic in whole, shared:
+        for ids in spark.range(3000), spark.range(2500, 4000):
+            topic.publish(ids.selectExpr("binary(string(id div 2)) AS msg_value", *order))
+    columns = ["msg_partition", "msg_offset", "msg_value"]
+    assert rows_of(shared.read(), *columns) == rows_of(whole.read(), *columns)
+
+    per_task, offsets = Counter(), {0: [], 1: []}
+    for path in sorted(tmp_path.glob("shared/part-*"), key=lambda path: path.stat().st_mtime_ns):
+        for message in pq.read_table(path, columns=columns).to_pylist():
+            per_task[path.name.rpartition("-")[0]] += 1
+            offsets[message["msg_partition"]].append(message["msg_offset"])
+    assert per_task.total() == 4500 and max(per_task.values()) < 450
+    assert all(by_age == list(range(len(by_age))) for by_age in offsets.values())
