@@ -24,7 +24,9 @@ LAYOUT = ["month_start", "txn_date", "user_id", "transaction_id"]
 _ORIGIN = "ingest_date date, file_id bigint, line_no bigint"
 
 # A file's records are numbered in blocks of so many lines, so that a large file has many tasks.
-_BLOCK_LINES = 250_000
+# Blocks are hashed to tasks, which evens out only if there are several for each.
+_BLOCK_LINES = 25_000
+_TASK_ROWS = 8 * _BLOCK_LINES
 
 
 class Quarantine(BatchTable):
@@ -67,7 +69,7 @@ class Warehouse(BatchTable):
         *first_ids, next_id = accumulate(days.values(), initial=self.last_id() + 1)
         pairs = ", ".join(f"DATE '{day}', {n}L" for day, n in zip(days, first_ids, strict=True))
         first_id = F.expr(f"map({pairs})[ingest_date]" if pairs else "0L")
-        numbered = number_from_first_id(rows.withColumn("first_id", first_id))
+        numbered = number_from_first_id(rows.withColumn("first_id", first_id), sum(days.values()))
         super().write(batch_no, _in_load(batch_no, numbered).sortWithinPartitions(*LAYOUT))
         self._mark_last_id(batch_no, next_id - 1)
 
@@ -242,11 +244,12 @@ def next_run_number(spark: SparkSession, root: str) -> int:
     return max([0, *(int(path.rpartition("=")[2]) for path in taken)]) + 1
 
 
-def number_from_first_id(rows: DataFrame) -> DataFrame:
+def number_from_first_id(rows: DataFrame, row_count: int = 0) -> DataFrame:
     """Give the rows that share a ``first_id`` the ids from there on, by file and line.
 
     A row's id is its rank in its block of lines plus the rows of the blocks before. So the rows are
-    shuffled once, and only the blocks' counts are put in order.
+    shuffled once, and only the blocks' counts are put in order. Given their ``row_count``, many
+    rows get more tasks rather than larger ones.
     """
     block = ["first_id", "file_id", "block"]
     placed = rows.withColumn("block", F.expr(f"line_no div {_BLOCK_LINES}"))
@@ -254,6 +257,9 @@ def number_from_first_id(rows: DataFrame) -> DataFrame:
     bases = placed.groupBy(*block).count().select(*block, (so_far - F.col("count")).alias("base"))
     rank = F.row_number().over(Window.partitionBy(*block).orderBy("line_no"))
     transaction_id = (F.col("first_id") + F.col("base") + rank - 1).alias("transaction_id")
+    tasks = -(-row_count // _TASK_ROWS)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        placed = placed.repartition(tasks, *block)
     return placed.join(bases, block).select(transaction_id, *rows.drop("first_id").columns)
 
 

@@ -10,8 +10,9 @@ from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.operators.messages import read_payments
 from cardflow.operators.ordered import with_preceding
 from cardflow.plans.publishing import csv_transaction_scan
+from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_table, read_warehouse
-from cardflow.sources.warehouse import Warehouse
+from cardflow.sources.warehouse import Warehouse, number_from_first_id
 from cardflow.streaming.merchant_tables import HeavyMerchants
 
 
@@ -47,6 +48,14 @@ def test_a_hot_group_is_scanned_by_several_tasks(spark):
     assert max(row["count"] for row in tasks.groupBy("task").count().collect()) < 10_000
 
 
+def test_a_large_load_is_numbered_by_more_tasks_not_larger_ones(strained):
+    count = 200_000 * (strained.sparkContext.defaultParallelism + 4)
+    rows = strained.range(count).selectExpr("7L AS first_id", "1L AS file_id", "id AS line_no")
+    tasks = number_from_first_id(materialize(rows), count).groupBy(F.spark_partition_id())
+    in_order = dict(tasks.agg(F.expr("count_if(transaction_id = line_no + 7)")).collect())
+    assert sum(in_order.values()) == count and max(in_order.values()) < 500_000
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, strained):
     for session, expected in ((spark, True), (strained, False)):
         table = broadcast_if_small(session.range(10))
