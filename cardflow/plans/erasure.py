@@ -14,6 +14,7 @@ from cardflow.operators.deliveries import CARDS, HOLDERS
 from cardflow.operators.evaluation import require
 from cardflow.operators.joins import broadcast_if_small
 from cardflow.plans.close_runs import on_warehouse_copy
+from cardflow.session import run_together
 from cardflow.sources import storage
 from cardflow.sources.archive import Archive
 from cardflow.sources.landing import CapturedLanding
@@ -53,9 +54,13 @@ class _ArchiveRewrite(PartitionRewrite):
         self._archive = archive
 
     def _replace(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        for day in (date.fromisoformat(name.partition("=")[2]) for name in partitions):
+        def replace(partition: str) -> None:
+            day = date.fromisoformat(partition.partition("=")[2])
             self._archive.replace_day(day, rows.where(F.col("ingest_date") == day))
 
+        # A day has few files, so one at a time would leave most of the cluster idle.
+        run_together(self._spark, (partial(replace, name) for name in partitions))
+
 
 def stores_under(spark: SparkSession, root: str) -> list[Store]:
     """The warehouse, archive and quarantine under a root, and the further tables that it has.

@@ -1,7 +1,9 @@
 """A Spark session set up for these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only make the jobs faster or quieter.
@@ -21,12 +23,22 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_JOBS_AT_ONCE = 16
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session considers right for a stage over all the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
+    """Run independent jobs side by side in the caller's job group. All end before one's error."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for run in runs:
+        run.result()
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from cardflow.schemas import TABLES
 from cardflow.sources import storage
 
+# Staged files are kept small, so that the tasks which move them in get equal shares.
+_STAGED_FILE_ROWS = 250_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -101,7 +104,8 @@ class PartitionRewrite:
     def apply(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
         """Replace the rows' partitions. Those of ``partitions`` that get no row are left empty."""
         marks = {name: storage.is_complete(self._spark, self._folder(name)) for name in partitions}
-        storage.marked_writer(rows, complete=False).parquet(self.staging)
+        writer = storage.marked_writer(rows, complete=False)
+        writer.option("maxRecordsPerFile", _STAGED_FILE_ROWS).parquet(self.staging)
         storage.write_bytes(self._spark, self._marks, json.dumps(marks).encode())
         storage.mark_complete(self._spark, self.staging)
         self._move_in(self._spark.read.schema(rows.schema).parquet(self.staging), marks)
@@ -133,6 +137,23 @@ class PartitionRewrite:
         return f"{self._path}/{partition}"
 
 
+class SortedRewrite(PartitionRewrite):
+    """A rewrite of a large table, each of whose files is sorted in an ``order``.
+
+    A scan gives the largest files to the same few tasks. So the one shuffle comes first, which lets
+    all tasks write the staged copy, and moving that in only sorts what each task has read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str], order: Sequence[str]
+    ):
+        columns = list(dict.fromkeys([*partition_by, *order]))
+        super().__init__(spark, path, partition_by, lambda rows: rows.sortWithinPartitions(columns))
+
+    def apply(self, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
+        super().apply(_packed(rows, self._partition_by), partitions)
+
+
 class BatchTable:
     """A table that grows by numbered batches, each in a folder of its own.
 

@@ -4,7 +4,6 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +14,7 @@ from cardflow.functions.dates import is_among, month_start
 from cardflow.operators.validation import accepted
 from cardflow.schemas import WAREHOUSE_ROW
 from cardflow.sources import storage
-from cardflow.sources.tables import BatchTable, PartitionRewrite, partition_name
+from cardflow.sources.tables import BatchTable, SortedRewrite, partition_name
 
 ORIGIN = ["ingest_date", "file_id", "line_no"]
 FOLDER = ["batch_no", "month_start"]
@@ -49,12 +48,12 @@ class Warehouse(BatchTable):
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{WAREHOUSE_ROW}, {_ORIGIN}, load_no bigint, month_start date"
         super().__init__(spark, path, schema, ["month_start"])
-        self.rewrite = PartitionRewrite(spark, path, FOLDER, partial(_sorted_by, ["batch_no"]))
+        self.rewrite = SortedRewrite(spark, path, FOLDER, LAYOUT)
 
     def write(self, batch_no: int, rows: DataFrame, ingest_day: date | None = None) -> None:
         """Store transactions that already have their ids: history, or the load of one day."""
         self._mark_days(batch_no, [ingest_day] if ingest_day else [])
-        super().write(batch_no, _sorted_by([], _in_load(batch_no, rows)))
+        super().write(batch_no, _sorted(_in_load(batch_no, rows)))
 
     def load(self, batch_no: int, checked: DataFrame) -> None:
         """Append the records that fit, with the next ids, in one shuffle.
@@ -267,5 +266,5 @@ def _in_load(batch_no: int, rows: DataFrame) -> DataFrame:
     return rows.withColumns({"load_no": F.lit(batch_no), "month_start": month_start("txn_date")})
 
 
-def _sorted_by(first: Sequence[str], rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange(*first, *LAYOUT).sortWithinPartitions(*first, *LAYOUT)
+def _sorted(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*LAYOUT).sortWithinPartitions(*LAYOUT)

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -90,6 +91,24 @@ def test_a_repair_that_broke_off_while_replacing_files_loses_no_row(
     assert_same_rows(warehouse.read().select(*original.columns), original)
 
 
+def test_a_rewrite_moves_sorted_files_in_without_a_shuffle(warehouse, monkeypatch):
+    plans = []
+
+    def watched(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace_partitions(rows, *where)
+
+    monkeypatch.setattr("cardflow.sources.tables.replace_partitions", watched)
+    changes = storage.materialize(warehouse.read().withColumn("user_id", -F.col("transaction_id")))
+    warehouse.update(changes, "user_id")
+    assert_same_rows(warehouse.read(), changes)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    for path in Path(warehouse.path).glob("batch_no=*/*/*.parquet"):
+        stored = pq.ParquetFile(path).read().to_pylist()
+        keys = [(row["txn_date"], row["user_id"]) for row in stored]
+        assert keys == sorted(keys)
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_years_alone(
     spark, warehouse, odd_dir, tmp_path
 ):

@@ -1,6 +1,7 @@
 """The nightly run, merging, restoring, restating and erasing, on stores that a caller owns."""
 
 import shutil
+import threading
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from cardflow.plans.purge import write_purge_list
 from cardflow.plans.restore import restore
 from cardflow.plans.summaries import SpendSummary
 from cardflow.schemas import TABLES
+from cardflow.sources.archive import Archive
 from cardflow.sources.database import ReportingDatabase, embedded_database
 from cardflow.sources.landing import LandingFolders
 from cardflow.sources.tables import read_warehouse
@@ -126,3 +128,21 @@ def test_no_file_of_any_store_holds_an_erased_user(spark, nightly):
     erased = dict(spark.read.parquet(receipts).select("request_id", "erased").collect())
     assert erased[1].items() > {"archive": 2, "quarantine": 1, "fraud/transactions": 1}.items()
     assert erased[2] == {}
+
+
+def test_archives_are_erased_side_by_side_and_a_failed_day_is_finished(spark, nightly, monkeypatch):
+    nightly.close()
+    requests = spark.createDataFrame([(1, 424242, SIXTH)], TABLES["erasure_requests"])
+    both_days, replace_day = threading.Barrier(2, timeout=20), Archive.replace_day
+
+    def failing_on_the_fifth(archive, day, rows):
+        both_days.wait()
+        if day == FIFTH:
+            raise OSError("made-up failure")
+        replace_day(archive, day, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(Archive, "replace_day", failing_on_the_fifth)
+        erase_users(requests, stores_under(spark, nightly.root), f"{nightly.root}-receipts")
+    erase_users(requests, stores_under(spark, nightly.root), f"{nightly.root}-receipts")
+    assert rows_of(nightly.archive.read(), "user_id") == [(None,), ("1",)]
