@@ -10,6 +10,7 @@ from cardflow.operators.joins import broadcast_if_small, lookup
 from cardflow.operators.messages import read_payments
 from cardflow.operators.ordered import with_preceding
 from cardflow.plans.publishing import csv_transaction_scan
+from cardflow.sources.landing import CapturedLanding, checked_records, classify_entries
 from cardflow.sources.storage import materialize
 from cardflow.sources.tables import read_table, read_warehouse
 from cardflow.sources.warehouse import Warehouse, number_from_first_id
@@ -84,6 +85,16 @@ def test_csv_lines_meet_their_headers_without_a_shuffle(spark, small_dir):
     assert "ShuffleQueryStage" not in plan and "Python" not in plan
 
 
+def test_checking_records_needs_no_method_too_long_for_the_jvm_to_compile(spark, odd_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    landing = CapturedLanding(session, odd_dir)
+    checked_records(landing, classify_entries(landing.listing())).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_a_warehouse_lookup_opens_only_its_months(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     transactions = read_warehouse(spark, small_dir)
